@@ -1,0 +1,33 @@
+"""Binary search in a constant list, inside generated code."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
+
+
+def sorted_literal(values: Sequence[object], element_type: DataType) -> Column:
+    """A constant sorted array of JSON values. It reaches the JVM in one call, however long."""
+    return F.sort_array(F.from_json(F.lit(json.dumps(values)), ArrayType(element_type)))
+
+
+def with_range_number(
+    rows: DataFrame, name: str, value: Column, cuts: Sequence[object]
+) -> DataFrame:
+    """Add the number of ``cuts`` that are at or below the value; 0 for a null value.
+
+    The value may be a struct, with cuts given as dictionaries. Each step of the search is a
+    projection of its own, which keeps the expression tree linear in the number of steps.
+    """
+    searched = rows.withColumns({name: F.lit(0), "_sought": value})
+    cut_array = sorted_literal(cuts, searched.schema["_sought"].dataType)
+    found = F.col(name)
+    for bit in reversed(range(len(cuts).bit_length())):
+        step = 1 << bit
+        reached = F.col("_sought") >= F.get(cut_array, found + (step - 1))
+        searched = searched.withColumn(name, F.when(reached, found + step).otherwise(found))
+    return searched.drop("_sought")
