@@ -55,7 +55,11 @@ def epoch_micros(rows: DataFrame, column: str) -> Column:
     if isinstance(data_type, TimestampType):
         return F.unix_micros(column)
     if isinstance(data_type, TimestampNTZType):
-        return F.timestamp_diff("MICROSECOND", _zoneless_epoch(), F.col(column))
+        # A cast or timestamp_diff would go through the session's zone, which may skip an hour.
+        days = F.unix_date(F.col(column).cast("date")).cast("bigint")
+        minutes = (days * 24 + F.hour(column)) * 60 + F.minute(column)
+        seconds = F.extract(F.lit("SECOND"), column)
+        return minutes * 60_000_000 + (seconds * 1_000_000).cast("bigint")
     raise TypeError(f"column {column!r} is {data_type.simpleString()}, not a timestamp")
 
 

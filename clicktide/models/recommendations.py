@@ -1,29 +1,28 @@
 """A personal leaderboard per user.
 
-The chance that a user views an item is modelled as the item's recent popularity times the user's
-taste for its category. Within a category every user therefore prefers the same items. So the exact
-best unseen items are among the first unseen ones on a few *shelves*: one per category that the user
-has a taste for, and one of all items. No user is ever scored against the whole catalogue.
+Users are grouped by their favourite category, and each group's taste for a few categories is
+learned from all its members. The chance that a user views an item is modelled as the item's recent
+popularity times that taste. Within a category everyone then prefers the same items, so the exact
+best unseen items are among the first unseen ones on a few *shelves*: one per category that the
+group has a taste for, and one of all items. No user is ever scored against the whole catalogue.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.models.holdout import start_of_latest_day
 from clicktide.operators.ranking import top_n
-from clicktide.operators.running import KeyedOrder
+from clicktide.operators.running import KeyedOrder, max_before, min_after, sum_before
 from clicktide.plans.items import page_views
 from clicktide.sources.feeds import BEHAVIORS, EVENT_TIME
 from clicktide.sources.folders import materialize
 
 _POPULARITY_HALF_LIFE = "3 days"
-
-# Absolute discounting: most of a user's first item in a category is put down to chance, and the
-# shop's overall taste weighs as much as ten of the user's own items.
-_DISCOUNT = 0.75
-_OVERALL_WEIGHT = 10.0
+_TASTES_PER_GROUP = 5
+_TASTE_STRENGTH = 2.0
+_FEW_ITEMS = 10
 
 # Category ids have 32 bits, so this shelf number belongs to none of them.
 _ALL_ITEMS = 1 << 32
@@ -38,7 +37,7 @@ def recommend(history: DataFrame, now: int, top: int = 10) -> DataFrame:
     )
     shelves = materialize(_shelves(seen, now))
     seen_places = materialize(seen.join(shelves, "item_id").select("user_id", "shelf", "place"))
-    interests = materialize(_interests(seen_places, shelves))
+    interests = materialize(_interests(seen_places))
     scores = (
         _first_unseen_places(interests, seen_places, top)
         .join(shelves, ["shelf", "place"])
@@ -53,7 +52,7 @@ def _shelves(seen: DataFrame, now: int) -> DataFrame:
     freshness = F.pow(0.5, (now - EVENT_TIME.column) / EVENT_TIME.ticks(_POPULARITY_HALF_LIFE))
     items = materialize(
         seen.groupBy("item_id").agg(
-            F.sum(F.ceil(freshness * 1000)).alias("popularity"),
+            F.sum(_in_thousandths(freshness)).alias("popularity"),
             F.mode("category_id", deterministic=True).alias("category_id"),
         )
     )
@@ -62,22 +61,45 @@ def _shelves(seen: DataFrame, now: int) -> DataFrame:
         shelf.alias("shelf"), "item_id", "popularity", (-F.col("popularity")).alias("obscurity")
     )
     ordered = KeyedOrder.of(shelved, ["shelf"], ["obscurity", "item_id"])
-    placed = ordered.with_sum_before("ahead", F.lit(1)).rows
-    return placed.select("shelf", (F.col("ahead") + 1).alias("place"), "item_id", "popularity")
+    placed = ordered.with_running(ahead=sum_before(F.lit(1))).rows
+    place = F.coalesce("ahead", F.lit(0)) + 1
+    return placed.select("shelf", place.alias("place"), "item_id", "popularity")
 
 
-def _interests(seen_places: DataFrame, shelves: DataFrame) -> DataFrame:
-    """``user_id, shelf, taste``: the factor by which a user prefers a shelf's items."""
-    totals = materialize(shelves.groupBy("shelf").agg(F.sum("popularity").alias("total")))
-    (overall,) = totals.select(F.max("total")).first()
+def _interests(seen_places: DataFrame) -> DataFrame:
+    """``user_id, shelf, taste``: the factor by which a user prefers the items of a shelf."""
+    counts = materialize(seen_places.groupBy("user_id", "shelf").count())
     is_category = F.col("shelf") != _ALL_ITEMS
-    boost = (F.col("count") - _DISCOUNT) / (F.col("total") / F.lit(overall))
-    return (
-        seen_places.groupBy("user_id", "shelf")
-        .count()
-        .join(totals, "shelf")
-        .select("user_id", "shelf", (F.when(is_category, boost).otherwise(0) + _OVERALL_WEIGHT).alias("taste"))
+    users = counts.where(~is_category).select("user_id", F.col("count").alias("seen"))
+    (all_seen,) = users.select(F.sum("seen")).first()
+    usual_share = (F.sum("count") / F.lit(all_seen)).alias("usual")
+    usual = materialize(counts.where(is_category).groupBy("shelf").agg(usual_share))
+    habits = counts.join(usual, "shelf").join(users, "user_id")
+
+    surplus = F.col("count") - F.col("seen") * F.col("usual")
+    groups = materialize(
+        habits.groupBy("user_id").agg(F.max_by("shelf", F.struct(surplus, "shelf")).alias("group"))
+    )
+    # One view in the favourite category is what put the user in the group, so it proves nothing.
+    # Dividing by the user's total keeps a crawler from deciding the taste of its group.
+    evidence = F.col("count") - (F.col("shelf") == F.col("group")).cast("int")
+    votes = materialize(
+        habits.join(groups, "user_id")
+        .groupBy("group", "shelf", "usual")
+        .agg(F.sum(_in_thousandths(evidence / (F.col("seen") + _FEW_ITEMS))).alias("votes"))
+        .where(F.col("votes") > 0)
     )
+    shares = votes.join(votes.groupBy("group").agg(F.sum("votes").alias("cast")), "group")
+    excess = shares.withColumn("excess", F.col("votes") / F.col("cast") - F.col("usual"))
+    tastes = top_n(excess.where("excess > 0"), ["group"], "shelf", "excess", _TASTES_PER_GROUP)
+    taste = 1 + _TASTE_STRENGTH * F.col("excess") / F.col("usual")
+    special = groups.join(materialize(tastes), "group").select("user_id", "shelf", taste.alias("taste"))
+    return special.union(users.select("user_id", F.lit(_ALL_ITEMS), F.lit(1.0)))
+
+
+def _in_thousandths(weight: Column) -> Column:
+    """Whole numbers add up the same in any order, so ties fall the same way on every run."""
+    return F.ceil(weight * 1000)
 
 
 def _first_unseen_places(interests: DataFrame, seen_places: DataFrame, top: int) -> DataFrame:
@@ -87,20 +109,19 @@ def _first_unseen_places(interests: DataFrame, seen_places: DataFrame, top: int)
     exact even for a crawler that has seen nearly everything.
     """
     place = F.col("place")
-    marks = interests.withColumn("place", F.lit(0)).unionByName(seen_places, True)
-    ordered = (
-        KeyedOrder.of(marks, ["user_id", "shelf"], ["place"])
-        .with_sum_before("seen_so_far", F.lit(1))
-        .with_max_before("earlier_taste", F.col("taste"))
-        .with_min_after("next_seen", place)
+    marks = interests.withColumn("place", F.lit(0)).unionByName(
+        seen_places, allowMissingColumns=True
     )
-    last_needed = F.least(F.col("next_seen") - 1, F.col("seen_so_far") + top)
-    return ordered.rows.where(last_needed > place).select(
-        "user_id",
-        "shelf",
-        F.explode(F.sequence(place + 1, last_needed)).alias("place"),
-        F.coalesce("taste", "earlier_taste").alias("taste"),
+    ordered = KeyedOrder.of(marks, ["user_id", "shelf"], ["place"]).with_running(
+        seen_so_far=sum_before(F.lit(1)),
+        earlier_taste=max_before(F.col("taste")),
+        next_seen=min_after(place),
     )
+    taste = F.coalesce("taste", "earlier_taste")
+    last_needed = F.least(F.col("next_seen") - 1, F.coalesce("seen_so_far", F.lit(0)) + top)
+    unseen = F.explode(F.sequence(place + 1, last_needed))
+    gaps = ordered.rows.where(taste.isNotNull() & (last_needed > place))
+    return gaps.select("user_id", "shelf", unseen.alias("place"), taste.alias("taste"))
 
 
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

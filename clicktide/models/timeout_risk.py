@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.time import DAY, SECOND, Duration, EventTime, floor_to
 from clicktide.models.holdout import start_of_latest_day
 from clicktide.models.probability import fit_probability, with_probability
+from clicktide.operators.running import min_after, min_before
 from clicktide.operators.windows import (
     FIRST_END,
     LAST_END,
@@ -39,12 +40,10 @@ def create_features(events: DataFrame, within: Duration = PAYMENT_LIMIT) -> Data
     """Every create with ``timed_out`` and the ``FEATURES``, which use only earlier rows."""
     time = EVENT_TIME.column
     limit = EVENT_TIME.ticks(within)
-    ordered = (
-        EVENTS_BY_ORDER.arrange(events)
-        .with_min_after("next_time", time)
-        .with_max_before("negated_first_time", -time)
+    ordered = EVENTS_BY_ORDER.arrange(events).with_running(
+        next_time=min_after(time), first_time=min_before(time)
     )
-    age = F.coalesce(time + F.col("negated_first_time"), F.lit(0))
+    age = F.coalesce(time - F.col("first_time"), F.lit(0))
     creates = materialize(
         ordered.rows.where(is_create()).select(
             "seq",

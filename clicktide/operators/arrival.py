@@ -8,23 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import MILLISECOND, Duration, EventTime, count_ticks
-from clicktide.operators.running import KeyedOrder
+from clicktide.operators.running import KeyedOrder, max_before
 from clicktide.operators.windows import FIRST_END, LAST_END, SlidingWindow
 
 LAG = "lag_ms"
 
 
-def with_lag(
-    rows: DataFrame, time: EventTime, arrival: Sequence[str] = ("seq",), per: Sequence[str] = ()
-) -> DataFrame:
+def with_lag(rows: DataFrame, time: EventTime, arrival: Sequence[str] = ("seq",)) -> DataFrame:
     """Add ``lag_ms``: how far a row is behind the newest time that arrived before it, or 0.
 
     Rows without a time are left out. The running maximum over a whole feed is computed in pieces,
-    so it does not pass through one task. ``per`` names columns that tell separate feeds apart.
+    so it does not pass through one task.
     """
     timed = rows.where(time.column.isNotNull())
-    clocked = KeyedOrder.of(timed, per, arrival).with_max_before(LAG, time.millis).rows
-    return clocked.withColumn(LAG, F.greatest(F.col(LAG) - time.millis, F.lit(0)))
+    clocked = KeyedOrder.of(timed, [], arrival).with_running(_clock=max_before(time.millis)).rows
+    lag = F.greatest(F.col("_clock") - time.millis, F.lit(0))
+    return clocked.withColumn(LAG, lag).drop("_clock")
 
 
 def first_open_end(time: EventTime, window: SlidingWindow, delay: Duration) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import Duration
-from clicktide.operators.running import KeyedOrder
+from clicktide.operators.running import KeyedOrder, min_after
 from clicktide.operators.sequences import Timeline
 
 
@@ -39,7 +39,7 @@ def assign_deadlines(
     ordered = KeyedOrder.of(
         placed, timeline.keys, ["_place", "_sets_deadline", *timeline.tie_break]
     )
-    assigned = ordered.with_min_after("deadline", F.when(sets_deadline, time + limit))
+    assigned = ordered.with_running(deadline=min_after(F.when(sets_deadline, time + limit)))
     return assigned.rows.where(~sets_deadline).select(*events.columns, "deadline")
 
 

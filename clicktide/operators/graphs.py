@@ -7,13 +7,15 @@ between written tables are also the kind whose hot keys adaptive execution can s
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.sources.folders import materialize, temporary_folder
+from clicktide.operators.windows import gather_by_key
+from clicktide.sources.folders import cached, materialize, temporary_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -43,7 +45,7 @@ def connected_components(edges: DataFrame, task_edges: int = 100_000) -> DataFra
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     winner = F.when(priority("source") < priority("target"), F.col("source")).otherwise(
@@ -97,28 +99,13 @@ def page_rank(
     with temporary_folder(edges.sparkSession, "page-rank") as folder:
         edges = materialize(edges, folder)
         nodes = materialize(_describe_nodes(edges, task_edges), folder)
-        flows = edges.join(nodes, edges["source"] == nodes["node"]).select(
-            "source",
-            F.pmod(F.xxhash64("target"), "parts").alias("part"),
-            "target",
-            (damping * F.col("weight") / F.col("weight_out")).alias("share"),
-        )
-        flows = materialize(flows, folder)
-        # What a node collects in two steps from a unit of jumps: a lower bound of its limit.
-        floors = _step(nodes.withColumn("score", F.lit(1.0)), flows, nodes, jump=1.0)
-        ranks = materialize(floors.withColumn("floor", F.col("score")), folder)
-        nodes, ranks = ranks.drop("score"), ranks.withColumn("change", F.col("score"))
-        jump = 1.0
-        while True:
-            total, next_jump, change = _summarize(ranks, damping)
-            # The limit is the series that two-step changes decay by, applied to the floors. So the
-            # largest change per floor bounds every relative error; normalising can double that.
-            if total is None or change / jump <= tolerance / (2 + tolerance):
-                break
-            jump = next_jump
-            ranks = materialize(_advance(ranks, flows, nodes, jump), folder)
-        score = F.col("score") / F.lit(total)
-        return materialize(ranks.select("node", "weight_in", "weight_out", score.alias("score")))
+        flows = materialize(_flows(edges, nodes, damping), folder)
+        by_source = gather_by_key(flows, ["id", "part"]).sortWithinPartitions("id", "part")
+        with cached(by_source):
+            walk = _Walk(nodes.select("id", "parts"), by_source)
+            scores, total = _converge(walk, nodes, damping, tolerance, folder)
+        score = (F.col("score") / F.lit(total)).alias("score")
+        return materialize(nodes.join(scores, "id").select("node", "weight_in", "weight_out", score))
 
 
 def _describe_nodes(edges: DataFrame, task_edges: int) -> DataFrame:
@@ -129,41 +116,71 @@ def _describe_nodes(edges: DataFrame, task_edges: int) -> DataFrame:
         .agg(
             F.sum(F.when(is_out, 0).otherwise(F.col("weight"))).alias("weight_in"),
             F.sum(F.when(is_out, F.col("weight")).otherwise(0)).alias("weight_out"),
-            (F.floor(F.count_if(is_out) / task_edges) + 1).alias("parts"),
+            (F.count_if(is_out) / task_edges + 1).cast("int").alias("parts"),
         )
+        .withColumn("id", F.monotonically_increasing_id())
     )
 
 
-def _step(ranks: DataFrame, flows: DataFrame, nodes: DataFrame, jump: float) -> DataFrame:
-    """Pass scores along the edges once and give every node ``jump`` on top."""
-    part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
-    inflow = (
-        ranks.select(F.col("node").alias("source"), part.alias("part"), "score")
-        .join(flows, ["source", "part"])
-        .select(F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score"))
-    )
-    attributes = (F.max(name).alias(name) for name in nodes.columns if name != "node")
+def _flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that a ``part`` of node ``id`` passes to node ``to`` per step."""
+    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("to"))
     return (
-        nodes.withColumn("score", F.lit(jump))
-        .unionByName(inflow, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(*attributes, F.sum("score").alias("score"))
+        edges.join(nodes.withColumnRenamed("node", "source"), "source")
+        .join(targets, "target")
+        .select(
+            "id",
+            F.pmod(F.hash("to"), "parts").alias("part"),
+            "to",
+            (damping * F.col("weight") / F.col("weight_out")).alias("share"),
+        )
     )
 
 
-def _advance(ranks: DataFrame, flows: DataFrame, nodes: DataFrame, jump: float) -> DataFrame:
-    """Take several steps, and add the ``change`` of each score over the last two."""
-    for _ in range(_STEPS_PER_TABLE - 2):
-        ranks = _step(ranks, flows, nodes, jump)
-    later = _step(_step(ranks, flows, nodes, jump), flows, nodes, jump)
-    return (
-        later.join(ranks.select("node", F.col("score").alias("change")), "node")
-        .withColumn("change", F.abs(F.col("score") - F.col("change")))
-    )
+@dataclass(frozen=True)
+class _Walk:
+    nodes: DataFrame
+    flows: DataFrame
+
+    def advance(self, scores: DataFrame, jump: float, steps: int) -> DataFrame:
+        """Pass the scores along the edges, giving every node ``jump`` on top at each step."""
+        jumps = self.nodes.withColumn("score", F.lit(jump))
+        parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        inflow = ["to", F.lit(None), F.col("score") * F.col("share")]
+        sums = [F.max("parts").alias("parts"), F.sum("score").alias("score")]
+        for _ in range(steps):
+            passed = scores.select("id", parts, "score").join(self.flows, ["id", "part"])
+            scores = jumps.union(passed.select(*inflow)).groupBy("id").agg(*sums)
+        return scores
 
 
-def _summarize(ranks: DataFrame, damping: float) -> tuple[float | None, float, float]:
-    """The sum of the scores, the jump that would preserve it, and the largest change per floor."""
-    jumping = F.col("score") * F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
-    summary = ranks.agg(F.sum("score"), F.avg(jumping), F.max(F.col("change") / F.col("floor")))
-    return tuple(summary.first())
+def _converge(
+    walk: _Walk, nodes: DataFrame, damping: float, tolerance: float, folder: str
+) -> tuple[DataFrame, float | None]:
+    """Iterate until the scores are provably close to their limit; return them and their sum.
+
+    A node's ``floor`` is what it collects from jumps in two steps. The limit and the remaining
+    error are the same series, applied to the floors and to the last two-step change. So no relative
+    error exceeds the largest change per floor, and normalising the sum can at most double it.
+    """
+    (mean_weight,) = nodes.select(F.avg("weight_in")).first()
+    jump = 1 - damping
+    scores = nodes.withColumn("score", jump + damping * F.col("weight_in") / F.lit(mean_weight))
+    floors = walk.advance(nodes.withColumn("score", F.lit(1.0)), jump=1.0, steps=1)
+    jump_chance = F.when(F.col("weight_out") > 0, jump).otherwise(1.0).alias("jump_chance")
+    constants = materialize(
+        nodes.join(floors, "id").select("id", F.col("score").alias("floor"), jump_chance), folder
+    )
+    while True:
+        earlier = walk.advance(scores, jump, _STEPS_PER_TABLE - 2)
+        later = walk.advance(earlier, jump, 2)
+        both = later.join(earlier.select("id", F.col("score").alias("earlier")), "id")
+        scores = materialize(both.join(constants, "id"), folder)
+        total, balanced_jump, error = scores.select(
+            F.sum("score"),
+            F.avg(F.col("score") * F.col("jump_chance")),
+            F.max(F.abs(F.col("score") - F.col("earlier")) / (F.col("floor") * jump)),
+        ).first()
+        if total is None or error <= tolerance / (2 + tolerance):
+            return scores, total
+        jump = balanced_jump

@@ -6,30 +6,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import Duration, EventTime
-from clicktide.operators.running import KeyedOrder
+from clicktide.operators.running import KeyedOrder, max_before, sum_before
 
 
 def count_recent(
-    rows: DataFrame, events: DataFrame, key: str, time: EventTime, span: Duration
+    rows: DataFrame, events: DataFrame, key: str, time: EventTime, count: str, span: Duration
 ) -> DataFrame:
     """Add ``recent_count``, the key's events at a row's time or less than ``span`` before it.
 
-    ``last_time`` is that of the key's latest event up to then, or null. Each event raises a running
-    sum at its own time and lowers it one span later, so rows and events are never paired.
+    ``events`` has a ``count`` per key and time. ``last_time`` is that of the key's latest event up
+    to the row, or null. Each event raises a running sum at its own time and lowers it one span
+    later, so rows and events are never paired.
     """
 
-    def change(at: Column, by: int) -> Column:
-        return F.struct(at.alias(time.name), F.lit(by).alias("_change"))
+    def change(at: Column, by: Column) -> Column:
+        return F.struct(at.alias(time.name), by.alias("_change"))
 
-    changes = events.select(
-        key, F.inline(F.array(change(time.column, 1), change(time.column + time.ticks(span), -1)))
-    )
+    rise = change(time.column, F.col(count))
+    fall = change(time.column + time.ticks(span), -F.col(count))
+    changes = events.select(key, F.inline(F.array(rise, fall)))
+    others = [name for name in rows.columns if name not in (key, time.name)]
     merged = rows.unionByName(changes, allowMissingColumns=True).withColumn(
         "_is_row", F.isnull("_change")
     )
-    counted = (
-        KeyedOrder.of(merged, [key], [time.name, "_is_row"])
-        .with_sum_before("recent_count", F.col("_change"))
-        .with_max_before("last_time", F.when(F.col("_change") > 0, time.column))
+    counted = KeyedOrder.of(merged, [key], [time.name, "_is_row", *others]).with_running(
+        recent_count=sum_before(F.col("_change")),
+        last_time=max_before(F.when(F.col("_change") > 0, time.column)),
     )
-    return counted.rows.where("_is_row").select(*rows.columns, "recent_count", "last_time")
+    with_counts = counted.rows.where("_is_row").fillna(0, ["recent_count"])
+    return with_counts.select(*rows.columns, "recent_count", "last_time")

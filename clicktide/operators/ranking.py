@@ -1,4 +1,11 @@
-"""Leaderboards: the top keys of every group or sliding window."""
+"""Leaderboards: the top keys of every group or sliding window.
+
+Most keys of a window belong to a long tail that cannot rank, yet spreading them over their windows
+is most of the work. The sliding leaderboards therefore first find, from a few likely leaders, a
+*bar* that the last place is known to reach, and skip the panes that cannot help a key over it. The
+results are exact. The approach follows Cao and Wang, "Efficient Top-K Query Calculation in
+Distributed Networks" (2004).
+"""
 
 from __future__ import annotations
 
@@ -29,7 +36,7 @@ def top_n(scores: DataFrame, group: Sequence[str], key: str, score: str, n: int)
         raise ValueError(f"a leaderboard needs at least one place, not {n}")
     best_first = Window.partitionBy(*group).orderBy(F.desc(score), key)
     ranked = scores.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= n)
-    others = [name for name in scores.columns if name not in group]
+    others = [name for name in scores.columns if name not in (*group, "rank")]
     return ranked.select(*group, F.col("rank").cast("bigint"), *others)
 
 
@@ -55,45 +62,51 @@ def top_n_of_panes(
     count: str,
     group: Sequence[str] = (),
 ) -> DataFrame:
-    """Rank the sums of pane counts per window, without spreading the long tail over windows.
+    """The ``n`` keys with the greatest sum of pane counts in every window."""
+    keys, board = [*group, key], [WINDOW_END, *group]
+    pane_leaders = top_n(panes, [*group, LAST_END], key, count, n)
+    at_least = sum_over_windows(pane_leaders, keys, window, count)
+    bars = last_places(at_least, board, key, count, n)
+    contenders = panes_in_contention(panes, bars, key, window, count, group)
+    return top_n(sum_gathered(contenders, keys, window, count), board, key, count, n)
 
-    A pane is skipped if its key has too few rows around it to reach the last place of any of the
-    pane's windows. The result is exact: a key that belongs on a board keeps all its panes for that
-    window, and no other key is ever counted too high. The bounds follow Cao and Wang, "Efficient
-    Top-K Query Calculation in Distributed Networks" (2004).
-    """
-    keys = [*group, key]
-    barred = panes.join(_entry_bars(panes, key, window, n, count, group), [*group, LAST_END], "left")
-    contenders = (
-        gather_by_key(barred, keys)
-        .withColumn("_reach", _sum_around_pane(keys, window, count))
-        .where(F.col("_reach") >= F.coalesce("_bar", F.lit(0)))
-    )
-    counts = sum_gathered(contenders, keys, window, count)
-    return top_n(counts, [WINDOW_END, *group], key, count, n)
 
+def last_places(scores: DataFrame, board: Sequence[str], key: str, score: str, n: int) -> DataFrame:
+    """The ``n``-th best score, as ``bar``, of each board that has as many."""
+    last = top_n(scores, board, key, score, n).where(F.col("rank") == n)
+    return last.select(*board, F.col(score).alias("bar"))
 
-def _entry_bars(
-    panes: DataFrame, key: str, window: SlidingWindow, n: int, count: str, group: Sequence[str]
+
+def panes_in_contention(
+    panes: DataFrame,
+    bars: DataFrame,
+    key: str,
+    window: SlidingWindow,
+    count: str,
+    group: Sequence[str] = (),
 ) -> DataFrame:
-    """Per pane, a count that ``n`` keys are known to reach in every one of its windows."""
-    pane_leaders = top_n(panes, [*group, LAST_END], key, count, n)
-    partial_sums = sum_over_windows(pane_leaders, [*group, key], window, count)
-    last_places = top_n(partial_sums, [WINDOW_END, *group], key, count, n).where(F.col("rank") == n)
+    """Drop the panes whose key is below the ``bar`` in all of the pane's windows.
+
+    A key that reaches a window's bar keeps all its panes in that window. Any other key can only
+    lose counts. A window without a bar keeps everything. The result is gathered by key.
+    """
+    keys = [*group, key]
     newest_pane = F.col(WINDOW_END) + (window.overlap - 1) * window.slide_ms
-    return (
-        last_places.withColumn(LAST_END, F.explode(window.ends(WINDOW_END, newest_pane)))
+    lowest_bars = (
+        bars.withColumn(LAST_END, F.explode(window.ends(WINDOW_END, newest_pane)))
         .groupBy(*group, LAST_END)
-        .agg(F.when(F.count("*") == window.overlap, F.min(count)).alias("_bar"))
+        .agg(F.when(F.count("*") == window.overlap, F.min("bar")).alias("_bar"))
     )
-
-
-def _sum_around_pane(keys: Sequence[str], window: SlidingWindow, count: str) -> Column:
-    """The key's count in all panes that share a window with this one, as two running sums."""
     in_order = Window.partitionBy(*keys).orderBy(LAST_END)
 
     def sum_up_to(offset: int) -> Column:
         frame = in_order.rangeBetween(Window.unboundedPreceding, offset)
         return F.coalesce(F.sum(count).over(frame), F.lit(0))
 
-    return sum_up_to(window.size_ms - 1) - sum_up_to(-window.size_ms)
+    in_all_its_windows = sum_up_to(window.size_ms - 1) - sum_up_to(-window.size_ms)
+    return (
+        gather_by_key(panes.join(lowest_bars, [*group, LAST_END], "left"), keys)
+        .withColumn("_at_most", in_all_its_windows)
+        .where(F.col("_at_most") >= F.coalesce("_bar", F.lit(0)))
+        .select(*panes.columns)
+    )

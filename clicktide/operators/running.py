@@ -1,10 +1,10 @@
 """Running aggregates and neighbours per key, without sorting a hot key in one task.
 
 ``Window.partitionBy(key)`` sends all rows of a key to a single task. Here a sample first finds the
-keys that are too large for that and cuts each of them, along its own order, into pieces of equal
-size. The window runs inside the pieces. What a row cannot see in other pieces comes from one
-pre-aggregated total per piece, as in a parallel prefix sum. The sample only decides where the cuts
-fall; the results are exact wherever they fall.
+keys that would fill a partition by themselves and cuts each of them, along its own order, into
+pieces of equal size. The window runs inside the pieces. What a row cannot see in other pieces comes
+from one pre-aggregated total per piece, as in a parallel prefix sum. The sample only decides where
+the cuts fall; the results are exact wherever they fall.
 """
 
 from __future__ import annotations
@@ -22,23 +22,70 @@ from clicktide.functions.search import sorted_literal, with_range_number
 from clicktide.session import shuffle_partitions
 
 # There are never more pieces than this, which bounds the sample, the cuts and the piece totals.
-MAX_PIECES = 32_768
+_MAX_PIECES = 32_768
 _PIECES_PER_PARTITION = 4
-_MIN_PIECE_ROWS = 200
 _SAMPLES_PER_PIECE = 20
 
 _PIECE = "_piece"
-_CARRIED = "_carried"
 
 
 @dataclass(frozen=True)
-class KeyedOrder:
-    """Rows that are ordered within each key, with hot keys cut into pieces.
+class Running:
+    """An aggregate over a key's rows before each row or, if ``ahead``, after it.
 
-    Each ``with_...`` method adds a column; all of them share one shuffle. ``rows`` gives the
-    result.
+    With ``nearest``, rows compete by their position, so the closest row that meets it wins.
     """
 
+    value: Column
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+    ahead: bool = False
+    nearest: Column | None = None
+
+    def over(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate as a window function.
+
+        Looking ahead sorts backwards, because Spark evaluates a frame with an open end in
+        quadratic time and one with an open start in linear time.
+        """
+        window = Window.partitionBy(*partition).orderBy(*map(F.desc if self.ahead else F.asc, order))
+        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def max_before(value: Column) -> Running:
+    """The greatest value among the key's earlier rows, or null."""
+    return Running(value, F.max, F.greatest)
+
+
+def min_before(value: Column) -> Running:
+    """The least value among the key's earlier rows, or null."""
+    return Running(value, F.min, F.least)
+
+
+def min_after(value: Column) -> Running:
+    """The least value among the key's later rows, or null."""
+    return Running(value, F.min, F.least, ahead=True)
+
+
+def sum_before(value: Column) -> Running:
+    """The sum of the value over the key's earlier rows, or null."""
+    return Running(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
+
+
+def previous_value(value: Column) -> Running:
+    """The value on the key's directly preceding row, or null."""
+    return replace(max_before(value), nearest=F.lit(True))
+
+
+def next_value(value: Column, among: Column | None = None) -> Running:
+    """The value on the key's next row, or on the next one that meets ``among``, or null."""
+    return replace(min_after(value), nearest=F.lit(True) if among is None else among)
+
+
+@dataclass(frozen=True)
+class KeyedOrder:
+    """Rows that are ordered within each key, with hot keys cut into pieces."""
+
     pieces: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
@@ -48,12 +95,12 @@ class KeyedOrder:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> KeyedOrder:
         """Order the rows of each key by the ``order`` columns, ascending with nulls first.
 
-        This runs two light jobs at once, a count and a sample of the key and order columns. Rows
-        that are equal in all these columns stay together, so end ``order`` with a unique column.
+        This runs two light jobs right away, a count and a sample of the key and order columns.
+        Rows that are equal in all these columns stay together, so end ``order`` with a unique one.
         """
         key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         position = F.struct(key_hash.alias("_key"), *order)
-        cuts = _find_cuts(rows, position)
+        cuts = _cut_hot_keys(rows, position)
         if not cuts:
             return cls(rows.withColumn(_PIECE, F.lit(0)), tuple(keys), tuple(order), None)
         hot_keys = sorted_literal(list({cut["_key"] for cut in cuts}), LongType())
@@ -65,94 +112,60 @@ class KeyedOrder:
     def rows(self) -> DataFrame:
         return self.pieces.drop(_PIECE)
 
-    def with_max_before(self, name: str, value: Column) -> KeyedOrder:
-        """The greatest value among the key's earlier rows, or null."""
-        return self._scan(name, value, F.max, F.greatest, F.asc)
-
-    def with_min_after(self, name: str, value: Column) -> KeyedOrder:
-        """The least value among the key's later rows, or null."""
-        return self._scan(name, value, F.min, F.least, F.desc)
-
-    def with_sum_before(self, name: str, value: Column) -> KeyedOrder:
-        """The sum of the value over the key's earlier rows, or 0."""
-        summed = self._scan(name, value, F.sum, _add, F.asc)
-        return summed._with_column(name, F.coalesce(name, F.lit(0)))
-
-    def with_previous(self, name: str, value: Column) -> KeyedOrder:
-        """The value on the key's directly preceding row, or null."""
-        placed = self.with_max_before(name, F.struct(*self.order, value.alias("_value")))
-        return placed._with_column(name, F.col(name)["_value"])
-
-    def with_next(self, name: str, value: Column, among: Column | None = None) -> KeyedOrder:
-        """The value on the key's next row, or on the next one that meets ``among``, or null."""
-        placed = F.struct(*self.order, value.alias("_value"))
-        candidate = placed if among is None else F.when(among, placed)
-        return self.with_min_after(name, candidate)._with_column(name, F.col(name)["_value"])
-
-    def _with_column(self, name: str, value: Column) -> KeyedOrder:
-        return replace(self, pieces=self.pieces.withColumn(name, value))
-
-    def _scan(
-        self,
-        name: str,
-        value: Column,
-        aggregate: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-        direction: Callable[[str], Column],
-    ) -> KeyedOrder:
-        """Aggregate the rows that come before each row when walking in the given direction.
-
-        Looking ahead sorts backwards, because Spark evaluates a frame with an open end in
-        quadratic time and one with an open start in linear time.
-        """
+    def with_running(self, **columns: Running) -> KeyedOrder:
+        """Add columns. All of them, and those of later calls, share one shuffle of the rows."""
         piece = [*self.keys, _PIECE]
-        earlier_rows = (
-            Window.partitionBy(*piece)
-            .orderBy(*map(direction, self.order))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        inside_piece = aggregate(value).over(earlier_rows)
-        if self.is_hot is None:
-            return self._with_column(name, inside_piece)
-
-        earlier_pieces = (
-            Window.partitionBy(*self.keys)
-            .orderBy(direction(_PIECE))
-            .rowsBetween(Window.unboundedPreceding, -1)
+        inputs = {name: self._input(running) for name, running in columns.items()}
+        rows = self.pieces.withColumns(
+            {name: columns[name].over(value, piece, self.order) for name, value in inputs.items()}
         )
-        carried = (
+        if self.is_hot is not None:
+            # One row per piece of a hot key, so _MAX_PIECES bounds the size of this broadcast.
+            beyond = F.broadcast(self._beyond_each_piece(columns, inputs))
+            rows = rows.join(beyond, F.struct(*piece) == F.col("_of"), "left")
+
+        def result(name: str, running: Running) -> Column:
+            value = F.col(name)
+            if self.is_hot is not None:
+                value = running.combine(value, F.col("_beyond")[name])
+            return value if running.nearest is None else value["_value"]
+
+        rows = rows.withColumns({name: result(name, running) for name, running in columns.items()})
+        return replace(self, pieces=rows.drop("_of", "_beyond"))
+
+    def _input(self, running: Running) -> Column:
+        if running.nearest is None:
+            return running.value
+        return F.when(running.nearest, F.struct(*self.order, running.value.alias("_value")))
+
+    def _beyond_each_piece(
+        self, columns: dict[str, Running], inputs: dict[str, Column]
+    ) -> DataFrame:
+        """For each piece of a hot key, the aggregates over the key's pieces before or after it."""
+        totals = (
             self.pieces.where(self.is_hot)
-            .groupBy(*piece)
-            .agg(aggregate(value).alias(_CARRIED))
-            .select(
-                F.struct(*piece).alias("_of"),
-                aggregate(F.col(_CARRIED)).over(earlier_pieces).alias(_CARRIED),
-            )
+            .groupBy(*self.keys, _PIECE)
+            .agg(*(columns[name].aggregate(value).alias(name) for name, value in inputs.items()))
         )
-        # One row per piece of a hot key: the size of this broadcast is bounded by MAX_PIECES.
-        scanned = (
-            self.pieces.withColumn(name, inside_piece)
-            .join(F.broadcast(carried), F.struct(*piece) == F.col("_of"), "left")
-            .withColumn(name, combine(F.col(name), F.col(_CARRIED)))
-            .drop("_of", _CARRIED)
+        beyond = (
+            running.over(F.col(name), self.keys, [_PIECE]).alias(name)
+            for name, running in columns.items()
+        )
+        return totals.select(
+            F.struct(*self.keys, _PIECE).alias("_of"), F.struct(*beyond).alias("_beyond")
         )
-        return replace(self, pieces=scanned)
-
-
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
 
 
-def _find_cuts(rows: DataFrame, position: Column) -> list[dict]:
-    """Evenly spaced positions inside the keys that are larger than one piece."""
+def _cut_hot_keys(rows: DataFrame, position: Column) -> list[dict]:
+    """Evenly spaced positions inside the keys that hold at least a partition's share of the rows."""
+    pieces = min(_PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_PIECES)
+    sample_size = pieces * _SAMPLES_PER_PIECE
     row_count = rows.count()
-    partitions = shuffle_partitions(rows.sparkSession)
-    pieces = min(_PIECES_PER_PARTITION * partitions, row_count // _MIN_PIECE_ROWS, MAX_PIECES)
-    if pieces < 2:
+    if row_count <= sample_size:
         return []
-    step = min(_SAMPLES_PER_PIECE, row_count // pieces)
-    sample = rows.sample(pieces * step / row_count, seed=0)
-    every_step = F.filter(F.sort_array(F.collect_list(position)), lambda _, i: i % step == 0)
-    cuts = json.loads(sample.select(F.to_json(every_step)).first()[0])
+    sample = rows.sample(sample_size / row_count, seed=0)
+    in_order = F.sort_array(F.collect_list(position))
+    spaced = F.filter(in_order, lambda _, index: index % _SAMPLES_PER_PIECE == 0)
+    cuts = json.loads(sample.select(F.to_json(spaced)).first()[0])
     cuts_per_key = Counter(cut["_key"] for cut in cuts)
-    return [cut for cut in cuts if cuts_per_key[cut["_key"]] > 1]
+    return [cut for cut in cuts if cuts_per_key[cut["_key"]] >= _PIECES_PER_PARTITION]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import Duration, EventTime
-from clicktide.operators.running import KeyedOrder
+from clicktide.operators.running import KeyedOrder, max_before, next_value, previous_value
 
 MATCHED = "matched"
 INTERRUPTED = "interrupted"
@@ -59,8 +59,8 @@ def match_next(
     only events that meet ``second`` can be next, so nothing is ever interrupted.
     """
     follower = F.struct(F.struct(*events.columns).alias("event"), second.alias("fits"))
-    followed = timeline.arrange(events).with_next(
-        "_follower", follower, among=second if skip_others else None
+    followed = timeline.arrange(events).with_running(
+        _follower=next_value(follower, among=second if skip_others else None)
     )
     event = F.col("_follower.event")
     status = match_status(timeline.time, event[timeline.time.name], F.col("_follower.fits"), within)
@@ -86,7 +86,7 @@ def match_sequence(
     ordered = timeline.arrange(events)
     opener = F.when(steps[0], F.struct(*timeline.order))
     for step in steps[1:]:
-        ordered = ordered.with_previous("_opener", opener)
+        ordered = ordered.with_running(_opener=previous_value(opener))
         opener = F.when(step, F.col("_opener"))
     elapsed = timeline.time.column - F.col("first")[timeline.time.name]
     matches = ordered.rows.select(*events.columns, opener.alias("first"))
@@ -105,8 +105,8 @@ def label_runs(
     start = F.when(condition & ~continues.eqNullSafe(True), F.struct(*timeline.order))
     ordered = (
         timeline.arrange(events)
-        .with_previous("_previous_time", F.when(condition, time.column))
-        .with_max_before("_earlier_start", start)
+        .with_running(_previous_time=previous_value(F.when(condition, time.column)))
+        .with_running(_earlier_start=max_before(start))
     )
     run = F.coalesce(start, "_earlier_start")
     return ordered.rows.where(condition).select(*events.columns, run.alias("run"))

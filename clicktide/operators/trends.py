@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import EventTime
-from clicktide.operators.ranking import top_n
-from clicktide.operators.windows import WINDOW_END, SlidingWindow, window_counts
+from clicktide.functions.time import EventTime, duration
+from clicktide.operators.ranking import last_places, panes_in_contention, top_n
+from clicktide.operators.windows import (
+    FIRST_END,
+    LAST_END,
+    WINDOW_END,
+    SlidingWindow,
+    count_panes,
+    gather_by_key,
+    sum_gathered,
+)
+
+# Not every leader is rising, so the bar for risers is taken from several times as many.
+_LEADERS_PER_PLACE = 8
 
 
 def rank_changes(ranked: DataFrame, key: str, window: SlidingWindow) -> DataFrame:
@@ -58,11 +69,28 @@ def top_risers(
     rows: DataFrame, key: str, time: EventTime, window: SlidingWindow, n: int, count: str
 ) -> DataFrame:
     """The ``n`` keys per window with the greatest positive ``gain`` on the window before it."""
-    counts = window_counts(rows, [key], time, window, count)
-    one_size_back = (
-        Window.partitionBy(key).orderBy(WINDOW_END).rangeBetween(-window.size_ms, -window.size_ms)
-    )
-    gains = counts.withColumn(
-        "previous_count", F.coalesce(F.sum(count).over(one_size_back), F.lit(0))
-    ).withColumn("gain", F.col(count) - F.col("previous_count"))
-    return top_n(gains.where(F.col("gain") > 0), [WINDOW_END], key, "gain", n)
+    if window.size_ms % window.slide_ms:
+        raise ValueError("a window has one directly before it only if the slide divides the size")
+
+    def gains(gathered: DataFrame) -> DataFrame:
+        is_current = F.col("_shift") == 0
+        both_roles = gathered.withColumn("_shift", F.explode(F.lit([0, window.size_ms]))).select(
+            key,
+            *((F.col(end) + F.col("_shift")).alias(end) for end in (FIRST_END, LAST_END)),
+            F.when(is_current, F.col(count)).otherwise(0).alias(count),
+            F.when(is_current, 0).otherwise(F.col(count)).alias("previous_count"),
+        )
+        counts = sum_gathered(both_roles, [key], window, count, "previous_count")
+        return counts.withColumn("gain", F.col(count) - F.col("previous_count")).where("gain > 0")
+
+    panes = count_panes(window.place(rows, time), [key], count)
+    leaders = top_n(panes.where(F.col(count) > 1), [LAST_END], key, count, n * _LEADERS_PER_PLACE)
+    of_leaders = gather_by_key(panes.join(leaders.select(key).distinct(), key, "left_semi"), [key])
+    bars = last_places(gains(of_leaders), [WINDOW_END], key, "gain", n)
+
+    # A pane matters for twice as long here, and no gain exceeds the count that it is part of.
+    both_windows = SlidingWindow(2 * duration(window.size), window.slide)
+    stretched = panes.withColumn(LAST_END, F.col(LAST_END) + window.size_ms)
+    contenders = panes_in_contention(stretched, bars, key, both_windows, count)
+    restored = contenders.withColumn(LAST_END, F.col(LAST_END) - window.size_ms)
+    return top_n(gains(restored), [WINDOW_END], key, "gain", n)

@@ -1,15 +1,15 @@
 """The event queries stated plainly in DuckDB SQL. The tests compare the Spark jobs with these."""
 
 PLACED_EVENTS = """
-SELECT event_id, user_id, event_type, epoch_us(ts) AS micros
+SELECT event_id, user_id, event_type, ts, epoch_us(ts) AS micros
 FROM events
 WHERE user_id IS NOT NULL AND ts IS NOT NULL
 """
 
 EVENTS_TOP_USERS = f"""
 WITH counts AS (
-    SELECT (micros // 21600000000 + step) * 21600000 AS window_end_ms, event_type, user_id,
-           count(*) AS event_count
+    SELECT epoch_ms(time_bucket(INTERVAL 6 HOUR, ts)) + step * 21600000 AS window_end_ms,
+           event_type, user_id, count(*) AS event_count
     FROM (SELECT *, unnest(range(1, 5)) AS step FROM ({PLACED_EVENTS}))
     WHERE event_type IS NOT NULL
     GROUP BY ALL

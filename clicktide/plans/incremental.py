@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.time import SECOND, Duration, EventTime
 from clicktide.operators.ranking import top_n
-from clicktide.operators.windows import WINDOW_END, WINDOW_END_TIME, SlidingWindow, window_counts
+from clicktide.operators.windows import (
+    FIRST_END,
+    LAST_END,
+    WINDOW_END,
+    WINDOW_END_TIME,
+    SlidingWindow,
+    count_panes,
+    sum_over_windows,
+)
 from clicktide.plans.items import ITEM_WINDOW, TOP_ITEMS, page_views
 from clicktide.plans.logins import LOGIN_LIMIT, LOGINS_BY_USER, consecutive_failures
 from clicktide.plans.urls import TOP_URLS, URL_WINDOW, url_leaderboards
@@ -59,19 +67,17 @@ class ItemLeaderboardStore:
 
     def merge(self, load: str, behaviors: DataFrame) -> None:
         """Add a load's views, however late, and rank the windows that they fall into anew."""
-        views = page_views(behaviors)
-        added = window_counts(views, ["item_id"], EVENT_TIME, self.window, "view_count")
+        placed = self.window.place(page_views(behaviors), EVENT_TIME)
         period = WINDOW_END_TIME.floor(self.period)
-        touched = partitions_of(window_counts(views, [], EVENT_TIME, self.window, "views"), period)
+        ranges = placed.select(FIRST_END, LAST_END).distinct()
+        touched = partitions_of(ranges.withColumn(WINDOW_END, F.explode(self.window.ends())), period)
 
         def add_counts() -> Revision:
-            merged = (
-                self.counts.read(touched)
-                .unionByName(added.withColumn("period_ms", period))
-                .groupBy("period_ms", WINDOW_END, "item_id")
-                .agg(F.sum("view_count").alias("view_count"))
-            )
-            return Revision(touched, merged)
+            # A stored count is a pane with a single window, so one aggregation merges old and new.
+            stored = self.counts.read(touched).select("item_id", WINDOW_END, WINDOW_END, "view_count")
+            panes = count_panes(placed, ["item_id"], "view_count").union(stored)
+            merged = sum_over_windows(panes, ["item_id"], self.window, "view_count")
+            return Revision(touched, merged.withColumn("period_ms", period))
 
         def rank_again() -> Revision:
             counts = self.counts.read(touched)

@@ -4,17 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.sources.folders import (
-    list_names,
-    literal_path,
-    read_note,
-    scratch_folder,
-    write_note,
-)
+from clicktide.sources.folders import exists, literal_path, read_note, scratch_folder, write_note
 from clicktide.sources.lines import (
     ACCESS_LOG,
     BEHAVIOR_CSV,
@@ -39,16 +34,10 @@ class Landing:
     line_format: LineFormat
     folder: str
 
-    def add(self, lines: DataFrame, batch_id: int, strict: bool = False) -> None:
-        """Store one batch of lines, in place of an earlier attempt at the same batch.
-
-        With ``strict``, an invalid line raises ``InvalidLineError`` before anything is written.
-        """
+    def add(self, lines: DataFrame, batch_id: int) -> None:
+        """Store one batch of lines, in place of an earlier attempt at the same batch."""
         parsed = self.line_format.parse(lines)
-        if not strict:
-            self._rejected.add(rejected_lines(parsed), batch_id)
-        elif invalid := rejected_lines(parsed).first():
-            raise InvalidLineError(f"invalid {invalid.reason} in line {invalid.line!r}")
+        self._rejected.add(rejected_lines(parsed), batch_id)
         dated = valid_records(parsed).withColumn("event_date", self.line_format.time.date)
         self._records.add(dated, batch_id)
 
@@ -72,19 +61,30 @@ class Landing:
 def load_files(spark: SparkSession, path: str, landing: Landing, strict: bool = False) -> int:
     """Load the text files at a path that have not been loaded before, and return how many.
 
-    A load ends by noting its files. One that was stopped earlier has no note, so the next load
-    takes the same batch number and overwrites what it left.
+    With ``strict``, an invalid line raises ``InvalidLineError`` before anything is written. A load
+    notes its files before it writes, so one that was stopped midway is finished by the next.
     """
-    notes_folder = f"{landing.folder}/loads"
-    notes = [read_note(spark, f"{notes_folder}/{name}") for name in list_names(spark, notes_folder)]
-    earlier_loads = [note["files"] for note in notes if note is not None]
-    present = set(landing.line_format.read(spark, path).inputFiles())
-    new_files = sorted(present.difference(*earlier_loads))
+    line_format = landing.line_format
+
+    def lines_of(files: list[str]) -> DataFrame:
+        return line_format.read(spark, [literal_path(uri) for uri in files])
+
+    def note_path(batch_id: int) -> str:
+        return f"{landing.folder}/loads/{batch_id}.json"
+
+    notes = list(takewhile(bool, (read_note(spark, note_path(batch_id)) for batch_id in count())))
+    present = set(line_format.read(spark, path).inputFiles())
+    new_files = sorted(present.difference(*(note["files"] for note in notes)))
     if new_files:
-        batch_id = len(earlier_loads)
-        lines = landing.line_format.read(spark, [literal_path(uri) for uri in new_files])
-        landing.add(lines, batch_id, strict)
-        write_note(spark, f"{notes_folder}/{batch_id}.json", {"files": new_files})
+        if strict and (invalid := rejected_lines(line_format.parse(lines_of(new_files))).first()):
+            raise InvalidLineError(f"invalid {invalid.reason} in line {invalid.line!r}")
+        notes.append({"files": new_files})
+        write_note(spark, note_path(len(notes) - 1), notes[-1])
+    for batch_id, note in enumerate(notes):
+        receipt = f"{landing.folder}/loads/{batch_id}.done"
+        if not exists(spark, receipt):
+            landing.add(lines_of(note["files"]), batch_id)
+            write_note(spark, receipt, {})
     return len(new_files)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.time import Duration
 from clicktide.operators.arrival import LAG, first_open_end, place_in_open_windows, with_lag
 from clicktide.operators.ranking import top_n_of_panes
+from clicktide.operators.running import next_value
 from clicktide.operators.sequences import match_status
 from clicktide.operators.windows import SlidingWindow, count_panes
 from clicktide.plans.items import ITEM_WINDOW, TOP_ITEMS, page_views
@@ -50,10 +51,8 @@ def misjudged_orders(events: DataFrame, within: Duration = PAYMENT_LIMIT) -> Dat
     """The creates whose verdict changes when events that arrive out of order are dropped."""
     on_time = F.col(LAG) == 0
     follower = F.struct("event_time", is_payment().alias("pays"))
-    followed = (
-        EVENTS_BY_ORDER.arrange(materialize(with_lag(events, EVENT_TIME)))
-        .with_next("true_next", follower)
-        .with_next("live_next", follower, among=on_time)
+    followed = EVENTS_BY_ORDER.arrange(materialize(with_lag(events, EVENT_TIME))).with_running(
+        true_next=next_value(follower), live_next=next_value(follower, among=on_time)
     )
     judged = followed.rows.where(is_create()).withColumns(
         {

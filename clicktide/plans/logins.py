@@ -150,17 +150,19 @@ def attack_rings(logins: DataFrame) -> DataFrame:
     """
     failures = logins.where(failed() & F.isnotnull("user_id") & ~F.col("ip").isin(*_NOT_AN_ADDRESS))
     links = materialize(failures.select("user_id", "ip").distinct())
-    anchors = links.groupBy("ip").agg(F.min("user_id").alias("node"))
-    edges = links.join(anchors, "ip").select("user_id", "node")
-    members = connected_components(edges.toDF("source", "target"))
-    sizes = (
+    anchors = materialize(links.groupBy("ip").agg(F.min("user_id").alias("node")))
+    edges = links.join(anchors, "ip").select("user_id", "node").toDF("source", "target")
+    members = connected_components(edges)
+    rings = materialize(
         members.join(anchors.groupBy("node").count(), "node", "left")
         .groupBy("component")
-        .agg(F.count("*").alias("ring_users"), F.sum("count").alias("ring_ips"))
-    )
-    return members.join(sizes, "component").select(
-        F.col("node").alias("user_id"), F.col("component").alias("ring_id"), "ring_users", "ring_ips"
+        .agg(
+            F.min("node").alias("ring_id"),
+            F.count("*").alias("ring_users"),
+            F.sum("count").alias("ring_ips"),
+        )
     )
+    return members.join(rings, "component").drop("component").withColumnRenamed("node", "user_id")
 
 
 def alert_sink(output: str | None) -> Sink:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,16 @@ from clicktide.functions.time import Duration
 from clicktide.operators.sequences import INTERRUPTED, MATCHED, TIMEOUT, Timeline, match_next
 from clicktide.operators.windows import FIRST_END, LAST_END, SlidingWindow, sum_over_windows
 from clicktide.sources.feeds import EVENT_TIME, ORDERS
-from clicktide.sources.folders import scratch_folder
+from clicktide.sources.folders import cached, scratch_folder
 from clicktide.sources.sinks import Sink, subfolder
 
 PAYMENT_LIMIT = "15 minutes"
 EVENTS_BY_ORDER = Timeline(("order_id",), EVENT_TIME, ("seq",))
-OUTCOME_SCHEMA = (
+SUCCESS = "success"
+
+_OUTCOME_SCHEMA = (
     "create_seq bigint, order_id bigint, status string, created_time bigint, resolved_time bigint"
 )
-
 _RATE_WINDOW = SlidingWindow("1 hour", "5 minutes")
 
 
@@ -42,7 +44,7 @@ def judge_creates(
 
 def verdict(status: str = "status") -> Column:
     """A match status in the words of orders: ``success``, ``timeout`` or ``interrupted``."""
-    return F.when(F.col(status) == MATCHED, "success").otherwise(F.col(status))
+    return F.when(F.col(status) == MATCHED, SUCCESS).otherwise(F.col(status))
 
 
 def outcomes_of(judged: DataFrame, within: Duration = PAYMENT_LIMIT) -> DataFrame:
@@ -103,23 +105,53 @@ def delay_percentiles(delays: DataFrame, percentiles: Sequence[int] = (50, 90, 9
     )
 
 
-def outcome_sink(output: str | None) -> Sink:
-    """Where outcomes go: ``<output>/outcomes/status=success`` and ``.../status=timeout``."""
-    return Sink(subfolder(output, "outcomes"), ("resolved_time", "create_seq"), split_by="status")
+@dataclass(frozen=True)
+class OutcomeSinks:
+    """The separate outputs of the order jobs.
+
+    Successes go to ``<output>/successes`` and timeouts to ``<output>/timeouts``, or to
+    ``<timeouts>/timeouts`` if that folder is given. A group without a folder is printed.
+    """
+
+    output: str | None
+    timeouts: str | None = None
+
+    def route(self, outcomes: DataFrame) -> Iterator[tuple[Sink, DataFrame]]:
+        """Each sink with the outcomes that belong in it."""
+        for status, sink in self._by_status.items():
+            yield sink, outcomes.where(F.col("status") == status)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Both outputs together."""
+        successes, timeouts = (sink.read(spark, _OUTCOME_SCHEMA) for sink in self._by_status.values())
+        return successes.unionByName(timeouts)
+
+    @property
+    def _by_status(self) -> dict[str, Sink]:
+        order = ("resolved_time", "create_seq")
+        return {
+            SUCCESS: Sink(subfolder(self.output, "successes"), order),
+            TIMEOUT: Sink(subfolder(self.timeouts or self.output, "timeouts"), order),
+        }
 
 
 def report_order_outcomes(
-    events: DataFrame, output: str | None, within: Duration = PAYMENT_LIMIT
+    events: DataFrame,
+    output: str | None,
+    timeouts: str | None = None,
+    within: Duration = PAYMENT_LIMIT,
 ) -> None:
-    """Print the outcomes, or store successes and timeouts apart. A rerun replaces both."""
-    outcome_sink(output).replace(outcomes_of(judge_creates(events, within), within))
+    """Deliver successes and timeouts to their ``OutcomeSinks``. A rerun replaces both."""
+    with cached(outcomes_of(judge_creates(events, within), within)) as outcomes:
+        for sink, rows in OutcomeSinks(output, timeouts).route(outcomes):
+            sink.replace(rows)
 
 
 def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The creates that are directly followed by a payment in 15 minutes, or by nothing."""
     output = scratch_folder(spark, "output")
     report_order_outcomes(ORDERS.load(spark, data_dir), output)
-    return outcome_sink(output).read(spark, OUTCOME_SCHEMA)
+    return OutcomeSinks(output).read(spark)
 
 
 def order_outcomes_relaxed(spark: SparkSession, data_dir: str) -> DataFrame:

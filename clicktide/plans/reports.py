@@ -50,16 +50,20 @@ def report_sink(output: str | None) -> Sink:
     return Sink(subfolder(output, "reports"), order=[WINDOW_END], text="report")
 
 
+def rejected_sink(output: str | None) -> Sink:
+    """Where invalid lines are set aside: in ``<output>/rejected``, or on the console."""
+    return Sink(subfolder(output, "rejected"))
+
+
 def publish_reports(
     board: Leaderboard, lines: DataFrame, output: str | None, rejected: str | None = None
 ) -> None:
     """Print or store one report per window of the lines. A rerun replaces the earlier output.
 
-    Invalid lines are stored in ``rejected``, by default ``<output>/rejected``. With neither folder
-    they are printed ahead of the reports.
+    Invalid lines go to the ``rejected_sink`` under ``rejected``, or else under ``output``.
     """
     parsed = board.line_format.parse(lines)
-    Sink(rejected or subfolder(output, "rejected")).replace(rejected_lines(parsed))
+    rejected_sink(rejected or output).replace(rejected_lines(parsed))
     ranked = sliding_top_n(
         valid_records(parsed).where(board.is_counted()),
         board.layout.key,

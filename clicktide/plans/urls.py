@@ -11,6 +11,7 @@ from clicktide.functions.text import url_path
 from clicktide.functions.time import Duration
 from clicktide.operators.graphs import page_rank
 from clicktide.operators.ranking import sliding_top_n, top_n_of_panes
+from clicktide.operators.running import previous_value
 from clicktide.operators.sequences import Timeline
 from clicktide.operators.windows import (
     LAST_END,
@@ -99,7 +100,8 @@ def dominant_urls(
 def page_moves(requests: DataFrame, max_pause: Duration = "30 minutes") -> DataFrame:
     """``source, target, weight``: how often clients went straight from one path to another."""
     pages = with_url(requests).select("ip", "event_ms", "seq", url_path(F.col("url")).alias("path"))
-    steps = REQUESTS_BY_CLIENT.arrange(pages).with_previous("last", F.struct("event_ms", "path"))
+    last_page = previous_value(F.struct("event_ms", "path"))
+    steps = REQUESTS_BY_CLIENT.arrange(pages).with_running(last=last_page)
     return (
         steps.rows.where(F.col("event_ms") - F.col("last.event_ms") <= EVENT_MS.ticks(max_pause))
         .where(F.col("path") != F.col("last.path"))

@@ -48,17 +48,11 @@ class Feed:
         return spark.read.load(path, file_format, self.schema).select(*self.columns)
 
     def read_stream(
-        self,
-        spark: SparkSession,
-        path: str,
-        file_format: str = "parquet",
-        files_per_batch: int | None = None,
+        self, spark: SparkSession, path: str, file_format: str = "parquet", **options: object
     ) -> DataFrame:
-        """Follow the files that arrive in a folder, oldest first."""
+        """Follow the files that arrive in a folder, with options such as ``maxFilesPerTrigger``."""
         reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.load(path, file_format, self.schema).select(*self.columns)
+        return reader.load(path, file_format, self.schema, **options).select(*self.columns)
 
     def from_rows(self, spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
         """Take records from memory, one tuple each, in column order."""

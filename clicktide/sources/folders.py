@@ -43,6 +43,15 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache the rows for the length of the block, for several actions to share."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def literal_path(uri: str) -> str:
     """A file's URI as a path for Spark's readers, which take some characters as wildcards."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

@@ -16,12 +16,14 @@ from clicktide.streaming.replay import History, replay
 from clicktide.streaming.runs import TIMESTAMP, Queries, StreamRun, due_after, interval, to_parquet
 from clicktide.streaming.windows import stream_windows, window_end
 
+RESEND_DELAY = "12 hours"
+
 # 2 ** 14 registers give a standard error of 0.8%, in at most 16 KB of state per window.
 _SKETCH_BITS = 14
 
 
 def follow_distinct_behaviors(
-    behaviors: DataFrame, output: str, run: StreamRun, delay: Duration = "12 hours"
+    behaviors: DataFrame, output: str, run: StreamRun, delay: Duration = RESEND_DELAY
 ) -> Queries:
     """Append each record to ``<output>/records`` once, however often it is delivered or resent.
 

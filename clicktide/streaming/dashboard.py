@@ -1,74 +1,68 @@
-"""Provisional item leaderboards for a dashboard that cannot wait for windows to close."""
+"""Provisional item leaderboards, for a dashboard that cannot wait for windows to close."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import Duration
-from clicktide.operators.ranking import top_n
-from clicktide.operators.windows import WINDOW_END, WINDOW_END_TIME, SlidingWindow
+from clicktide.operators.sequences import Timeline
+from clicktide.operators.windows import WINDOW_END, SlidingWindow
 from clicktide.plans.items import ITEM_WINDOW, TOP_ITEMS, does
 from clicktide.plans.lateness import NO_DELAY
 from clicktide.sources.feeds import BEHAVIORS, EVENT_TIME
-from clicktide.sources.tables import Revision, StoredTable, partitions_of
+from clicktide.sources.sinks import Sink, subfolder
+from clicktide.streaming.ordering import Stretch, judge_in_time_order
 from clicktide.streaming.replay import History, replay
-from clicktide.streaming.runs import Queries, StreamRun, cached
-from clicktide.streaming.windows import stream_window_counts
+from clicktide.streaming.runs import Queries, StreamRun
+from clicktide.streaming.windows import last_tick, leaderboards_so_far
 
+REVISION_SCHEMA = (
+    "window_end_ms bigint, revision bigint, rank bigint, item_id bigint, view_count bigint, "
+    "is_final boolean"
+)
 
-def dashboard_table(spark: SparkSession, output: str) -> StoredTable:
-    """The current board of every window. ``revised_in`` is the batch that last raised a count."""
-    schema = (
-        "window_end_ms bigint, rank bigint, item_id bigint, view_count bigint, "
-        "revised_in bigint, end_date date"
-    )
-    return StoredTable(spark, f"{output}/dashboard", schema, "end_date")
+_VIEWS_BY_ITEM = Timeline(("item_id",), EVENT_TIME)
+
+
+def revision_sink(output: str | None) -> Sink:
+    """Where the dashboard's revisions go: to ``<output>/revisions``, or to the console."""
+    return Sink(subfolder(output, "revisions"), order=[WINDOW_END, "rank"])
 
 
 def serve_dashboard(
     behaviors: DataFrame,
-    output: str,
+    output: str | None,
     run: StreamRun,
     top: int = TOP_ITEMS,
     window: SlidingWindow = ITEM_WINDOW,
     delay: Duration = NO_DELAY,
 ) -> Queries:
-    """Revise the boards of open windows in ``dashboard_table`` after every batch.
+    """Publish, after every batch, a new ``revision`` of the board of each window that was open.
 
-    A board appears with its window's first view and stops changing when the window closes. Counts
-    only rise, so the new leaders are among the old leaders and the counts that the batch changed.
+    A board appears with its window's first view. Its last revision is marked ``is_final``.
     """
 
-    def revise(changed: DataFrame, batch_id: int) -> None:
-        table = dashboard_table(changed.sparkSession, output)
-        challengers = top_n(changed, [WINDOW_END], "item_id", "view_count", top).withColumns(
-            {"revised_in": F.lit(batch_id), "end_date": WINDOW_END_TIME.date}
-        )
-
-        def rank_again() -> Revision:
-            contenders = (
-                table.read(dates)
-                .unionByName(challengers)
-                .groupBy("end_date", WINDOW_END, "item_id")
-                .agg(F.max("view_count").alias("view_count"), F.max("revised_in").alias("revised_in"))
-            )
-            ranked = top_n(contenders, ["end_date", WINDOW_END], "item_id", "view_count", top)
-            return Revision(dates, ranked)
-
-        with cached(challengers):
-            dates = partitions_of(challengers, F.col("end_date"))
-            if dates:
-                table.update(f"batch-{batch_id}", rank_again)
-
-    counts = stream_window_counts(
-        behaviors, "item_id", EVENT_TIME, window, "view_count", delay, run, does("pv")
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(revise)
-    return run.start(behaviors.sparkSession, dashboard=writer)
+    def revise(stretch: Stretch) -> None:
+        views = stretch.counted("view_count")
+        boards = leaderboards_so_far(stretch, views, "item_id", EVENT_TIME, window, top, "view_count")
+        revision = F.lit(stretch.batch_id).cast("bigint")
+        revision_sink(output).add(boards.withColumn("revision", revision), stretch.batch_id)
+
+    viewed = behaviors.select(F.when(does("pv"), F.col("item_id")).alias("item_id"), "event_time")
+    deadlines = F.array(last_tick(window.last_end(EVENT_TIME.millis), EVENT_TIME))
+    revisions = judge_in_time_order([viewed], _VIEWS_BY_ITEM, delay, run, revise, deadlines)
+    return run.start(behaviors.sparkSession, revisions=revisions)
+
+
+def current_boards(revisions: DataFrame) -> DataFrame:
+    """What the dashboard shows: the latest revision of every window."""
+    newest_first = Window.partitionBy(WINDOW_END).orderBy(F.desc("revision"))
+    aged = revisions.withColumn("_age", F.rank().over(newest_first))
+    return aged.where(F.col("_age") == 1).drop("_age")
 
 
 def stream_provisional_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's boards once the behaviour stream has ended and all of them are final."""
+    """Every revision, provisional or final, that the dashboard gets from the behaviour stream."""
     output = replay(serve_dashboard, History.in_time_order(BEHAVIORS, spark, data_dir))
-    return dashboard_table(spark, output).read().drop("end_date")
+    return revision_sink(output).read(spark, REVISION_SCHEMA)

@@ -11,11 +11,11 @@ from clicktide.operators.ranking import top_n
 from clicktide.operators.reports import REPORT_SCHEMA, render_reports
 from clicktide.operators.windows import WINDOW_END, SlidingWindow
 from clicktide.plans.lateness import LOG_DELAY, NO_DELAY
-from clicktide.plans.reports import HOT_ITEMS, HOT_URLS, Leaderboard, report_sink
+from clicktide.plans.reports import HOT_ITEMS, HOT_URLS, Leaderboard, rejected_sink, report_sink
 from clicktide.plans.urls import URL_WINDOW
 from clicktide.sources.feeds import EVENT_MS, REQUESTS
 from clicktide.sources.lines import rejected_lines, valid_records
-from clicktide.sources.sinks import Sink, read_output, subfolder
+from clicktide.sources.sinks import read_output
 from clicktide.streaming.replay import History, replay
 from clicktide.streaming.runs import Queries, StreamRun, to_parquet
 from clicktide.streaming.windows import stream_window_counts
@@ -31,7 +31,7 @@ def follow_reports(
 ) -> Queries:
     """Print or store each window's report once, when the stream is ``delay`` past its end.
 
-    Invalid lines are stored in ``rejected``, by default ``<output>/rejected``, or else printed. A
+    Invalid lines go to the ``rejected_sink`` under ``rejected``, or else under ``output``. A
     window's counts all close in the same batch, so they are ranked there as a table, and no row or
     task ever has to hold all keys of a window.
     """
@@ -52,7 +52,7 @@ def follow_reports(
         ranked = top_n(closed, [WINDOW_END], layout.key, layout.count, board.top)
         report_sink(output).add(render_reports(ranked, layout), batch_id)
 
-    set_aside = Sink(rejected or subfolder(output, "rejected"))
+    set_aside = rejected_sink(rejected or output)
     return run.start(
         lines.sparkSession,
         reports=counts.writeStream.foreachBatch(publish),
@@ -78,7 +78,8 @@ def _replay_reports(
     line_format = board.line_format
     parsed = line_format.parse(line_format.raw.load(spark, data_dir))
     history = History(line_format.raw, parsed, line_format.time.column, "text")
-    output = replay(partial(follow_reports, board, delay=delay), history)
+    job = partial(follow_reports, board, delay=delay)
+    output = replay(job, history, state_per_row=board.window.overlap)
     return report_sink(output).read(spark, REPORT_SCHEMA)
 
 
@@ -95,6 +96,6 @@ def stream_hot_urls_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """URL counts per sliding minute when requests stream in as they arrived, late ones too."""
     history = History.as_arrived(REQUESTS, spark, data_dir)
-    output = replay(follow_url_counts, history, min_loads=4)
+    output = replay(follow_url_counts, history, min_loads=4, state_per_row=URL_WINDOW.overlap)
     schema = "window_end_ms bigint, url string, request_count bigint"
     return read_output(spark, f"{output}/counts", schema)

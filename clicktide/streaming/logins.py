@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.time import Duration
 from clicktide.operators.lookback import count_recent
-from clicktide.operators.ranking import top_n
-from clicktide.operators.windows import (
-    FIRST_END,
-    LAST_END,
-    WINDOW_END,
-    SlidingWindow,
-    sum_over_windows,
-)
+from clicktide.operators.windows import WINDOW_END, SlidingWindow
 from clicktide.plans.items import does
 from clicktide.plans.lateness import NO_DELAY
 from clicktide.plans.logins import (
@@ -35,7 +28,8 @@ from clicktide.sources.sinks import Sink, subfolder
 from clicktide.streaming.ordering import Stretch, judge_in_time_order
 from clicktide.streaming.patterns import matches_ending_in, stream_bursts, stream_match_sequence
 from clicktide.streaming.replay import History, replay
-from clicktide.streaming.runs import Queries, StreamRun, cached
+from clicktide.streaming.runs import Queries, StreamRun
+from clicktide.streaming.windows import last_tick, leaderboards_so_far
 
 _ADDRESS_WINDOW = SlidingWindow("1 hour", "5 minutes")
 
@@ -104,27 +98,18 @@ def watch_alert_addresses(
 ) -> Queries:
     """Publish, once per window, the addresses behind most consecutive-failure alerts."""
 
-    def last_second(end_ms: Column) -> Column:
-        return F.call_function("div", end_ms - 1, F.lit(1000))
-
     def judge(stretch: Stretch) -> None:
         alerts = matches_ending_in(stretch, stretch.events, LOGINS_BY_USER, two_failures(), within)
-        placed = window.place(alerts.where(F.isnotnull("ip")), EVENT_TIME)
-        single = placed.select("ip", FIRST_END, LAST_END, F.lit(1).cast("bigint").alias("alert_count"))
-        panes = (
-            stretch.with_carried("panes", single)
-            .groupBy("ip", FIRST_END, LAST_END)
-            .agg(F.sum("alert_count").alias("alert_count"))
-        )
-        with cached(panes):
-            stretch.carry("panes", panes.where(last_second(F.col(LAST_END)) > stretch.through))
-            counts = sum_over_windows(panes, ["ip"], window, "alert_count")
-            complete = counts.where(stretch.covers(last_second(F.col(WINDOW_END))))
-            ranked = top_n(complete, [WINDOW_END], "ip", "alert_count", top)
-            _address_sink(output).add(ranked, stretch.batch_id)
-
-    ends = window.ends(window.first_end(EVENT_TIME.millis), window.last_end(EVENT_TIME.millis))
-    deadlines = F.when(failed(), F.transform(ends, last_second))
+        counted = _count_alerts(alerts.where(F.isnotnull("ip")), "ip")
+        boards = leaderboards_so_far(stretch, counted, "ip", EVENT_TIME, window, top, "alert_count")
+        _address_sink(output).add(boards.where("is_final").drop("is_final"), stretch.batch_id)
+
+    closings = F.sequence(
+        last_tick(window.first_end(EVENT_TIME.millis), EVENT_TIME),
+        last_tick(window.last_end(EVENT_TIME.millis), EVENT_TIME),
+        F.lit(EVENT_TIME.ticks(window.slide)),
+    )
+    deadlines = F.when(failed(), closings)
     leaderboards = judge_in_time_order([logins], LOGINS_BY_USER, delay, run, judge, deadlines)
     return run.start(logins.sparkSession, leaderboards=leaderboards)
 
@@ -140,23 +125,24 @@ def watch_purchases_after_alerts(
 ) -> Queries:
     """Flag purchases made less than ``horizon`` after a consecutive-failure alert on the account.
 
-    Either stream may run ahead: its rows wait in state until the other has caught up. A join of
-    the two streams would pair every purchase of a busy account with every one of its alerts; a
-    running count does not.
+    Either stream may run ahead: its rows wait in state until the other has caught up. After a
+    restart, time moves on once both streams have delivered again. A join of the two would pair
+    every purchase of a busy account with every one of its alerts; a running count does not.
     """
 
     def judge(stretch: Stretch) -> None:
         is_purchase = F.isnotnull("item_id")
         new_logins = stretch.events.where(~is_purchase)
         new_alerts = matches_ending_in(stretch, new_logins, LOGINS_BY_USER, two_failures(), within)
-        with cached(new_alerts.select("user_id", "event_time")) as times:
-            alerts = stretch.with_recent("alerts", times, EVENT_TIME, horizon)
-            purchases = stretch.events.where(is_purchase).select("user_id", "item_id", "event_time")
-            counted = count_recent(purchases, alerts, "user_id", EVENT_TIME, horizon)
-            flagged = counted.where(F.col("recent_count") > 0).toDF(
-                "user_id", "item_id", "buy_time", "alert_count", "last_alert_time"
-            )
-            _purchase_sink(output).add(flagged, stretch.batch_id)
+        known = stretch.with_carried("alerts", _count_alerts(new_alerts, "user_id"))
+        in_force = stretch.is_ahead(EVENT_TIME.column + EVENT_TIME.ticks(horizon))
+        alerts = stretch.carry("alerts", known.where(in_force))
+        purchases = stretch.events.where(is_purchase).select("user_id", "item_id", "event_time")
+        counted = count_recent(purchases, alerts, "user_id", EVENT_TIME, "alert_count", horizon)
+        flagged = counted.where(F.col("recent_count") > 0).toDF(
+            "user_id", "item_id", "buy_time", "alert_count", "last_alert_time"
+        )
+        _purchase_sink(output).add(flagged, stretch.batch_id)
 
     buyer = F.when(does("buy") & F.isnotnull("item_id"), F.col("user_id"))
     streams = [logins.drop("ip"), behaviors.select(buyer.alias("user_id"), "item_id", "event_time")]
@@ -164,6 +150,10 @@ def watch_purchases_after_alerts(
     return run.start(logins.sparkSession, purchases=flagged)
 
 
+def _count_alerts(alerts: DataFrame, key: str) -> DataFrame:
+    return alerts.groupBy(key, "event_time").agg(F.count("*").alias("alert_count"))
+
+
 def _address_sink(output: str | None) -> Sink:
     return Sink(subfolder(output, "leaderboards"), order=[WINDOW_END, "rank"])
 

@@ -22,8 +22,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clicktide.functions.time import Duration, EventTime
 from clicktide.operators.sequences import Timeline
-from clicktide.sources.folders import read_note, write_note
-from clicktide.streaming.runs import TIMESTAMP, StreamRun, cached, due_after
+from clicktide.sources.folders import cached, read_note, write_note
+from clicktide.streaming.runs import TIMESTAMP, StreamRun, due_after
 
 # Batches write to two folders in turn, so the one that a replayed batch has to read is intact.
 _SLOTS = ("a", "b")
@@ -31,22 +31,34 @@ _SLOTS = ("a", "b")
 
 @dataclass(frozen=True)
 class Stretch:
-    """All distinct events with a time above ``after`` and up to ``through``.
+    """All events with a time above ``after`` and up to ``through``.
 
     ``after`` is ``None`` for the first stretch of a stream.
     """
 
     batch_id: int
-    events: DataFrame
+    released: DataFrame
     after: int | None
     through: int
     carried_from: str | None
     carry_to: str
 
+    @property
+    def events(self) -> DataFrame:
+        """The distinct events."""
+        return self.released.select("_event.*")
+
+    def counted(self, count: str) -> DataFrame:
+        """The distinct events, each with its number of copies."""
+        return self.released.select("_event.*", F.col("count").alias(count))
+
+    def is_ahead(self, time: Column) -> Column:
+        """Whether a time lies beyond all earlier stretches."""
+        return F.lit(True) if self.after is None else time > self.after
+
     def covers(self, time: Column) -> Column:
         """Whether a time lies in this stretch, and so in no other."""
-        reached = time <= self.through
-        return reached if self.after is None else reached & (time > self.after)
+        return self.is_ahead(time) & (time <= self.through)
 
     def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
         """The given rows and those that the previous stretch carried over under this name."""
@@ -55,9 +67,10 @@ class Stretch:
         reader = rows.sparkSession.read.schema(rows.schema)
         return rows.unionByName(reader.parquet(f"{self.carried_from}/{name}"))
 
-    def carry(self, name: str, rows: DataFrame) -> None:
-        """Keep rows for the next stretch. Whatever is not carried over is forgotten."""
+    def carry(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows for the next stretch, and return them. All else is forgotten."""
         rows.write.mode("overwrite").parquet(f"{self.carry_to}/{name}")
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self.carry_to}/{name}")
 
     def with_recent(self, name: str, rows: DataFrame, time: EventTime, span: Duration) -> DataFrame:
         """The given rows and those of earlier stretches that are up to ``span`` older."""
@@ -92,7 +105,7 @@ def judge_in_time_order(
             slot = next(slot for slot in _SLOTS if slot != previous.get("slot"))
             stretch = Stretch(
                 batch_id,
-                events=released.where(F.isnotnull("_event")).select("_event.*"),
+                released.where(F.isnotnull("_event")),
                 after=previous.get("through"),
                 through=through,
                 carried_from=_slot_folder(run, previous["slot"]) if previous else None,

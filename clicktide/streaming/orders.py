@@ -11,11 +11,10 @@ from clicktide.plans.items import does
 from clicktide.plans.lateness import NO_DELAY
 from clicktide.plans.orders import (
     EVENTS_BY_ORDER,
-    OUTCOME_SCHEMA,
     PAYMENT_LIMIT,
+    OutcomeSinks,
     is_create,
     is_payment,
-    outcome_sink,
     outcomes_of,
 )
 from clicktide.sources.feeds import BEHAVIORS, EVENT_TIME, ORDERS
@@ -32,13 +31,15 @@ def watch_orders(
     events: DataFrame,
     output: str | None,
     run: StreamRun,
+    timeouts: str | None = None,
     within: Duration = PAYMENT_LIMIT,
     delay: Duration = NO_DELAY,
 ) -> Queries:
     """Report an order when it is paid, or when the stream passes its deadline in silence."""
 
     def deliver(judged: DataFrame, batch_id: int) -> None:
-        outcome_sink(output).add(outcomes_of(judged, within), batch_id)
+        for sink, rows in OutcomeSinks(output, timeouts).route(outcomes_of(judged, within)):
+            sink.add(rows, batch_id)
 
     outcomes = stream_match_next(
         events, EVENTS_BY_ORDER, is_create(), is_payment(), within, delay, run, deliver
@@ -84,7 +85,7 @@ def _cart_sink(output: str | None) -> Sink:
 def stream_order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successes and timeouts that the live order job delivers."""
     output = replay(watch_orders, History.in_time_order(ORDERS, spark, data_dir))
-    return outcome_sink(output).read(spark, OUTCOME_SCHEMA)
+    return OutcomeSinks(output).read(spark)
 
 
 def stream_cart_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:

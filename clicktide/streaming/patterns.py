@@ -16,8 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from clicktide.functions.time import Duration, duration
 from clicktide.operators.bursts import detect_bursts
 from clicktide.operators.sequences import TIMEOUT, Timeline, match_next, match_sequence
+from clicktide.sources.folders import cached
 from clicktide.streaming.ordering import Stretch, judge_in_time_order
-from clicktide.streaming.runs import StreamRun, cached
+from clicktide.streaming.runs import StreamRun
 
 Deliver = Callable[[DataFrame, int], None]
 

@@ -6,7 +6,8 @@ checkpoint for each load, so its state has to hold one load at a time and not th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,8 +21,8 @@ from clicktide.sources.folders import exists, make_folder, move, scratch_folder,
 from clicktide.sources.lines import write_lines
 from clicktide.streaming.runs import StreamRun, Until
 
-_LOAD_ROWS_PER_PARTITION = 200_000
-_MIN_FILE_ROWS = 10_000
+_STATE_ROWS_PER_PARTITION = 600_000
+_MIN_FILE_ROWS = 25_000
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
@@ -45,15 +46,21 @@ class History:
         return cls(feed, feed.load(spark, data_dir), F.col("seq"))
 
 
-def replay(job: Callable[..., object], *histories: History, min_loads: int = 2) -> str:
-    """Run ``job(*streams, output, run)`` to the end of the histories and return its ``output``."""
+def replay(
+    job: Callable[..., object], *histories: History, min_loads: int = 2, state_per_row: int = 1
+) -> str:
+    """Run ``job(*streams, output, run)`` to the end of the histories and return its ``output``.
+
+    The number of loads grows with the history, and with the rows of state that one row causes.
+    """
     spark = histories[0].rows.sparkSession
     one_per_core = {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
     session = streaming_session(spark, defaults=one_per_core)
     partitions = shuffle_partitions(session)
     positions = reduce(DataFrame.union, (h.rows.select(h.position) for h in histories))
     row_count = positions.count()
-    loads = max(min_loads, -(-row_count // (partitions * _LOAD_ROWS_PER_PARTITION)))
+    load_rows = partitions * _STATE_ROWS_PER_PARTITION / state_per_row
+    loads = max(min_loads, math.ceil(row_count / load_rows))
     cuts = even_cuts(positions, loads)
     file_rows = max(_MIN_FILE_ROWS, row_count // (loads * partitions))
 

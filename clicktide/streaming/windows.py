@@ -1,12 +1,14 @@
-"""Sliding window counts on streams."""
+"""Sliding window counts and leaderboards on streams."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import Duration, EventTime
-from clicktide.operators.windows import WINDOW_END, SlidingWindow
+from clicktide.functions.time import MICROSECOND, Duration, EventTime
+from clicktide.operators.ranking import top_n_of_panes
+from clicktide.operators.windows import FIRST_END, LAST_END, WINDOW_END, SlidingWindow
+from clicktide.streaming.ordering import Stretch
 from clicktide.streaming.runs import TIMESTAMP, StreamRun, interval
 
 
@@ -43,3 +45,39 @@ def stream_window_counts(
         .agg(F.count("*").alias(count))
         .select(window_end(), key, count)
     )
+
+
+def last_tick(end_ms: Column, time: EventTime) -> Column:
+    """The latest event time that lies before a window's end."""
+    micros = end_ms * 1000 - 1
+    return F.call_function("div", micros, F.lit(time.tick // MICROSECOND))
+
+
+def leaderboards_so_far(
+    stretch: Stretch,
+    counted: DataFrame,
+    key: str,
+    time: EventTime,
+    window: SlidingWindow,
+    top: int,
+    count: str,
+) -> DataFrame:
+    """Add a stretch's counted rows to the open windows, and rank those windows.
+
+    ``is_final`` marks the boards of the windows that this stretch completes. Panes are carried over
+    until their last window is complete.
+    """
+
+    def was_open(end: str) -> Column:
+        return stretch.is_ahead(last_tick(F.col(end), time))
+
+    placed = window.place(counted, time).select(key, FIRST_END, LAST_END, count)
+    panes = stretch.carry(
+        "panes",
+        stretch.with_carried("panes", placed)
+        .where(was_open(LAST_END))
+        .groupBy(key, FIRST_END, LAST_END)
+        .agg(F.sum(count).alias(count)),
+    )
+    boards = top_n_of_panes(panes, key, window, top, count).where(was_open(WINDOW_END))
+    return boards.withColumn("is_final", stretch.covers(last_tick(F.col(WINDOW_END), time)))
