@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from clicktide.functions.time import duration
 from clicktide.jobs import batch, stream
-from clicktide.session import streaming_session
+from clicktide.session import ROCKSDB_STATE
 from clicktide.streaming.runs import StreamRun, Until, wait_for
 
 _OPTIONS = {
@@ -51,9 +51,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = options.pop("job")
     spark = SparkSession.builder.appName(f"clicktide {job.__name__}").getOrCreate()
     if "checkpoint" in options:
-        run = StreamRun(options.pop("checkpoint"), Until(options.pop("until")))
-        queries = job(streaming_session(spark), run, **options)
-        if run.until is Until.STOPPED:
+        until = Until(options.pop("until"))
+        run = StreamRun(options.pop("checkpoint"), until, defaults=ROCKSDB_STATE)
+        queries = job(spark, run, **options)
+        if until is Until.STOPPED:
             wait_for(queries)
     else:
         job(spark, **options)

@@ -38,9 +38,9 @@ _SIGMAS_TO_P90 = 1.2816
 def client_traits(requests: DataFrame) -> DataFrame:
     """Per ``ip``: its ``request_count`` and the traits that anomalies are scored on."""
     pages = with_url(requests).where(F.isnotnull("ip")).withColumn("path", url_path(F.col("url")))
-    odd_method = ~F.col("method").isin(*_USUAL_METHODS)
+    is_odd = ~F.col("method").isin(*_USUAL_METHODS)
     visits = materialize(
-        pages.groupBy("ip", "path").agg(F.count("*").alias("n"), F.count_if(odd_method).alias("odd"))
+        pages.groupBy("ip", "path").agg(F.count("*").alias("n"), F.count_if(is_odd).alias("odd"))
     )
     audiences = materialize(visits.groupBy("path").agg(F.count("*").alias("clients")))
     (widest_audience,) = audiences.select(F.max("clients")).first()

@@ -60,7 +60,8 @@ def forecast_views(views: DataFrame, day_start: int) -> DataFrame:
     rhythm = _daily_rhythm(examples.where(history))
     wanted = ~history & (hour_start < day_start + _DAY)
     if rhythm is None:
-        predicted = examples.withColumn("prediction", F.col("previous_count") * _UNTRAINED_CARRY_OVER)
+        carried_over = F.col("previous_count") * _UNTRAINED_CARRY_OVER
+        predicted = examples.withColumn("prediction", carried_over)
     else:
         features = _features(rhythm)
         stages = [
@@ -80,7 +81,8 @@ def forecast_views(views: DataFrame, day_start: int) -> DataFrame:
 
 def _daily_rhythm(history: DataFrame) -> list[float] | None:
     """The traffic of each of the 24 hours of the day, relative to the mean."""
-    by_hour = history.groupBy(F.pmod(F.col("hour_start") - _HOUR, F.lit(_DAY))).sum("previous_count")
+    hour_of_day = F.pmod(F.col("hour_start") - _HOUR, F.lit(_DAY))
+    by_hour = history.groupBy(hour_of_day).sum("previous_count")
     views = dict(by_hour.collect())
     if not views:
         return None

@@ -29,7 +29,7 @@ _ALL_ITEMS = 1 << 32
 
 
 def recommend(history: DataFrame, now: int, top: int = 10) -> DataFrame:
-    """``user_id, rank, item_id``: the best ``top`` items of the views that each user has not seen."""
+    """``user_id, rank, item_id``: each user's best ``top`` items that only others have viewed."""
     seen = materialize(
         history.groupBy("user_id", "item_id").agg(
             F.max("event_time").alias("event_time"), F.min("category_id").alias("category_id")
@@ -93,7 +93,8 @@ def _interests(seen_places: DataFrame) -> DataFrame:
     excess = shares.withColumn("excess", F.col("votes") / F.col("cast") - F.col("usual"))
     tastes = top_n(excess.where("excess > 0"), ["group"], "shelf", "excess", _TASTES_PER_GROUP)
     taste = 1 + _TASTE_STRENGTH * F.col("excess") / F.col("usual")
-    special = groups.join(materialize(tastes), "group").select("user_id", "shelf", taste.alias("taste"))
+    of_group = materialize(tastes.select("group", "shelf", taste.alias("taste")))
+    special = groups.join(of_group, "group").drop("group")
     return special.union(users.select("user_id", F.lit(_ALL_ITEMS), F.lit(1.0)))
 
 

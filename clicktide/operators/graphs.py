@@ -40,7 +40,8 @@ def connected_components(edges: DataFrame, task_edges: int = 100_000) -> DataFra
         labels = edges.coalesce(1).mapInArrow(_label_small_graph(), "node bigint, component bigint")
         for merge in reversed(merges):
             labels = merge.join(labels.toDF("merged_into", "component"), "merged_into", "left")
-            labels = labels.select("node", F.coalesce("component", "merged_into").alias("component"))
+            component = F.coalesce("component", "merged_into").alias("component")
+            labels = labels.select("node", component)
         return materialize(labels)
 
 
@@ -99,13 +100,16 @@ def page_rank(
     with temporary_folder(edges.sparkSession, "page-rank") as folder:
         edges = materialize(edges, folder)
         nodes = materialize(_describe_nodes(edges, task_edges), folder)
-        flows = materialize(_flows(edges, nodes, damping), folder)
-        by_source = gather_by_key(flows, ["id", "part"]).sortWithinPartitions("id", "part")
-        with cached(by_source):
-            walk = _Walk(nodes.select("id", "parts"), by_source)
-            scores, total = _converge(walk, nodes, damping, tolerance, folder)
+        mean_weight, most_parts = nodes.select(F.avg("weight_in"), F.max("parts")).first()
+        source = ["id"] if most_parts == 1 else ["id", "part"]
+        flows = gather_by_key(materialize(_flows(edges, nodes, damping), folder), source)
+        guess = 1 - damping + damping * F.col("weight_in") / F.lit(mean_weight)
+        with cached(flows.sortWithinPartitions(*source)) as by_source:
+            walk = _Walk(by_source, source, damping)
+            scores, total = walk.converge(nodes.withColumn("score", guess), tolerance, folder)
         score = (F.col("score") / F.lit(total)).alias("score")
-        return materialize(nodes.join(scores, "id").select("node", "weight_in", "weight_out", score))
+        ranked = nodes.join(scores, "id").select("node", "weight_in", "weight_out", score)
+        return materialize(ranked)
 
 
 def _describe_nodes(edges: DataFrame, task_edges: int) -> DataFrame:
@@ -123,64 +127,67 @@ def _describe_nodes(edges: DataFrame, task_edges: int) -> DataFrame:
 
 
 def _flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of its score that a ``part`` of node ``id`` passes to node ``to`` per step."""
-    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("to"))
-    return (
+    """The ``share`` of its score that a ``part`` of node ``id`` passes to node ``to`` per step.
+
+    Every node also passes nothing to itself, so that a step yields a row for each.
+    """
+    targets = nodes.select("node", "id", "parts").toDF("target", "to", "to_parts")
+    along_edges = (
         edges.join(nodes.withColumnRenamed("node", "source"), "source")
         .join(targets, "target")
         .select(
             "id",
             F.pmod(F.hash("to"), "parts").alias("part"),
             "to",
+            "to_parts",
             (damping * F.col("weight") / F.col("weight_out")).alias("share"),
         )
     )
+    return along_edges.union(nodes.select("id", F.lit(0), "id", "parts", F.lit(0.0)))
 
 
 @dataclass(frozen=True)
 class _Walk:
-    nodes: DataFrame
-    flows: DataFrame
+    """The power iteration over flows that are partitioned and sorted by ``source``."""
 
-    def advance(self, scores: DataFrame, jump: float, steps: int) -> DataFrame:
+    flows: DataFrame
+    source: list[str]
+    damping: float
+
+    def converge(
+        self, scores: DataFrame, tolerance: float, folder: str
+    ) -> tuple[DataFrame, float | None]:
+        """Iterate until the scores are provably close to their limit; return them and their sum.
+
+        A node's ``floor`` is what it collects from jumps in two steps. The limit and the remaining
+        error are the same series, applied to the floors and to the last two-step change. So no
+        relative error exceeds the largest change per floor; normalising can at most double it.
+        """
+        jump = 1 - self.damping
+        floors = self._advance(scores.withColumn("score", F.lit(1.0)), jump=1.0, steps=1)
+        jump_chance = F.when(F.col("weight_out") > 0, jump).otherwise(1.0).alias("jump_chance")
+        constants = scores.select("id", jump_chance).join(floors.toDF("id", "parts", "floor"), "id")
+        constants = materialize(constants.drop("parts"), folder)
+        while True:
+            earlier = self._advance(scores, jump, _STEPS_PER_TABLE - 2)
+            later = self._advance(earlier, jump, 2)
+            both = later.join(earlier.withColumnRenamed("score", "earlier"), ["id", "parts"])
+            scores = materialize(both.join(constants, "id"), folder)
+            total, balanced_jump, error = scores.select(
+                F.sum("score"),
+                F.avg(F.col("score") * F.col("jump_chance")),
+                F.max(F.abs(F.col("score") - F.col("earlier")) / (F.col("floor") * jump)),
+            ).first()
+            if total is None or error <= tolerance / (2 + tolerance):
+                return scores, total
+            jump = balanced_jump
+
+    def _advance(self, scores: DataFrame, jump: float, steps: int) -> DataFrame:
         """Pass the scores along the edges, giving every node ``jump`` on top at each step."""
-        jumps = self.nodes.withColumn("score", F.lit(jump))
-        parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-        inflow = ["to", F.lit(None), F.col("score") * F.col("share")]
-        sums = [F.max("parts").alias("parts"), F.sum("score").alias("score")]
+        part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        target, parts = F.col("to").alias("id"), F.max("to_parts").alias("parts")
+        collected = (F.sum(F.col("score") * F.col("share")) + jump).alias("score")
         for _ in range(steps):
-            passed = scores.select("id", parts, "score").join(self.flows, ["id", "part"])
-            scores = jumps.union(passed.select(*inflow)).groupBy("id").agg(*sums)
+            passed = scores.select("id", part, "score").join(self.flows.hint("merge"), self.source)
+            scores = passed.groupBy(target).agg(parts, collected)
         return scores
-
-
-def _converge(
-    walk: _Walk, nodes: DataFrame, damping: float, tolerance: float, folder: str
-) -> tuple[DataFrame, float | None]:
-    """Iterate until the scores are provably close to their limit; return them and their sum.
-
-    A node's ``floor`` is what it collects from jumps in two steps. The limit and the remaining
-    error are the same series, applied to the floors and to the last two-step change. So no relative
-    error exceeds the largest change per floor, and normalising the sum can at most double it.
-    """
-    (mean_weight,) = nodes.select(F.avg("weight_in")).first()
-    jump = 1 - damping
-    scores = nodes.withColumn("score", jump + damping * F.col("weight_in") / F.lit(mean_weight))
-    floors = walk.advance(nodes.withColumn("score", F.lit(1.0)), jump=1.0, steps=1)
-    jump_chance = F.when(F.col("weight_out") > 0, jump).otherwise(1.0).alias("jump_chance")
-    constants = materialize(
-        nodes.join(floors, "id").select("id", F.col("score").alias("floor"), jump_chance), folder
-    )
-    while True:
-        earlier = walk.advance(scores, jump, _STEPS_PER_TABLE - 2)
-        later = walk.advance(earlier, jump, 2)
-        both = later.join(earlier.select("id", F.col("score").alias("earlier")), "id")
-        scores = materialize(both.join(constants, "id"), folder)
-        total, balanced_jump, error = scores.select(
-            F.sum("score"),
-            F.avg(F.col("score") * F.col("jump_chance")),
-            F.max(F.abs(F.col("score") - F.col("earlier")) / (F.col("floor") * jump)),
-        ).first()
-        if total is None or error <= tolerance / (2 + tolerance):
-            return scores, total
-        jump = balanced_jump

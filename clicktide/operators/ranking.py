@@ -91,11 +91,13 @@ def panes_in_contention(
     lose counts. A window without a bar keeps everything. The result is gathered by key.
     """
     keys = [*group, key]
-    newest_pane = F.col(WINDOW_END) + (window.overlap - 1) * window.slide_ms
+    span = (window.overlap - 1) * window.slide_ms
+    # Grouped by a column other than the join's, so that adaptive execution can split a hot pane.
     lowest_bars = (
-        bars.withColumn(LAST_END, F.explode(window.ends(WINDOW_END, newest_pane)))
-        .groupBy(*group, LAST_END)
+        bars.withColumn("_from", F.explode(window.ends(F.col(WINDOW_END) - span, WINDOW_END)))
+        .groupBy(*group, "_from")
         .agg(F.when(F.count("*") == window.overlap, F.min("bar")).alias("_bar"))
+        .select(*group, (F.col("_from") + span).alias(LAST_END), "_bar")
     )
     in_order = Window.partitionBy(*keys).orderBy(LAST_END)
 

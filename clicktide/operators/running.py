@@ -48,7 +48,8 @@ class Running:
         Looking ahead sorts backwards, because Spark evaluates a frame with an open end in
         quadratic time and one with an open start in linear time.
         """
-        window = Window.partitionBy(*partition).orderBy(*map(F.desc if self.ahead else F.asc, order))
+        direction = F.desc if self.ahead else F.asc
+        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
@@ -157,13 +158,13 @@ class KeyedOrder:
 
 
 def _cut_hot_keys(rows: DataFrame, position: Column) -> list[dict]:
-    """Evenly spaced positions inside the keys that hold at least a partition's share of the rows."""
-    pieces = min(_PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_PIECES)
-    sample_size = pieces * _SAMPLES_PER_PIECE
+    """Evenly spaced positions inside the keys that hold a partition's share of the rows."""
     row_count = rows.count()
-    if row_count <= sample_size:
+    wanted = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    pieces = min(wanted, row_count // _SAMPLES_PER_PIECE, _MAX_PIECES)
+    if pieces < _PIECES_PER_PARTITION:
         return []
-    sample = rows.sample(sample_size / row_count, seed=0)
+    sample = rows.sample(pieces * _SAMPLES_PER_PIECE / row_count, seed=0)
     in_order = F.sort_array(F.collect_list(position))
     spaced = F.filter(in_order, lambda _, index: index % _SAMPLES_PER_PIECE == 0)
     cuts = json.loads(sample.select(F.to_json(spaced)).first()[0])

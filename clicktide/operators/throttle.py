@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import Duration
@@ -29,8 +29,10 @@ def throttle(events: DataFrame, timeline: Timeline, pause: Duration, count: str)
     if pause_ticks == 0:
         raise ValueError("the pause must be positive")
     in_order = Window.partitionBy(*timeline.keys).orderBy(time.name)
-    so_far = F.sum(count).over(in_order.rangeBetween(Window.unboundedPreceding, 0))
-    by_pause_end = F.sum(count).over(in_order.rangeBetween(Window.unboundedPreceding, pause_ticks - 1))
+
+    def count_up_to(offset: int) -> Column:
+        return F.sum(count).over(in_order.rangeBetween(Window.unboundedPreceding, offset))
+
     ticks = (
         timeline.placeable(events)
         .groupBy(*timeline.keys, time.name)
@@ -40,7 +42,7 @@ def throttle(events: DataFrame, timeline: Timeline, pause: Duration, count: str)
         )
         .select(
             "event",
-            (by_pause_end - so_far + F.col(count)).alias("stands_for"),
+            (count_up_to(pause_ticks - 1) - count_up_to(0) + F.col(count)).alias("stands_for"),
             F.least(time.column - F.lag(time.name).over(in_order), F.lit(pause_ticks)).alias("gap"),
         )
         .sortWithinPartitions(*timeline.keys, time.name)

@@ -33,7 +33,7 @@ from clicktide.sources.feeds import BEHAVIORS, EVENT_MS, EVENT_TIME, LOGINS
 from clicktide.sources.folders import materialize, scratch_folder, temporary_folder
 from clicktide.sources.lines import ACCESS_LOG, valid_records
 from clicktide.sources.sinks import Sink
-from clicktide.sources.tables import Revision, StoredTable, partitions_of
+from clicktide.sources.tables import Revision, StoredTable, in_partitions, partitions_of
 from clicktide.streaming.replay import even_cuts
 
 _EPOCH = date(1970, 1, 1)
@@ -70,12 +70,15 @@ class ItemLeaderboardStore:
         placed = self.window.place(page_views(behaviors), EVENT_TIME)
         period = WINDOW_END_TIME.floor(self.period)
         ranges = placed.select(FIRST_END, LAST_END).distinct()
-        touched = partitions_of(ranges.withColumn(WINDOW_END, F.explode(self.window.ends())), period)
+        windows = ranges.select(F.explode(self.window.ends()).alias(WINDOW_END))
+        touched = partitions_of(windows, period)
 
         def add_counts() -> Revision:
             # A stored count is a pane with a single window, so one aggregation merges old and new.
-            stored = self.counts.read(touched).select("item_id", WINDOW_END, WINDOW_END, "view_count")
-            panes = count_panes(placed, ["item_id"], "view_count").union(stored)
+            single_window = {FIRST_END: F.col(WINDOW_END), LAST_END: F.col(WINDOW_END)}
+            stored = self.counts.read(touched).withColumns(single_window)
+            added = count_panes(placed, ["item_id"], "view_count")
+            panes = added.unionByName(stored.select(*added.columns))
             merged = sum_over_windows(panes, ["item_id"], self.window, "view_count")
             return Revision(touched, merged.withColumn("period_ms", period))
 
@@ -117,26 +120,28 @@ class LoginAlertStore:
         in its own cell and the next, and those alerts look back no further than the cell before.
         """
         cell = EventTime("cell", SECOND)
-        place = ["user_id", cell.name]
-
-        def cells(*offsets: int) -> DataFrame:
-            length = cell.ticks(self.within)
-            starts = F.array(*(EVENT_TIME.floor(self.within) + n * length for n in offsets))
-            return logins.select("user_id", F.explode(starts).alias(cell.name))
-
-        def in_cells(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
-            placed = rows.withColumn(cell.name, EVENT_TIME.floor(self.within))
-            return placed.join(wanted.distinct(), place, how).select(*rows.columns)
-
+        own_cell = EVENT_TIME.floor(self.within)
+
+        def in_cells(rows: DataFrame, cells: DataFrame, how: str = "left_semi") -> DataFrame:
+            placed = rows.withColumn(cell.name, own_cell)
+            return placed.join(cells, ["user_id", cell.name], how).select(*rows.columns)
+
+        neighbour = own_cell + F.col("offset") * cell.ticks(self.within)
+        relevant = materialize(
+            logins.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
+            .groupBy("user_id", neighbour.alias(cell.name))
+            .agg((F.max("offset") >= 0).alias("can_change")),
+            scratch,
+        )
+        changed = relevant.where("can_change")
+        dates = partitions_of(relevant, cell.date)
         history = Sink(f"{self.folder}/logins", split_by="event_date")
         history.add(logins.withColumn("event_date", EVENT_TIME.date), load)
-        changed, relevant = cells(0, 1), cells(-1, 0, 1)
-        dates = partitions_of(relevant, cell.date)
         known = history.read(self.spark, f"{LOGINS.schema}, event_date date")
-        nearby = in_cells(known.where(F.col("event_date").cast("string").isin(dates)), relevant)
-        judged = consecutive_failures(materialize(nearby, scratch), self.within)
+        nearby = materialize(in_cells(in_partitions(known, "event_date", dates), relevant), scratch)
         kept = in_cells(self.alerts.read(dates), changed, "left_anti")
-        return Revision(dates, kept.unionByName(in_cells(judged.select(*kept.columns), changed)))
+        judged = consecutive_failures(nearby, self.within).select(*kept.columns)
+        return Revision(dates, kept.unionByName(in_cells(judged, changed)))
 
 
 def url_leaderboard_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -166,8 +171,9 @@ def rebuild_url_leaderboards(
 
     start, end = midnight(first_date), midnight(last_date, days_later=1) - 1
     requests = valid_records(ACCESS_LOG.parse(lines))
+    in_reach = requests.where(EVENT_MS.column.between(start - window.size_ms, end))
     boards = (
-        url_leaderboards(requests.where(EVENT_MS.column.between(start - window.size_ms, end)), top, window)
+        url_leaderboards(in_reach, top, window)
         .where(F.col(WINDOW_END).between(start, end))
         .withColumn("end_date", WINDOW_END_TIME.date)
     )
@@ -187,7 +193,8 @@ def loads_in_arrival_order(rows: DataFrame, count: int = 3) -> Iterator[tuple[st
     def reaches(cut: int | None, default: bool) -> Column:
         return F.lit(default) if cut is None else seq >= cut
 
-    for number, (low, high) in enumerate(pairwise([None, *even_cuts(rows.select(seq), count), None])):
+    bounds = [None, *even_cuts(rows.select(seq), count), None]
+    for number, (low, high) in enumerate(pairwise(bounds)):
         yield f"load-{number}", rows.where(reaches(low, True) & ~reaches(high, False))
 
 

@@ -70,7 +70,7 @@ def with_conversion(
     placed = window.place(behaviors.withColumn("period", period), EVENT_TIME).join(
         led, ["item_id", "period"], "left_semi"
     )
-    panes = count_distinct_panes(placed.where(does("pv")), ["item_id"], "user_id", window, "viewers")
+    panes = count_distinct_panes(page_views(placed), ["item_id"], "user_id", window, "viewers")
     for behavior in ("cart", "buy"):
         counted = count_panes(placed.where(does(behavior)), ["item_id"], f"{behavior}_count")
         panes = panes.unionByName(counted, allowMissingColumns=True)

@@ -42,7 +42,8 @@ def requests_missing_windows(
     closed = F.filter(window.ends(), lambda end: end < first_open_end(EVENT_MS, window, delay))
     return (
         window.place(lagged, EVENT_MS)
-        .select("seq", "url", "event_ms", LAG, F.size(closed).cast("bigint").alias("missed_windows"))
+        .withColumn("missed_windows", F.size(closed).cast("bigint"))
+        .select("seq", "url", "event_ms", LAG, "missed_windows")
         .where(F.col("missed_windows") > 0)
     )
 

@@ -8,11 +8,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import Duration
-from clicktide.operators.sequences import INTERRUPTED, MATCHED, TIMEOUT, Timeline, match_next
-from clicktide.operators.windows import FIRST_END, LAST_END, SlidingWindow, sum_over_windows
+from clicktide.functions.time import MILLISECOND, Duration, duration
+from clicktide.operators.running import max_before
+from clicktide.operators.sequences import (
+    INTERRUPTED,
+    MATCHED,
+    TIMEOUT,
+    Timeline,
+    label_runs,
+    match_next,
+)
+from clicktide.operators.windows import (
+    FIRST_END,
+    LAST_END,
+    WINDOW_END,
+    WINDOW_END_TIME,
+    SlidingWindow,
+    sum_over_windows,
+)
 from clicktide.sources.feeds import EVENT_TIME, ORDERS
-from clicktide.sources.folders import cached, scratch_folder
+from clicktide.sources.folders import cached, materialize, scratch_folder
 from clicktide.sources.sinks import Sink, subfolder
 
 PAYMENT_LIMIT = "15 minutes"
@@ -79,12 +94,55 @@ def timeout_rates(judged: DataFrame, window: SlidingWindow = _RATE_WINDOW) -> Da
     )
 
 
+def outages(
+    rates: DataFrame,
+    window: SlidingWindow = _RATE_WINDOW,
+    min_rate: float = 0.4,
+    min_creates: int = 20,
+) -> DataFrame:
+    """Fold each unbroken series of windows with a high timeout rate into one incident."""
+    is_high = (F.col("timeout_rate") >= min_rate) & (F.col("created_count") >= min_creates)
+    adjacent = duration(window.slide) + MILLISECOND
+    return (
+        label_runs(rates, Timeline((), WINDOW_END_TIME), is_high, adjacent)
+        .groupBy(F.col("run")[WINDOW_END].alias("first_end_ms"))
+        .agg(
+            F.max(WINDOW_END).alias("last_end_ms"),
+            F.count("*").alias("window_count"),
+            F.max("timeout_rate").alias("peak_timeout_rate"),
+        )
+    )
+
+
+def stray_payments(events: DataFrame, within: Duration = PAYMENT_LIMIT) -> DataFrame:
+    """The payments that make no create a success, each with the first ``reason`` that applies."""
+    position = F.struct(*EVENTS_BY_ORDER.order)
+    ordered = EVENTS_BY_ORDER.arrange(events).with_running(
+        last_create=max_before(F.when(is_create(), position)),
+        last_payment=max_before(F.when(is_payment(), position)),
+        last_event=max_before(position),
+    )
+    create = F.col("last_create")
+    reason = (
+        F.when(create.isNull(), "no_create")
+        .when(F.col("last_payment") > create, "paid_before")
+        .when(EVENT_TIME.column - create["event_time"] >= EVENT_TIME.ticks(within), "too_late")
+        .when(F.col("last_event") > create, INTERRUPTED)
+    )
+    return ordered.rows.where(is_payment() & reason.isNotNull()).select(
+        "seq",
+        "order_id",
+        EVENT_TIME.column.alias("paid_time"),
+        create["event_time"].alias("created_time"),
+        reason.alias("reason"),
+    )
+
+
 def payment_delays(events: DataFrame) -> DataFrame:
     """Per paid order: its first create's ``event_time`` and the ``delay`` to the next payment."""
     placeable = EVENTS_BY_ORDER.placeable(events)
-    created = (
-        placeable.where(is_create()).groupBy("order_id").agg(F.min("event_time").alias("event_time"))
-    )
+    creates = placeable.where(is_create())
+    created = creates.groupBy("order_id").agg(F.min("event_time").alias("event_time"))
     payments = placeable.where(is_payment()).select("order_id", F.col("event_time").alias("paid"))
     return (
         created.join(payments.distinct(), "order_id")
@@ -98,10 +156,11 @@ def delay_percentiles(delays: DataFrame, percentiles: Sequence[int] = (50, 90, 9
     """Daily percentiles of the delays, from a mergeable sketch with a rank error of 0.01%."""
     quantiles = F.percentile_approx("delay", [p / 100 for p in percentiles], accuracy=10_000)
     labelled = F.arrays_zip(F.lit(list(percentiles)).cast("array<bigint>"), "quantiles")
+    one_row_each = F.inline(labelled).alias("percentile", "delay_seconds")
     return (
         delays.groupBy(EVENT_TIME.date.alias("created_date"))
         .agg(quantiles.alias("quantiles"), F.count("*").alias("paid_orders"))
-        .select("created_date", F.inline(labelled).alias("percentile", "delay_seconds"), "paid_orders")
+        .select("created_date", one_row_each, "paid_orders")
     )
 
 
@@ -123,8 +182,8 @@ class OutcomeSinks:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Both outputs together."""
-        successes, timeouts = (sink.read(spark, _OUTCOME_SCHEMA) for sink in self._by_status.values())
-        return successes.unionByName(timeouts)
+        paid, unpaid = (sink.read(spark, _OUTCOME_SCHEMA) for sink in self._by_status.values())
+        return paid.unionByName(unpaid)
 
     @property
     def _by_status(self) -> dict[str, Sink]:
@@ -177,6 +236,16 @@ def order_timeout_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeout_rates(judge_creates(ORDERS.load(spark, data_dir)))
 
 
+def payment_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which at least 40% of an hour's orders timed out."""
+    return outages(materialize(order_timeout_rate(spark, data_dir)))
+
+
+def unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that the timeout job credits to no order, and that may need a refund."""
+    return stray_payments(ORDERS.load(spark, data_dir))
+
+
 def approx_payment_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily median, 90th and 99th percentile of the time from creation to payment."""
     return delay_percentiles(payment_delays(ORDERS.load(spark, data_dir)))

@@ -57,3 +57,33 @@ FROM made JOIN steps USING (order_id)
 WHERE event_type = 'pay' AND event_time >= created
 GROUP BY order_id, created
 """
+
+PAYMENT_OUTAGES = f"""
+WITH high AS (
+    SELECT *, window_end_ms - 300000 * row_number() OVER (ORDER BY window_end_ms) AS incident
+    FROM ({ORDER_TIMEOUT_RATE})
+    WHERE timeout_rate >= 0.4 AND created_count >= 20
+)
+SELECT min(window_end_ms) AS first_end_ms, max(window_end_ms) AS last_end_ms,
+       count(*) AS window_count, max(timeout_rate) AS peak_timeout_rate
+FROM high
+GROUP BY incident
+"""
+
+UNMATCHED_PAYMENTS = f"""
+WITH attempts AS (
+    SELECT *, count(*) FILTER (event_type = 'create') OVER life AS attempt,
+           max(event_time) FILTER (event_type = 'create') OVER life AS created_time
+    FROM ({PLACED_EVENTS})
+    WINDOW life AS (PARTITION BY order_id ORDER BY event_time, seq)
+    QUALIFY event_type = 'pay'
+)
+SELECT seq, order_id, event_time AS paid_time, created_time,
+       CASE WHEN attempt = 0 THEN 'no_create'
+            WHEN row_number() OVER payments > 1 THEN 'paid_before'
+            WHEN event_time - created_time >= 900 THEN 'too_late'
+            ELSE 'interrupted' END AS reason
+FROM attempts
+WINDOW payments AS (PARTITION BY order_id, attempt ORDER BY event_time, seq)
+QUALIFY seq NOT IN (SELECT next_seq FROM ({ORDER_MATCH_AUDIT}) WHERE status = 'matched')
+"""

@@ -84,9 +84,8 @@ def dominant_urls(
     that has the share is missed, and none with less than half of it is reported.
     """
     dominant = math.ceil(1 / share)
-    sketch = F.call_function(
-        "approx_top_k", F.col("url"), F.lit(2 * dominant), F.lit(_COUNTERS_PER_DOMINANT_URL * dominant)
-    )
+    counters = _COUNTERS_PER_DOMINANT_URL * dominant
+    sketch = F.call_function("approx_top_k", F.col("url"), F.lit(2 * dominant), F.lit(counters))
     return (
         SlidingWindow.tumbling(period)
         .place(with_url(requests), EVENT_MS)

@@ -1,18 +1,15 @@
-"""Spark sessions. The library works in any session and never changes its settings."""
+"""Session settings. The library works in any session and leaves its settings as they were."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Merging sessions inside each task keeps a busy user's rows from all going to one state partition.
-_STREAMING_DEFAULTS = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
 # RocksDB keeps stream state off the heap and spills it, so the state can outgrow memory.
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,17 +18,24 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_ONE_AT_A_TIME = threading.RLock()
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for the length of the block, the settings that the session leaves unset.
 
-def streaming_session(
-    spark: SparkSession, defaults: Mapping[str, str] = ROCKSDB_STATE
-) -> SparkSession:
-    """A sibling session for streaming jobs. Whatever ``spark`` has set overrides the defaults."""
-    sibling = spark.newSession()
-    inherited = sibling.conf.getAll
-    for key, value in {**_STREAMING_DEFAULTS, **defaults, **spark.conf.getAll}.items():
-        if inherited.get(key) != value:
-            sibling.conf.set(key, value)
-    return sibling
+    A streaming query keeps the settings that it was started with.
+    """
+    with _ONE_AT_A_TIME:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -70,12 +70,12 @@ def write_lines(lines: DataFrame, folder: str, *partition_by: str) -> None:
 
 def valid_records(parsed: DataFrame) -> DataFrame:
     """The typed columns of the lines that parsed."""
-    return parsed.where(F.col("reason").isNull()).drop("line", "reason")
+    return _computed_once(parsed.drop("line")).where(F.isnull("reason")).drop("reason")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The raw text and the reason of the lines that did not parse."""
-    return parsed.where(F.col("reason").isNotNull()).select("line", "reason")
+    return _computed_once(parsed.select("line", "reason")).where(F.isnotnull("reason"))
 
 
 def parse_behaviors(lines: DataFrame) -> DataFrame:
@@ -83,18 +83,17 @@ def parse_behaviors(lines: DataFrame) -> DataFrame:
 
     Quotes mean nothing and nothing is trimmed, which rules out Spark's CSV reader.
     """
-    fields = F.split("line", ",", 6)
-    parsed = _with_fields(
-        lines,
-        complete=F.size(fields) >= 5,
-        user_id=strict_integer(F.get(fields, 0)),
-        item_id=strict_integer(F.get(fields, 1)),
-        category_id=strict_integer(F.get(fields, 2), "int"),
-        behavior=F.get(fields, 3),
-        event_time=strict_integer(F.get(fields, 4)),
+    typed = lines.select("line", F.split("line", ",", 6).alias("fields")).withColumns(
+        {
+            "user_id": strict_integer(_field(0)),
+            "item_id": strict_integer(_field(1)),
+            "category_id": strict_integer(_field(2), "int"),
+            "behavior": _field(3),
+            "event_time": strict_integer(_field(4)),
+        }
     )
     bad_number = F.isnull("user_id") | F.isnull("item_id") | F.isnull("category_id")
-    return _with_reason(parsed, EVENT_TIME, bad_number)
+    return _with_reason(typed, 5, bad_number, EVENT_TIME)
 
 
 def parse_requests(lines: DataFrame) -> DataFrame:
@@ -103,39 +102,42 @@ def parse_requests(lines: DataFrame) -> DataFrame:
     Every single space separates two tokens, except at the end of the line. The time is read as
     UTC whatever the offset says.
     """
-    tokens = F.split(F.rtrim("line"), " ", 8)
-    parsed = _with_fields(
-        lines,
-        complete=F.size(tokens) >= 7,
-        ip=F.get(tokens, 0),
-        user_id=F.get(tokens, 1),
-        event_ms=log_time_seconds(F.get(tokens, 3)) * 1000,
-        method=F.get(tokens, 5),
-        url=F.get(tokens, 6),
+    typed = lines.select("line", F.split(F.rtrim("line"), " ", 8).alias("fields")).withColumns(
+        {
+            "ip": _field(0),
+            "user_id": _field(1),
+            "event_ms": log_time_seconds(_field(3)) * 1000,
+            "method": _field(5),
+            "url": _field(6),
+        }
     )
-    return _with_reason(parsed, EVENT_MS, bad_number=F.lit(False))
+    return _with_reason(typed, 7, F.lit(False), EVENT_MS)
 
 
-def _with_fields(lines: DataFrame, **fields: Column) -> DataFrame:
-    """Compute the fields once per line.
-
-    A filter cannot be pushed through the one-row generator. Through a plain projection it would
-    be, and would then split and parse the line again for each field that it mentions.
-    """
-    record = F.struct(*(value.alias(name) for name, value in fields.items()))
-    return lines.select("line", F.inline(F.array(record)))
+def _field(position: int) -> Column:
+    return F.get("fields", position)
 
 
-def _with_reason(parsed: DataFrame, time: EventTime, bad_number: Column) -> DataFrame:
+def _with_reason(
+    typed: DataFrame, field_count: int, bad_number: Column, time: EventTime
+) -> DataFrame:
     """Add the first ``reason`` that applies. A time out of range is cleared, lest it overflow."""
     in_range = (time.column >= 0) & (time.column < time.ticks(_YEARS_1970_TO_2099))
     reason = (
-        F.when(~F.col("complete").eqNullSafe(True), "fields")
+        F.when(_field(field_count - 1).isNull(), "fields")
         .when(bad_number, "number")
         .when(~in_range.eqNullSafe(True), "time")
     )
-    judged = parsed.withColumns({"reason": reason, time.name: F.when(in_range, time.column)})
-    return judged.drop("complete")
+    judged = typed.withColumns({"reason": reason, time.name: F.when(in_range, time.column)})
+    return judged.drop("fields")
+
+
+def _computed_once(parsed: DataFrame) -> DataFrame:
+    """The same rows behind a one-row generator, through which no filter is pushed.
+
+    Pushed below the parsing, a filter would split the line again for each field that it mentions.
+    """
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 BEHAVIOR_CSV = LineFormat(

@@ -33,6 +33,11 @@ def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
     return sorted(value for (value,) in values.collect())
 
 
+def in_partitions(rows: DataFrame, column: str, partitions: Collection[str]) -> DataFrame:
+    """The rows of some partitions of a stored table. The files of the others are not read."""
+    return rows.where(F.col(column).cast("string").isin(*partitions))
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table that is split by one non-null date or integer column of its ``schema``."""
@@ -45,9 +50,7 @@ class StoredTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all partitions, or only of the given ones."""
         rows = read_output(self.spark, f"{self.folder}/data", self.schema)
-        if partitions is None:
-            return rows
-        return rows.where(F.col(self.partition_by).cast("string").isin(*partitions))
+        return rows if partitions is None else in_partitions(rows, self.partition_by, partitions)
 
     def partitions(self) -> list[str]:
         """The partitions that exist."""

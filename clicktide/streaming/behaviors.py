@@ -11,13 +11,24 @@ from clicktide.plans.items import ITEM_WINDOW, does
 from clicktide.plans.lateness import NO_DELAY
 from clicktide.sources.feeds import BEHAVIORS, EVENT_TIME
 from clicktide.sources.lines import BEHAVIOR_CSV
-from clicktide.sources.sinks import read_output
+from clicktide.sources.sinks import Sink, read_output
 from clicktide.streaming.replay import History, replay
-from clicktide.streaming.runs import TIMESTAMP, Queries, StreamRun, due_after, interval, to_parquet
+from clicktide.streaming.runs import (
+    DUE,
+    TIMESTAMP,
+    Queries,
+    StreamRun,
+    due_after,
+    interval,
+    to_parquet,
+)
 from clicktide.streaming.windows import stream_windows, window_end
 
 RESEND_DELAY = "12 hours"
 
+# Merging sessions inside each task keeps a busy user's rows from all being shuffled to one task.
+_MERGE_LOCALLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 # 2 ** 14 registers give a standard error of 0.8%, in at most 16 KB of state per window.
 _SKETCH_BITS = 14
 
@@ -28,15 +39,26 @@ def follow_distinct_behaviors(
     """Append each record to ``<output>/records`` once, however often it is delivered or resent.
 
     A record is remembered until the stream is ``delay`` past its time. Rows that come later than
-    that are dropped, since they can no longer be told from copies.
+    that are dropped, since they can no longer be told from copies. ``dropDuplicates`` would shuffle
+    every copy of a record to one task; this aggregation folds copies first, and passes a record on
+    only in the batch that first saw it.
     """
+
+    def append(new_records: DataFrame, batch_id: int) -> None:
+        _record_sink(output).add(new_records.withColumn("event_date", EVENT_TIME.date), batch_id)
+
     records = behaviors.drop("seq")
     timed = run.with_watermark(records, EVENT_TIME, delay)
-    distinct = timed.select(*records.columns, due_after(EVENT_TIME, timed)).dropDuplicates()
-    dated = distinct.select(*records.columns, EVENT_TIME.date.alias("event_date"))
-    return run.start(
-        behaviors.sparkSession, records=to_parquet(dated, f"{output}/records", "event_date")
+    # On a stream this is the start time of the batch, and a replayed batch keeps its own.
+    this_batch = F.current_timestamp()
+    first_seen = (
+        timed.select(*records.columns, due_after(EVENT_TIME, timed), this_batch.alias("seen"))
+        .groupBy(*records.columns, DUE)
+        .agg(F.min("seen").alias("seen"))
     )
+    new = first_seen.where(F.col("seen") == this_batch).select(*records.columns)
+    writer = new.writeStream.outputMode("update").foreachBatch(append)
+    return run.start(behaviors.sparkSession, records=writer)
 
 
 def follow_sessions(
@@ -46,11 +68,7 @@ def follow_sessions(
     gap: Duration = "30 minutes",
     delay: Duration = NO_DELAY,
 ) -> Queries:
-    """Append each visit to ``<output>/sessions`` once its user has been silent for over ``gap``.
-
-    Run it in a session from ``streaming_session``, which merges a busy user's rows before they are
-    shuffled.
-    """
+    """Append each visit to ``<output>/sessions`` once its user has been silent for over ``gap``."""
     timed = run.with_watermark(behaviors, EVENT_TIME, delay, keep=F.isnotnull("user_id"))
     # Spark's gap is exclusive, while a pause of exactly the gap still continues a visit.
     visit = F.session_window(TIMESTAMP, interval(duration(gap) + MILLISECOND))
@@ -65,7 +83,8 @@ def follow_sessions(
         )
         .drop("session_window")
     )
-    return run.start(behaviors.sparkSession, sessions=to_parquet(sessions, f"{output}/sessions"))
+    writer = to_parquet(sessions, f"{output}/sessions")
+    return run.with_default(_MERGE_LOCALLY, "true").start(behaviors.sparkSession, sessions=writer)
 
 
 def follow_audience(
@@ -89,10 +108,14 @@ def follow_audience(
     return run.start(behaviors.sparkSession, audience=to_parquet(audience, f"{output}/audience"))
 
 
+def _record_sink(output: str) -> Sink:
+    return Sink(f"{output}/records", split_by="event_date")
+
+
 def stream_dedup_behaviors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table that the live job builds: every behaviour record exactly once."""
     output = replay(follow_distinct_behaviors, History.in_time_order(BEHAVIORS, spark, data_dir))
-    return read_output(spark, f"{output}/records", BEHAVIOR_CSV.record_schema)
+    return _record_sink(output).read(spark, BEHAVIOR_CSV.record_schema)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,8 +44,9 @@ def serve_dashboard(
     """
 
     def revise(stretch: Stretch) -> None:
-        views = stretch.counted("view_count")
-        boards = leaderboards_so_far(stretch, views, "item_id", EVENT_TIME, window, top, "view_count")
+        boards = leaderboards_so_far(
+            stretch, stretch.counted("view_count"), "item_id", EVENT_TIME, window, top, "view_count"
+        )
         revision = F.lit(stretch.batch_id).cast("bigint")
         revision_sink(output).add(boards.withColumn("revision", revision), stretch.batch_id)
 

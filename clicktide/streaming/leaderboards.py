@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from clicktide.functions.time import Duration
 from clicktide.operators.ranking import top_n
@@ -15,12 +16,24 @@ from clicktide.plans.reports import HOT_ITEMS, HOT_URLS, Leaderboard, rejected_s
 from clicktide.plans.urls import URL_WINDOW
 from clicktide.sources.feeds import EVENT_MS, REQUESTS
 from clicktide.sources.lines import rejected_lines, valid_records
-from clicktide.sources.sinks import read_output
+from clicktide.sources.sinks import Sink, read_output, subfolder
 from clicktide.streaming.replay import History, replay
-from clicktide.streaming.runs import Queries, StreamRun, to_parquet
+from clicktide.streaming.runs import Deliver, Queries, StreamRun, to_parquet
 from clicktide.streaming.windows import stream_window_counts
 
 
+def follow_leaderboards(
+    board: Leaderboard,
+    records: DataFrame,
+    output: str | None,
+    run: StreamRun,
+    delay: Duration = NO_DELAY,
+) -> Queries:
+    """Print or store, as rows, the leaderboard of each window of a stream of typed records."""
+    ranked = _rank_closed_windows(board, records, delay, run, leaderboard_sink(output).add)
+    return run.start(records.sparkSession, leaderboards=ranked)
+
+
 def follow_reports(
     board: Leaderboard,
     lines: DataFrame,
@@ -31,35 +44,45 @@ def follow_reports(
 ) -> Queries:
     """Print or store each window's report once, when the stream is ``delay`` past its end.
 
-    Invalid lines go to the ``rejected_sink`` under ``rejected``, or else under ``output``. A
-    window's counts all close in the same batch, so they are ranked there as a table, and no row or
-    task ever has to hold all keys of a window.
+    Invalid lines go to the ``rejected_sink`` under ``rejected``, or else under ``output``.
     """
-    layout = board.layout
-    parsed = board.line_format.parse(lines)
-    counts = stream_window_counts(
-        valid_records(parsed),
-        layout.key,
-        board.line_format.time,
-        board.window,
-        layout.count,
-        delay,
-        run,
-        board.is_counted(),
-    )
 
-    def publish(closed: DataFrame, batch_id: int) -> None:
-        ranked = top_n(closed, [WINDOW_END], layout.key, layout.count, board.top)
-        report_sink(output).add(render_reports(ranked, layout), batch_id)
+    def publish(ranked: DataFrame, batch_id: int) -> None:
+        report_sink(output).add(render_reports(ranked, board.layout), batch_id)
 
+    parsed = board.line_format.parse(lines)
     set_aside = rejected_sink(rejected or output)
     return run.start(
         lines.sparkSession,
-        reports=counts.writeStream.foreachBatch(publish),
+        reports=_rank_closed_windows(board, valid_records(parsed), delay, run, publish),
         rejected=rejected_lines(parsed).writeStream.foreachBatch(set_aside.add),
     )
 
 
+def _rank_closed_windows(
+    board: Leaderboard, records: DataFrame, delay: Duration, run: StreamRun, deliver: Deliver
+) -> DataStreamWriter:
+    """Deliver the ranked rows of each window in the batch that closes it.
+
+    All counts of a window close together, so they are ranked there as a table. A second streaming
+    aggregation would have to gather all keys of a window in one row.
+    """
+    key, count = board.layout.key, board.layout.count
+
+    def rank(closed: DataFrame, batch_id: int) -> None:
+        deliver(top_n(closed, [WINDOW_END], key, count, board.top), batch_id)
+
+    counts = stream_window_counts(
+        records, key, board.line_format.time, board.window, count, delay, run, board.is_counted()
+    )
+    return counts.writeStream.foreachBatch(rank)
+
+
+def leaderboard_sink(output: str | None) -> Sink:
+    """Where ranked rows go: to ``<output>/leaderboards``, or to the console in time order."""
+    return Sink(subfolder(output, "leaderboards"), order=[WINDOW_END, "rank"])
+
+
 def follow_url_counts(
     requests: DataFrame,
     output: str,
@@ -83,6 +106,27 @@ def _replay_reports(
     return report_sink(output).read(spark, REPORT_SCHEMA)
 
 
+def _replay_leaderboards(
+    spark: SparkSession, data_dir: str, board: Leaderboard, delay: Duration
+) -> DataFrame:
+    feed, key = board.line_format.typed, board.layout.key
+    history = History.in_time_order(feed, spark, data_dir, board.line_format.time)
+    job = partial(follow_leaderboards, board, delay=delay)
+    output = replay(job, history, state_per_row=board.window.overlap)
+    place = f"rank bigint, {key} {feed.columns[key]}, {board.layout.count} bigint"
+    return leaderboard_sink(output).read(spark, f"window_end_ms bigint, {place}")
+
+
+def stream_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item leaderboards, as rows, that the live job publishes from typed behaviour events."""
+    return _replay_leaderboards(spark, data_dir, HOT_ITEMS, NO_DELAY)
+
+
+def stream_hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URL leaderboards, as rows, that the live job publishes from typed requests."""
+    return _replay_leaderboards(spark, data_dir, HOT_URLS, LOG_DELAY)
+
+
 def stream_hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item reports that the live job publishes from the behaviour CSV feed."""
     return _replay_reports(spark, data_dir, HOT_ITEMS, NO_DELAY)

@@ -25,6 +25,7 @@ from clicktide.plans.logins import (
 )
 from clicktide.sources.feeds import BEHAVIORS, EVENT_TIME, LOGINS
 from clicktide.sources.sinks import Sink, subfolder
+from clicktide.streaming.leaderboards import leaderboard_sink
 from clicktide.streaming.ordering import Stretch, judge_in_time_order
 from clicktide.streaming.patterns import matches_ending_in, stream_bursts, stream_match_sequence
 from clicktide.streaming.replay import History, replay
@@ -102,7 +103,7 @@ def watch_alert_addresses(
         alerts = matches_ending_in(stretch, stretch.events, LOGINS_BY_USER, two_failures(), within)
         counted = _count_alerts(alerts.where(F.isnotnull("ip")), "ip")
         boards = leaderboards_so_far(stretch, counted, "ip", EVENT_TIME, window, top, "alert_count")
-        _address_sink(output).add(boards.where("is_final").drop("is_final"), stretch.batch_id)
+        leaderboard_sink(output).add(boards.where("is_final").drop("is_final"), stretch.batch_id)
 
     closings = F.sequence(
         last_tick(window.first_end(EVENT_TIME.millis), EVENT_TIME),
@@ -154,10 +155,6 @@ def _count_alerts(alerts: DataFrame, key: str) -> DataFrame:
     return alerts.groupBy(key, "event_time").agg(F.count("*").alias("alert_count"))
 
 
-def _address_sink(output: str | None) -> Sink:
-    return Sink(subfolder(output, "leaderboards"), order=[WINDOW_END, "rank"])
-
-
 def _purchase_sink(output: str | None) -> Sink:
     return Sink(subfolder(output, "purchases"), order=["buy_time", "user_id", "item_id"])
 
@@ -189,7 +186,7 @@ def stream_top_alert_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live leaderboards of the five addresses behind most alerts of the last hour."""
     output = replay(watch_alert_addresses, _login_history(spark, data_dir))
     schema = "window_end_ms bigint, rank bigint, ip string, alert_count bigint"
-    return _address_sink(output).read(spark, schema)
+    return leaderboard_sink(output).read(spark, schema)
 
 
 def stream_buys_after_login_alert(spark: SparkSession, data_dir: str) -> DataFrame:

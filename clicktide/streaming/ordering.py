@@ -6,8 +6,8 @@ event time. A job judges the stretch together with the few earlier rows that can
 it carries over in a small table beside the checkpoint.
 
 The usual alternative, a state function per key, hands all waiting events of a key to one task. Here
-the state is keyed by the whole event and the table operators cut hot keys into pieces, so a key with
-a third of the traffic is spread over the cluster like any other, and no row passes through Python.
+the state is keyed by the whole event and the table operators cut hot keys into pieces. So a key
+with a third of the traffic is spread over the cluster, and no row passes through Python.
 """
 
 from __future__ import annotations

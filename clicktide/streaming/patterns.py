@@ -7,7 +7,7 @@ equal in all columns count once, so a stream needs a unique tie-break such as ``
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,7 @@ from clicktide.operators.bursts import detect_bursts
 from clicktide.operators.sequences import TIMEOUT, Timeline, match_next, match_sequence
 from clicktide.sources.folders import cached
 from clicktide.streaming.ordering import Stretch, judge_in_time_order
-from clicktide.streaming.runs import StreamRun
-
-Deliver = Callable[[DataFrame, int], None]
+from clicktide.streaming.runs import Deliver, StreamRun
 
 
 def stream_match_next(

@@ -15,15 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.search import with_range_number
-from clicktide.session import SHUFFLE_PARTITIONS, shuffle_partitions, streaming_session
+from clicktide.functions.time import EventTime
+from clicktide.session import SHUFFLE_PARTITIONS
 from clicktide.sources.feeds import EVENT_TIME, Feed
 from clicktide.sources.folders import exists, make_folder, move, scratch_folder, temporary_folder
 from clicktide.sources.lines import write_lines
-from clicktide.streaming.runs import StreamRun, Until
+from clicktide.streaming.runs import IDLE_BATCHES, StreamRun, Until
 
 _STATE_ROWS_PER_PARTITION = 600_000
 _MIN_FILE_ROWS = 25_000
-_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 @dataclass(frozen=True)
@@ -36,9 +36,11 @@ class History:
     file_format: str = "parquet"
 
     @classmethod
-    def in_time_order(cls, feed: Feed, spark: SparkSession, data_dir: str) -> History:
+    def in_time_order(
+        cls, feed: Feed, spark: SparkSession, data_dir: str, time: EventTime = EVENT_TIME
+    ) -> History:
         """A feed cut by event time, so that no row is late."""
-        return cls(feed, feed.load(spark, data_dir), EVENT_TIME.column)
+        return cls(feed, feed.load(spark, data_dir), time.column)
 
     @classmethod
     def as_arrived(cls, feed: Feed, spark: SparkSession, data_dir: str) -> History:
@@ -54,9 +56,7 @@ def replay(
     The number of loads grows with the history, and with the rows of state that one row causes.
     """
     spark = histories[0].rows.sparkSession
-    one_per_core = {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
-    session = streaming_session(spark, defaults=one_per_core)
-    partitions = shuffle_partitions(session)
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism)))
     positions = reduce(DataFrame.union, (h.rows.select(h.position) for h in histories))
     row_count = positions.count()
     load_rows = partitions * _STATE_ROWS_PER_PARTITION / state_per_row
@@ -69,12 +69,13 @@ def replay(
         for history in histories:
             _stage(history, cuts, file_rows, f"{work}/staged/{history.feed.name}")
         for load in range(len(cuts) + 1):
-            streams = [_deliver(session, history, work, load) for history in histories]
+            streams = [_deliver(spark, history, work, load) for history in histories]
             is_last = load == len(cuts)
-            # What one load completes comes out with the next, which saves a batch in between.
-            session.conf.set(_IDLE_BATCHES, is_last)
+            # Without idle batches, what one load completes comes out in the batch of the next.
+            defaults = {SHUFFLE_PARTITIONS: str(partitions), IDLE_BATCHES: str(is_last)}
             until = Until.END_OF_INPUT if is_last else Until.CAUGHT_UP
-            job(*streams, output, StreamRun(f"{work}/checkpoint", until, throttled=False))
+            run = StreamRun(f"{work}/checkpoint", until, throttled=False, defaults=defaults)
+            job(*streams, output, run)
     return output
 
 

@@ -8,8 +8,8 @@ in the future is put there. It moves the watermark past everything else and is t
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicktide.functions.time import MICROSECOND, MILLISECOND, Duration, EventTime, count_ticks
-from clicktide.sources.folders import exists, make_folder
+from clicktide.session import with_defaults
+from clicktide.sources.folders import exists, list_names, make_folder
 
 TIMESTAMP = "_timestamp"
+DUE = "_due"
+IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 _END_OF_TIME_SECONDS = 100_000_000_000
 _POLL_SECONDS = 1
 
 Queries = dict[str, StreamingQuery]
+Deliver = Callable[[DataFrame, int], None]
 
 _log = logging.getLogger(__name__)
 
@@ -36,7 +40,7 @@ class Until(Enum):
     """Follow the input until the queries are stopped."""
 
     CAUGHT_UP = "caught-up"
-    """Process what has arrived and return. Open windows wait in the checkpoint for the next run."""
+    """Process what has arrived and return. Open windows wait in the checkpoint."""
 
     END_OF_INPUT = "end-of-input"
     """Process what has arrived, then close every window and deadline for good."""
@@ -52,11 +56,17 @@ class StreamRun:
 
     The end of input normally gets a pass of its own, after the sources are drained. Set
     ``throttled`` to false to save that pass if no source limits the size of its batches.
+    ``defaults`` are Spark settings for this job alone, where the session has none.
     """
 
     checkpoint: str
     until: Until = Until.STOPPED
     throttled: bool = True
+    defaults: Mapping[str, str] = field(default_factory=dict)
+
+    def with_default(self, key: str, value: str) -> StreamRun:
+        """The same run with one more default setting."""
+        return replace(self, defaults={key: value, **self.defaults})
 
     def with_watermark(
         self, rows: DataFrame, time: EventTime, delay: Duration, keep: Column | None = None
@@ -69,9 +79,10 @@ class StreamRun:
         spark = rows.sparkSession
         make_folder(spark, self._end_folder)
         end = spark.readStream.schema(f"{TIMESTAMP} timestamp").parquet(self._end_folder)
+        kept = F.lit(True) if keep is None else keep
         return (
             rows.where(time.column.isNotNull())
-            .withColumns({TIMESTAMP: time.timestamp, "_kept": F.lit(True) if keep is None else keep})
+            .withColumns({TIMESTAMP: time.timestamp, "_kept": kept})
             .unionByName(end, allowMissingColumns=True)
             .withWatermark(TIMESTAMP, interval(delay))
             # A condition that mentions the watermarked column stays above the watermark.
@@ -81,28 +92,32 @@ class StreamRun:
 
     def start(self, spark: SparkSession, **writers: DataStreamWriter) -> Queries:
         """Start one query per writer and, unless they are to run until stopped, wait for them."""
-        ended = exists(spark, f"{self._end_folder}/_SUCCESS")
+        ended = any(name.endswith(".parquet") for name in list_names(spark, self._end_folder))
         if ended and self.until is not Until.END_OF_INPUT:
             raise InputEndedError(f"the input of {self.checkpoint} has ended; use a new checkpoint")
         if self.until is Until.STOPPED:
-            return self._start(writers)
-        if self.until is Until.END_OF_INPUT and not ended and exists(spark, self._end_folder):
+            return self._start(spark, writers)
+        has_watermark = exists(spark, self._end_folder)
+        if self.until is Until.END_OF_INPUT and has_watermark and not ended:
+            if spark.conf.get(IDLE_BATCHES).lower() == "false":
+                raise ValueError(f"open windows can be closed only with {IDLE_BATCHES}")
             if self.throttled:
-                self._drain(writers)
+                self._drain(spark, writers)
             end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME_SECONDS)).alias(TIMESTAMP)
             last_row = spark.range(1, numPartitions=1).select(end_of_time)
             last_row.write.mode("append").parquet(self._end_folder)
-        return self._drain(writers)
+        return self._drain(spark, writers)
 
-    def _start(self, writers: Mapping[str, DataStreamWriter]) -> Queries:
-        return {
-            name: writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
-            for name, writer in writers.items()
-        }
+    def _start(self, spark: SparkSession, writers: Mapping[str, DataStreamWriter]) -> Queries:
+        with with_defaults(spark, self.defaults):
+            return {
+                name: writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
+                for name, writer in writers.items()
+            }
 
-    def _drain(self, writers: Mapping[str, DataStreamWriter]) -> Queries:
+    def _drain(self, spark: SparkSession, writers: Mapping[str, DataStreamWriter]) -> Queries:
         bounded = {name: writer.trigger(availableNow=True) for name, writer in writers.items()}
-        queries = self._start(bounded)
+        queries = self._start(spark, bounded)
         wait_for(queries)
         return queries
 
@@ -112,13 +127,13 @@ class StreamRun:
 
 
 def due_after(time: EventTime, watermarked: DataFrame) -> Column:
-    """A watermarked column for state that is kept per event, one microsecond after ``time``.
+    """The watermarked ``DUE`` column for state per event: one microsecond after ``time``.
 
     Spark takes a time equal to the watermark as late. The extra microsecond keeps a row on time
     when it merely shares the newest time seen so far.
     """
     metadata = watermarked.schema[TIMESTAMP].metadata
-    return (time.timestamp + F.lit(MICROSECOND)).alias("_due", metadata=metadata)
+    return (time.timestamp + F.lit(MICROSECOND)).alias(DUE, metadata=metadata)
 
 
 def wait_for(queries: Queries) -> None:
@@ -155,9 +170,9 @@ def dropped_as_late(query: StreamingQuery) -> dict[int, int]:
     return {batch_id: rows for batch_id, rows in dropped.items() if rows}
 
 
-def to_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataStreamWriter:
+def to_parquet(rows: DataFrame, folder: str) -> DataStreamWriter:
     """A writer to Spark's file sink, whose commit log makes each row visible exactly once."""
-    return rows.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by)
+    return rows.writeStream.format("parquet").option("path", folder)
 
 
 def interval(length: Duration) -> str:

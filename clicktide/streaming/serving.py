@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import HOUR, SECOND, Duration, EventTime
@@ -19,7 +19,7 @@ from clicktide.plans.urls import WHOLE_MINUTES, url_counts
 from clicktide.sources.feeds import EVENT_TIME, ORDERS, REQUESTS
 from clicktide.sources.folders import materialize, temporary_folder
 from clicktide.sources.sinks import Sink
-from clicktide.sources.tables import Revision, StoredTable, partitions_of
+from clicktide.sources.tables import Revision, StoredTable, in_partitions, partitions_of
 from clicktide.streaming.replay import History, replay
 from clicktide.streaming.runs import Queries, StreamRun
 
@@ -123,23 +123,24 @@ class OrderStatusStore:
         """Judge each order's last create by the next event in the log.
 
         A late create can land between events that were merged long ago, so this step needs the
-        log. It reads only the dates on which a next event would be in time.
+        log. With time cut into cells as long as the limit, only the create's cell and the next
+        can hold an event that is in time.
         """
-        limit = _CREATE_TIME.ticks(self.within)
-        creates = summaries.where(F.isnotnull("create_time")).withColumn(
-            "deadline", _CREATE_TIME.column + limit
-        )
-        in_reach = F.explode(F.sequence(_CREATE_TIME.date, EventTime("deadline", SECOND).date))
-        dates = partitions_of(creates, in_reach)
+        cell = EventTime("cell", SECOND)
+        own_cell = _CREATE_TIME.floor(self.within)
+        in_reach = F.explode(F.array(own_cell, own_cell + cell.ticks(self.within)))
+        creates = summaries.where(F.isnotnull("create_time")).withColumn(cell.name, in_reach)
         logged = self._log.read(self.spark, f"{ORDERS.schema}, event_date date")
         followers = (
-            logged.where(F.col("event_date").cast("string").isin(dates))
-            .join(creates, "order_id")
-            .where(_position("event_time", "seq") > _position("create_time", "create_seq"))
+            in_partitions(logged, "event_date", partitions_of(creates, cell.date))
+            .withColumn(cell.name, EVENT_TIME.floor(self.within))
+            .join(creates, ["order_id", cell.name])
+            .where(F.array("event_time", "seq") > F.array("create_time", "create_seq"))
             .groupBy("order_id")
             .agg(F.min(F.struct("event_time", "seq", is_payment().alias("pays"))).alias("next"))
         )
-        status = match_status(_CREATE_TIME, F.col("next.event_time"), F.col("next.pays"), self.within)
+        follower = F.col("next")
+        status = match_status(_CREATE_TIME, follower["event_time"], follower["pays"], self.within)
         return (
             summaries.join(followers, "order_id", "left")
             .withColumn("status", status)
@@ -147,10 +148,6 @@ class OrderStatusStore:
         )
 
 
-def _position(time: str, seq: str) -> Column:
-    return F.array(time, seq)
-
-
 def serve_order_status(
     events: DataFrame, output: str, run: StreamRun, within: Duration = PAYMENT_LIMIT
 ) -> Queries:

@@ -18,8 +18,9 @@ from tests.support import write_feed
 _START = int(datetime(2025, 3, 8, 23, 50, tzinfo=timezone.utc).timestamp())
 _STEPS = [0] * 40 + [1] * 30 + [2] * 8 + [5, 9, 10, 60, 300] * 2 + [899, 900, 1800, 1801]
 _IDS = [-1, 0, 2, 3, 5, 10, 15, 2**31, 2**40, 2**63 - 1]
-_ADDRESSES = ["", "-", "unknown", "::1", "\u00e9", "\uffff", "\U0001f600", *(f"10.0.0.{n}" for n in range(4))]
-_URLS = ["/a", "/A", "/a/", "/a?x=1", "/a?x=1?y", "?", "/\u00e9", "/e\u0301", "/\uffff", "/\U0001f600", "/%s"]
+_NON_ASCII = ["\u00e9", "e\u0301", "\uffff", "\U0001f600"]
+_ADDRESSES = ["", "-", "unknown", "::1", "10.0.0.1", "10.0.0.2", "10.0.0.3", *_NON_ASCII]
+_URLS = ["/a", "/A", "/a/", "/a?x=1", "/a?x=1?y", "?", "/%s", *_NON_ASCII]
 
 # Deliberately corrupted and odd lines.
 BEHAVIOR_ODDITIES = [

@@ -1,4 +1,4 @@
-"""The jobs from the command line, on the worked examples of the README."""
+"""The jobs from the command line, on small worked examples."""
 
 import json
 

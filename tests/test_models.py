@@ -44,7 +44,8 @@ def test_held_out_labels_change_no_score(spark, small_data, tmp_path):
     verdicts = ACCOUNT_REVIEWS.load(spark, small_data).withColumn("compromised", flipped)
     verdicts.write.parquet(ACCOUNT_REVIEWS.path_in(str(tmp_path)))
     LOGINS.load(spark, small_data).write.parquet(LOGINS.path_in(str(tmp_path)))
-    before, after = (takeover.account_takeover_scores(spark, d) for d in (small_data, str(tmp_path)))
+    before = takeover.account_takeover_scores(spark, small_data)
+    after = takeover.account_takeover_scores(spark, str(tmp_path))
     assert rows_of(before, "user_id", "label") != rows_of(after, "user_id", "label")
     assert rows_of(before, "user_id", "score") == rows_of(after, "user_id", "score")
 
@@ -61,7 +62,8 @@ def test_a_saved_model_scores_later_logins(spark, small_data, tmp_path):
 
 
 def test_timeout_risk_beats_the_earlier_share(spark, medium_data):
-    audit = f"SELECT create_seq, created_time // {DAY}, status FROM ({orders_sql.ORDER_MATCH_AUDIT})"
+    columns = f"create_seq, created_time // {DAY}, status"
+    audit = f"SELECT {columns} FROM ({orders_sql.ORDER_MATCH_AUDIT})"
     creates = sorted(tuples_of(run_sql(audit, medium_data)))
     test_day = max(day for _, day, _ in creates)
     earlier = [status == "timeout" for _, day, status in creates if day < test_day]
@@ -134,7 +136,8 @@ def test_a_user_gets_fewer_items_only_if_no_more_exist(spark):
     seen = {1: range(900), 2: set(range(900)) - {0, 450, 899}, 3: range(0, 900, 2), 4: [7]}
     rows = [(0, u, item, item % 7 or None, "pv", 0) for u, items in seen.items() for item in items]
     offered = defaultdict(set)
-    for user, _, item in rows_of(recommendations.recommend(BEHAVIORS.from_rows(spark, rows), 10**9)):
+    history = BEHAVIORS.from_rows(spark, rows)
+    for user, _, item in rows_of(recommendations.recommend(history, now=10**9)):
         offered[user].add(item)
     assert {user: len(items) for user, items in offered.items()} == {2: 3, 3: 10, 4: 10}
     assert all(offered[user].isdisjoint(items) for user, items in seen.items())

@@ -1,7 +1,6 @@
 """The boundaries of the login and order rules, on tables and on streams alike."""
 
 import random
-from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,7 +135,7 @@ def test_throttling_equals_a_loop_across_arrow_batches(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     rng = random.Random(5)
-    rows = [(seq, int(rng.expovariate(0.3)), None, "fail", rng.randrange(900)) for seq in range(2000)]
+    rows = [(n, int(rng.expovariate(0.3)), None, "fail", rng.randrange(900)) for n in range(2000)]
     kept = []
     for seq, user, _, _, time in sorted(rows, key=lambda row: (row[1], row[4], row[0])):
         if kept and kept[-1][1] == user and time - kept[-1][2] < 20:
@@ -148,7 +147,7 @@ def test_throttling_equals_a_loop_across_arrow_batches(spark):
 
 
 def test_recent_events_include_the_same_second_but_not_the_limit(spark):
-    asked = spark.createDataFrame(zip([1] * 4, [9, 10, 19, 20], count()), "key int, event_time bigint, id int")
+    asked = spark.createDataFrame([(1, 9), (1, 10), (1, 19), (1, 20)], "key int, event_time bigint")
     events = spark.createDataFrame([(1, 10, 3), (2, 10, 1)], "key int, event_time bigint, n bigint")
     counted = count_recent(asked, events, "key", EVENT_TIME, "n", "10 seconds")
     assert rows_of(counted, "event_time", "recent_count") == [(9, 0), (10, 3), (19, 3), (20, 0)]

@@ -70,6 +70,8 @@ STATEMENTS = {
     orders.order_match_audit: orders_sql.ORDER_MATCH_AUDIT,
     orders.order_outcomes_relaxed: orders_sql.ORDER_OUTCOMES_RELAXED,
     orders.order_timeout_rate: orders_sql.ORDER_TIMEOUT_RATE,
+    orders.payment_outages: orders_sql.PAYMENT_OUTAGES,
+    orders.unmatched_payments: orders_sql.UNMATCHED_PAYMENTS,
     quality.feed_quality_report: quality_sql.FEED_QUALITY_REPORT,
     quality.feed_disorder_profile: quality_sql.FEED_DISORDER_PROFILE,
     reports.hot_items_report: reports_sql.HOT_ITEMS_REPORT,
@@ -81,6 +83,8 @@ STATEMENTS = {
     live_behaviors.stream_dedup_behaviors: results_sql.DISTINCT_BEHAVIORS,
     live_behaviors.stream_user_sessions: results_sql.USER_SESSIONS,
     live_ingest.stream_ingest_lines: results_sql.LINES_BY_HOUR,
+    live_leaderboards.stream_hot_items: items_sql.HOT_ITEMS,
+    live_leaderboards.stream_hot_urls: urls_sql.HOT_URLS,
     live_leaderboards.stream_hot_items_report: reports_sql.HOT_ITEMS_REPORT,
     live_leaderboards.stream_hot_urls_report: reports_sql.HOT_URLS_REPORT,
     live_logins.stream_login_fail_bursts: logins_sql.LOGIN_FAIL_BURSTS,

@@ -26,7 +26,7 @@ SHAPES = {
 
 def make_rows(spark, shape):
     rng = random.Random(1)
-    rows = [(*SHAPES[shape](rng), seq, rng.choice([None, rng.randrange(999)])) for seq in range(ROWS)]
+    rows = [(*SHAPES[shape](rng), n, rng.choice([None, rng.randrange(999)])) for n in range(ROWS)]
     rng.shuffle(rows)
     return rows, spark.createDataFrame(rows, "key string, time bigint, seq bigint, value bigint")
 

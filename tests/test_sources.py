@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from clicktide.plans import items, logins, quality
-from clicktide.session import streaming_session
+from clicktide.session import with_defaults
 from clicktide.sources.feeds import LOGINS, Feed, SchemaMismatchError
 from clicktide.sources.folders import exists, read_note, scratch_folder, temporary_folder
 from clicktide.sources.lines import ACCESS_LOG, BEHAVIOR_CSV, rejected_lines, valid_records
@@ -59,14 +59,12 @@ def test_a_note_that_was_cut_short_counts_as_absent(spark, tmp_path):
     assert read_note(spark, str(tmp_path / "note.json")) is None
 
 
-def test_a_streaming_session_keeps_the_callers_settings(spark):
-    caller = spark.newSession()
-    caller.conf.set("spark.sql.shuffle.partitions", "3")
-    before = caller.conf.getAll
-    session = streaming_session(caller, {"spark.sql.shuffle.partitions": "5", "other": "default"})
-    assert session.conf.get("spark.sql.shuffle.partitions") == "3"
-    assert session.conf.get("other") == "default"
-    assert caller.conf.getAll == before
+def test_defaults_yield_to_the_session_and_leave_it_as_it_was(spark):
+    before = spark.conf.getAll
+    with with_defaults(spark, {"spark.sql.shuffle.partitions": "5", "other": "default"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert spark.conf.get("other") == "default"
+    assert spark.conf.getAll == before
 
 
 def test_leaderboards_push_filters_down_and_limit_before_the_shuffle(spark, small_data, capsys):
@@ -74,7 +72,8 @@ def test_leaderboards_push_filters_down_and_limit_before_the_shuffle(spark, smal
     assert "EqualTo(behavior,pv)" in plan
     assert "ReadSchema: struct<item_id:bigint,behavior:string,event_time:bigint>" in plan
     assert "row_number(), 3, Partial" in plan
-    assert not any(step in plan for step in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
+    for unwanted in ("Python", "Cartesian", "NestedLoop", "SinglePartition"):
+        assert unwanted not in plan
 
 
 def test_a_detector_shuffles_even_keys_once(spark, capsys):
@@ -85,8 +84,7 @@ def test_a_detector_shuffles_even_keys_once(spark, capsys):
 
 def test_a_line_is_split_once_however_it_is_filtered(spark, small_data, capsys):
     records = valid_records(BEHAVIOR_CSV.parse(BEHAVIOR_CSV.raw.load(spark, small_data)))
-    conditions = [
-        line for line in plan_of(items.page_views(records), capsys).splitlines() if "Condition" in line
-    ]
+    plan = plan_of(items.page_views(records), capsys)
+    conditions = [line for line in plan.splitlines() if "Condition" in line]
     assert conditions
     assert not any("split(" in line for line in conditions)

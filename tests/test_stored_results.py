@@ -65,7 +65,7 @@ def test_an_update_that_was_stopped_counts_once(spark, tmp_path, monkeypatch, st
 
 def test_a_late_load_lifts_an_item_and_leaves_other_periods_alone(spark, tmp_path):
     def views(*item_times):
-        return BEHAVIORS.from_rows(spark, [(0, 1, item, 1, "pv", time) for item, time in item_times])
+        return BEHAVIORS.from_rows(spark, [(0, 1, item, 1, "pv", at) for item, at in item_times])
 
     store = ItemLeaderboardStore(spark, str(tmp_path), top=1)
     store.merge("a", views((1, 0), (1, 0), (2, 0), (3, DAY)))
@@ -87,7 +87,8 @@ def test_alerts_are_inserted_updated_and_deleted(spark, tmp_path):
     broken = [(1, 1, "fail", 5 * DAY - 1), (2, 1, "fail", 5 * DAY)]
     changed = [(3, 2, "fail", 10), (4, 2, "fail", 11)]
     left_alone = [(5, 3, "fail", 10), (6, 3, "fail", 10)]
-    assert merge("a", *broken, *changed, *left_alone, (7, 4, "fail", DAY - 1)) == [(2, 1), (4, 3), (6, 5)]
+    half_a_pair = (7, 4, "fail", DAY - 1)
+    assert merge("a", *broken, *changed, *left_alone, half_a_pair) == [(2, 1), (4, 3), (6, 5)]
     late = [(8, 1, "success", 5 * DAY - 1), (9, 2, "fail", 10), (10, 4, "fail", DAY)]
     assert merge("b", *late) == [(4, 9), (6, 5), (9, 3), (10, 7)]
     assert merge("b", *late) == [(4, 9), (6, 5), (9, 3), (10, 7)]

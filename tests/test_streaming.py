@@ -6,12 +6,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clicktide.jobs import stream
-from clicktide.session import streaming_session
+from clicktide.session import ROCKSDB_STATE
 from clicktide.sources.feeds import BEHAVIORS, LOGINS, ORDERS, REQUESTS
 from clicktide.sources.sinks import Sink
 from clicktide.streaming.dashboard import REVISION_SCHEMA, current_boards, revision_sink
 from clicktide.streaming.logins import watch_consecutive_failures
-from clicktide.streaming.runs import InputEndedError, StreamRun, Until, dropped_as_late
+from clicktide.streaming.runs import (
+    IDLE_BATCHES,
+    InputEndedError,
+    StreamRun,
+    Until,
+    dropped_as_late,
+)
 from tests.support import Inbox, LiveJob, rows_of
 
 
@@ -57,7 +63,7 @@ def test_a_late_request_counts_only_in_open_windows_and_is_reported(spark, tmp_p
 
 
 def test_an_order_is_settled_as_soon_as_the_stream_has_passed(spark, tmp_path):
-    job = LiveJob(streaming_session(spark), tmp_path, stream.order_timeouts, ORDERS)
+    job = LiveJob(spark, tmp_path, stream.order_timeouts, ORDERS, ROCKSDB_STATE)
     job.feed((1, 1, "create", 0), (2, 2, "create", 0), (3, 2, "pay", 5), (4, None, "ship", 899))
     assert job.delivered("successes", "order_id bigint") == [(2,)]
     assert job.delivered("timeouts", "order_id bigint") == []
@@ -130,7 +136,7 @@ def test_a_running_job_alerts_without_being_restarted(spark, tmp_path):
 
 
 def test_a_pause_of_exactly_the_gap_continues_a_session_across_batches(spark, tmp_path):
-    job = LiveJob(streaming_session(spark), tmp_path, stream.sessions, BEHAVIORS)
+    job = LiveJob(spark, tmp_path, stream.sessions, BEHAVIORS, ROCKSDB_STATE)
     schema = "start_time bigint, end_time bigint, buy_count bigint"
     job.feed(action(1, 0), action(2, 1800, user=None))
     job.feed(action(3, 1800, "buy"), action(4, 3601))
@@ -146,6 +152,16 @@ def test_copies_are_removed_across_restarts_and_old_records_forgotten(spark, tmp
     assert state_rows(queries["records"]) == 1
 
 
+def test_a_replayed_batch_appends_its_new_records_again(spark, tmp_path):
+    job = LiveJob(spark, tmp_path, stream.dedup_behaviors, BEHAVIORS, {IDLE_BATCHES: "false"})
+    job.feed(action(1, 5))
+    job.feed(action(2, 5), action(3, 6))
+    job.lose_last_commit()
+    job.output = tmp_path / "second attempt"
+    job.run(Until.CAUGHT_UP)
+    assert job.delivered("records", "event_time bigint") == [(6,)]
+
+
 def test_address_boards_close_on_a_quiet_stream(spark, tmp_path):
     job = LiveJob(spark, tmp_path, stream.alert_addresses, LOGINS)
     job.feed(fail(1, 0), fail(2, 1), (3, None, None, "success", 900))

@@ -31,7 +31,7 @@ def events():
     """Dense and sparse periods, with leaders that change, a steady runner-up and a long tail."""
     rng = random.Random(3)
     times = [rng.randrange(-100, 300) for _ in range(5000)] + rng.sample(range(300, 2000), 60)
-    rows = [(int(rng.paretovariate(0.7)) + time // 20 % 9, time, rng.randrange(9)) for time in times]
+    rows = [(int(rng.paretovariate(0.7)) + at // 20 % 9, at, rng.randrange(9)) for at in times]
     return rows + [(-1, time, None) for time in range(-100, 300)]
 
 
@@ -87,7 +87,7 @@ def test_leaderboards(events, frame, window, n):
 @pytest.mark.parametrize("window", [WINDOWS[0], WINDOWS[2]], ids=["sliding", "tumbling"])
 def test_risers(events, frame, window):
     counts = count_by_window(events, window)
-    gains = +Counter({(end, k): n - counts[end - window.size_ms, k] for (end, k), n in counts.items()})
+    gains = counts - Counter({(end + window.size_ms, key): n for (end, key), n in counts.items()})
     risers = top_risers(frame, "key", EVENT_TIME, window, 2, "n")
     assert rows_of(risers, "window_end_ms", "rank", "key", "gain") == best(gains, 2)
 
@@ -95,10 +95,11 @@ def test_risers(events, frame, window):
 def test_the_tail_is_skipped_only_where_every_window_has_a_bar(spark):
     window = SlidingWindow("20 seconds", "10 seconds")
     events = [("head", 5), ("head", 15), ("tail", 5), ("tail", 45)]
-    placed = window.place(spark.createDataFrame(events, "key string, event_time bigint"), EVENT_TIME)
-    bars = spark.range(10_000, 60_000, 10_000).select(F.col("id").alias("window_end_ms"), F.lit(2).alias("bar"))
+    placed = window.place(spark.createDataFrame(events, ["key", "event_time"]), EVENT_TIME)
+    bars = spark.range(10_000, 60_000, 10_000).toDF("window_end_ms").withColumn("bar", F.lit(2))
     kept = panes_in_contention(count_panes(placed, ["key"], "n"), bars, "key", window, "n")
-    assert rows_of(kept, "key", "last_end_ms") == [("head", 20_000), ("head", 30_000), ("tail", 60_000)]
+    expected = [("head", 20_000), ("head", 30_000), ("tail", 60_000)]
+    assert rows_of(kept, "key", "last_end_ms") == expected
 
 
 def test_senseless_parameters_are_refused(frame):
