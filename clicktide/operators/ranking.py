@@ -25,6 +25,8 @@ from clicktide.operators.windows import (
     sum_over_windows,
 )
 
+_BUCKETS_PER_PLACE = 4
+
 
 def top_n(scores: DataFrame, group: Sequence[str], key: str, score: str, n: int) -> DataFrame:
     """The ``n`` best rows of each group, with a ``rank`` from 1. Ties go to the smaller key.
@@ -77,6 +79,17 @@ def last_places(scores: DataFrame, board: Sequence[str], key: str, score: str, n
     return last.select(*board, F.col(score).alias("bar"))
 
 
+def quick_bars(scores: DataFrame, board: Sequence[str], key: str, score: str, n: int) -> DataFrame:
+    """Per board, a ``bar`` that all of its ``n`` best reach, found without sorting the scores.
+
+    The keys are hashed into buckets; the best of ``n`` different buckets are ``n`` different keys.
+    """
+    bucket = F.pmod(F.hash(key), F.lit(_BUCKETS_PER_PLACE * n)).alias("bucket")
+    bests = scores.groupBy(*board, bucket).agg(F.max(score).alias(score))
+    nth_best = F.get(F.sort_array(F.collect_list(score), asc=False), n - 1)
+    return bests.groupBy(*board).agg(F.coalesce(nth_best, F.lit(0)).alias("bar"))
+
+
 def panes_in_contention(
     panes: DataFrame,
     bars: DataFrame,

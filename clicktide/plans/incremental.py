@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import SECOND, Duration, EventTime
-from clicktide.operators.ranking import top_n
+from clicktide.operators.ranking import quick_bars, top_n
 from clicktide.operators.windows import (
     FIRST_END,
     LAST_END,
@@ -68,27 +68,28 @@ class ItemLeaderboardStore:
     def merge(self, load: str, behaviors: DataFrame) -> None:
         """Add a load's views, however late, and rank the windows that they fall into anew."""
         placed = self.window.place(page_views(behaviors), EVENT_TIME)
-        period = WINDOW_END_TIME.floor(self.period)
         ranges = placed.select(FIRST_END, LAST_END).distinct()
         windows = ranges.select(F.explode(self.window.ends()).alias(WINDOW_END))
-        touched = partitions_of(windows, period)
-
-        def add_counts() -> Revision:
-            # A stored count is a pane with a single window, so one aggregation merges old and new.
-            single_window = {FIRST_END: F.col(WINDOW_END), LAST_END: F.col(WINDOW_END)}
-            stored = self.counts.read(touched).withColumns(single_window)
-            added = count_panes(placed, ["item_id"], "view_count")
-            panes = added.unionByName(stored.select(*added.columns))
-            merged = sum_over_windows(panes, ["item_id"], self.window, "view_count")
-            return Revision(touched, merged.withColumn("period_ms", period))
-
-        def rank_again() -> Revision:
-            counts = self.counts.read(touched)
-            ranked = top_n(counts, ["period_ms", WINDOW_END], "item_id", "view_count", self.top)
-            return Revision(touched, ranked)
-
-        self.counts.update(load, add_counts)
-        self.leaderboards.update(load, rank_again)
+        periods = partitions_of(windows, WINDOW_END_TIME.floor(self.period))
+        self.counts.update(load, lambda: self._add_counts(placed, periods))
+        with temporary_folder(self.spark, "bars") as scratch:
+            self.leaderboards.update(load, lambda: self._rank_again(periods, scratch))
+
+    def _add_counts(self, placed: DataFrame, periods: list[str]) -> Revision:
+        """A stored count is a pane with a single window, so one aggregation merges old and new."""
+        single_window = {FIRST_END: F.col(WINDOW_END), LAST_END: F.col(WINDOW_END)}
+        stored = self.counts.read(periods).withColumns(single_window)
+        added = count_panes(placed, ["item_id"], "view_count")
+        panes = added.unionByName(stored.select(*added.columns))
+        merged = sum_over_windows(panes, ["item_id"], self.window, "view_count")
+        return Revision(periods, merged.withColumn("period_ms", WINDOW_END_TIME.floor(self.period)))
+
+    def _rank_again(self, periods: list[str], scratch: str) -> Revision:
+        board = ["period_ms", WINDOW_END]
+        counts = self.counts.read(periods)
+        bars = materialize(quick_bars(counts, board, "item_id", "view_count", self.top), scratch)
+        contenders = counts.join(bars, board).where(F.col("view_count") >= F.col("bar")).drop("bar")
+        return Revision(periods, top_n(contenders, board, "item_id", "view_count", self.top))
 
 
 @dataclass(frozen=True)
@@ -114,34 +115,30 @@ class LoginAlertStore:
             self.alerts.update(load, lambda: self._revise(load, logins, scratch))
 
     def _revise(self, load: str, logins: DataFrame, scratch: str) -> Revision:
-        """Judge again what lies next to the new logins.
-
-        Each user's time is cut into cells as long as the limit. A new login can change alerts only
-        in its own cell and the next, and those alerts look back no further than the cell before.
-        """
-        cell = EventTime("cell", SECOND)
-        own_cell = EVENT_TIME.floor(self.within)
-
-        def in_cells(rows: DataFrame, cells: DataFrame, how: str = "left_semi") -> DataFrame:
-            placed = rows.withColumn(cell.name, own_cell)
-            return placed.join(cells, ["user_id", cell.name], how).select(*rows.columns)
-
-        neighbour = own_cell + F.col("offset") * cell.ticks(self.within)
-        relevant = materialize(
-            logins.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
-            .groupBy("user_id", neighbour.alias(cell.name))
-            .agg((F.max("offset") >= 0).alias("can_change")),
+        """Judge each user again from their first new login to one limit after their last."""
+        time, limit = EVENT_TIME.column, EVENT_TIME.ticks(self.within)
+        spans = materialize(
+            logins.groupBy(F.col("user_id").alias("user")).agg(
+                (F.min(time) - limit).alias("context"),
+                F.min(time).alias("start"),
+                (F.max(time) + limit).alias("end"),
+            ),
             scratch,
         )
-        changed = relevant.where("can_change")
-        dates = partitions_of(relevant, cell.date)
+
+        def in_span(rows: DataFrame, since: str, how: str = "left_semi") -> DataFrame:
+            same_user = F.col("user_id") == F.col("user")
+            return rows.join(spans, same_user & time.between(F.col(since), F.col("end")), how)
+
+        days = F.sequence(EventTime("context", SECOND).date, EventTime("end", SECOND).date)
+        dates = partitions_of(spans, F.explode(days))
         history = Sink(f"{self.folder}/logins", split_by="event_date")
         history.add(logins.withColumn("event_date", EVENT_TIME.date), load)
         known = history.read(self.spark, f"{LOGINS.schema}, event_date date")
-        nearby = materialize(in_cells(in_partitions(known, "event_date", dates), relevant), scratch)
-        kept = in_cells(self.alerts.read(dates), changed, "left_anti")
+        nearby = materialize(in_span(in_partitions(known, "event_date", dates), "context"), scratch)
+        kept = in_span(self.alerts.read(dates), "start", "left_anti")
         judged = consecutive_failures(nearby, self.within).select(*kept.columns)
-        return Revision(dates, kept.unionByName(in_cells(judged, changed)))
+        return Revision(dates, kept.unionByName(in_span(judged, "start")))
 
 
 def url_leaderboard_table(spark: SparkSession, folder: str) -> StoredTable:

@@ -1,7 +1,8 @@
 """Running a streaming job over stored history.
 
-The stored rows are cut into loads and delivered, unchanged, as files. The job resumes from its
-checkpoint for each load, so its state has to hold one load at a time and not the whole history.
+The stored rows are cut into loads and delivered, unchanged, as files, one load per batch. So the
+job's state has to hold one load at a time and not the whole history. A load is delivered by
+renaming its folder, which must be atomic, as for Spark's own checkpoints in the same place.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from clicktide.session import SHUFFLE_PARTITIONS
 from clicktide.sources.feeds import EVENT_TIME, Feed
 from clicktide.sources.folders import exists, make_folder, move, scratch_folder, temporary_folder
 from clicktide.sources.lines import write_lines
-from clicktide.streaming.runs import IDLE_BATCHES, StreamRun, Until
+from clicktide.streaming.runs import IDLE_BATCHES, Queries, StreamRun, Until, running
 
 _STATE_ROWS_PER_PARTITION = 600_000
 _MIN_FILE_ROWS = 25_000
@@ -49,7 +50,7 @@ class History:
 
 
 def replay(
-    job: Callable[..., object], *histories: History, min_loads: int = 2, state_per_row: int = 1
+    job: Callable[..., Queries], *histories: History, min_loads: int = 2, state_per_row: int = 1
 ) -> str:
     """Run ``job(*streams, output, run)`` to the end of the histories and return its ``output``.
 
@@ -66,16 +67,26 @@ def replay(
 
     output = scratch_folder(spark, "output")
     with temporary_folder(spark, "replay") as work:
-        for history in histories:
-            _stage(history, cuts, file_rows, f"{work}/staged/{history.feed.name}")
-        for load in range(len(cuts) + 1):
-            streams = [_deliver(spark, history, work, load) for history in histories]
-            is_last = load == len(cuts)
-            # Without idle batches, what one load completes comes out in the batch of the next.
-            defaults = {SHUFFLE_PARTITIONS: str(partitions), IDLE_BATCHES: str(is_last)}
-            until = Until.END_OF_INPUT if is_last else Until.CAUGHT_UP
+        inboxes = [_Inbox(history, f"{work}/{history.feed.name}") for history in histories]
+
+        def deliver(load: int) -> None:
+            for inbox in inboxes:
+                inbox.deliver(load)
+
+        def start(until: Until, idle_batches: bool) -> Queries:
+            defaults = {SHUFFLE_PARTITIONS: str(partitions), IDLE_BATCHES: str(idle_batches)}
             run = StreamRun(f"{work}/checkpoint", until, throttled=False, defaults=defaults)
-            job(*streams, output, run)
+            return job(*(inbox.stream() for inbox in inboxes), output, run)
+
+        for inbox in inboxes:
+            inbox.stage(cuts, file_rows)
+        # Without idle batches, what one load completes comes out in the batch of the next.
+        with running(start(Until.STOPPED, idle_batches=False)) as catch_up:
+            for load in range(len(cuts)):
+                deliver(load)
+                catch_up()
+        deliver(len(cuts))
+        start(Until.END_OF_INPUT, idle_batches=True)
     return output
 
 
@@ -88,21 +99,32 @@ def even_cuts(positions: DataFrame, parts: int) -> list[int]:
     return cuts or []
 
 
-def _stage(history: History, cuts: Sequence[int], file_rows: int, folder: str) -> None:
-    numbered = with_range_number(history.rows, "load", history.position, cuts)
-    rows = numbered.select(*history.feed.columns, "load")
-    if history.file_format == "text":
-        write_lines(rows, folder, "load")
-    else:
-        writer = rows.write.option("maxRecordsPerFile", file_rows)
-        writer.save(folder, history.file_format, partitionBy="load")
-
-
-def _deliver(spark: SparkSession, history: History, work: str, load: int) -> DataFrame:
-    """Move one load into the feed's inbox and return the stream of that inbox."""
-    staged = f"{work}/staged/{history.feed.name}/load={load}"
-    inbox = f"{work}/inbox/{history.feed.name}"
-    make_folder(spark, inbox)
-    if exists(spark, staged):
-        move(spark, staged, f"{inbox}/{load}")
-    return history.feed.read_stream(spark, f"{inbox}/*", history.file_format)
+@dataclass(frozen=True)
+class _Inbox:
+    """The folder that a job follows for one history, and the loads that wait beside it."""
+
+    history: History
+    folder: str
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.history.rows.sparkSession
+
+    def stage(self, cuts: Sequence[int], file_rows: int) -> None:
+        make_folder(self.spark, f"{self.folder}/inbox")
+        numbered = with_range_number(self.history.rows, "load", self.history.position, cuts)
+        rows = numbered.select(*self.history.feed.columns, "load")
+        if self.history.file_format == "text":
+            write_lines(rows, f"{self.folder}/staged", "load")
+        else:
+            writer = rows.write.option("maxRecordsPerFile", file_rows).partitionBy("load")
+            writer.save(f"{self.folder}/staged", self.history.file_format)
+
+    def deliver(self, load: int) -> None:
+        staged = f"{self.folder}/staged/load={load}"
+        if exists(self.spark, staged):
+            move(self.spark, staged, f"{self.folder}/inbox/{load}")
+
+    def stream(self) -> DataFrame:
+        arrived = f"{self.folder}/inbox/*"
+        return self.history.feed.read_stream(self.spark, arrived, self.history.file_format)

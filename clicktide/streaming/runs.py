@@ -8,7 +8,8 @@ in the future is put there. It moves the watermark past everything else and is t
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from enum import Enum
 
@@ -157,6 +158,22 @@ def wait_for(queries: Queries) -> None:
             query.stop()
 
 
+@contextmanager
+def running(queries: Queries) -> Iterator[Callable[[], None]]:
+    """Yield a function that waits until the queries have caught up, and stop them afterwards."""
+
+    def catch_up() -> None:
+        for query in queries.values():
+            query.processAllAvailable()
+
+    try:
+        yield catch_up
+    finally:
+        for query in queries.values():
+            query.stop()
+    wait_for(queries)
+
+
 def dropped_as_late(query: StreamingQuery) -> dict[int, int]:
     """How many late rows each recent batch dropped, for the batches that dropped any.
 

@@ -17,6 +17,7 @@ from clicktide.streaming.runs import (
     StreamRun,
     Until,
     dropped_as_late,
+    running,
 )
 from tests.support import Inbox, LiveJob, rows_of
 
@@ -126,13 +127,10 @@ def test_a_throttled_source_is_drained_before_its_input_ends(spark, tmp_path):
 
 def test_a_running_job_alerts_without_being_restarted(spark, tmp_path):
     job = LiveJob(spark, tmp_path, stream.login_bursts, LOGINS)
-    query = job.run(Until.STOPPED)["alerts"]
-    try:
+    with running(job.run(Until.STOPPED)) as catch_up:
         job.inbox.deliver(fail(1, 0), fail(2, 2), fail(3, 3, user=2))
-        query.processAllAvailable()
+        catch_up()
         assert job.delivered("alerts", "seq bigint, fail_count bigint") == [(1, 2)]
-    finally:
-        query.stop()
 
 
 def test_a_pause_of_exactly_the_gap_continues_a_session_across_batches(spark, tmp_path):
@@ -182,13 +180,10 @@ def test_either_stream_may_run_ahead(spark, tmp_path, ahead):
     (behind,) = inboxes.keys() - {ahead}
     run = StreamRun(str(tmp_path / "checkpoint"))
     paths = (inbox.path for inbox in inboxes.values())
-    query = stream.purchases_after_alerts(spark, run, *paths, str(tmp_path))["purchases"]
-    try:
+    with running(stream.purchases_after_alerts(spark, run, *paths, str(tmp_path))) as catch_up:
         for feed in (ahead, behind):
             inboxes[feed].deliver(*rows[feed])
-            query.processAllAvailable()
-    finally:
-        query.stop()
+            catch_up()
     flagged = spark.read.parquet(str(tmp_path / "purchases"))
     assert rows_of(flagged, "buy_time", "alert_count", "last_alert_time") == [(11, 1, 11)]
 
