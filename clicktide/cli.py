@@ -50,14 +50,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
     spark = SparkSession.builder.appName(f"clicktide {job.__name__}").getOrCreate()
-    if "checkpoint" in options:
-        until = Until(options.pop("until"))
-        run = StreamRun(options.pop("checkpoint"), until, defaults=ROCKSDB_STATE)
-        queries = job(spark, run, **options)
-        if until is Until.STOPPED:
-            wait_for(queries)
-    else:
+    if "checkpoint" not in options:
         job(spark, **options)
+        return
+    run = StreamRun(
+        options.pop("checkpoint"),
+        Until(options.pop("until")),
+        options.pop("files_per_batch"),
+        settings={key: spark.conf.get(key, value) for key, value in ROCKSDB_STATE.items()},
+    )
+    queries = job(spark, run, **options)
+    if run.until is Until.STOPPED:
+        wait_for(queries)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -93,6 +97,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 def _add_run_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--checkpoint", required=True, help="folder from which the job resumes")
+    command.add_argument("--files-per-batch", type=int, help="most files to read in one batch")
     command.add_argument(
         "--until",
         choices=[until.value for until in Until],

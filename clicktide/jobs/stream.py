@@ -35,7 +35,7 @@ def hot_items(
 ) -> Queries:
     """Publish a text leaderboard of the most viewed items whenever a window closes."""
     board = replace(HOT_ITEMS, top=top, window=SlidingWindow(window, slide))
-    lines = BEHAVIOR_CSV.read_stream(spark, input_path)
+    lines = run.follow(spark, BEHAVIOR_CSV.raw, input_path, "text")
     return leaderboards.follow_reports(board, lines, output, run, delay, rejected)
 
 
@@ -52,7 +52,7 @@ def hot_urls(
 ) -> Queries:
     """Publish a text leaderboard of the most requested URLs whenever a window closes."""
     board = replace(HOT_URLS, top=top, window=SlidingWindow(window, slide))
-    lines = ACCESS_LOG.read_stream(spark, input_path)
+    lines = run.follow(spark, ACCESS_LOG.raw, input_path, "text")
     return leaderboards.follow_reports(board, lines, output, run, delay, rejected)
 
 
@@ -67,7 +67,7 @@ def login_bursts(
     file_format: str = "parquet",
 ) -> Queries:
     """Alert on the first failure of each burst of failed logins."""
-    events = LOGINS.read_stream(spark, input_path, file_format)
+    events = run.follow(spark, LOGINS, input_path, file_format)
     return logins.watch_failure_bursts(events, output, run, within, min_failures, delay)
 
 
@@ -81,7 +81,7 @@ def consecutive_fails(
     file_format: str = "parquet",
 ) -> Queries:
     """Alert on each failed login that directly follows another."""
-    events = LOGINS.read_stream(spark, input_path, file_format)
+    events = run.follow(spark, LOGINS, input_path, file_format)
     return logins.watch_consecutive_failures(events, output, run, within, delay)
 
 
@@ -96,10 +96,34 @@ def order_timeouts(
     file_format: str = "parquet",
 ) -> Queries:
     """Deliver the orders that are paid in time apart from those that time out."""
-    events = ORDERS.read_stream(spark, input_path, file_format)
+    events = run.follow(spark, ORDERS, input_path, file_format)
     return orders.watch_orders(events, output, run, timeouts, within, delay)
 
 
+def item_leaderboards(
+    spark: SparkSession,
+    run: StreamRun,
+    input_path: str,
+    output: str | None = None,
+    delay: Duration = NO_DELAY,
+) -> Queries:
+    """Publish the item leaderboards of typed behaviour events as rows."""
+    events = run.follow(spark, BEHAVIORS, input_path)
+    return leaderboards.follow_leaderboards(HOT_ITEMS, events, output, run, delay)
+
+
+def url_leaderboards(
+    spark: SparkSession,
+    run: StreamRun,
+    input_path: str,
+    output: str | None = None,
+    delay: Duration = LOG_DELAY,
+) -> Queries:
+    """Publish the URL leaderboards of typed requests as rows."""
+    requests = run.follow(spark, REQUESTS, input_path)
+    return leaderboards.follow_leaderboards(HOT_URLS, requests, output, run, delay)
+
+
 def guessed_passwords(
     spark: SparkSession,
     run: StreamRun,
@@ -109,7 +133,7 @@ def guessed_passwords(
     delay: Duration = NO_DELAY,
 ) -> Queries:
     """Alert on each successful login that directly follows two failures."""
-    events = LOGINS.read_stream(spark, input_path)
+    events = run.follow(spark, LOGINS, input_path)
     return logins.watch_guessed_passwords(events, output, run, within, delay)
 
 
@@ -121,7 +145,7 @@ def alert_addresses(
     delay: Duration = NO_DELAY,
 ) -> Queries:
     """Rank the addresses behind the login alerts of every sliding hour."""
-    events = LOGINS.read_stream(spark, input_path)
+    events = run.follow(spark, LOGINS, input_path)
     return logins.watch_alert_addresses(events, output, run, delay=delay)
 
 
@@ -134,7 +158,7 @@ def purchases_after_alerts(
     delay: Duration = NO_DELAY,
 ) -> Queries:
     """Flag purchases made within a day of a login alert on the same account."""
-    streams = LOGINS.read_stream(spark, login_path), BEHAVIORS.read_stream(spark, behavior_path)
+    streams = run.follow(spark, LOGINS, login_path), run.follow(spark, BEHAVIORS, behavior_path)
     return logins.watch_purchases_after_alerts(*streams, output, run, delay=delay)
 
 
@@ -147,7 +171,8 @@ def cart_timeouts(
     delay: Duration = NO_DELAY,
 ) -> Queries:
     """Report the items that are put in a cart and not bought in time."""
-    return orders.watch_carts(BEHAVIORS.read_stream(spark, input_path), output, run, within, delay)
+    events = run.follow(spark, BEHAVIORS, input_path)
+    return orders.watch_carts(events, output, run, within, delay)
 
 
 def dedup_behaviors(
@@ -158,7 +183,7 @@ def dedup_behaviors(
     delay: Duration = behaviors.RESEND_DELAY,
 ) -> Queries:
     """Append each behaviour record to a clean table once."""
-    events = BEHAVIORS.read_stream(spark, input_path)
+    events = run.follow(spark, BEHAVIORS, input_path)
     return behaviors.follow_distinct_behaviors(events, output, run, delay)
 
 
@@ -166,7 +191,7 @@ def sessions(
     spark: SparkSession, run: StreamRun, input_path: str, output: str, delay: Duration = NO_DELAY
 ) -> Queries:
     """Group behaviour events into visits that end after 30 minutes of silence."""
-    events = BEHAVIORS.read_stream(spark, input_path)
+    events = run.follow(spark, BEHAVIORS, input_path)
     return behaviors.follow_sessions(events, output, run, delay=delay)
 
 
@@ -174,7 +199,7 @@ def audience(
     spark: SparkSession, run: StreamRun, input_path: str, output: str, delay: Duration = NO_DELAY
 ) -> Queries:
     """Publish the views and the estimated viewers of every sliding hour."""
-    events = BEHAVIORS.read_stream(spark, input_path)
+    events = run.follow(spark, BEHAVIORS, input_path)
     return behaviors.follow_audience(events, output, run, delay=delay)
 
 
@@ -187,7 +212,7 @@ def item_dashboard(
     delay: Duration = NO_DELAY,
 ) -> Queries:
     """Publish provisional item leaderboards for the windows that are still open."""
-    events = BEHAVIORS.read_stream(spark, input_path)
+    events = run.follow(spark, BEHAVIORS, input_path)
     return dashboard.serve_dashboard(events, output, run, top, delay=delay)
 
 
@@ -195,26 +220,26 @@ def url_counts(
     spark: SparkSession, run: StreamRun, input_path: str, output: str, delay: Duration = LOG_DELAY
 ) -> Queries:
     """Append the requests per URL of every sliding minute, once the minute has closed."""
-    requests = REQUESTS.read_stream(spark, input_path)
+    requests = run.follow(spark, REQUESTS, input_path)
     return leaderboards.follow_url_counts(requests, output, run, delay=delay)
 
 
 def serve_url_counts(spark: SparkSession, run: StreamRun, input_path: str, output: str) -> Queries:
     """Keep a table of requests per URL and minute current, late requests included."""
-    return serving.serve_url_counts(REQUESTS.read_stream(spark, input_path), output, run)
+    return serving.serve_url_counts(run.follow(spark, REQUESTS, input_path), output, run)
 
 
 def serve_order_status(
     spark: SparkSession, run: StreamRun, input_path: str, output: str
 ) -> Queries:
     """Keep a table with the latest event and the payment status of every order current."""
-    return serving.serve_order_status(ORDERS.read_stream(spark, input_path), output, run)
+    return serving.serve_order_status(run.follow(spark, ORDERS, input_path), output, run)
 
 
 def ingest_lines(
     spark: SparkSession, run: StreamRun, behavior_path: str, access_path: str, output: str
 ) -> Queries:
     """Land arriving behaviour CSV and access log files in typed tables."""
-    behavior_lines = BEHAVIOR_CSV.read_stream(spark, behavior_path)
-    access_lines = ACCESS_LOG.read_stream(spark, access_path)
+    behavior_lines = run.follow(spark, BEHAVIOR_CSV.raw, behavior_path, "text")
+    access_lines = run.follow(spark, ACCESS_LOG.raw, access_path, "text")
     return ingest.follow_text_feeds(behavior_lines, access_lines, output, run)

@@ -17,7 +17,7 @@ from clicktide.operators.ranking import top_n
 from clicktide.operators.running import KeyedOrder, max_before, min_after, sum_before
 from clicktide.plans.items import page_views
 from clicktide.sources.feeds import BEHAVIORS, EVENT_TIME
-from clicktide.sources.folders import materialize
+from clicktide.sources.folders import materialize, temporary_folder
 
 _POPULARITY_HALF_LIFE = "3 days"
 _TASTES_PER_GROUP = 5
@@ -30,34 +30,34 @@ _ALL_ITEMS = 1 << 32
 
 def recommend(history: DataFrame, now: int, top: int = 10) -> DataFrame:
     """``user_id, rank, item_id``: each user's best ``top`` items that only others have viewed."""
-    seen = materialize(
-        history.groupBy("user_id", "item_id").agg(
-            F.max("event_time").alias("event_time"), F.min("category_id").alias("category_id")
-        )
-    )
-    shelves = materialize(_shelves(seen, now))
-    seen_places = materialize(seen.join(shelves, "item_id").select("user_id", "shelf", "place"))
-    interests = materialize(_interests(seen_places))
-    scores = (
-        _first_unseen_places(interests, seen_places, top)
-        .join(shelves, ["shelf", "place"])
-        .groupBy("user_id", "item_id")
-        .agg(F.max(F.col("taste") * F.col("popularity")).alias("score"))
+    pairs = history.groupBy("user_id", "item_id").agg(
+        F.max("event_time").alias("event_time"), F.min("category_id").alias("category_id")
     )
-    return top_n(scores, ["user_id"], "item_id", "score", top).drop("score")
+    with temporary_folder(history.sparkSession, "recommendations") as scratch:
+        seen = materialize(pairs, scratch)
+        shelves = materialize(_shelves(seen, now, scratch), scratch)
+        places = seen.join(shelves, "item_id").select("user_id", "shelf", "place")
+        seen_places = materialize(places, scratch)
+        interests = materialize(_interests(seen_places, scratch), scratch)
+        scores = (
+            _first_unseen_places(interests, seen_places, top)
+            .join(shelves, ["shelf", "place"])
+            .repartition("user_id")
+            .groupBy("user_id", "item_id")
+            .agg(F.max(F.col("taste") * F.col("popularity")).alias("score"))
+        )
+        return materialize(top_n(scores, ["user_id"], "item_id", "score", top).drop("score"))
 
 
-def _shelves(seen: DataFrame, now: int) -> DataFrame:
+def _shelves(seen: DataFrame, now: int, scratch: str) -> DataFrame:
     """Each item's ``place``, from 1, on its usual category's shelf and on that of all items."""
     freshness = F.pow(0.5, (now - EVENT_TIME.column) / EVENT_TIME.ticks(_POPULARITY_HALF_LIFE))
-    items = materialize(
-        seen.groupBy("item_id").agg(
-            F.sum(_in_thousandths(freshness)).alias("popularity"),
-            F.mode("category_id", deterministic=True).alias("category_id"),
-        )
+    items = seen.groupBy("item_id").agg(
+        F.sum(_in_thousandths(freshness)).alias("popularity"),
+        F.mode("category_id", deterministic=True).alias("category_id"),
     )
     shelf = F.explode(F.array_compact(F.array(F.lit(_ALL_ITEMS), "category_id")))
-    shelved = items.select(
+    shelved = materialize(items, scratch).select(
         shelf.alias("shelf"), "item_id", "popularity", (-F.col("popularity")).alias("obscurity")
     )
     ordered = KeyedOrder.of(shelved, ["shelf"], ["obscurity", "item_id"])
@@ -66,36 +66,39 @@ def _shelves(seen: DataFrame, now: int) -> DataFrame:
     return placed.select("shelf", place.alias("place"), "item_id", "popularity")
 
 
-def _interests(seen_places: DataFrame) -> DataFrame:
+def _interests(seen_places: DataFrame, scratch: str) -> DataFrame:
     """``user_id, shelf, taste``: the factor by which a user prefers the items of a shelf."""
-    counts = materialize(seen_places.groupBy("user_id", "shelf").count())
+    counts = materialize(seen_places.groupBy("user_id", "shelf").count(), scratch)
     is_category = F.col("shelf") != _ALL_ITEMS
     users = counts.where(~is_category).select("user_id", F.col("count").alias("seen"))
     (all_seen,) = users.select(F.sum("seen")).first()
     usual_share = (F.sum("count") / F.lit(all_seen)).alias("usual")
-    usual = materialize(counts.where(is_category).groupBy("shelf").agg(usual_share))
+    usual = materialize(counts.where(is_category).groupBy("shelf").agg(usual_share), scratch)
     habits = counts.join(usual, "shelf").join(users, "user_id")
 
     surplus = F.col("count") - F.col("seen") * F.col("usual")
-    groups = materialize(
-        habits.groupBy("user_id").agg(F.max_by("shelf", F.struct(surplus, "shelf")).alias("group"))
-    )
+    favourite = F.max_by("shelf", F.struct(surplus, "shelf")).alias("group")
+    groups = materialize(habits.groupBy("user_id").agg(favourite), scratch)
+    tastes = materialize(_group_tastes(habits.join(groups, "user_id")), scratch)
+    special = groups.join(tastes, "group").drop("group")
+    return special.union(users.select("user_id", F.lit(_ALL_ITEMS), F.lit(1.0)))
+
+
+def _group_tastes(habits: DataFrame) -> DataFrame:
+    """``group, shelf, taste`` for the categories furthest above their usual share."""
     # One view in the favourite category is what put the user in the group, so it proves nothing.
     # Dividing by the user's total keeps a crawler from deciding the taste of its group.
     evidence = F.col("count") - (F.col("shelf") == F.col("group")).cast("int")
-    votes = materialize(
-        habits.join(groups, "user_id")
+    votes = (
+        habits.where(evidence > 0)
         .groupBy("group", "shelf", "usual")
         .agg(F.sum(_in_thousandths(evidence / (F.col("seen") + _FEW_ITEMS))).alias("votes"))
-        .where(F.col("votes") > 0)
     )
-    shares = votes.join(votes.groupBy("group").agg(F.sum("votes").alias("cast")), "group")
-    excess = shares.withColumn("excess", F.col("votes") / F.col("cast") - F.col("usual"))
+    shares = votes.join(votes.groupBy("group").agg(F.sum("votes").alias("all_votes")), "group")
+    excess = shares.withColumn("excess", F.col("votes") / F.col("all_votes") - F.col("usual"))
     tastes = top_n(excess.where("excess > 0"), ["group"], "shelf", "excess", _TASTES_PER_GROUP)
     taste = 1 + _TASTE_STRENGTH * F.col("excess") / F.col("usual")
-    of_group = materialize(tastes.select("group", "shelf", taste.alias("taste")))
-    special = groups.join(of_group, "group").drop("group")
-    return special.union(users.select("user_id", F.lit(_ALL_ITEMS), F.lit(1.0)))
+    return tastes.select("group", "shelf", taste.alias("taste"))
 
 
 def _in_thousandths(weight: Column) -> Column:

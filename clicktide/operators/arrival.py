@@ -14,14 +14,16 @@ from clicktide.operators.windows import FIRST_END, LAST_END, SlidingWindow
 LAG = "lag_ms"
 
 
-def with_lag(rows: DataFrame, time: EventTime, arrival: Sequence[str] = ("seq",)) -> DataFrame:
+def with_lag(
+    rows: DataFrame, time: EventTime, arrival: Sequence[str] = ("seq",), per: Sequence[str] = ()
+) -> DataFrame:
     """Add ``lag_ms``: how far a row is behind the newest time that arrived before it, or 0.
 
     Rows without a time are left out. The running maximum over a whole feed is computed in pieces,
-    so it does not pass through one task.
+    so it does not pass through one task. ``per`` names columns that tell separate feeds apart.
     """
     timed = rows.where(time.column.isNotNull())
-    clocked = KeyedOrder.of(timed, [], arrival).with_running(_clock=max_before(time.millis)).rows
+    clocked = KeyedOrder.of(timed, per, arrival).with_running(_clock=max_before(time.millis)).rows
     lag = F.greatest(F.col("_clock") - time.millis, F.lit(0))
     return clocked.withColumn(LAG, lag).drop("_clock")
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.operators.windows import gather_by_key
+from clicktide.session import cores, shuffle_partitions
 from clicktide.sources.folders import cached, materialize, temporary_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame, task_edges: int = 100_000) -> DataFra
         merges: list[DataFrame] = []
         while not merges or edges.count() > task_edges:
             merges.append(materialize(_choose_representatives(edges, len(merges)), folder))
-            edges = materialize(_contract(edges, merges[-1]), folder)
+            edges = materialize(_merge_ends(edges, merges[-1]), folder)
         labels = edges.coalesce(1).mapInArrow(_label_small_graph(), "node bigint, component bigint")
         for merge in reversed(merges):
             labels = merge.join(labels.toDF("merged_into", "component"), "merged_into", "left")
@@ -49,9 +49,8 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    winner = F.when(priority("source") < priority("target"), F.col("source")).otherwise(
-        F.col("target")
-    )
+    source_wins = priority("source") < priority("target")
+    winner = F.when(source_wins, F.col("source")).otherwise(F.col("target"))
     return (
         edges.select(F.explode(F.array("source", "target")).alias("node"), winner.alias("winner"))
         .groupBy("node")
@@ -59,7 +58,7 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _merge_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return (
         edges.join(merge.toDF("source", "a"), "source")
         .join(merge.toDF("target", "b"), "target")
@@ -97,12 +96,14 @@ def page_rank(
     Scores sum to 1 and each is within the relative ``tolerance`` of its limit. A node with more
     than ``task_edges`` edges out is split into parts, so that no task has to follow them all.
     """
-    with temporary_folder(edges.sparkSession, "page-rank") as folder:
+    spark = edges.sparkSession
+    with temporary_folder(spark, "page-rank") as folder:
         edges = materialize(edges, folder)
         nodes = materialize(_describe_nodes(edges, task_edges), folder)
         mean_weight, most_parts = nodes.select(F.avg("weight_in"), F.max("parts")).first()
         source = ["id"] if most_parts == 1 else ["id", "part"]
-        flows = gather_by_key(materialize(_flows(edges, nodes, damping), folder), source)
+        tasks = min(shuffle_partitions(spark), max(cores(spark), edges.count() // task_edges))
+        flows = materialize(_flows(edges, nodes, damping), folder).repartition(tasks, *source)
         guess = 1 - damping + damping * F.col("weight_in") / F.lit(mean_weight)
         with cached(flows.sortWithinPartitions(*source)) as by_source:
             walk = _Walk(by_source, source, damping)

@@ -20,10 +20,9 @@ from clicktide.operators.windows import (
     WINDOW_END,
     SlidingWindow,
     count_panes,
-    gather_by_key,
     sum_gathered,
-    sum_over_windows,
 )
+from clicktide.session import cores
 
 _BUCKETS_PER_PLACE = 4
 
@@ -67,7 +66,9 @@ def top_n_of_panes(
     """The ``n`` keys with the greatest sum of pane counts in every window."""
     keys, board = [*group, key], [WINDOW_END, *group]
     pane_leaders = top_n(panes, [*group, LAST_END], key, count, n)
-    at_least = sum_over_windows(pane_leaders, keys, window, count)
+    # Adaptive execution would give these few rows to one task, unaware of how they multiply.
+    spread = pane_leaders.repartition(cores(panes.sparkSession), *keys)
+    at_least = sum_gathered(spread, keys, window, count)
     bars = last_places(at_least, board, key, count, n)
     contenders = panes_in_contention(panes, bars, key, window, count, group)
     return top_n(sum_gathered(contenders, keys, window, count), board, key, count, n)
@@ -101,7 +102,7 @@ def panes_in_contention(
     """Drop the panes whose key is below the ``bar`` in all of the pane's windows.
 
     A key that reaches a window's bar keeps all its panes in that window. Any other key can only
-    lose counts. A window without a bar keeps everything. The result is gathered by key.
+    lose counts. A window without a bar keeps everything. The result is partitioned by key.
     """
     keys = [*group, key]
     span = (window.overlap - 1) * window.slide_ms
@@ -120,7 +121,8 @@ def panes_in_contention(
 
     in_all_its_windows = sum_up_to(window.size_ms - 1) - sum_up_to(-window.size_ms)
     return (
-        gather_by_key(panes.join(lowest_bars, [*group, LAST_END], "left"), keys)
+        panes.join(lowest_bars, [*group, LAST_END], "left")
+        .repartition(*keys)
         .withColumn("_at_most", in_all_its_windows)
         .where(F.col("_at_most") >= F.coalesce("_bar", F.lit(0)))
         .select(*panes.columns)

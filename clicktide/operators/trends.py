@@ -13,7 +13,6 @@ from clicktide.operators.windows import (
     WINDOW_END,
     SlidingWindow,
     count_panes,
-    gather_by_key,
     sum_gathered,
 )
 
@@ -85,7 +84,7 @@ def top_risers(
 
     panes = count_panes(window.place(rows, time), [key], count)
     leaders = top_n(panes.where(F.col(count) > 1), [LAST_END], key, count, n * _LEADERS_PER_PLACE)
-    of_leaders = gather_by_key(panes.join(leaders.select(key).distinct(), key, "left_semi"), [key])
+    of_leaders = panes.join(leaders.select(key).distinct(), key, "left_semi").repartition(key)
     bars = last_places(gains(of_leaders), [WINDOW_END], key, "gain", n)
 
     # A pane matters for twice as long here, and no gain exceeds the count that it is part of.

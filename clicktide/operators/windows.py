@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import MILLISECOND, Duration, EventTime, count_ticks, floor_to
-from clicktide.session import shuffle_partitions
 
 WINDOW_END = "window_end_ms"
 WINDOW_END_TIME = EventTime(WINDOW_END, MILLISECOND)
@@ -97,24 +96,13 @@ def sum_over_windows(
     panes: DataFrame, keys: Sequence[str], window: SlidingWindow, *counts: str
 ) -> DataFrame:
     """Add panes up to one row per window and key."""
-    if keys:
-        panes = gather_by_key(panes, keys)
-    return sum_gathered(panes, keys, window, *counts)
-
-
-def gather_by_key(panes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring each key's panes together, so that spreading them over windows needs no shuffle.
-
-    The partition count is explicit because adaptive execution would size the partitions by the
-    panes, not by the many more rows that they turn into.
-    """
-    return panes.repartition(shuffle_partitions(panes.sparkSession), *keys)
+    return sum_gathered(panes.repartition(*keys) if keys else panes, keys, window, *counts)
 
 
 def sum_gathered(
     panes: DataFrame, keys: Sequence[str], window: SlidingWindow, *counts: str
 ) -> DataFrame:
-    """``sum_over_windows`` for panes that have been through ``gather_by_key``."""
+    """``sum_over_windows`` for panes that are partitioned by key, which then needs no shuffle."""
     return (
         panes.withColumn(WINDOW_END, F.explode(window.ends()))
         .groupBy(WINDOW_END, *keys)

@@ -115,10 +115,10 @@ class LoginAlertStore:
             self.alerts.update(load, lambda: self._revise(load, logins, scratch))
 
     def _revise(self, load: str, logins: DataFrame, scratch: str) -> Revision:
-        """Judge each user again from their first new login to one limit after their last."""
+        """Judge each user again, from a day's first new login to one limit after its last."""
         time, limit = EVENT_TIME.column, EVENT_TIME.ticks(self.within)
         spans = materialize(
-            logins.groupBy(F.col("user_id").alias("user")).agg(
+            logins.groupBy(F.col("user_id").alias("user"), EVENT_TIME.date.alias("day")).agg(
                 (F.min(time) - limit).alias("context"),
                 F.min(time).alias("start"),
                 (F.max(time) + limit).alias("end"),

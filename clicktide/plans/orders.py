@@ -27,7 +27,7 @@ from clicktide.operators.windows import (
     sum_over_windows,
 )
 from clicktide.sources.feeds import EVENT_TIME, ORDERS
-from clicktide.sources.folders import cached, materialize, scratch_folder
+from clicktide.sources.folders import materialize, scratch_folder, temporary_folder
 from clicktide.sources.sinks import Sink, subfolder
 
 PAYMENT_LIMIT = "15 minutes"
@@ -201,7 +201,8 @@ def report_order_outcomes(
     within: Duration = PAYMENT_LIMIT,
 ) -> None:
     """Deliver successes and timeouts to their ``OutcomeSinks``. A rerun replaces both."""
-    with cached(outcomes_of(judge_creates(events, within), within)) as outcomes:
+    with temporary_folder(events.sparkSession, "outcomes") as scratch:
+        outcomes = materialize(outcomes_of(judge_creates(events, within), within), scratch)
         for sink, rows in OutcomeSinks(output, timeouts).route(outcomes):
             sink.replace(rows)
 

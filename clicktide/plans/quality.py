@@ -57,18 +57,19 @@ def quality_by_type(rows: DataFrame, roles: FeedRoles) -> DataFrame:
     )
 
 
-def loss_by_delay(lagged: DataFrame, delays_seconds: Sequence[int] = _DELAYS_SECONDS) -> DataFrame:
-    """How many rows each allowed delay would drop as late, all counted in one pass."""
+def loss_by_delay(lags: DataFrame, delays_seconds: Sequence[int] = _DELAYS_SECONDS) -> DataFrame:
+    """Per ``feed``, how many rows each allowed delay would drop as late, counted in one pass."""
     losses = (
         F.struct(
             F.lit(delay).cast("bigint").alias("delay_seconds"),
-            F.count("*").alias("row_count"),
+            F.count(LAG).alias("row_count"),
             F.count_if(F.col(LAG) > delay * 1000).alias("late_rows"),
             F.coalesce(F.max(LAG), F.lit(0)).alias("max_lag_ms"),
         )
         for delay in delays_seconds
     )
-    return lagged.agg(F.array(*losses).alias("losses")).select(F.inline("losses"))
+    by_feed = lags.groupBy("feed").agg(F.array(*losses).alias("losses"))
+    return by_feed.select("feed", F.inline("losses"))
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +83,16 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of order each typed feed arrives, for choosing the delay of its live jobs."""
 
-    def profile(roles: FeedRoles) -> DataFrame:
-        rows = roles.feed.load(spark, data_dir).withColumn("row_id", stored_row_id())
-        losses = loss_by_delay(with_lag(rows, roles.time, arrival=("seq", "row_id")))
-        return losses.select(F.lit(roles.feed.name).alias("feed"), "*")
+    def arrivals(roles: FeedRoles) -> DataFrame:
+        return roles.feed.load(spark, data_dir).select(
+            F.lit(roles.feed.name).alias("feed"),
+            "seq",
+            stored_row_id().alias("row_id"),
+            roles.time.millis.alias(EVENT_MS.name),
+        )
 
-    return reduce(DataFrame.unionByName, map(profile, TYPED_FEEDS))
+    rows = reduce(DataFrame.unionByName, map(arrivals, TYPED_FEEDS))
+    lags = with_lag(rows, EVENT_MS, arrival=("seq", "row_id"), per=["feed"])
+    names = F.explode(F.lit([roles.feed.name for roles in TYPED_FEEDS])).alias("feed")
+    even_if_empty = spark.range(1, numPartitions=1).select(names)
+    return loss_by_delay(lags.unionByName(even_if_empty, allowMissingColumns=True))

@@ -22,22 +22,27 @@ _ONE_AT_A_TIME = threading.RLock()
 
 
 @contextmanager
-def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in, for the length of the block, the settings that the session leaves unset.
-
-    A streaming query keeps the settings that it was started with.
-    """
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of the block. A streaming query started in it keeps them."""
     with _ONE_AT_A_TIME:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        before = {key: spark.conf.get(key, None) for key in settings}
         try:
-            for key in unset:
-                spark.conf.set(key, defaults[key])
+            for key, value in settings.items():
+                spark.conf.set(key, value)
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before adaptive execution merges small ones."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def cores(spark: SparkSession) -> int:
+    """How many tasks run at once. Under dynamic allocation, set ``spark.default.parallelism``."""
+    return spark.sparkContext.defaultParallelism

@@ -16,9 +16,6 @@ from clicktide.functions.time import MILLISECOND, SECOND, EventTime
 EVENT_TIME = EventTime("event_time", SECOND)
 EVENT_MS = EventTime("event_ms", MILLISECOND)
 
-# By default a file stream silently skips files that are a week older than its newest one.
-_ANY_FILE_AGE = "36500d"
-
 
 class SchemaMismatchError(ValueError):
     """Stored files do not have the columns or types that their feed declares."""
@@ -47,13 +44,6 @@ class Feed:
         """Read Parquet, ORC, JSON, headerless CSV or text files with the fixed schema."""
         return spark.read.load(path, file_format, self.schema).select(*self.columns)
 
-    def read_stream(
-        self, spark: SparkSession, path: str, file_format: str = "parquet", **options: object
-    ) -> DataFrame:
-        """Follow the files that arrive in a folder, with options such as ``maxFilesPerTrigger``."""
-        reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
-        return reader.load(path, file_format, self.schema, **options).select(*self.columns)
-
     def from_rows(self, spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
         """Take records from memory, one tuple each, in column order."""
         return spark.createDataFrame(list(rows), self.schema)

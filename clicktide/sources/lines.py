@@ -47,10 +47,6 @@ class LineFormat:
         """Read text files, plain or compressed, into a ``line`` column."""
         return spark.read.schema(self.raw.schema).text(path).select("line")
 
-    def read_stream(self, spark: SparkSession, path: str, **options: object) -> DataFrame:
-        """Follow the text files that arrive in a folder."""
-        return self.raw.read_stream(spark, path, "text", **options)
-
     @contextmanager
     def unpacked(self, spark: SparkSession, data_dir: str) -> Iterator[str]:
         """A temporary folder of text files with the lines that a data folder has archived."""

@@ -84,7 +84,7 @@ def follow_sessions(
         .drop("session_window")
     )
     writer = to_parquet(sessions, f"{output}/sessions")
-    return run.with_default(_MERGE_LOCALLY, "true").start(behaviors.sparkSession, sessions=writer)
+    return run.with_setting(_MERGE_LOCALLY, "true").start(behaviors.sparkSession, sessions=writer)
 
 
 def follow_audience(

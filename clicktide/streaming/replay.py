@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.search import with_range_number
 from clicktide.functions.time import EventTime
-from clicktide.session import SHUFFLE_PARTITIONS
+from clicktide.session import SHUFFLE_PARTITIONS, cores, shuffle_partitions
 from clicktide.sources.feeds import EVENT_TIME, Feed
 from clicktide.sources.folders import exists, make_folder, move, scratch_folder, temporary_folder
 from clicktide.sources.lines import write_lines
@@ -57,13 +57,15 @@ def replay(
     The number of loads grows with the history, and with the rows of state that one row causes.
     """
     spark = histories[0].rows.sparkSession
-    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism)))
+    partitions = min(shuffle_partitions(spark), cores(spark))
     positions = reduce(DataFrame.union, (h.rows.select(h.position) for h in histories))
     row_count = positions.count()
     load_rows = partitions * _STATE_ROWS_PER_PARTITION / state_per_row
     loads = max(min_loads, math.ceil(row_count / load_rows))
     cuts = even_cuts(positions, loads)
     file_rows = max(_MIN_FILE_ROWS, row_count // (loads * partitions))
+    # Without idle batches, what one load completes comes out in the batch of the next.
+    settings = {SHUFFLE_PARTITIONS: str(partitions), IDLE_BATCHES: "false"}
 
     output = scratch_folder(spark, "output")
     with temporary_folder(spark, "replay") as work:
@@ -73,20 +75,18 @@ def replay(
             for inbox in inboxes:
                 inbox.deliver(load)
 
-        def start(until: Until, idle_batches: bool) -> Queries:
-            defaults = {SHUFFLE_PARTITIONS: str(partitions), IDLE_BATCHES: str(idle_batches)}
-            run = StreamRun(f"{work}/checkpoint", until, throttled=False, defaults=defaults)
-            return job(*(inbox.stream() for inbox in inboxes), output, run)
+        def start(until: Until) -> Queries:
+            run = StreamRun(f"{work}/checkpoint", until, throttled=False, settings=settings)
+            return job(*(inbox.stream(run) for inbox in inboxes), output, run)
 
         for inbox in inboxes:
             inbox.stage(cuts, file_rows)
-        # Without idle batches, what one load completes comes out in the batch of the next.
-        with running(start(Until.STOPPED, idle_batches=False)) as catch_up:
+        with running(start(Until.STOPPED)) as catch_up:
             for load in range(len(cuts)):
                 deliver(load)
                 catch_up()
         deliver(len(cuts))
-        start(Until.END_OF_INPUT, idle_batches=True)
+        start(Until.END_OF_INPUT)
     return output
 
 
@@ -125,6 +125,6 @@ class _Inbox:
         if exists(self.spark, staged):
             move(self.spark, staged, f"{self.folder}/inbox/{load}")
 
-    def stream(self) -> DataFrame:
+    def stream(self, run: StreamRun) -> DataFrame:
         arrived = f"{self.folder}/inbox/*"
-        return self.history.feed.read_stream(self.spark, arrived, self.history.file_format)
+        return run.follow(self.spark, self.history.feed, arrived, self.history.file_format)

@@ -13,12 +13,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicktide.functions.time import MICROSECOND, MILLISECOND, Duration, EventTime, count_ticks
-from clicktide.session import with_defaults
+from clicktide.session import with_settings
+from clicktide.sources.feeds import Feed
 from clicktide.sources.folders import exists, list_names, make_folder
 
 TIMESTAMP = "_timestamp"
@@ -28,6 +29,9 @@ IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _END_OF_TIME_SECONDS = 100_000_000_000
 _POLL_SECONDS = 1
 
+# By default a file stream silently skips files that are a week older than its newest one.
+_ANY_FILE_AGE = "36500d"
+
 Queries = dict[str, StreamingQuery]
 Deliver = Callable[[DataFrame, int], None]
 
@@ -55,19 +59,29 @@ class InputEndedError(RuntimeError):
 class StreamRun:
     """One run of a streaming job. A later run with the same checkpoint resumes it.
 
-    The end of input normally gets a pass of its own, after the sources are drained. Set
-    ``throttled`` to false to save that pass if no source limits the size of its batches.
-    ``defaults`` are Spark settings for this job alone, where the session has none.
+    ``files_per_batch`` limits the batches of ``follow``, for working through a backlog. The end of
+    input normally gets a pass of its own, after the sources are drained; set ``throttled`` to false
+    to save that pass if no source limits its batches. ``settings`` apply to this job alone.
     """
 
     checkpoint: str
     until: Until = Until.STOPPED
+    files_per_batch: int | None = None
     throttled: bool = True
-    defaults: Mapping[str, str] = field(default_factory=dict)
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def follow(
+        self, spark: SparkSession, feed: Feed, path: str, file_format: str = "parquet"
+    ) -> DataFrame:
+        """The stream of a feed's files as they arrive in a folder, oldest first."""
+        reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+        if self.files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.load(path, file_format, feed.schema).select(*feed.columns)
 
-    def with_default(self, key: str, value: str) -> StreamRun:
-        """The same run with one more default setting."""
-        return replace(self, defaults={key: value, **self.defaults})
+    def with_setting(self, key: str, value: str) -> StreamRun:
+        """The same run with one more setting."""
+        return replace(self, settings={**self.settings, key: value})
 
     def with_watermark(
         self, rows: DataFrame, time: EventTime, delay: Duration, keep: Column | None = None
@@ -99,18 +113,18 @@ class StreamRun:
         if self.until is Until.STOPPED:
             return self._start(spark, writers)
         has_watermark = exists(spark, self._end_folder)
-        if self.until is Until.END_OF_INPUT and has_watermark and not ended:
-            if spark.conf.get(IDLE_BATCHES).lower() == "false":
-                raise ValueError(f"open windows can be closed only with {IDLE_BATCHES}")
+        if self.until is Until.CAUGHT_UP or not has_watermark:
+            return self._drain(spark, writers)
+        if not ended:
             if self.throttled:
                 self._drain(spark, writers)
             end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME_SECONDS)).alias(TIMESTAMP)
             last_row = spark.range(1, numPartitions=1).select(end_of_time)
             last_row.write.mode("append").parquet(self._end_folder)
-        return self._drain(spark, writers)
+        return self.with_setting(IDLE_BATCHES, "true")._drain(spark, writers)
 
     def _start(self, spark: SparkSession, writers: Mapping[str, DataStreamWriter]) -> Queries:
-        with with_defaults(spark, self.defaults):
+        with with_settings(spark, self.settings):
             return {
                 name: writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
                 for name, writer in writers.items()
@@ -142,13 +156,13 @@ def wait_for(queries: Queries) -> None:
 
     If one query fails, the others are stopped and its error is raised.
     """
-    running = dict(queries)
+    active = dict(queries)
     reported = dict.fromkeys(queries, -1)
     try:
-        while running:
-            for name, query in list(running.items()):
+        while active:
+            for name, query in list(active.items()):
                 if query.awaitTermination(_POLL_SECONDS):
-                    del running[name]
+                    del active[name]
                 for batch_id, dropped in dropped_as_late(query).items():
                     if batch_id > reported[name]:
                         reported[name] = batch_id

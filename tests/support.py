@@ -87,13 +87,13 @@ class LiveJob:
         folder: Path,
         job: Callable[..., Queries],
         feed: Feed | None = None,
-        defaults: Mapping[str, str] | None = None,
+        settings: Mapping[str, str] | None = None,
         **options: object,
     ) -> None:
         self.inbox = Inbox(folder / "inbox", feed)
         self.output, self.checkpoint = folder / "output", folder / "checkpoint"
         self.spark, self.job, self.options = spark, job, options
-        self.defaults = defaults or {}
+        self.settings = settings or {}
 
     def feed(self, *rows: tuple | str) -> Queries:
         self.inbox.deliver(*rows)
@@ -103,7 +103,7 @@ class LiveJob:
         return self.run(Until.END_OF_INPUT)
 
     def run(self, until: Until) -> Queries:
-        run = StreamRun(str(self.checkpoint), until, defaults=self.defaults)
+        run = StreamRun(str(self.checkpoint), until, settings=self.settings)
         return self.job(self.spark, run, self.inbox.path, str(self.output), **self.options)
 
     def lose_last_commit(self) -> None:

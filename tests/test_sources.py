@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from clicktide.plans import items, logins, quality
-from clicktide.session import with_defaults
+from clicktide.session import with_settings
 from clicktide.sources.feeds import LOGINS, Feed, SchemaMismatchError
 from clicktide.sources.folders import exists, read_note, scratch_folder, temporary_folder
 from clicktide.sources.lines import ACCESS_LOG, BEHAVIOR_CSV, rejected_lines, valid_records
@@ -59,11 +59,11 @@ def test_a_note_that_was_cut_short_counts_as_absent(spark, tmp_path):
     assert read_note(spark, str(tmp_path / "note.json")) is None
 
 
-def test_defaults_yield_to_the_session_and_leave_it_as_it_was(spark):
+def test_temporary_settings_leave_the_session_as_it_was(spark):
     before = spark.conf.getAll
-    with with_defaults(spark, {"spark.sql.shuffle.partitions": "5", "other": "default"}):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-        assert spark.conf.get("other") == "default"
+    with with_settings(spark, {"spark.sql.shuffle.partitions": "5", "other": "set"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5"
+        assert spark.conf.get("other") == "set"
     assert spark.conf.getAll == before
 
 

@@ -94,6 +94,17 @@ def test_alerts_are_inserted_updated_and_deleted(spark, tmp_path):
     assert merge("b", *late) == [(4, 9), (6, 5), (9, 3), (10, 7)]
 
 
+def test_a_stray_old_login_does_not_rewrite_the_days_in_between(spark, tmp_path):
+    def failures(*seq_times):
+        return LOGINS.from_rows(spark, [(seq, 1, None, "fail", time) for seq, time in seq_times])
+
+    store = LoginAlertStore(spark, str(tmp_path))
+    store.merge("a", failures((1, 5 * DAY), (2, 5 * DAY)))
+    untouched = files_in(tmp_path / "alerts" / "data")
+    store.merge("b", failures((3, 0), (4, 9 * DAY)))
+    assert files_in(tmp_path / "alerts" / "data") == untouched
+
+
 def test_an_order_row_follows_its_newest_event_whatever_arrives_late(spark, tmp_path):
     def merge(load, *rows):
         store.merge(load, ORDERS.from_rows(spark, rows))

@@ -10,7 +10,6 @@ from clicktide.session import ROCKSDB_STATE
 from clicktide.sources.feeds import BEHAVIORS, LOGINS, ORDERS, REQUESTS
 from clicktide.sources.sinks import Sink
 from clicktide.streaming.dashboard import REVISION_SCHEMA, current_boards, revision_sink
-from clicktide.streaming.logins import watch_consecutive_failures
 from clicktide.streaming.runs import (
     IDLE_BATCHES,
     InputEndedError,
@@ -119,9 +118,8 @@ def test_a_throttled_source_is_drained_before_its_input_ends(spark, tmp_path):
     inbox = Inbox(tmp_path / "inbox", LOGINS)
     for seq in range(4):
         inbox.deliver(fail(seq, 0))
-    logins = LOGINS.read_stream(spark, inbox.path, maxFilesPerTrigger=1)
-    run = StreamRun(str(tmp_path / "checkpoint"), Until.END_OF_INPUT)
-    watch_consecutive_failures(logins, str(tmp_path), run)
+    run = StreamRun(str(tmp_path / "checkpoint"), Until.END_OF_INPUT, files_per_batch=1)
+    stream.consecutive_fails(spark, run, inbox.path, str(tmp_path))
     assert spark.read.parquet(str(tmp_path / "alerts")).count() == 3
 
 
