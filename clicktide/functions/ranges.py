@@ -1,4 +1,4 @@
-"""Binary search in a constant list, inside generated code."""
+"""Cutting rows into ranges, by a binary search that runs inside generated code."""
 
 from __future__ import annotations
 
@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 
+def even_cuts(positions: DataFrame, parts: int) -> list[int]:
+    """Values that cut a single integer column into parts of about the same size."""
+    fractions = [part / parts for part in range(1, parts)]
+    if not fractions:
+        return []
+    (cuts,) = positions.select(F.percentile_approx(positions[0], fractions)).first()
+    return cuts or []
+
+
 def sorted_literal(values: Sequence[object], element_type: DataType) -> Column:
     """A constant sorted array of JSON values. It reaches the JVM in one call, however long."""
     return F.sort_array(F.from_json(F.lit(json.dumps(values)), ArrayType(element_type)))

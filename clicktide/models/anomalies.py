@@ -2,6 +2,7 @@
 
 Normal browsing is learned from the clients themselves, as the median and the spread of a few
 traits. Quantiles over clients, each counted once, are not moved by the few that send most requests.
+Being active all day is not a trait, because an office behind one address is that too.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from clicktide.sources.folders import materialize
 # Higher is more suspicious for every trait. Its spread is never taken to be below the given value,
 # so that a trait in which nearly all clients agree does not turn a trifle into an anomaly.
 _LEAST_SPREAD = {
-    "persistence": 0.25,
     "burstiness": 0.25,
     "no_revisits": 0.05,
     "obscure_paths": 0.05,
@@ -63,7 +63,7 @@ def client_traits(requests: DataFrame) -> DataFrame:
         pages.groupBy("ip", EVENT_MS.floor(MINUTE))
         .count()
         .groupBy("ip")
-        .agg(F.log(F.count("*")).alias("persistence"), F.log(F.max("count")).alias("burstiness"))
+        .agg(F.log(F.max("count")).alias("burstiness"))
     )
     return choices.join(timing, "ip")
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from clicktide.functions.search import sorted_literal, with_range_number
+from clicktide.functions.ranges import sorted_literal, with_range_number
 from clicktide.session import shuffle_partitions
 
 # There are never more pieces than this, which bounds the sample, the cuts and the piece totals.

@@ -15,6 +15,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.functions.ranges import even_cuts
 from clicktide.functions.time import SECOND, Duration, EventTime
 from clicktide.operators.ranking import quick_bars, top_n
 from clicktide.operators.windows import (
@@ -34,7 +35,6 @@ from clicktide.sources.folders import materialize, scratch_folder, temporary_fol
 from clicktide.sources.lines import ACCESS_LOG, valid_records
 from clicktide.sources.sinks import Sink
 from clicktide.sources.tables import Revision, StoredTable, in_partitions, partitions_of
-from clicktide.streaming.replay import even_cuts
 
 _EPOCH = date(1970, 1, 1)
 _LAST_END_DATE = date(2100, 1, 1)

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.search import with_range_number
+from clicktide.functions.ranges import even_cuts, with_range_number
 from clicktide.functions.time import EventTime
 from clicktide.session import SHUFFLE_PARTITIONS, cores, shuffle_partitions
 from clicktide.sources.feeds import EVENT_TIME, Feed
@@ -90,15 +90,6 @@ def replay(
     return output
 
 
-def even_cuts(positions: DataFrame, parts: int) -> list[int]:
-    """Values that cut a single integer column into parts of about the same size."""
-    fractions = [part / parts for part in range(1, parts)]
-    if not fractions:
-        return []
-    (cuts,) = positions.select(F.percentile_approx(positions[0], fractions)).first()
-    return cuts or []
-
-
 @dataclass(frozen=True)
 class _Inbox:
     """The folder that a job follows for one history, and the loads that wait beside it."""

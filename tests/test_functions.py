@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from clicktide.functions.search import with_range_number
+from clicktide.functions.ranges import with_range_number
 from clicktide.functions.time import MICROSECOND, EventTime, duration, epoch_micros
 from clicktide.sources.feeds import EVENT_MS, EVENT_TIME
 from tests.support import rows_of

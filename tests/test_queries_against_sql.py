@@ -2,6 +2,7 @@
 
 import pytest
 
+from clicktide.functions.ranges import even_cuts
 from clicktide.plans import (
     events,
     events_sql,
@@ -28,7 +29,7 @@ from clicktide.streaming import ingest as live_ingest
 from clicktide.streaming import leaderboards as live_leaderboards
 from clicktide.streaming import logins as live_logins
 from clicktide.streaming import orders as live_orders
-from clicktide.streaming import results_sql
+from clicktide.streaming import replay, results_sql
 from clicktide.streaming import serving as live_serving
 from tests.support import assert_matches_sql
 
@@ -129,3 +130,10 @@ def test_on_sample_data(spark, medium_data, query):
 @each_query(always=MAIN_JOBS)
 def test_on_empty_feeds(spark, empty_data, query):
     assert_matches_sql(query(spark, empty_data), STATEMENTS[query], empty_data)
+
+
+@EXHAUSTIVE
+@pytest.mark.parametrize("query", [q for q in STATEMENTS if q.__name__.startswith("stream_")])
+def test_in_many_batches(spark, awkward_data, monkeypatch, query):
+    monkeypatch.setattr(replay, "even_cuts", lambda positions, _: even_cuts(positions, 6))
+    assert_matches_sql(query(spark, awkward_data), STATEMENTS[query], awkward_data)

@@ -1,6 +1,7 @@
 """When live jobs emit, what they do with late rows, what they forget, and how they recover."""
 
 import logging
+from contextlib import nullcontext
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from clicktide.jobs import stream
 from clicktide.session import ROCKSDB_STATE
 from clicktide.sources.feeds import BEHAVIORS, LOGINS, ORDERS, REQUESTS
 from clicktide.sources.sinks import Sink
+from clicktide.streaming import ordering
 from clicktide.streaming.dashboard import REVISION_SCHEMA, current_boards, revision_sink
 from clicktide.streaming.runs import (
     IDLE_BATCHES,
@@ -104,6 +106,14 @@ def test_a_crash_before_or_after_the_output_loses_and_repeats_nothing(spark, tmp
     assert job.delivered("alerts", "seq bigint") == [(1,), (2,), (3,), (4,)]
 
 
+def test_a_batch_whose_cached_rows_are_lost_is_recomputed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "cached", nullcontext)
+    job = LiveJob(spark, tmp_path, stream.consecutive_fails, LOGINS)
+    job.feed(fail(0, 0), fail(1, 1), fail(2, 2))
+    job.feed(fail(3, 3), fail(4, 9))
+    assert job.delivered("alerts", "seq bigint") == [(1,), (2,), (3,)]
+
+
 def test_an_ended_input_stays_ended(spark, tmp_path):
     job = LiveJob(spark, tmp_path, stream.sessions, BEHAVIORS)
     job.inbox.deliver(action(1, 0))
