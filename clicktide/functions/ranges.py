@@ -1,4 +1,4 @@
-"""Cutting rows into ranges, by a binary search that runs inside generated code."""
+"""Cutting rows into ranges, by a binary search in a constant list of cuts."""
 
 from __future__ import annotations
 
@@ -29,14 +29,17 @@ def with_range_number(
 ) -> DataFrame:
     """Add the number of ``cuts`` that are at or below the value; 0 for a null value.
 
-    The value may be a struct, with cuts given as dictionaries. Each step of the search is a
-    projection of its own, which keeps the expression tree linear in the number of steps.
+    The value may be a struct, with cuts given as dictionaries. The search is a single expression.
+    As one projection per step it would grow exponentially in any filter that is pushed through it.
     """
-    searched = rows.withColumns({name: F.lit(0), "_sought": value})
-    cut_array = sorted_literal(cuts, searched.schema["_sought"].dataType)
-    found = F.col(name)
-    for bit in reversed(range(len(cuts).bit_length())):
-        step = 1 << bit
-        reached = F.col("_sought") >= F.get(cut_array, found + (step - 1))
-        searched = searched.withColumn(name, F.when(reached, found + step).otherwise(found))
-    return searched.drop("_sought")
+    searched = rows.withColumn(name, value)
+    sought = F.col(name)
+    cut_array = sorted_literal(cuts, searched.schema[name].dataType)
+    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length() or 1))])
+
+    def advance(found: Column, stride: Column) -> Column:
+        further = found + stride
+        return F.when(sought >= F.get(cut_array, further - 1), further).otherwise(found)
+
+    number = F.when(sought.isNotNull(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+    return searched.withColumn(name, number)

@@ -79,3 +79,16 @@ def test_no_window_partition_holds_a_large_share(spark, shape, keys):
 def test_even_keys_cost_one_plain_window(spark):
     _, frame = make_rows(spark, "even")
     assert KeyedOrder.of(frame, ["key"], ["time", "seq"]).is_hot is None
+
+
+def test_the_plan_stays_small_with_the_pieces_of_a_large_cluster(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 8192)
+    ordered = KeyedOrder.of(session.range(700_000), [], ["id"])
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    linked = ordered.with_running(previous=previous_value(F.col("id"))).pieces
+    pieces, adjacent = linked.select(
+        F.max("_piece"), F.count_if(F.col("previous") == F.col("id") - 1)
+    ).first()
+    assert pieces > 30_000
+    assert adjacent == 699_999
