@@ -6,48 +6,43 @@ between written tables are also the kind whose hot keys adaptive execution can s
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.session import cores, shuffle_partitions
 from clicktide.sources.folders import cached, materialize, temporary_folder
 
-Batches = Iterator[pa.RecordBatch]
-
 _STEPS_PER_TABLE = 5
 
 
-def connected_components(edges: DataFrame, task_edges: int = 100_000) -> DataFrame:
+def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:
     """``node, component`` for each integer node with an edge ``source, target`` to another.
 
     A component is named after one of its nodes. Each pass merges every node into its neighbour with
-    the least random priority, which shrinks even a long chain by a constant factor (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020). Once no more than ``task_edges``
-    edges remain, one task finishes them.
+    the least priority, until no edge is left. Every other pass draws the priorities at random, which
+    shrinks even a long chain by a constant factor (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). The others take the node itself, which folds a star around
+    its least node at once. The result is a table in ``folder``, or else in shared scratch space.
     """
-    source, target = F.col("source"), F.col("target")
-    with temporary_folder(edges.sparkSession, "components") as folder:
-        edges = edges.where(source != target)
+    with temporary_folder(edges.sparkSession, "components") as passes:
+        edges = edges.where(F.col("source") != F.col("target"))
         merges: list[DataFrame] = []
-        while not merges or edges.count() > task_edges:
-            merges.append(materialize(_choose_representatives(edges, len(merges)), folder))
-            edges = materialize(_merge_ends(edges, merges[-1]), folder)
-        labels = edges.coalesce(1).mapInArrow(_label_small_graph(), "node bigint, component bigint")
+        while not merges or not edges.isEmpty():
+            merges.append(materialize(_choose_representatives(edges, len(merges)), passes))
+            edges = materialize(_merge_ends(edges, merges[-1]), passes)
+        labels = merges.pop().toDF("node", "component")
         for merge in reversed(merges):
             labels = merge.join(labels.toDF("merged_into", "component"), "merged_into", "left")
             component = F.coalesce("component", "merged_into").alias("component")
             labels = labels.select("node", component)
-        return materialize(labels)
+        return materialize(labels, folder)
 
 
-def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_representatives(edges: DataFrame, number: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(number), node) if number % 2 else F.col(node)
 
     source_wins = priority("source") < priority("target")
     winner = F.when(source_wins, F.col("source")).otherwise(F.col("target"))
@@ -68,26 +63,6 @@ def _merge_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
     )
 
 
-def _label_small_graph() -> Callable[[Batches], Batches]:
-    """A task that labels each node of its edges with the least node connected to it."""
-
-    def label(batches: Batches) -> Batches:
-        parts = [np.stack([batch["source"], batch["target"]]) for batch in batches]
-        if not parts:
-            return
-        nodes, ends = np.unique(np.concatenate(parts, axis=1).astype(np.int64), return_inverse=True)
-        source, target = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[source] != root[target]).any():
-            left, right = root[source], root[target]
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return label
-
-
 def page_rank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001, task_edges: int = 100_000
 ) -> DataFrame:

@@ -41,7 +41,7 @@ def test_components_of_a_chain_a_hub_and_scraps(spark):
     edges = [*zip(chain, chain[1:], strict=False), *((2**62, n) for n in range(1000, 1100))]
     edges += [tuple(rng.sample(range(2000, 2100), 2)) for _ in range(40)]
     frame = spark.createDataFrame([*edges, *edges, (7000, 7000)], "source bigint, target bigint")
-    labels = rows_of(connected_components(frame, task_edges=20))
+    labels = rows_of(connected_components(frame))
     assert len(labels) == len(dict(labels))
     assert components_by_merging(labels) == components_by_merging(edges)
 
