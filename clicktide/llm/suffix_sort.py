@@ -51,7 +51,7 @@ def split_at_pivot(
     parts = [(left, past_right, None)]
     for width in range(1, _PIVOT_DIGIT_BYTES + 1):
         # A window that ends inside the digit has only the part of it that it covers.
-        reach = n_windows if width == _PIVOT_DIGIT_BYTES else 1
+        reach = len(content) if width == _PIVOT_DIGIT_BYTES else 1
         first, stop = past_right + width - 1, left - width + 1
         after, before = content[right : right + width], content[max(left - width, 0) : left]
         parts.append((first, first + reach, b"+%d:%b" % (right - anchor, after)))
