@@ -14,7 +14,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -114,16 +114,18 @@ class KeyedOrder:
         return self.pieces.drop(_PIECE)
 
     def with_running(self, **columns: Running) -> KeyedOrder:
-        """Add columns. All of them, and those of later calls, share one shuffle of the rows."""
+        """Add columns, which share one shuffle of the rows.
+
+        With a hot key, this and the other ``with_`` methods read their input twice, so a chain of
+        calls doubles the plan at each step. Ask for all that is needed in one call.
+        """
         piece = [*self.keys, _PIECE]
         inputs = {name: self._input(running) for name, running in columns.items()}
         rows = self.pieces.withColumns(
             {name: columns[name].over(value, piece, self.order) for name, value in inputs.items()}
         )
         if self.is_hot is not None:
-            # One row per piece of a hot key, so _MAX_PIECES bounds the size of this broadcast.
-            beyond = F.broadcast(self._beyond_each_piece(columns, inputs))
-            rows = rows.join(beyond, F.struct(*piece) == F.col("_of"), "left")
+            rows = self._stitch(rows, *self._beyond_each_piece(columns, inputs))
 
         def result(name: str, running: Running) -> Column:
             value = F.col(name)
@@ -132,7 +134,82 @@ class KeyedOrder:
             return value if running.nearest is None else value["_value"]
 
         rows = rows.withColumns({name: result(name, running) for name, running in columns.items()})
-        return replace(self, pieces=rows.drop("_of", "_beyond"))
+        return replace(self, pieces=rows.drop("_beyond"))
+
+    def with_previous(self, name: str, count: int, *fields: Column) -> DataFrame:
+        """The rows with an array of the key's ``count`` preceding rows, nearest first.
+
+        An element has the order columns and the named ``fields``, or is null before the first row.
+        """
+        entry = F.struct(*self.order, *fields)
+        inside = self._piece_window.orderBy(*self.order)
+        steps = range(1, count + 1)
+        rows = self.pieces.withColumn(name, F.array(*(F.lag(entry, n).over(inside) for n in steps)))
+        if self.is_hot is None:
+            return rows.drop(_PIECE)
+        from_end = F.row_number().over(self._piece_window.orderBy(*map(F.desc, self.order)))
+        tails = (
+            self.pieces.where(self.is_hot)
+            .withColumn("_from_end", from_end)
+            .where(F.col("_from_end") <= count)
+            .groupBy(*self.keys, _PIECE)
+            .agg(F.collect_list(entry).alias("_tail"))
+        )
+        earlier = F.flatten(F.collect_list("_tail").over(self._key_window.rowsBetween(-count, -1)))
+        rows = rows.withColumn("_number", F.row_number().over(inside))
+        rows = self._stitch(rows, tails, F.slice(F.sort_array(earlier, asc=False), 1, count))
+        filled = (F.coalesce(F.get(name, n - 1), F.get("_beyond", n - rows["_number"])) for n in steps)
+        return rows.withColumn(name, F.array(*filled)).drop(_PIECE, "_number", "_beyond")
+
+    def with_segment(
+        self, name: str, value: Column, continues: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        """The rows with the order columns of the first row of their segment, as a struct.
+
+        A row stays in the segment of the row before if ``continues(that row's value, its value)``.
+        """
+        position = F.struct(*self.order)
+        inside = self._piece_window.orderBy(*self.order)
+        is_first = F.row_number().over(inside) == 1
+
+        def breaks(previous: Column, current: Column) -> Column:
+            return ~continues(previous, current).eqNullSafe(True)
+
+        opens = breaks(F.lag(value).over(inside), value)
+        if self.is_hot is not None:
+            opens &= ~(self.is_hot & is_first)
+        marked = self.pieces.withColumn(name, F.when(opens, position))
+        so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
+        rows = marked.withColumn(name, F.max(name).over(so_far))
+        if self.is_hot is None:
+            return rows.drop(_PIECE)
+        entry = F.struct(position.alias("position"), value.alias("value"))
+        ends = (
+            marked.where(self.is_hot)
+            .groupBy(*self.keys, _PIECE)
+            .agg(F.min(entry).alias("head"), F.max(entry).alias("tail"), F.max(name).alias("inner"))
+        )
+        head_opens = breaks(F.lag("tail.value").over(self._key_window), F.col("head.value"))
+        ends = ends.withColumn("at_head", F.when(head_opens, F.col("head.position")))
+        before = self._key_window.rowsBetween(Window.unboundedPreceding, -1)
+        opening = F.coalesce("at_head", F.max(F.coalesce("inner", "at_head")).over(before))
+        rows = self._stitch(rows, ends, opening)
+        return rows.withColumn(name, F.coalesce(name, "_beyond")).drop(_PIECE, "_beyond")
+
+    @property
+    def _piece_window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, _PIECE)
+
+    @property
+    def _key_window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(_PIECE)
+
+    def _stitch(self, rows: DataFrame, per_piece: DataFrame, beyond: Column) -> DataFrame:
+        """Give the rows of each piece of a hot key a value from that piece's row, as ``_beyond``."""
+        piece = F.struct(*self.keys, _PIECE)
+        # One row per piece of a hot key, so _MAX_PIECES bounds the size of this broadcast.
+        values = F.broadcast(per_piece.select(piece.alias("_of"), beyond.alias("_beyond")))
+        return rows.join(values, piece == F.col("_of"), "left").drop("_of")
 
     def _input(self, running: Running) -> Column:
         if running.nearest is None:
@@ -141,8 +218,8 @@ class KeyedOrder:
 
     def _beyond_each_piece(
         self, columns: dict[str, Running], inputs: dict[str, Column]
-    ) -> DataFrame:
-        """For each piece of a hot key, the aggregates over the key's pieces before or after it."""
+    ) -> tuple[DataFrame, Column]:
+        """A row per piece of a hot key, and the aggregates over the pieces before or after it."""
         totals = (
             self.pieces.where(self.is_hot)
             .groupBy(*self.keys, _PIECE)
@@ -152,9 +229,7 @@ class KeyedOrder:
             running.over(F.col(name), self.keys, [_PIECE]).alias(name)
             for name, running in columns.items()
         )
-        return totals.select(
-            F.struct(*self.keys, _PIECE).alias("_of"), F.struct(*beyond).alias("_beyond")
-        )
+        return totals, F.struct(*beyond)
 
 
 def _cut_hot_keys(rows: DataFrame, position: Column) -> list[dict]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import Duration, EventTime
-from clicktide.operators.running import KeyedOrder, max_before, next_value, previous_value
+from clicktide.operators.running import KeyedOrder, next_value
 
 MATCHED = "matched"
 INTERRUPTED = "interrupted"
@@ -83,14 +83,17 @@ def match_sequence(
     Returns the last event of each match, with the time and tie-break of its first event in the
     struct ``first``. Matches may overlap.
     """
-    ordered = timeline.arrange(events)
-    opener = F.when(steps[0], F.struct(*timeline.order))
-    for step in steps[1:]:
-        ordered = ordered.with_running(_opener=previous_value(opener))
-        opener = F.when(step, F.col("_opener"))
-    elapsed = timeline.time.column - F.col("first")[timeline.time.name]
-    matches = ordered.rows.select(*events.columns, opener.alias("first"))
-    return matches.where(elapsed < timeline.time.ticks(within))
+    *earlier, last = steps
+    if not earlier:
+        first = F.struct(*timeline.order)
+        return timeline.placeable(events).where(last).withColumn("first", first)
+    fits = [step.alias(f"_fits_{back}") for back, step in enumerate(reversed(earlier))]
+    rows = timeline.arrange(events).with_previous("_before", len(earlier), *fits)
+    before = [F.col("_before")[back] for back in range(len(earlier))]
+    all_fit = reduce(and_, (row[f"_fits_{back}"] for back, row in enumerate(before)), last)
+    first = F.struct(*(before[-1][name].alias(name) for name in timeline.order))
+    in_time = timeline.time.column - first[timeline.time.name] < timeline.time.ticks(within)
+    return rows.where(all_fit & in_time).select(*events.columns, first.alias("first"))
 
 
 def label_runs(
@@ -100,13 +103,7 @@ def label_runs(
 
     Returns those events with ``run``, a struct of the time and tie-break of their run's start.
     """
-    time = timeline.time
-    continues = time.column - F.col("_previous_time") < time.ticks(within)
-    start = F.when(condition & ~continues.eqNullSafe(True), F.struct(*timeline.order))
-    ordered = (
-        timeline.arrange(events)
-        .with_running(_previous_time=previous_value(F.when(condition, time.column)))
-        .with_running(_earlier_start=max_before(start))
-    )
-    run = F.coalesce(start, "_earlier_start")
-    return ordered.rows.where(condition).select(*events.columns, run.alias("run"))
+    limit = timeline.time.ticks(within)
+    time = F.when(condition, timeline.time.column)
+    rows = timeline.arrange(events).with_segment("run", time, lambda last, now: now - last < limit)
+    return rows.where(condition).select(*events.columns, "run")

@@ -67,6 +67,23 @@ def test_results_equal_a_loop(spark, shape):
     assert rows_of(ordered.rows, "seq", *columns) == by_loop(rows)
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_preceding_rows_and_segments_reach_across_pieces(spark, shape):
+    rows, frame = make_rows(spark, shape)
+    preceding, starts = {}, {}
+    for _, of_key in groupby(sorted(rows, key=lambda r: (str(r[0]), r[1], r[2])), lambda r: r[0]):
+        recent, last = [None] * 5, None
+        for _, _, seq, value in of_key:
+            preceding[seq], recent = recent, [seq, *recent[:-1]]
+            goes_on = last is not None and (value or 0) - last < 990
+            starts[seq], last = starts[recent[1]] if goes_on else seq, value or 0
+    ordered = KeyedOrder.of(frame, ["key"], ["time", "seq"])
+    assert dict(rows_of(ordered.with_previous("before", 5), "seq", "before.seq")) == preceding
+    value = F.coalesce("value", F.lit(0))
+    segments = ordered.with_segment("start", value, lambda last, now: now - last < 990)
+    assert dict(rows_of(segments, "seq", "start.seq")) == starts
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize("shape", SHAPES)
 def test_no_window_partition_holds_a_large_share(spark, shape, keys):
