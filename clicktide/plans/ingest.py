@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count, takewhile
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,10 @@ class InvalidLineError(ValueError):
     """A strict load met a line that cannot be parsed."""
 
 
+class ChangedFileError(ValueError):
+    """A file that was loaded before has been rewritten or appended to."""
+
+
 @dataclass(frozen=True)
 class Landing:
     """Where a text feed lands: ``records``, split by ``event_date``, and ``rejected`` lines."""
@@ -61,33 +67,80 @@ class Landing:
 def load_files(spark: SparkSession, path: str, landing: Landing, strict: bool = False) -> int:
     """Load the text files at a path that have not been loaded before, and return how many.
 
+    A file is known by its length and modification time as well as its name. After a log rotation,
+    the renamed file is thus skipped and the new one under the old name is loaded. A file that has
+    changed in place raises ``ChangedFileError``, since its old lines cannot be told from its new.
+
     With ``strict``, an invalid line raises ``InvalidLineError`` before anything is written. A load
     notes its files before it writes, so one that was stopped midway is finished by the next.
     """
     line_format = landing.line_format
 
-    def lines_of(files: list[str]) -> DataFrame:
-        return line_format.read(spark, [literal_path(uri) for uri in files])
-
-    def note_path(batch_id: int) -> str:
-        return f"{landing.folder}/loads/{batch_id}.json"
-
-    notes = list(takewhile(bool, (read_note(spark, note_path(batch_id)) for batch_id in count())))
-    present = set(line_format.read(spark, path).inputFiles())
-    new_files = sorted(present.difference(*(note["files"] for note in notes)))
-    if new_files:
+    def lines_of(files: Iterable[_File]) -> DataFrame:
+        return line_format.read(spark, [literal_path(file.path) for file in files])
+
+    def finish(batch_id: int, files: Iterable[_File]) -> None:
+        landing.add(lines_of(files), batch_id)
+        write_note(spark, f"{landing.folder}/loads/{batch_id}.done", {})
+
+    listing = _Listing(spark, path)
+    for batch_id in count():
+        note = read_note(spark, f"{landing.folder}/loads/{batch_id}.json")
+        if note is None:
+            break
+        files = [listing.recognise(_File(*file)) for file in note["files"]]
+        if not exists(spark, f"{landing.folder}/loads/{batch_id}.done"):
+            _refuse_changed(set(files) - _files_at(spark, [literal_path(f.path) for f in files]))
+            finish(batch_id, files)
+    _refuse_changed(file for file in listing.new if file.path in listing.overwritten)
+    if new_files := sorted(listing.new):
         if strict and (invalid := rejected_lines(line_format.parse(lines_of(new_files))).first()):
             raise InvalidLineError(f"invalid {invalid.reason} in line {invalid.line!r}")
-        notes.append({"files": new_files})
-        write_note(spark, note_path(len(notes) - 1), notes[-1])
-    for batch_id, note in enumerate(notes):
-        receipt = f"{landing.folder}/loads/{batch_id}.done"
-        if not exists(spark, receipt):
-            landing.add(lines_of(note["files"]), batch_id)
-            write_note(spark, receipt, {})
+        write_note(spark, f"{landing.folder}/loads/{batch_id}.json", {"files": new_files})
+        finish(batch_id, new_files)
     return len(new_files)
 
 
+class _File(NamedTuple):
+    path: str
+    length: int
+    modified_ms: int
+
+
+class _Listing:
+    """The files at a path, of which those that earlier loads have noted are ticked off in order."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.new = _files_at(spark, path)
+        self.paths = {file.path for file in self.new}
+        self.by_version = {file[1:]: file for file in sorted(self.new)}
+        self.overwritten: set[str] = set()
+
+    def recognise(self, noted: _File) -> _File:
+        """Tick off a noted file, and return it under the name that it has now."""
+        now = noted if noted in self.new else self.by_version.get(noted[1:])
+        has_left = noted.path in self.paths or (now and not exists(self.spark, noted.path))
+        if now in self.new and has_left:
+            self.new.remove(now)
+            self.overwritten.discard(noted.path)
+            return now
+        if noted.path in self.paths:
+            self.overwritten.add(noted.path)
+        return noted
+
+
+def _files_at(spark: SparkSession, path: str | list[str]) -> set[_File]:
+    listed = spark.read.load(path, "binaryFile")
+    described = listed.select("path", "length", F.unix_millis("modificationTime"))
+    return {_File(*file) for file in described.collect()}
+
+
+def _refuse_changed(files: Iterable[_File]) -> None:
+    if paths := sorted(file.path for file in files):
+        raise ChangedFileError(f"changed since they were first read: {', '.join(paths)}")
+
+
 def quarantine(feeds: list[tuple[LineFormat, DataFrame]], folder: str) -> None:
     """Store each distinct invalid line once, with its ``copies``, split by feed and reason."""
     per_feed = (

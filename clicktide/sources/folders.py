@@ -8,7 +8,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,9 +51,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def literal_path(uri: str) -> str:
-    """A file's URI as a path for Spark's readers, which take some characters as wildcards."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+def literal_path(path: str) -> str:
+    """A file's path escaped for Spark's readers, which take some characters as wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
