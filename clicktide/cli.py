@@ -15,7 +15,6 @@ from pyspark.sql import SparkSession
 
 from clicktide.functions.time import duration
 from clicktide.jobs import batch, stream
-from clicktide.session import ROCKSDB_STATE
 from clicktide.streaming.runs import StreamRun, Until, wait_for
 
 _OPTIONS = {
@@ -54,10 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         job(spark, **options)
         return
     run = StreamRun(
-        options.pop("checkpoint"),
-        Until(options.pop("until")),
-        options.pop("files_per_batch"),
-        settings={key: spark.conf.get(key, value) for key, value in ROCKSDB_STATE.items()},
+        options.pop("checkpoint"), Until(options.pop("until")), options.pop("files_per_batch")
     )
     queries = job(spark, run, **options)
     if run.until is Until.STOPPED:

@@ -8,14 +8,13 @@ from importlib import import_module
 
 from pyspark.sql import SparkSession
 
-from clicktide.functions.time import Duration
+from clicktide.functions.time import DAY, Duration
 from clicktide.models import takeover
 from clicktide.operators.windows import SlidingWindow
 from clicktide.plans import incremental, logins, orders
 from clicktide.plans.ingest import Landing, load_files
 from clicktide.plans.reports import HOT_ITEMS, HOT_URLS, publish_reports
 from clicktide.sources.feeds import ACCOUNT_REVIEWS, BEHAVIORS, LOGINS, ORDERS
-from clicktide.sources.folders import materialize
 from clicktide.sources.lines import ACCESS_LOG, BEHAVIOR_CSV
 from clicktide.sources.sinks import Sink, subfolder
 
@@ -103,8 +102,11 @@ def ingest_access_log(
 def backfill_hot_urls(
     spark: SparkSession, input_path: str, output: str, first_date: date, last_date: date
 ) -> None:
-    """Rebuild the stored URL leaderboards of a range of dates from access log files."""
-    lines = ACCESS_LOG.read(spark, input_path)
+    """Rebuild the stored URL leaderboards of a range of dates from access log files.
+
+    Of logs in event_date=YYYY-MM-DD subfolders, only those dates and the day before are read.
+    """
+    lines = ACCESS_LOG.read_dates(spark, input_path, first_date - DAY, last_date)
     incremental.rebuild_url_leaderboards(lines, output, first_date, last_date)
 
 
@@ -126,7 +128,7 @@ def merge_login_alerts(
 
 def train_takeover_model(spark: SparkSession, input_path: str, reviews: str, model: str) -> None:
     """Learn from login events and account verdicts what a takeover looks like."""
-    features = materialize(takeover.account_features(LOGINS.read(spark, input_path)))
+    features = takeover.account_features(LOGINS.read(spark, input_path))
     labels = takeover.account_labels(ACCOUNT_REVIEWS.read(spark, reviews))
     takeover.train_takeover_model(features, labels, model)
 

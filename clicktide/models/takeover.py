@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 from clicktide.models.probability import fit_probability, with_probability
 from clicktide.plans.logins import failed, succeeded
 from clicktide.sources.feeds import ACCOUNT_REVIEWS, EVENT_TIME, LOGINS
-from clicktide.sources.folders import materialize, scratch_folder
+from clicktide.sources.folders import materialize, scratch_folder, temporary_folder
 
 _BRIEF_USE = "1 hour"
 _HOLD_OUT_EVERY = 5
 
 
 def account_features(logins: DataFrame) -> DataFrame:
-    """One row of numeric features per ``user_id``, from logins alone."""
+    """A table of numeric features per ``user_id``, from logins alone."""
+    with temporary_folder(logins.sparkSession, "features") as scratch:
+        return materialize(_features(logins, scratch))
+
+
+def _features(logins: DataFrame, scratch: str) -> DataFrame:
     span = F.max("event_time") - F.min("event_time")
     uses = materialize(
         logins.where(F.isnotnull("user_id"))
@@ -31,10 +36,11 @@ def account_features(logins: DataFrame) -> DataFrame:
             F.count_if(succeeded()).alias("successes"),
             F.count_if(F.col("event_type") == "locked").alias("lockouts"),
             (span < EVENT_TIME.ticks(_BRIEF_USE)).alias("brief"),
-        )
+        ),
+        scratch,
     )
     smoothed_failure_rate = (F.sum("failures") + 1) / (F.sum("attempts") + 3)
-    addresses = materialize(uses.groupBy("ip").agg(smoothed_failure_rate.alias("failure_rate")))
+    addresses = uses.groupBy("ip").agg(smoothed_failure_rate.alias("failure_rate"))
 
     entered = F.col("successes") > 0
     brief = F.col("brief") & F.isnotnull("ip")
@@ -52,7 +58,7 @@ def account_features(logins: DataFrame) -> DataFrame:
         "worst_entry_rate": greatest("failure_rate", entered),
         "worst_brief_entry_rate": greatest("failure_rate", entered & brief),
     }
-    by_user = uses.join(addresses, "ip", "left").groupBy("user_id")
+    by_user = uses.join(materialize(addresses, scratch), "ip", "left").groupBy("user_id")
     return by_user.agg(*(value.alias(name) for name, value in features.items()))
 
 
@@ -78,7 +84,7 @@ def score_logins(logins: DataFrame, model_path: str) -> DataFrame:
 def account_takeover_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's chance of a takeover. The labels of every fifth id are held out."""
     held_out = F.col("user_id") % _HOLD_OUT_EVERY == 0
-    features = materialize(account_features(LOGINS.load(spark, data_dir)))
+    features = account_features(LOGINS.load(spark, data_dir))
     labels = account_labels(ACCOUNT_REVIEWS.load(spark, data_dir))
     model_path = f"{scratch_folder(spark, 'output')}/takeover_model"
     model = train_takeover_model(features, labels.where(~held_out), model_path)

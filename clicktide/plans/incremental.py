@@ -34,7 +34,7 @@ from clicktide.sources.feeds import BEHAVIORS, EVENT_MS, EVENT_TIME, LOGINS
 from clicktide.sources.folders import materialize, scratch_folder, temporary_folder
 from clicktide.sources.lines import ACCESS_LOG, valid_records
 from clicktide.sources.sinks import Sink
-from clicktide.sources.tables import Revision, StoredTable, in_partitions, partitions_of
+from clicktide.sources.tables import Revision, StoredTable, partitions_of
 
 _EPOCH = date(1970, 1, 1)
 _LAST_END_DATE = date(2100, 1, 1)
@@ -45,13 +45,14 @@ class ItemLeaderboardStore:
     """View counts per window and item, and the leaderboards that follow from them.
 
     Both tables are split into periods of window ends; a load rewrites only those that it reaches.
+    Within them, it adds up and ranks only the windows that it touches.
     """
 
     spark: SparkSession
     folder: str
     top: int = TOP_ITEMS
     window: SlidingWindow = ITEM_WINDOW
-    period: Duration = "12 hours"
+    period: Duration = "1 hour"
 
     @property
     def counts(self) -> StoredTable:
@@ -69,27 +70,40 @@ class ItemLeaderboardStore:
         """Add a load's views, however late, and rank the windows that they fall into anew."""
         placed = self.window.place(page_views(behaviors), EVENT_TIME)
         ranges = placed.select(FIRST_END, LAST_END).distinct()
-        windows = ranges.select(F.explode(self.window.ends()).alias(WINDOW_END))
-        periods = partitions_of(windows, WINDOW_END_TIME.floor(self.period))
-        self.counts.update(load, lambda: self._add_counts(placed, periods))
-        with temporary_folder(self.spark, "bars") as scratch:
-            self.leaderboards.update(load, lambda: self._rank_again(periods, scratch))
+        windows = ranges.select(F.explode(self.window.ends()).alias(WINDOW_END)).distinct()
+        with temporary_folder(self.spark, "merge") as scratch:
+            windows = materialize(windows, scratch)
+            periods = partitions_of(windows, WINDOW_END_TIME.floor(self.period))
 
-    def _add_counts(self, placed: DataFrame, periods: list[str]) -> Revision:
+            def touched_counts() -> DataFrame:
+                return self.counts.read(periods).drop("period_ms").join(windows, WINDOW_END, "semi")
+
+            def replace_touched(table: StoredTable, rows: DataFrame) -> Revision:
+                untouched = table.read(periods).join(windows, WINDOW_END, "anti")
+                rows = rows.withColumn("period_ms", WINDOW_END_TIME.floor(self.period))
+                return Revision(periods, untouched.unionByName(rows))
+
+            def add_counts() -> Revision:
+                return replace_touched(self.counts, self._add(touched_counts(), placed))
+
+            def rank_again() -> Revision:
+                return replace_touched(self.leaderboards, self._rank(touched_counts(), scratch))
+
+            self.counts.update(load, add_counts)
+            self.leaderboards.update(load, rank_again)
+
+    def _add(self, stored: DataFrame, placed: DataFrame) -> DataFrame:
         """A stored count is a pane with a single window, so one aggregation merges old and new."""
         single_window = {FIRST_END: F.col(WINDOW_END), LAST_END: F.col(WINDOW_END)}
-        stored = self.counts.read(periods).withColumns(single_window)
         added = count_panes(placed, ["item_id"], "view_count")
-        panes = added.unionByName(stored.select(*added.columns))
-        merged = sum_over_windows(panes, ["item_id"], self.window, "view_count")
-        return Revision(periods, merged.withColumn("period_ms", WINDOW_END_TIME.floor(self.period)))
+        panes = added.unionByName(stored.withColumns(single_window).select(*added.columns))
+        return sum_over_windows(panes, ["item_id"], self.window, "view_count")
 
-    def _rank_again(self, periods: list[str], scratch: str) -> Revision:
-        board = ["period_ms", WINDOW_END]
-        counts = self.counts.read(periods)
+    def _rank(self, counts: DataFrame, scratch: str) -> DataFrame:
+        board = [WINDOW_END]
         bars = materialize(quick_bars(counts, board, "item_id", "view_count", self.top), scratch)
         contenders = counts.join(bars, board).where(F.col("view_count") >= F.col("bar")).drop("bar")
-        return Revision(periods, top_n(contenders, board, "item_id", "view_count", self.top))
+        return top_n(contenders, board, "item_id", "view_count", self.top)
 
 
 @dataclass(frozen=True)
@@ -134,8 +148,8 @@ class LoginAlertStore:
         dates = partitions_of(spans, F.explode(days))
         history = Sink(f"{self.folder}/logins", split_by="event_date")
         history.add(logins.withColumn("event_date", EVENT_TIME.date), load)
-        known = history.read(self.spark, f"{LOGINS.schema}, event_date date")
-        nearby = materialize(in_span(in_partitions(known, "event_date", dates), "context"), scratch)
+        known = history.read(self.spark, f"{LOGINS.schema}, event_date date", dates)
+        nearby = materialize(in_span(known, "context"), scratch)
         kept = in_span(self.alerts.read(dates), "start", "left_anti")
         judged = consecutive_failures(nearby, self.within).select(*kept.columns)
         return Revision(dates, kept.unionByName(in_span(judged, "start")))

@@ -47,6 +47,16 @@ class LineFormat:
         """Read text files, plain or compressed, into a ``line`` column."""
         return spark.read.schema(self.raw.schema).text(path).select("line")
 
+    def read_dates(self, spark: SparkSession, path: str, first: date, last: date) -> DataFrame:
+        """Read at least the lines of a range of dates, inclusive.
+
+        If the files lie in subfolders named ``event_date=YYYY-MM-DD``, the others are skipped.
+        """
+        lines = spark.read.schema(self.raw.schema).text(path)
+        if "event_date" in lines.columns:
+            lines = lines.where(F.col("event_date").between(first, last))
+        return lines.select("line")
+
     @contextmanager
     def unpacked(self, spark: SparkSession, data_dir: str) -> Iterator[str]:
         """A temporary folder of text files with the lines that a data folder has archived."""

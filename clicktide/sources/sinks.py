@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,18 +32,21 @@ class Sink:
             replace_table(rows, self.folder, *self._splits)
 
     def add(self, rows: DataFrame, batch_id: int | str) -> None:
-        """Deliver one batch into ``batch=<id>`` subfolders. A replay overwrites only those."""
+        """Deliver one batch into subfolders of its ``batch_name``. A replay overwrites only those."""
         if self.folder is None:
             self._print(rows)
         else:
-            tagged = rows.withColumn("batch", F.lit(batch_id))
+            tagged = rows.withColumn("batch", F.lit(batch_name(rows.sparkSession, batch_id)))
             replace_partitions(tagged, self.folder, *self._splits, "batch")
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The rows that have been delivered to the folder."""
+    def read(
+        self, spark: SparkSession, schema: str, splits: Iterable[str] | None = None
+    ) -> DataFrame:
+        """The rows that have been delivered to the folder, or those of some ``split_by`` values."""
         if self.folder is None:
             raise ValueError("printed rows cannot be read back")
-        return read_output(spark, self.folder, schema)
+        names = None if splits is None else [f"{self.split_by}={value}" for value in splits]
+        return read_output(spark, self.folder, schema, names)
 
     @property
     def _splits(self) -> list[str]:
@@ -56,6 +59,17 @@ class Sink:
             print(text, flush=True)
 
 
+def batch_name(spark: SparkSession, batch_id: int | str) -> str:
+    """A batch's id and, inside a streaming query, the id that the query keeps in its checkpoint.
+
+    Batch ids start again at 0 with every checkpoint. Under these names, a job with a new checkpoint
+    adds to an output and neither overwrites nor skips anything because of an earlier one.
+    """
+    query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    is_micro_batch = query_id is not None and isinstance(batch_id, int)
+    return f"{batch_id}-of-{query_id}" if is_micro_batch else str(batch_id)
+
+
 def subfolder(folder: str | None, name: str) -> str | None:
     """A folder inside an optional one."""
     return None if folder is None else f"{folder}/{name}"
@@ -73,9 +87,17 @@ def replace_table(rows: DataFrame, folder: str, *partition_by: str) -> None:
     writer.partitionBy(*partition_by).parquet(folder)
 
 
-def read_output(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read what a job has delivered to a folder so far, which may be nothing."""
+def read_output(
+    spark: SparkSession, folder: str, schema: str, subfolders: Iterable[str] | None = None
+) -> DataFrame:
+    """Read what a job has delivered to a folder so far, which may be nothing.
+
+    With ``subfolders``, the others are neither read nor listed.
+    """
     nothing = spark.createDataFrame([], schema).limit(0)
-    if not exists(spark, folder):
+    paths = [folder] if subfolders is None else [f"{folder}/{name}" for name in subfolders]
+    paths = [path for path in paths if exists(spark, path)]
+    if not paths:
         return nothing
-    return spark.read.schema(schema).parquet(folder).select(*nothing.columns)
+    reader = spark.read.schema(schema).option("basePath", folder)
+    return reader.parquet(*paths).select(*nothing.columns)

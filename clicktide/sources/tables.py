@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.sources.folders import exists, list_names, read_note, write_note
-from clicktide.sources.sinks import read_output, replace_partitions, replace_table
+from clicktide.sources.sinks import Sink, read_output, replace_partitions, replace_table
 
 
 @dataclass(frozen=True)
@@ -33,11 +33,6 @@ def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
     return sorted(value for (value,) in values.collect())
 
 
-def in_partitions(rows: DataFrame, column: str, partitions: Collection[str]) -> DataFrame:
-    """The rows of some partitions of a stored table. The files of the others are not read."""
-    return rows.where(F.col(column).cast("string").isin(*partitions))
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A table that is split by one non-null date or integer column of its ``schema``."""
@@ -49,8 +44,8 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all partitions, or only of the given ones."""
-        rows = read_output(self.spark, f"{self.folder}/data", self.schema)
-        return rows if partitions is None else in_partitions(rows, self.partition_by, partitions)
+        data = Sink(f"{self.folder}/data", split_by=self.partition_by)
+        return data.read(self.spark, self.schema, partitions)
 
     def partitions(self) -> list[str]:
         """The partitions that exist."""
@@ -65,7 +60,8 @@ class StoredTable:
         if exists(self.spark, self._receipt(load)):
             return
         revision = revise()
-        replace_table(revision.rows, f"{self.folder}/staged", self.partition_by)
+        in_few_files = revision.rows.hint("rebalance", self.partition_by)
+        replace_table(in_few_files, f"{self.folder}/staged", self.partition_by)
         note = {"load": load, "partitions": sorted(revision.partitions)}
         write_note(self.spark, f"{self.folder}/staged.json", note)
         self._publish_staged()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +16,7 @@ from clicktide.sources.feeds import BEHAVIORS, EVENT_TIME
 from clicktide.sources.lines import BEHAVIOR_CSV
 from clicktide.sources.sinks import Sink, read_output
 from clicktide.streaming.replay import History, replay
-from clicktide.streaming.runs import (
-    DUE,
-    TIMESTAMP,
-    Queries,
-    StreamRun,
-    due_after,
-    interval,
-    to_parquet,
-)
+from clicktide.streaming.runs import DUE, TIMESTAMP, Queries, StreamRun, due_after, interval
 from clicktide.streaming.windows import stream_windows, window_end
 
 RESEND_DELAY = "12 hours"
@@ -39,26 +34,22 @@ def follow_distinct_behaviors(
     """Append each record to ``<output>/records`` once, however often it is delivered or resent.
 
     A record is remembered until the stream is ``delay`` past its time. Rows that come later than
-    that are dropped, since they can no longer be told from copies. ``dropDuplicates`` would shuffle
-    every copy of a record to one task; this aggregation folds copies first, and passes a record on
-    only in the batch that first saw it.
+    that are dropped, since they can no longer be told from copies. On a stream, ``dropDuplicates``
+    shuffles every copy of a record to one task, so each task first folds the copies that it reads.
     """
 
+    def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
     def append(new_records: DataFrame, batch_id: int) -> None:
         _record_sink(output).add(new_records.withColumn("event_date", EVENT_TIME.date), batch_id)
 
     records = behaviors.drop("seq")
-    timed = run.with_watermark(records, EVENT_TIME, delay)
-    # On a stream this is the start time of the batch, and a replayed batch keeps its own.
-    this_batch = F.current_timestamp()
-    first_seen = (
-        timed.select(*records.columns, due_after(EVENT_TIME, timed), this_batch.alias("seen"))
-        .groupBy(*records.columns, DUE)
-        .agg(F.min("seen").alias("seen"))
-    )
-    new = first_seen.where(F.col("seen") == this_batch).select(*records.columns)
-    writer = new.writeStream.outputMode("update").foreachBatch(append)
-    return run.start(behaviors.sparkSession, records=writer)
+    timed = run.with_watermark(records.mapInArrow(fold_copies, records.schema), EVENT_TIME, delay)
+    new = timed.select(*records.columns, due_after(EVENT_TIME, timed)).dropDuplicates().drop(DUE)
+    return run.start(behaviors.sparkSession, records=new.writeStream.foreachBatch(append))
 
 
 def follow_sessions(
@@ -83,7 +74,7 @@ def follow_sessions(
         )
         .drop("session_window")
     )
-    writer = to_parquet(sessions, f"{output}/sessions")
+    writer = sessions.writeStream.foreachBatch(Sink(f"{output}/sessions").add)
     return run.with_setting(_MERGE_LOCALLY, "true").start(behaviors.sparkSession, sessions=writer)
 
 
@@ -105,7 +96,8 @@ def follow_audience(
         .agg(F.count("*").alias("view_count"), viewers.alias("approx_viewers"))
         .select(window_end(), "view_count", "approx_viewers")
     )
-    return run.start(behaviors.sparkSession, audience=to_parquet(audience, f"{output}/audience"))
+    writer = audience.writeStream.foreachBatch(Sink(f"{output}/audience").add)
+    return run.start(behaviors.sparkSession, audience=writer)
 
 
 def _record_sink(output: str) -> Sink:

@@ -6,24 +6,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import Duration
-from clicktide.operators.sequences import Timeline
+from clicktide.operators.ranking import top_n
 from clicktide.operators.windows import WINDOW_END, SlidingWindow
 from clicktide.plans.items import ITEM_WINDOW, TOP_ITEMS, does
 from clicktide.plans.lateness import NO_DELAY
 from clicktide.sources.feeds import BEHAVIORS, EVENT_TIME
 from clicktide.sources.sinks import Sink, subfolder
-from clicktide.streaming.ordering import Stretch, judge_in_time_order
 from clicktide.streaming.replay import History, replay
 from clicktide.streaming.runs import Queries, StreamRun
-from clicktide.streaming.windows import last_tick, leaderboards_so_far
+from clicktide.streaming.windows import WindowCounter
 
 REVISION_SCHEMA = (
     "window_end_ms bigint, revision bigint, rank bigint, item_id bigint, view_count bigint, "
     "is_final boolean"
 )
 
-_VIEWS_BY_ITEM = Timeline(("item_id",), EVENT_TIME)
-
 
 def revision_sink(output: str | None) -> Sink:
     """Where the dashboard's revisions go: to ``<output>/revisions``, or to the console."""
@@ -40,19 +37,19 @@ def serve_dashboard(
 ) -> Queries:
     """Publish, after every batch, a new ``revision`` of the board of each window that was open.
 
-    A board appears with its window's first view. Its last revision is marked ``is_final``.
+    A view shows in the batch that brings it, whatever the ``delay``, which only holds windows open.
+    A late view counts in those that still are. A board's last revision is marked ``is_final``.
     """
+    counter = WindowCounter("item_id", EVENT_TIME, window, "view_count", delay, run)
 
-    def revise(stretch: Stretch) -> None:
-        boards = leaderboards_so_far(
-            stretch, stretch.counted("view_count"), "item_id", EVENT_TIME, window, top, "view_count"
-        )
-        revision = F.lit(stretch.batch_id).cast("bigint")
-        revision_sink(output).add(boards.withColumn("revision", revision), stretch.batch_id)
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        with counter.advance(batch, batch_id) as step:
+            boards = top_n(step.counts_so_far(), [WINDOW_END], "item_id", "view_count", top)
+            marks = {"revision": F.lit(batch_id).cast("bigint"), "is_final": step.is_closed}
+            revision_sink(output).add(boards.withColumns(marks), batch_id)
 
     viewed = behaviors.select(F.when(does("pv"), F.col("item_id")).alias("item_id"), "event_time")
-    deadlines = F.array(last_tick(window.last_end(EVENT_TIME.millis), EVENT_TIME))
-    revisions = judge_in_time_order([viewed], _VIEWS_BY_ITEM, delay, run, revise, deadlines)
+    revisions = run.with_end_row(viewed, EVENT_TIME).writeStream.foreachBatch(revise)
     return run.start(behaviors.sparkSession, revisions=revisions)
 
 
@@ -63,7 +60,7 @@ def current_boards(revisions: DataFrame) -> DataFrame:
     return aged.where(F.col("_age") == 1).drop("_age")
 
 
-def stream_provisional_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every revision, provisional or final, that the dashboard gets from the behaviour stream."""
-    output = replay(serve_dashboard, History.in_time_order(BEHAVIORS, spark, data_dir))
+def stream_provisional_leaderboard(spark: SparkSession, data_dir: str, loads: int = 8) -> DataFrame:
+    """Every revision, provisional or final, that the dashboard gets from so many batches."""
+    output = replay(serve_dashboard, History.in_time_order(BEHAVIORS, spark, data_dir), loads=loads)
     return revision_sink(output).read(spark, REVISION_SCHEMA)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from clicktide.functions.time import Duration
 from clicktide.operators.ranking import top_n
@@ -15,11 +15,12 @@ from clicktide.plans.lateness import LOG_DELAY, NO_DELAY
 from clicktide.plans.reports import HOT_ITEMS, HOT_URLS, Leaderboard, rejected_sink, report_sink
 from clicktide.plans.urls import URL_WINDOW
 from clicktide.sources.feeds import EVENT_MS, REQUESTS
+from clicktide.sources.folders import cached
 from clicktide.sources.lines import rejected_lines, valid_records
-from clicktide.sources.sinks import Sink, read_output, subfolder
+from clicktide.sources.sinks import Sink, subfolder
 from clicktide.streaming.replay import History, replay
-from clicktide.streaming.runs import Deliver, Queries, StreamRun, to_parquet
-from clicktide.streaming.windows import stream_window_counts
+from clicktide.streaming.runs import Deliver, Queries, StreamRun
+from clicktide.streaming.windows import WindowCounter
 
 
 def follow_leaderboards(
@@ -30,8 +31,9 @@ def follow_leaderboards(
     delay: Duration = NO_DELAY,
 ) -> Queries:
     """Print or store, as rows, the leaderboard of each window of a stream of typed records."""
-    ranked = _rank_closed_windows(board, records, delay, run, leaderboard_sink(output).add)
-    return run.start(records.sparkSession, leaderboards=ranked)
+    rank = _rank_closed_windows(board, delay, run, leaderboard_sink(output).add)
+    writer = _keys_and_times(board, records, run).writeStream.foreachBatch(rank)
+    return run.start(records.sparkSession, leaderboards=writer)
 
 
 def follow_reports(
@@ -44,38 +46,43 @@ def follow_reports(
 ) -> Queries:
     """Print or store each window's report once, when the stream is ``delay`` past its end.
 
-    Invalid lines go to the ``rejected_sink`` under ``rejected``, or else under ``output``.
+    Invalid lines go to the ``rejected_sink`` under ``rejected``, or else under ``output``. Each
+    line is read and parsed once.
     """
 
     def publish(ranked: DataFrame, batch_id: int) -> None:
         report_sink(output).add(render_reports(ranked, board.layout), batch_id)
 
-    parsed = board.line_format.parse(lines)
-    set_aside = rejected_sink(rejected or output)
-    return run.start(
-        lines.sparkSession,
-        reports=_rank_closed_windows(board, valid_records(parsed), delay, run, publish),
-        rejected=rejected_lines(parsed).writeStream.foreachBatch(set_aside.add),
-    )
+    def sort_out(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            rejected_sink(rejected or output).add(rejected_lines(batch), batch_id)
+            _rank_closed_windows(board, delay, run, publish)(valid_records(batch), batch_id)
 
+    invalid_line = F.when(F.isnotnull("reason"), F.col("line"))
+    parsed = board.line_format.parse(lines).withColumn("line", invalid_line)
+    writer = _keys_and_times(board, parsed, run, "line", "reason").writeStream
+    return run.start(lines.sparkSession, reports=writer.foreachBatch(sort_out))
 
-def _rank_closed_windows(
-    board: Leaderboard, records: DataFrame, delay: Duration, run: StreamRun, deliver: Deliver
-) -> DataStreamWriter:
-    """Deliver the ranked rows of each window in the batch that closes it.
 
-    All counts of a window close together, so they are ranked there as a table. A second streaming
-    aggregation would have to gather all keys of a window in one row.
-    """
+def _keys_and_times(board: Leaderboard, records: DataFrame, run: StreamRun, *more: str) -> DataFrame:
+    key, time = board.layout.key, board.line_format.time
+    counted_key = F.when(board.is_counted(), F.col(key)).alias(key)
+    return run.with_end_row(records.select(counted_key, time.name, *more), time)
+
+
+def _rank_closed_windows(
+    board: Leaderboard, delay: Duration, run: StreamRun, deliver: Deliver
+) -> Deliver:
+    """A function that counts a batch and delivers the ranked rows of the windows that it closes."""
     key, count = board.layout.key, board.layout.count
+    counter = WindowCounter(key, board.line_format.time, board.window, count, delay, run)
 
-    def rank(closed: DataFrame, batch_id: int) -> None:
-        deliver(top_n(closed, [WINDOW_END], key, count, board.top), batch_id)
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        with counter.advance(batch, batch_id) as step:
+            if step.closes_windows:
+                deliver(top_n(step.closed_counts(), [WINDOW_END], key, count, board.top), batch_id)
 
-    counts = stream_window_counts(
-        records, key, board.line_format.time, board.window, count, delay, run, board.is_counted()
-    )
-    return counts.writeStream.foreachBatch(rank)
+    return rank
 
 
 def leaderboard_sink(output: str | None) -> Sink:
@@ -90,9 +97,21 @@ def follow_url_counts(
     window: SlidingWindow = URL_WINDOW,
     delay: Duration = LOG_DELAY,
 ) -> Queries:
-    """Append each window's URL counts to ``<output>/counts`` once. No window is ever reopened."""
-    counts = stream_window_counts(requests, "url", EVENT_MS, window, "request_count", delay, run)
-    return run.start(requests.sparkSession, counts=to_parquet(counts, f"{output}/counts"))
+    """Append each window's URL counts to ``<output>/counts`` once. No window is ever reopened.
+
+    Every batch adds a row to ``<output>/lateness`` that says how many of its requests came too late
+    for some of their windows, how many for all, and how many windows they missed together.
+    """
+    counter = WindowCounter("url", EVENT_MS, window, "request_count", delay, run)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with counter.advance(batch, batch_id) as step:
+            Sink(f"{output}/lateness").add(step.lateness, batch_id)
+            if step.closes_windows:
+                Sink(f"{output}/counts").add(step.closed_counts(), batch_id)
+
+    rows = run.with_end_row(requests.select("url", EVENT_MS.name), EVENT_MS)
+    return run.start(requests.sparkSession, counts=rows.writeStream.foreachBatch(append))
 
 
 def _replay_reports(
@@ -102,7 +121,7 @@ def _replay_reports(
     parsed = line_format.parse(line_format.raw.load(spark, data_dir))
     history = History(line_format.raw, parsed, line_format.time.column, "text")
     job = partial(follow_reports, board, delay=delay)
-    output = replay(job, history, state_per_row=board.window.overlap)
+    output = replay(job, history)
     return report_sink(output).read(spark, REPORT_SCHEMA)
 
 
@@ -112,7 +131,7 @@ def _replay_leaderboards(
     feed, key = board.line_format.typed, board.layout.key
     history = History.in_time_order(feed, spark, data_dir, board.line_format.time)
     job = partial(follow_leaderboards, board, delay=delay)
-    output = replay(job, history, state_per_row=board.window.overlap)
+    output = replay(job, history)
     place = f"rank bigint, {key} {feed.columns[key]}, {board.layout.count} bigint"
     return leaderboard_sink(output).read(spark, f"window_end_ms bigint, {place}")
 
@@ -137,9 +156,9 @@ def stream_hot_urls_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_reports(spark, data_dir, HOT_URLS, LOG_DELAY)
 
 
-def stream_late_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """URL counts per sliding minute when requests stream in as they arrived, late ones too."""
+def stream_late_url_counts(spark: SparkSession, data_dir: str, loads: int = 4) -> DataFrame:
+    """URL counts per sliding minute when requests, late ones too, arrive in so many batches."""
     history = History.as_arrived(REQUESTS, spark, data_dir)
-    output = replay(follow_url_counts, history, min_loads=4, state_per_row=URL_WINDOW.overlap)
+    output = replay(follow_url_counts, history, loads=loads)
     schema = "window_end_ms bigint, url string, request_count bigint"
-    return read_output(spark, f"{output}/counts", schema)
+    return Sink(f"{output}/counts").read(spark, schema)

@@ -30,7 +30,7 @@ from clicktide.streaming.ordering import Stretch, judge_in_time_order
 from clicktide.streaming.patterns import matches_ending_in, stream_bursts, stream_match_sequence
 from clicktide.streaming.replay import History, replay
 from clicktide.streaming.runs import Queries, StreamRun
-from clicktide.streaming.windows import last_tick, leaderboards_so_far
+from clicktide.streaming.windows import completed_leaderboards, last_tick
 
 _ADDRESS_WINDOW = SlidingWindow("1 hour", "5 minutes")
 
@@ -102,8 +102,10 @@ def watch_alert_addresses(
     def judge(stretch: Stretch) -> None:
         alerts = matches_ending_in(stretch, stretch.events, LOGINS_BY_USER, two_failures(), within)
         counted = _count_alerts(alerts.where(F.isnotnull("ip")), "ip")
-        boards = leaderboards_so_far(stretch, counted, "ip", EVENT_TIME, window, top, "alert_count")
-        leaderboard_sink(output).add(boards.where("is_final").drop("is_final"), stretch.batch_id)
+        boards = completed_leaderboards(
+            stretch, counted, "ip", EVENT_TIME, window, top, "alert_count"
+        )
+        leaderboard_sink(output).add(boards, stretch.batch_id)
 
     closings = F.sequence(
         last_tick(window.first_end(EVENT_TIME.millis), EVENT_TIME),
@@ -126,18 +128,18 @@ def watch_purchases_after_alerts(
 ) -> Queries:
     """Flag purchases made less than ``horizon`` after a consecutive-failure alert on the account.
 
-    Either stream may run ahead: its rows wait in state until the other has caught up. After a
-    restart, time moves on once both streams have delivered again. A join of the two would pair
-    every purchase of a busy account with every one of its alerts; a running count does not.
+    Either stream may run ahead: its rows wait in state until the other has caught up, across
+    restarts too. A join of the two would pair every purchase of a busy account with every one of
+    its alerts; a running count does not.
     """
 
     def judge(stretch: Stretch) -> None:
         is_purchase = F.isnotnull("item_id")
         new_logins = stretch.events.where(~is_purchase)
         new_alerts = matches_ending_in(stretch, new_logins, LOGINS_BY_USER, two_failures(), within)
-        known = stretch.with_carried("alerts", _count_alerts(new_alerts, "user_id"))
+        known = stretch.carryover.with_carried("alerts", _count_alerts(new_alerts, "user_id"))
         in_force = stretch.is_ahead(EVENT_TIME.column + EVENT_TIME.ticks(horizon))
-        alerts = stretch.carry("alerts", known.where(in_force))
+        alerts = stretch.carryover.carry("alerts", known.where(in_force))
         purchases = stretch.events.where(is_purchase).select("user_id", "item_id", "event_time")
         counted = count_recent(purchases, alerts, "user_id", EVENT_TIME, "alert_count", horizon)
         flagged = counted.where(F.col("recent_count") > 0).toDF(

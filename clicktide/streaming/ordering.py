@@ -15,33 +15,35 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clicktide.functions.time import Duration, EventTime
 from clicktide.operators.sequences import Timeline
-from clicktide.sources.folders import cached, read_note, write_note
+from clicktide.sources.folders import cached, list_names, make_folder
+from clicktide.streaming.carryover import Carryover
 from clicktide.streaming.runs import TIMESTAMP, StreamRun, due_after
 
-# Batches write to two folders in turn, so the one that a replayed batch has to read is intact.
-_SLOTS = ("a", "b")
-
 
 @dataclass(frozen=True)
 class Stretch:
-    """All events with a time above ``after`` and up to ``through``.
-
-    ``after`` is ``None`` for the first stretch of a stream.
-    """
+    """All events with a time above ``after`` and up to ``through``."""
 
-    batch_id: int
     released: DataFrame
-    after: int | None
     through: int
-    carried_from: str | None
-    carry_to: str
+    carryover: Carryover
+
+    @property
+    def batch_id(self) -> int:
+        return self.carryover.batch_id
+
+    @property
+    def after(self) -> int | None:
+        """Where the previous stretch ended, or ``None`` for the first of a stream."""
+        return self.carryover.note.get("through")
 
     @property
     def events(self) -> DataFrame:
@@ -60,22 +62,10 @@ class Stretch:
         """Whether a time lies in this stretch, and so in no other."""
         return self.is_ahead(time) & (time <= self.through)
 
-    def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
-        """The given rows and those that the previous stretch carried over under this name."""
-        if self.carried_from is None:
-            return rows
-        reader = rows.sparkSession.read.schema(rows.schema)
-        return rows.unionByName(reader.parquet(f"{self.carried_from}/{name}"))
-
-    def carry(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store rows for the next stretch, and return them. All else is forgotten."""
-        rows.write.mode("overwrite").parquet(f"{self.carry_to}/{name}")
-        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self.carry_to}/{name}")
-
     def with_recent(self, name: str, rows: DataFrame, time: EventTime, span: Duration) -> DataFrame:
         """The given rows and those of earlier stretches that are up to ``span`` older."""
-        known = self.with_carried(name, rows)
-        self.carry(name, known.where(time.column > self.through - time.ticks(span)))
+        known = self.carryover.with_carried(name, rows)
+        self.carryover.carry(name, known.where(time.column > self.through - time.ticks(span)))
         return known
 
 
@@ -96,50 +86,57 @@ def judge_in_time_order(
     """
 
     def judge_batch(released: DataFrame, batch_id: int) -> None:
-        spark = released.sparkSession
         with cached(released):
             (through,) = released.select(F.max("_time")).first()
             if through is None:
                 return
-            previous = _last_position(spark, run, batch_id)
-            slot = next(slot for slot in _SLOTS if slot != previous.get("slot"))
-            stretch = Stretch(
-                batch_id,
-                released.where(F.isnotnull("_event")),
-                after=previous.get("through"),
-                through=through,
-                carried_from=_slot_folder(run, previous["slot"]) if previous else None,
-                carry_to=_slot_folder(run, slot),
-            )
-            judge(stretch)
-        position = {"batch": batch_id, "slot": slot, "through": through}
-        write_note(spark, f"{stretch.carry_to}.json", position)
-
-    timed = (run.with_watermark(s, timeline.time, delay, timeline.is_placeable) for s in streams)
-    merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), timed)
-    return _hold_until_due(merged, timeline.time, deadlines).writeStream.foreachBatch(judge_batch)
-
-
-def _hold_until_due(rows: DataFrame, time: EventTime, deadlines: Column | None) -> DataFrame:
+            carryover = Carryover.into(released.sparkSession, run, batch_id)
+            judge(Stretch(released.where(F.isnotnull("_event")), through, carryover))
+        carryover.commit(through=through)
+
+    if len(streams) == 1:
+        merged = run.with_watermark(streams[0], timeline.time, delay, timeline.is_placeable)
+    else:
+        merged = _merge_streams(streams, timeline.time, delay, run)
+    return _hold_until_due(merged, timeline, deadlines).writeStream.foreachBatch(judge_batch)
+
+
+def _merge_streams(
+    streams: Sequence[DataFrame], time: EventTime, delay: Duration, run: StreamRun
+) -> DataFrame:
+    """All rows with the number of their ``_input``, each input with a watermark of its own.
+
+    A restarted query knows only the least of those watermarks, so an input that was ahead would
+    hold the others up until it delivers again. But its newest time still waits in the state store.
+    That time is read from there and fed in again, as a row without a key.
+    """
+    spark, folder = streams[0].sparkSession, f"{run.checkpoint}/progress"
+    for query in list_names(spark, run.checkpoint):
+        if any(map(str.isdigit, list_names(spark, f"{run.checkpoint}/{query}/commits"))):
+            waiting = spark.read.load(f"{run.checkpoint}/{query}", "statestore").select("key.*")
+            newest = waiting.groupBy("_input").agg(F.max("_time").alias(time.name))
+            newest.toDF("input", time.name).write.parquet(folder, "append", partitionBy="input")
+
+    def resumed(number: int, stream: DataFrame) -> DataFrame:
+        make_folder(spark, f"{folder}/input={number}")
+        times = spark.readStream.schema(f"{time.name} bigint").parquet(f"{folder}/input={number}")
+        rows = stream.unionByName(times, allowMissingColumns=True)
+        return run.with_watermark(rows, time, delay).withColumn("_input", F.lit(number))
+
+    inputs = starmap(resumed, enumerate(streams))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), inputs)
+
+
+def _hold_until_due(rows: DataFrame, timeline: Timeline, deadlines: Column | None) -> DataFrame:
     """Release each ``_event``, and an empty row per deadline, once the watermark is past it."""
-    times = F.array(time.column)
+    times = F.array(timeline.time.column)
     if deadlines is not None:
         times = F.coalesce(F.concat(times, deadlines), times)
-    event = F.struct(*(name for name in rows.columns if name != TIMESTAMP))
+    event = F.struct(*(name for name in rows.columns if name not in (TIMESTAMP, "_input")))
     waiting = rows.select("*", F.posexplode(times).alias("_entry", "_time")).select(
-        due_after(EventTime("_time", time.tick), rows),
+        due_after(EventTime("_time", timeline.time.tick), rows),
         "_time",
-        F.when(F.col("_entry") == 0, event).alias("_event"),
+        F.when((F.col("_entry") == 0) & timeline.is_placeable, event).alias("_event"),
+        *(name for name in rows.columns if name == "_input"),
     )
     return waiting.groupBy(*waiting.columns).count()
-
-
-def _last_position(spark: SparkSession, run: StreamRun, batch_id: int) -> dict:
-    """The note of the last stretch before this batch, or an empty one."""
-    notes = (read_note(spark, f"{_slot_folder(run, slot)}.json") for slot in _SLOTS)
-    earlier = [note for note in notes if note is not None and note["batch"] < batch_id]
-    return max(earlier, key=lambda note: note["batch"], default={})
-
-
-def _slot_folder(run: StreamRun, slot: str) -> str:
-    return f"{run.checkpoint}/carried/{slot}"

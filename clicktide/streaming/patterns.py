@@ -39,11 +39,11 @@ def stream_match_next(
     deadline = timeline.time.column + timeline.time.ticks(within)
 
     def judge(stretch: Stretch) -> None:
-        known = stretch.with_carried("waiting", stretch.events)
+        known = stretch.carryover.with_carried("waiting", stretch.events)
         waiting = (F.col("status") == TIMEOUT) & (deadline > stretch.through)
         with cached(match_next(known, timeline, first, second, within, skip_others)) as judged:
             deliver(judged.where(~waiting), stretch.batch_id)
-            stretch.carry("waiting", judged.where(waiting).select(*known.columns))
+            stretch.carryover.carry("waiting", judged.where(waiting).select(*known.columns))
 
     deadlines = F.when(first, F.array(deadline))
     return judge_in_time_order([events], timeline, delay, run, judge, deadlines)

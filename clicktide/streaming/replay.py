@@ -1,13 +1,12 @@
 """Running a streaming job over stored history.
 
-The stored rows are cut into loads and delivered, unchanged, as files, one load per batch. So the
-job's state has to hold one load at a time and not the whole history. A load is delivered by
-renaming its folder, which must be atomic, as for Spark's own checkpoints in the same place.
+The stored rows are cut into loads and delivered, unchanged, as files, one load per batch. A load is
+delivered by renaming its folder, which must be atomic, as for Spark's own checkpoints in the same
+place.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,13 +16,12 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.ranges import even_cuts, with_range_number
 from clicktide.functions.time import EventTime
-from clicktide.session import SHUFFLE_PARTITIONS, cores, shuffle_partitions
+from clicktide.session import shuffle_partitions
 from clicktide.sources.feeds import EVENT_TIME, Feed
 from clicktide.sources.folders import exists, make_folder, move, scratch_folder, temporary_folder
 from clicktide.sources.lines import write_lines
 from clicktide.streaming.runs import IDLE_BATCHES, Queries, StreamRun, Until, running
 
-_STATE_ROWS_PER_PARTITION = 600_000
 _MIN_FILE_ROWS = 25_000
 
 
@@ -49,23 +47,19 @@ class History:
         return cls(feed, feed.load(spark, data_dir), F.col("seq"))
 
 
-def replay(
-    job: Callable[..., Queries], *histories: History, min_loads: int = 2, state_per_row: int = 1
-) -> str:
+def replay(job: Callable[..., Queries], *histories: History, loads: int = 2) -> str:
     """Run ``job(*streams, output, run)`` to the end of the histories and return its ``output``.
 
-    The number of loads grows with the history, and with the rows of state that one row causes.
+    The histories are cut into ``loads`` parts of about the same size, on any machine and at any
+    size. The job is stopped and resumed from its checkpoint before the last.
     """
     spark = histories[0].rows.sparkSession
-    partitions = min(shuffle_partitions(spark), cores(spark))
     positions = reduce(DataFrame.union, (h.rows.select(h.position) for h in histories))
-    row_count = positions.count()
-    load_rows = partitions * _STATE_ROWS_PER_PARTITION / state_per_row
-    loads = max(min_loads, math.ceil(row_count / load_rows))
     cuts = even_cuts(positions, loads)
-    file_rows = max(_MIN_FILE_ROWS, row_count // (loads * partitions))
+    row_count = sum(history.rows.count() for history in histories)
+    file_rows = max(_MIN_FILE_ROWS, row_count // (loads * shuffle_partitions(spark)))
     # Without idle batches, what one load completes comes out in the batch of the next.
-    settings = {SHUFFLE_PARTITIONS: str(partitions), IDLE_BATCHES: "false"}
+    settings = {IDLE_BATCHES: "false"}
 
     output = scratch_folder(spark, "output")
     with temporary_folder(spark, "replay") as work:

@@ -17,8 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clicktide.functions.time import MICROSECOND, MILLISECOND, Duration, EventTime, count_ticks
-from clicktide.session import with_settings
+from clicktide.functions.time import (
+    MICROSECOND,
+    MILLISECOND,
+    SECOND,
+    Duration,
+    EventTime,
+    count_ticks,
+)
+from clicktide.session import ROCKSDB_STATE, with_settings
 from clicktide.sources.feeds import Feed
 from clicktide.sources.folders import exists, list_names, make_folder
 
@@ -61,7 +68,8 @@ class StreamRun:
 
     ``files_per_batch`` limits the batches of ``follow``, for working through a backlog. The end of
     input normally gets a pass of its own, after the sources are drained; set ``throttled`` to false
-    to save that pass if no source limits its batches. ``settings`` apply to this job alone.
+    to save that pass if no source limits its batches. ``settings`` apply to this job alone. State
+    is kept in RocksDB unless they or the session name another store.
     """
 
     checkpoint: str
@@ -83,6 +91,12 @@ class StreamRun:
         """The same run with one more setting."""
         return replace(self, settings={**self.settings, key: value})
 
+    def with_end_row(self, rows: DataFrame, time: EventTime) -> DataFrame:
+        """The rows and, once the input has ended, one that has only a time far in the future."""
+        end_of_time = F.lit(time.ticks(_END_OF_TIME_SECONDS * SECOND)).alias(time.name)
+        end = self._end_rows(rows.sparkSession).select(end_of_time)
+        return rows.unionByName(end, allowMissingColumns=True)
+
     def with_watermark(
         self, rows: DataFrame, time: EventTime, delay: Duration, keep: Column | None = None
     ) -> DataFrame:
@@ -91,14 +105,11 @@ class StreamRun:
         Rows that are not kept move the stream's time all the same. Use ``keep`` rather than a
         filter on the result, which Spark would push below the watermark.
         """
-        spark = rows.sparkSession
-        make_folder(spark, self._end_folder)
-        end = spark.readStream.schema(f"{TIMESTAMP} timestamp").parquet(self._end_folder)
         kept = F.lit(True) if keep is None else keep
         return (
             rows.where(time.column.isNotNull())
             .withColumns({TIMESTAMP: time.timestamp, "_kept": kept})
-            .unionByName(end, allowMissingColumns=True)
+            .unionByName(self._end_rows(rows.sparkSession), allowMissingColumns=True)
             .withWatermark(TIMESTAMP, interval(delay))
             # A condition that mentions the watermarked column stays above the watermark.
             .where(F.when(F.col("_kept"), F.col(TIMESTAMP)).isNotNull())
@@ -124,7 +135,8 @@ class StreamRun:
         return self.with_setting(IDLE_BATCHES, "true")._drain(spark, writers)
 
     def _start(self, spark: SparkSession, writers: Mapping[str, DataStreamWriter]) -> Queries:
-        with with_settings(spark, self.settings):
+        state = {key: spark.conf.get(key, value) for key, value in ROCKSDB_STATE.items()}
+        with with_settings(spark, {**state, **self.settings}):
             return {
                 name: writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
                 for name, writer in writers.items()
@@ -136,6 +148,10 @@ class StreamRun:
         wait_for(queries)
         return queries
 
+    def _end_rows(self, spark: SparkSession) -> DataFrame:
+        make_folder(spark, self._end_folder)
+        return spark.readStream.schema(f"{TIMESTAMP} timestamp").parquet(self._end_folder)
+
     @property
     def _end_folder(self) -> str:
         return f"{self.checkpoint}/end_of_input"
@@ -151,22 +167,19 @@ def due_after(time: EventTime, watermarked: DataFrame) -> Column:
     return (time.timestamp + F.lit(MICROSECOND)).alias(DUE, metadata=metadata)
 
 
-def wait_for(queries: Queries) -> None:
+def wait_for(queries: Queries, reported: set[tuple[str, int]] | None = None) -> None:
     """Block until all queries have ended, and log a warning for each batch that drops late data.
 
-    If one query fails, the others are stopped and its error is raised.
+    If one query fails, the others are stopped and its error is raised. Batches in ``reported``,
+    given as query name and batch id, have been logged before.
     """
-    active = dict(queries)
-    reported = dict.fromkeys(queries, -1)
+    active, reported = dict(queries), reported or set()
     try:
         while active:
             for name, query in list(active.items()):
                 if query.awaitTermination(_POLL_SECONDS):
                     del active[name]
-                for batch_id, dropped in dropped_as_late(query).items():
-                    if batch_id > reported[name]:
-                        reported[name] = batch_id
-                        _log.warning("%s: batch %d dropped %d late rows", name, batch_id, dropped)
+                _log_late_state(name, query, reported)
     finally:
         for query in queries.values():
             query.stop()
@@ -175,35 +188,28 @@ def wait_for(queries: Queries) -> None:
 @contextmanager
 def running(queries: Queries) -> Iterator[Callable[[], None]]:
     """Yield a function that waits until the queries have caught up, and stop them afterwards."""
+    reported: set[tuple[str, int]] = set()
 
     def catch_up() -> None:
-        for query in queries.values():
+        for name, query in queries.items():
             query.processAllAvailable()
+            _log_late_state(name, query, reported)
 
     try:
         yield catch_up
     finally:
         for query in queries.values():
             query.stop()
-    wait_for(queries)
-
-
-def dropped_as_late(query: StreamingQuery) -> dict[int, int]:
-    """How many late rows each recent batch dropped, for the batches that dropped any.
-
-    Spark counts after pre-aggregation: in a windowed count, one row per key and missed window.
-    """
-    dropped = {
-        progress.batchId: sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-        for progress in query.recentProgress
-        if progress.numInputRows
-    }
-    return {batch_id: rows for batch_id, rows in dropped.items() if rows}
+    wait_for(queries, reported)
 
 
-def to_parquet(rows: DataFrame, folder: str) -> DataStreamWriter:
-    """A writer to Spark's file sink, whose commit log makes each row visible exactly once."""
-    return rows.writeStream.format("parquet").option("path", folder)
+def _log_late_state(name: str, query: StreamingQuery, reported: set[tuple[str, int]]) -> None:
+    """Log what the state store has turned away. Spark counts that after pre-aggregation."""
+    for progress in query.recentProgress:
+        dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        if dropped and progress.numInputRows and (name, progress.batchId) not in reported:
+            reported.add((name, progress.batchId))
+            _log.warning("%s: batch %d dropped %d late state rows", name, progress.batchId, dropped)
 
 
 def interval(length: Duration) -> str:

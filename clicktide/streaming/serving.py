@@ -1,30 +1,31 @@
 """Serving tables that a stream keeps current.
 
 The two upsert jobs must honour a row however late it is, so no watermark could ever clear their
-state. They keep none: each batch is merged into the stored table, once per batch id.
+state. They keep none: each batch is merged into the stored table, exactly once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import HOUR, SECOND, Duration, EventTime
+from clicktide.functions.time import HOUR, Duration, floor_to
+from clicktide.operators.running import next_value
 from clicktide.operators.sequences import match_status
 from clicktide.operators.windows import WINDOW_END, WINDOW_END_TIME
 from clicktide.plans.orders import EVENTS_BY_ORDER, PAYMENT_LIMIT, is_create, is_payment, verdict
 from clicktide.plans.urls import WHOLE_MINUTES, url_counts
 from clicktide.sources.feeds import EVENT_TIME, ORDERS, REQUESTS
 from clicktide.sources.folders import materialize, temporary_folder
-from clicktide.sources.sinks import Sink
-from clicktide.sources.tables import Revision, StoredTable, in_partitions, partitions_of
+from clicktide.sources.sinks import Sink, batch_name
+from clicktide.sources.tables import Revision, StoredTable, partitions_of
 from clicktide.streaming.replay import History, replay
 from clicktide.streaming.runs import Queries, StreamRun
 
-_CREATE_TIME = EventTime("create_time", SECOND)
-_LAST_TIME = EventTime("last_time", SECOND)
+_ORDER_PERIOD = ["order_id", "period"]
+_LOG_SCHEMA = f"{ORDERS.schema}, period bigint"
 
 
 def url_count_table(spark: SparkSession, output: str) -> StoredTable:
@@ -50,101 +51,93 @@ def serve_url_counts(requests: DataFrame, output: str, run: StreamRun) -> Querie
             )
             return Revision(hours, merged)
 
-        table.update(f"batch-{batch_id}", add_counts)
+        table.update(batch_name(batch.sparkSession, batch_id), add_counts)
 
     return run.start(requests.sparkSession, url_counts=requests.writeStream.foreachBatch(upsert))
 
 
 @dataclass(frozen=True)
 class OrderStatusStore:
-    """One current row per order, and the log of events behind it.
+    """The current status of every order, and the log of events behind it.
 
-    The table is split by the date of an order's last event. Orders are short-lived, so a batch
-    rewrites only the latest dates, where hashing the order id would make it rewrite everything.
+    An order's id says nothing about its age, so finding its stored row would mean searching all of
+    history in every batch. An order is therefore stored as one summary per ``period`` in which it
+    has events, which for most orders is one. A batch reads and rewrites only the periods next to its
+    own events, and ``read`` folds an order's summaries into its current row.
     """
 
     spark: SparkSession
     folder: str
     within: Duration = PAYMENT_LIMIT
-
-    @property
-    def table(self) -> StoredTable:
-        schema = (
-            "order_id bigint, event_count bigint, last_type string, last_time bigint, "
-            "status string, last_seq bigint, create_time bigint, create_seq bigint, last_date date"
+    period: Duration = HOUR
+
+    def read(self) -> DataFrame:
+        """``order_id, event_count, last_type, last_time, status``, one row per order."""
+        last, create = F.max("last_event"), F.max("last_create")
+        return self._summaries.read().groupBy("order_id").agg(
+            F.sum("event_count").alias("event_count"),
+            last["event_type"].alias("last_type"),
+            last["event_time"].alias("last_time"),
+            F.coalesce(create["status"], F.lit("no_create")).alias("status"),
         )
-        return StoredTable(self.spark, f"{self.folder}/order_status", schema, "last_date")
 
     def merge(self, load: str, events: DataFrame) -> None:
         """Upsert the orders that the events belong to, unless this load was merged before."""
         events = EVENTS_BY_ORDER.placeable(events)
         with temporary_folder(self.spark, "orders") as scratch:
-            self.table.update(load, lambda: self._revise(load, events, scratch))
+            self._summaries.update(load, lambda: self._revise(load, events, scratch))
 
     @property
-    def _log(self) -> Sink:
-        return Sink(f"{self.folder}/order_events", split_by="event_date")
+    def _summaries(self) -> StoredTable:
+        schema = (
+            "order_id bigint, event_count bigint, "
+            "last_event struct<event_time: bigint, seq: bigint, event_type: string>, "
+            "last_create struct<event_time: bigint, seq: bigint, status: string>, period bigint"
+        )
+        return StoredTable(self.spark, f"{self.folder}/order_status", schema, "period")
 
     def _revise(self, load: str, events: DataFrame, scratch: str) -> Revision:
-        self._log.add(events.withColumn("event_date", EVENT_TIME.date), load)
-        changed = materialize(self._summaries(events), scratch)
-        moves = changed.select(F.explode(F.array("stored_date", "last_date")).alias("date"))
-        dates = partitions_of(moves.dropna(), F.col("date"))
-        unchanged = self.table.read(dates).join(changed, "order_id", "left_anti")
-        judged = self._with_status(changed).select(*unchanged.columns)
-        return Revision(dates, unchanged.unionByName(judged))
-
-    def _summaries(self, events: DataFrame) -> DataFrame:
-        """The count, last event and last create of each changed order, new events included."""
-        stored = self.table.read().join(events.select("order_id").distinct(), "order_id")
-        new = events.select(
-            "order_id",
-            F.lit(1).alias("event_count"),
-            F.col("event_type").alias("last_type"),
-            F.col("event_time").alias("last_time"),
-            F.col("seq").alias("last_seq"),
-            F.when(is_create(), F.col("event_time")).alias("create_time"),
-            F.when(is_create(), F.col("seq")).alias("create_seq"),
-        )
+        log = Sink(f"{self.folder}/order_events", split_by="period")
+        logged = events.withColumn("period", EVENT_TIME.floor(self.period))
+        log.add(logged.hint("rebalance", "period"), load)
+        reach = materialize(self._reach(events), scratch)
+        changed = reach.where("changes")
+        known = log.read(self.spark, _LOG_SCHEMA, partitions_of(reach, F.col("period")))
+        nearby = materialize(known.join(reach, _ORDER_PERIOD, "semi"), scratch)
+        periods = partitions_of(changed, F.col("period"))
+        kept = self._summaries.read(periods).join(changed, _ORDER_PERIOD, "anti")
+        renewed = self._summarise(nearby).join(changed, _ORDER_PERIOD, "semi")
+        return Revision(periods, kept.unionByName(renewed))
+
+    def _reach(self, events: DataFrame) -> DataFrame:
+        """``order_id, period, changes``: the summaries to renew, and the periods that they rest on.
+
+        An event can settle a create up to one limit before it, and a period's last create can be
+        settled up to one limit after the period.
+        """
+        limit, length = EVENT_TIME.ticks(self.within), EVENT_TIME.ticks(self.period)
+        own = EVENT_TIME.floor(self.period)
+        first = floor_to(EVENT_TIME.column - limit, length)
+        periods = F.explode(F.sequence(first, own + length + limit - 1, F.lit(length)))
+        changes = F.bool_or(F.col("period") <= own).alias("changes")
+        return events.withColumn("period", periods).groupBy(*_ORDER_PERIOD).agg(changes)
+
+    def _summarise(self, events: DataFrame) -> DataFrame:
+        def latest(value: Column, among: Column) -> Column:
+            return F.max(F.when(among, F.struct(*EVENTS_BY_ORDER.order, value)))
+
+        follower = next_value(F.struct("event_time", is_payment().alias("pays")))
+        status = match_status(EVENT_TIME, F.col("next.event_time"), F.col("next.pays"), self.within)
         return (
-            stored.unionByName(new, allowMissingColumns=True)
-            .groupBy("order_id")
+            EVENTS_BY_ORDER.arrange(events)
+            .with_running(next=follower)
+            .rows.withColumn("status", status)
+            .groupBy(*_ORDER_PERIOD)
             .agg(
-                F.sum("event_count").alias("event_count"),
-                F.max(F.struct("last_time", "last_seq", "last_type")).alias("last"),
-                F.max(F.struct("create_time", "create_seq")).alias("create"),
-                F.max("last_date").alias("stored_date"),
+                F.count("*").alias("event_count"),
+                latest(F.col("event_type"), F.lit(True)).alias("last_event"),
+                latest(verdict().alias("status"), is_create()).alias("last_create"),
             )
-            .select("order_id", "event_count", "last.*", "create.*", "stored_date")
-            .withColumn("last_date", _LAST_TIME.date)
-        )
-
-    def _with_status(self, summaries: DataFrame) -> DataFrame:
-        """Judge each order's last create by the next event in the log.
-
-        A late create can land between events that were merged long ago, so this step needs the
-        log. With time cut into cells as long as the limit, only the create's cell and the next
-        can hold an event that is in time.
-        """
-        cell = EventTime("cell", SECOND)
-        own_cell = _CREATE_TIME.floor(self.within)
-        in_reach = F.explode(F.array(own_cell, own_cell + cell.ticks(self.within)))
-        creates = summaries.where(F.isnotnull("create_time")).withColumn(cell.name, in_reach)
-        logged = self._log.read(self.spark, f"{ORDERS.schema}, event_date date")
-        followers = (
-            in_partitions(logged, "event_date", partitions_of(creates, cell.date))
-            .withColumn(cell.name, EVENT_TIME.floor(self.within))
-            .join(creates, ["order_id", cell.name])
-            .where(F.array("event_time", "seq") > F.array("create_time", "create_seq"))
-            .groupBy("order_id")
-            .agg(F.min(F.struct("event_time", "seq", is_payment().alias("pays"))).alias("next"))
-        )
-        follower = F.col("next")
-        status = match_status(_CREATE_TIME, follower["event_time"], follower["pays"], self.within)
-        return (
-            summaries.join(followers, "order_id", "left")
-            .withColumn("status", status)
-            .withColumn("status", F.when(F.isnull("create_time"), "no_create").otherwise(verdict()))
         )
 
 
@@ -154,19 +147,19 @@ def serve_order_status(
     """Upsert the orders of each batch into an ``OrderStatusStore``."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        OrderStatusStore(batch.sparkSession, output, within).merge(f"batch-{batch_id}", batch)
+        store = OrderStatusStore(batch.sparkSession, output, within)
+        store.merge(batch_name(batch.sparkSession, batch_id), batch)
 
     return run.start(events.sparkSession, order_status=events.writeStream.foreachBatch(upsert))
 
 
 def stream_url_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of requests per URL and minute, after all requests have streamed in."""
-    output = replay(serve_url_counts, History.as_arrived(REQUESTS, spark, data_dir), min_loads=3)
+    output = replay(serve_url_counts, History.as_arrived(REQUESTS, spark, data_dir), loads=3)
     return url_count_table(spark, output).read().drop("hour_ms")
 
 
 def stream_order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's latest event and payment status, after all order events have streamed in."""
     output = replay(serve_order_status, History.as_arrived(ORDERS, spark, data_dir))
-    current = OrderStatusStore(spark, output).table.read()
-    return current.select("order_id", "event_count", "last_type", "last_time", "status")
+    return OrderStatusStore(spark, output).read()

@@ -1,16 +1,123 @@
-"""Sliding window counts and leaderboards on streams."""
+"""Sliding window counts and leaderboards on streams.
+
+A streaming aggregation over sliding windows keeps and updates one row per key and window, twelve for
+the default windows. Here each batch is counted per key and pane, as tables are, and only the panes of
+open windows are carried on. They are spread over a window once, when it is wanted.
+"""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import MICROSECOND, Duration, EventTime
+from clicktide.functions.time import MICROSECOND, MILLISECOND, Duration, EventTime, count_ticks
 from clicktide.operators.ranking import top_n_of_panes
-from clicktide.operators.windows import FIRST_END, LAST_END, WINDOW_END, SlidingWindow
+from clicktide.operators.windows import (
+    FIRST_END,
+    LAST_END,
+    WINDOW_END,
+    SlidingWindow,
+    sum_over_windows,
+)
+from clicktide.sources.folders import cached
+from clicktide.streaming.carryover import Carryover
 from clicktide.streaming.ordering import Stretch
 from clicktide.streaming.runs import TIMESTAMP, StreamRun, interval
 
+LATENESS_SCHEMA = "late_rows bigint, dropped_rows bigint, missed_windows bigint"
+
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class WindowCounter:
+    """Counts a stream's rows per key and window, batch by batch.
+
+    A window closes after the batch that takes the stream's time ``delay`` past its end. A late row
+    misses the windows that have closed and counts in the others. Rows without a key are not
+    counted, but move the stream's time.
+    """
+
+    key: str
+    time: EventTime
+    window: SlidingWindow
+    count: str
+    delay: Duration
+    run: StreamRun
+
+    @contextmanager
+    def advance(self, rows: DataFrame, batch_id: int) -> Iterator[WindowStep]:
+        """Add a batch. It takes effect when the block has delivered its results and ends."""
+        carryover = Carryover.into(rows.sparkSession, self.run, batch_id)
+        was_first = carryover.note.get("first_open")
+        open_from = F.greatest(FIRST_END, F.lit(was_first))
+        newest = F.max(self.time.millis).alias("newest")
+        placed = self.window.place(rows, self.time).groupBy(self.key, FIRST_END, LAST_END)
+        with cached(placed.agg(F.count("*").alias(self.count), newest)) as fresh:
+            clock = F.max("newest") - count_ticks(self.delay, MILLISECOND)
+            first_open = F.greatest(self.window.first_end(clock), F.lit(was_first))
+            lateness = self._lateness(open_from)
+            first_open, late, _, missed = fresh.select(first_open, *lateness).first()
+            if late:
+                _log.warning("batch %d: %d late rows missed %d windows", batch_id, late, missed)
+            counted = fresh.where(F.isnotnull(self.key)).drop("newest")
+            panes = carryover.with_carried("panes", counted).withColumn(FIRST_END, open_from)
+            panes = panes.where(F.col(FIRST_END) <= F.col(LAST_END))
+            yield WindowStep(self, panes, first_open, first_open != was_first, fresh.select(lateness))
+            still_open = panes.where(F.col(LAST_END) >= F.lit(first_open))
+            carryover.carry("panes", _merge_panes(still_open, self.key, self.count))
+        carryover.commit(first_open=first_open)
+
+    def _lateness(self, open_from: Column) -> list[Column]:
+        def total(weight: Column) -> Column:
+            rows = F.when(F.isnotnull(self.key), F.col(self.count))
+            return F.coalesce(F.sum(rows * weight.cast("bigint")), F.lit(0))
+
+        missed = F.least(open_from, F.col(LAST_END) + self.window.slide_ms) - F.col(FIRST_END)
+        return [
+            total(missed > 0).alias("late_rows"),
+            total(open_from > F.col(LAST_END)).alias("dropped_rows"),
+            total(missed / self.window.slide_ms).alias("missed_windows"),
+        ]
+
+
+@dataclass(frozen=True)
+class WindowStep:
+    """The windows after one batch.
+
+    ``panes`` hold all that counts in the windows that were open before it. ``lateness`` is one row:
+    how many of its rows missed a window, how many missed all, and how many windows they missed.
+    """
+
+    counter: WindowCounter
+    panes: DataFrame
+    first_open: int | None
+    closes_windows: bool
+    lateness: DataFrame
+
+    @property
+    def is_closed(self) -> Column:
+        """Whether a row's window is complete."""
+        return F.col(WINDOW_END) < F.lit(self.first_open)
+
+    def closed_counts(self) -> DataFrame:
+        """The count per key of each window that this batch closes."""
+        last_closed = F.lit(self.first_open) - self.counter.window.slide_ms
+        closing = self.panes.where(F.col(FIRST_END) <= last_closed)
+        return self._spread(closing.withColumn(LAST_END, F.least(LAST_END, last_closed)))
+
+    def counts_so_far(self) -> DataFrame:
+        """The count per key of each window that this batch closes or leaves open."""
+        return self._spread(self.panes)
+
+    def _spread(self, panes: DataFrame) -> DataFrame:
+        return sum_over_windows(panes, [self.counter.key], self.counter.window, self.counter.count)
+
 
 def stream_windows(window: SlidingWindow) -> Column:
     """The grouping column, named ``window``, that puts a row into each of its windows."""
@@ -22,38 +129,13 @@ def window_end() -> Column:
     return F.unix_millis("window.end").alias(WINDOW_END)
 
 
-def stream_window_counts(
-    rows: DataFrame,
-    key: str,
-    time: EventTime,
-    window: SlidingWindow,
-    count: str,
-    delay: Duration,
-    run: StreamRun,
-    condition: Column | None = None,
-) -> DataFrame:
-    """Count the rows that have a key and meet the condition, per window and key.
-
-    In append mode all counts of a window come out together, once the stream's time is ``delay``
-    past its end, and are then forgotten. A late row misses the windows that have closed but counts
-    in those still open.
-    """
-    counted = F.isnotnull(key) if condition is None else F.isnotnull(key) & condition
-    return (
-        run.with_watermark(rows, time, delay, keep=counted)
-        .groupBy(stream_windows(window), key)
-        .agg(F.count("*").alias(count))
-        .select(window_end(), key, count)
-    )
-
-
 def last_tick(end_ms: Column, time: EventTime) -> Column:
     """The latest event time that lies before a window's end."""
     micros = end_ms * 1000 - 1
     return F.call_function("div", micros, F.lit(time.tick // MICROSECOND))
 
 
-def leaderboards_so_far(
+def completed_leaderboards(
     stretch: Stretch,
     counted: DataFrame,
     key: str,
@@ -62,22 +144,14 @@ def leaderboards_so_far(
     top: int,
     count: str,
 ) -> DataFrame:
-    """Add a stretch's counted rows to the open windows, and rank those windows.
-
-    ``is_final`` marks the boards of the windows that this stretch completes. Panes are carried over
-    until their last window is complete.
-    """
+    """Add a stretch's counted rows to the open windows, and rank those that it completes."""
+    placed = window.place(counted, time).select(key, FIRST_END, LAST_END, count)
+    was_open = stretch.is_ahead(last_tick(F.col(LAST_END), time))
+    known = stretch.carryover.with_carried("panes", placed).where(was_open)
+    panes = stretch.carryover.carry("panes", _merge_panes(known, key, count))
+    boards = top_n_of_panes(panes, key, window, top, count)
+    return boards.where(stretch.covers(last_tick(F.col(WINDOW_END), time)))
 
-    def was_open(end: str) -> Column:
-        return stretch.is_ahead(last_tick(F.col(end), time))
 
-    placed = window.place(counted, time).select(key, FIRST_END, LAST_END, count)
-    panes = stretch.carry(
-        "panes",
-        stretch.with_carried("panes", placed)
-        .where(was_open(LAST_END))
-        .groupBy(key, FIRST_END, LAST_END)
-        .agg(F.sum(count).alias(count)),
-    )
-    boards = top_n_of_panes(panes, key, window, top, count).where(was_open(WINDOW_END))
-    return boards.withColumn("is_final", stretch.covers(last_tick(F.col(WINDOW_END), time)))
+def _merge_panes(panes: DataFrame, key: str, count: str) -> DataFrame:
+    return panes.groupBy(key, FIRST_END, LAST_END).agg(F.sum(count).alias(count))

@@ -1,8 +1,12 @@
 """Every query with an exact result, compared with its SQL statement in DuckDB."""
 
+import inspect
+from dataclasses import replace
+from functools import partial
+
 import pytest
+from pyspark.sql import functions as F
 
-from clicktide.functions.ranges import even_cuts
 from clicktide.plans import (
     events,
     events_sql,
@@ -24,16 +28,19 @@ from clicktide.plans import (
     urls,
     urls_sql,
 )
+from clicktide.sources.feeds import EVENT_MS, EVENT_TIME
 from clicktide.streaming import behaviors as live_behaviors
 from clicktide.streaming import ingest as live_ingest
 from clicktide.streaming import leaderboards as live_leaderboards
 from clicktide.streaming import logins as live_logins
 from clicktide.streaming import orders as live_orders
-from clicktide.streaming import replay, results_sql
+from clicktide.streaming import results_sql
 from clicktide.streaming import serving as live_serving
+from clicktide.streaming.replay import replay
 from tests.support import assert_matches_sql
 
 EXHAUSTIVE = pytest.mark.exhaustive
+DISORDER = "2 hours"
 
 STATEMENTS = {
     events.events_top_users: events_sql.EVENTS_TOP_USERS,
@@ -99,6 +106,7 @@ STATEMENTS = {
     live_serving.stream_order_status_upsert: results_sql.ORDER_STATUS,
 }
 
+STREAMS = [query for query in STATEMENTS if query.__name__.startswith("stream_")]
 MAIN_JOBS = [
     reports.hot_items_report,
     reports.hot_urls_report,
@@ -117,7 +125,7 @@ def each_query(always):
     return pytest.mark.parametrize("query", cases)
 
 
-@each_query(always=STATEMENTS)
+@each_query(always=STATEMENTS.keys() - STREAMS)
 def test_on_awkward_data(spark, awkward_data, query):
     assert assert_matches_sql(query(spark, awkward_data), STATEMENTS[query], awkward_data) > 0
 
@@ -132,8 +140,20 @@ def test_on_empty_feeds(spark, empty_data, query):
     assert_matches_sql(query(spark, empty_data), STATEMENTS[query], empty_data)
 
 
-@EXHAUSTIVE
-@pytest.mark.parametrize("query", [q for q in STATEMENTS if q.__name__.startswith("stream_")])
-def test_in_many_batches(spark, awkward_data, monkeypatch, query):
-    monkeypatch.setattr(replay, "even_cuts", lambda positions, _: even_cuts(positions, 6))
-    assert_matches_sql(query(spark, awkward_data), STATEMENTS[query], awkward_data)
+def replay_with_disorder(job, *histories, loads=None):
+    """Cut a history into four loads and, if the job allows a delay, mix rows up within it."""
+    if "delay" in inspect.signature(job).parameters:
+        job = partial(job, delay=DISORDER)
+        histories = [replace(h, position=h.position + lag_of(h)) for h in histories]
+    return replay(job, *histories, loads=4)
+
+
+def lag_of(history):
+    time = EVENT_MS if history.feed.name.startswith("access") else EVENT_TIME
+    return F.pmod(F.xxhash64(*history.feed.columns), F.lit(time.ticks(DISORDER)))
+
+
+@pytest.mark.parametrize("query", STREAMS)
+def test_in_four_disordered_batches(spark, awkward_data, monkeypatch, query):
+    monkeypatch.setattr(inspect.getmodule(query), "replay", replay_with_disorder)
+    assert assert_matches_sql(query(spark, awkward_data), STATEMENTS[query], awkward_data) > 0

@@ -5,14 +5,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from clicktide.plans import ingest
+from clicktide.jobs import batch
+from clicktide.operators.ranking import top_n
+from clicktide.plans import incremental, ingest
 from clicktide.plans.incremental import (
     ItemLeaderboardStore,
     LoginAlertStore,
     rebuild_url_leaderboards,
     url_leaderboard_table,
 )
-from clicktide.plans.ingest import InvalidLineError, Landing, load_files
+from clicktide.plans.ingest import ChangedFileError, InvalidLineError, Landing, load_files
 from clicktide.sources import tables
 from clicktide.sources.feeds import BEHAVIORS, LOGINS, ORDERS
 from clicktide.sources.lines import ACCESS_LOG, BEHAVIOR_CSV
@@ -77,6 +79,22 @@ def test_a_late_load_lifts_an_item_and_leaves_other_periods_alone(spark, tmp_pat
     assert files_in(other_period) == untouched
 
 
+def test_a_load_ranks_only_the_windows_that_it_touches(spark, tmp_path, monkeypatch):
+    def views(times):
+        return BEHAVIORS.from_rows(spark, [(0, 1, 1, 1, "pv", time) for time in times])
+
+    def watched_top_n(counts, *arguments):
+        ranked.extend(rows_of(counts, "window_end_ms"))
+        return top_n(counts, *arguments)
+
+    store, ranked = ItemLeaderboardStore(spark, str(tmp_path)), []
+    store.merge("a", views(range(0, 30_000, 300)))
+    monkeypatch.setattr(incremental, "top_n", watched_top_n)
+    store.merge("b", views([9000]))
+    assert ranked == [(end * 300_000,) for end in range(31, 43)]
+    assert store.leaderboards.read().count() == 111
+
+
 def test_alerts_are_inserted_updated_and_deleted(spark, tmp_path):
     def merge(load, *rows):
         logins = [(seq, user, None, kind, time) for seq, user, kind, time in rows]
@@ -108,7 +126,7 @@ def test_a_stray_old_login_does_not_rewrite_the_days_in_between(spark, tmp_path)
 def test_an_order_row_follows_its_newest_event_whatever_arrives_late(spark, tmp_path):
     def merge(load, *rows):
         store.merge(load, ORDERS.from_rows(spark, rows))
-        return rows_of(store.table.read(), "event_count", "last_type", "status")
+        return rows_of(store.read(), "event_count", "last_type", "status")
 
     store = OrderStatusStore(spark, str(tmp_path))
     assert merge("a", (1, 1, "pay", DAY + 5)) == [(1, "pay", "no_create")]
@@ -117,6 +135,41 @@ def test_an_order_row_follows_its_newest_event_whatever_arrives_late(spark, tmp_
     assert merge("b", *late_create) == [(3, "ship", "success")]
 
 
+def test_an_event_of_the_next_period_settles_a_create(spark, tmp_path):
+    store = OrderStatusStore(spark, str(tmp_path))
+    loads = [(1, 1, "create", DAY - 1), (2, 1, "pay", DAY + 898), (3, 1, "modify", DAY - 3600)]
+    statuses = []
+    for event in [*loads, (4, 1, "cancel", DAY)]:
+        store.merge(str(event[0]), ORDERS.from_rows(spark, [event]))
+        statuses.append(store.read().first().status)
+    assert statuses == ["timeout", "success", "success", "interrupted"]
+
+
+def test_a_small_batch_of_orders_reads_none_of_the_older_history(spark, tmp_path):
+    store = OrderStatusStore(spark, str(tmp_path))
+    store.merge("a", ORDERS.from_rows(spark, [(n, n, "create", n * 3000) for n in range(9)]))
+    history = {path: path.read_bytes() for path in files_in(tmp_path) if "staged" not in path.parts}
+    for path in history:
+        path.write_bytes(b"deliberately corrupted, so that reading it fails")
+    store.merge("b", ORDERS.from_rows(spark, [(9, 1, "ship", DAY)]))
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert rows_of(store.read().where("order_id = 1")) == [(1, 2, "ship", DAY, "timeout")]
+
+
+def test_a_backfill_of_dated_logs_skips_other_days(spark, tmp_path):
+    logs = {day: tmp_path / "logs" / f"event_date=2025-03-0{day}" for day in (1, 2, 3, 4)}
+    for day, folder in logs.items():
+        folder.mkdir(parents=True)
+        (folder / "a.log").write_text(f"::1 - - {day}/3/2025:23:59:40 +0000 GET /{day}\n")
+    for day in (1, 4):
+        (logs[day] / "b.log.gz").write_text("deliberately corrupted, so that reading it fails")
+    third = date(2025, 3, 3)
+    batch.backfill_hot_urls(spark, str(tmp_path / "logs"), str(tmp_path), third, third)
+    boards = url_leaderboard_table(spark, str(tmp_path)).read()
+    assert rows_of(boards.groupBy("url").count()) == [("/2", 9), ("/3", 3)]
+
+
 def test_a_rebuild_replaces_only_its_dates_and_sees_across_midnight(spark, tmp_path):
     def rebuild(url, time, first, last):
         lines = ACCESS_LOG.raw.from_rows(spark, [(f"::1 - - {time} +0000 GET {url}",)])
@@ -152,6 +205,24 @@ def test_each_file_is_loaded_once(spark, tmp_path, inbox, landing):
     assert (tmp_path / "landing" / "records" / "event_date=1970-01-02").is_dir()
 
 
+def test_a_rotated_log_loads_each_line_once(spark, inbox, landing):
+    for turn in (1, 22, 333):
+        (inbox / "log").write_text(f"1,2,3,pv,{turn}\n")
+        assert load_files(spark, str(inbox), landing) == 1
+        (inbox / "log").replace(inbox / "log.1")
+        assert load_files(spark, str(inbox), landing) == 0
+    assert rows_of(landing.records(spark), "event_time") == [(1,), (22,), (333,)]
+
+
+def test_a_file_that_changed_in_place_is_refused(spark, inbox, landing):
+    (inbox / "log").write_text("1,2,3,pv,1\n")
+    load_files(spark, str(inbox), landing)
+    (inbox / "log").write_text("1,2,3,pv,1\n1,2,3,pv,2\n")
+    with pytest.raises(ChangedFileError, match="inbox/log"):
+        load_files(spark, str(inbox), landing)
+    assert rows_of(landing.records(spark), "event_time") == [(1,)]
+
+
 def test_a_load_that_was_stopped_is_finished_by_the_next(spark, inbox, landing, monkeypatch):
     (inbox / "a.csv").write_text("1,2,3,pv,0\n")
     with monkeypatch.context() as patch, pytest.raises(OSError):

@@ -1,25 +1,22 @@
 """When live jobs emit, what they do with late rows, what they forget, and how they recover."""
 
 import logging
+import re
 from contextlib import nullcontext
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from clicktide.jobs import stream
-from clicktide.session import ROCKSDB_STATE
+from clicktide.session import SHUFFLE_PARTITIONS
 from clicktide.sources.feeds import BEHAVIORS, LOGINS, ORDERS, REQUESTS
 from clicktide.sources.sinks import Sink
 from clicktide.streaming import ordering
 from clicktide.streaming.dashboard import REVISION_SCHEMA, current_boards, revision_sink
-from clicktide.streaming.runs import (
-    IDLE_BATCHES,
-    InputEndedError,
-    StreamRun,
-    Until,
-    dropped_as_late,
-    running,
-)
+from clicktide.streaming.replay import History, replay
+from clicktide.streaming.runs import IDLE_BATCHES, InputEndedError, StreamRun, Until, running
+from clicktide.streaming.serving import OrderStatusStore, url_count_table
+from clicktide.streaming.windows import LATENESS_SCHEMA
 from tests.support import Inbox, LiveJob, rows_of
 
 
@@ -43,42 +40,46 @@ def test_a_report_comes_once_when_any_line_passes_its_window(spark, tmp_path):
     job = LiveJob(spark, tmp_path, stream.hot_items, window="10 minutes")
     job.feed("1,10,1,pv,0", "not a record", "1,10,1,buy,299")
     assert job.delivered("reports", "window_end_ms bigint") == []
-    queries = job.feed("1,10,1,buy,300")
+    job.feed("1,10,1,buy,300")
     assert job.delivered("reports", "window_end_ms bigint") == [(300_000,)]
-    assert state_rows(queries["reports"]) == 1
+    assert spark.read.parquet(f"{job.checkpoint}/carried/b/panes").count() == 1
     job.lose_last_commit()
-    queries = job.finish()
+    job.finish()
     assert job.delivered("reports", "window_end_ms bigint") == [(300_000,), (600_000,)]
     assert job.delivered("rejected", "line string") == [("not a record",)]
-    assert state_rows(queries["reports"]) == 0
+    assert spark.read.parquet(f"{job.checkpoint}/carried/a/panes").isEmpty()
 
 
-def test_a_late_request_counts_only_in_open_windows_and_is_reported(spark, tmp_path, caplog):
+def test_late_requests_count_only_in_open_windows_and_are_accounted_for(spark, tmp_path, caplog):
     job = LiveJob(spark, tmp_path, stream.url_counts, REQUESTS)
     job.feed(request(1, 55_999, None))
     with caplog.at_level(logging.WARNING):
-        queries = job.feed(request(2, 0, "/late"))
-    assert sum(dropped_as_late(queries["counts"]).values()) == 10
-    assert "dropped 10 late rows" in caplog.text
+        job.feed(*(request(2, 0, "/late") for _ in range(1000)), request(3, -90_000, "/lost"))
+    assert "1001 late rows missed 10012 windows" in caplog.text
+    job.lose_last_commit()
     job.finish()
-    assert job.delivered("counts", "window_end_ms bigint") == [(55_000,), (60_000,)]
+    assert job.delivered("lateness", LATENESS_SCHEMA) == [(0, 0, 0), (0, 0, 0), (1001, 1, 10_012)]
+    counts = job.delivered("counts", "window_end_ms bigint, request_count bigint")
+    assert counts == [(55_000, 1000), (60_000, 1000)]
 
 
 def test_an_order_is_settled_as_soon_as_the_stream_has_passed(spark, tmp_path):
-    job = LiveJob(spark, tmp_path, stream.order_timeouts, ORDERS, ROCKSDB_STATE)
+    job = LiveJob(spark, tmp_path, stream.order_timeouts, ORDERS)
     job.feed((1, 1, "create", 0), (2, 2, "create", 0), (3, 2, "pay", 5), (4, None, "ship", 899))
     assert job.delivered("successes", "order_id bigint") == [(2,)]
     assert job.delivered("timeouts", "order_id bigint") == []
     queries = job.feed((5, None, "ship", 901))
     assert job.delivered("timeouts", "order_id bigint") == [(1,)]
     assert state_rows(queries["outcomes"]) == 0
+    assert "rocksdbGetCount" in queries["outcomes"].lastProgress.stateOperators[0].customMetrics
     assert spark.read.parquet(f"{job.checkpoint}/carried/b/waiting").isEmpty()
 
 
-def test_disorder_within_the_delay_is_sorted_and_beyond_it_dropped(spark, tmp_path):
+def test_disorder_within_the_delay_is_sorted_and_beyond_it_dropped(spark, tmp_path, caplog):
     job = LiveJob(spark, tmp_path, stream.consecutive_fails, LOGINS, delay="10 seconds")
     job.feed(fail(1, 91), fail(2, 88, user=2), fail(3, 99, user=3), fail(4, 100, user=3))
     job.feed(fail(5, 90), fail(6, 89, user=2), (7, 3, None, "success", 99))
+    assert "dropped 1 late state rows" in caplog.text
     job.finish()
     assert job.delivered("alerts", "seq bigint, first_seq bigint") == [(1, 5)]
 
@@ -142,7 +143,7 @@ def test_a_running_job_alerts_without_being_restarted(spark, tmp_path):
 
 
 def test_a_pause_of_exactly_the_gap_continues_a_session_across_batches(spark, tmp_path):
-    job = LiveJob(spark, tmp_path, stream.sessions, BEHAVIORS, ROCKSDB_STATE)
+    job = LiveJob(spark, tmp_path, stream.sessions, BEHAVIORS)
     schema = "start_time bigint, end_time bigint, buy_count bigint"
     job.feed(action(1, 0), action(2, 1800, user=None))
     job.feed(action(3, 1800, "buy"), action(4, 3601))
@@ -168,6 +169,18 @@ def test_a_replayed_batch_appends_its_new_records_again(spark, tmp_path):
     assert job.delivered("records", "event_time bigint") == [(6,)]
 
 
+def test_copies_are_removed_when_the_clock_has_gone_back(spark, tmp_path):
+    job = LiveJob(spark, tmp_path, stream.dedup_behaviors, BEHAVIORS, {IDLE_BATCHES: "false"})
+    job.feed(action(1, 5))
+    job.feed(action(2, 5))
+    job.lose_last_commit()
+    offsets = job.checkpoint / "records" / "offsets" / "1"
+    offsets.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "1", offsets.read_text()))
+    offsets.with_name(".1.crc").unlink()
+    job.run(Until.CAUGHT_UP)
+    assert job.delivered("records", "event_time bigint") == [(5,)]
+
+
 def test_address_boards_close_on_a_quiet_stream(spark, tmp_path):
     job = LiveJob(spark, tmp_path, stream.alert_addresses, LOGINS)
     job.feed(fail(1, 0), fail(2, 1), (3, None, None, "success", 900))
@@ -175,36 +188,99 @@ def test_address_boards_close_on_a_quiet_stream(spark, tmp_path):
     assert closed == [(300_000, 1), (600_000, 1), (900_000, 1)]
 
 
+@pytest.mark.parametrize("restarts", [False, True])
 @pytest.mark.parametrize("ahead", ["logins", "behaviors"])
-def test_either_stream_may_run_ahead(spark, tmp_path, ahead):
+def test_either_stream_may_run_ahead(spark, tmp_path, ahead, restarts):
     inboxes = {
         "logins": Inbox(tmp_path / "logins", LOGINS),
         "behaviors": Inbox(tmp_path / "behaviors", BEHAVIORS),
     }
     rows = {
-        "logins": [fail(1, 10), fail(2, 11), fail(3, 500_000)],
+        "logins": [fail(1, 10), fail(2, 11), fail(3, 500_000, user=None)],
         "behaviors": [action(n, time, "buy") for n, time in enumerate([10, 11, 86_411, 500_000])],
     }
     (behind,) = inboxes.keys() - {ahead}
     run = StreamRun(str(tmp_path / "checkpoint"))
-    paths = (inbox.path for inbox in inboxes.values())
-    with running(stream.purchases_after_alerts(spark, run, *paths, str(tmp_path))) as catch_up:
-        for feed in (ahead, behind):
-            inboxes[feed].deliver(*rows[feed])
-            catch_up()
+    paths = [inbox.path for inbox in inboxes.values()]
+    for feeds in [[ahead], [behind]] if restarts else [[ahead, behind]]:
+        with running(stream.purchases_after_alerts(spark, run, *paths, str(tmp_path))) as catch_up:
+            for feed in feeds:
+                inboxes[feed].deliver(*rows[feed])
+                catch_up()
     flagged = spark.read.parquet(str(tmp_path / "purchases"))
     assert rows_of(flagged, "buy_time", "alert_count", "last_alert_time") == [(11, 1, 11)]
 
 
-def test_the_dashboard_revises_open_windows_until_they_close(spark, tmp_path):
-    def leaders():
-        boards = current_boards(revision_sink(str(job.output)).read(spark, REVISION_SCHEMA))
-        return rows_of(boards, "window_end_ms", "item_id", "view_count", "is_final")
+def leaders(job):
+    boards = current_boards(revision_sink(str(job.output)).read(job.spark, REVISION_SCHEMA))
+    return rows_of(boards, "window_end_ms", "item_id", "view_count", "is_final")
 
+
+def test_the_dashboard_revises_open_windows_until_they_close(spark, tmp_path):
     job = LiveJob(spark, tmp_path, stream.item_dashboard, BEHAVIORS, top=1)
     job.feed(action(1, 10, item=5), action(2, 20, "fav"))
-    assert leaders() == [(300_000 * n, 5, 1, False) for n in range(1, 13)]
+    assert leaders(job) == [(300_000 * n, 5, 1, False) for n in range(1, 13)]
     job.feed(action(3, 310, item=6), action(4, 310, item=6), action(5, 320, "fav"))
-    assert leaders()[:2] == [(300_000, 5, 1, True), (600_000, 6, 2, False)]
+    assert leaders(job)[:2] == [(300_000, 5, 1, True), (600_000, 6, 2, False)]
+    job.finish()
+    assert [is_final for *_, is_final in leaders(job)] == [True] * 13
+
+
+def test_the_dashboard_counts_views_that_come_out_of_order(spark, tmp_path):
+    job = LiveJob(spark, tmp_path, stream.item_dashboard, BEHAVIORS, top=1)
+    job.feed(action(1, 100, item=5))
+    job.feed(*(action(seq, seq, item=6) for seq in (90, 91, 92)), action(2, 300, "fav"))
+    job.feed(*(action(seq, seq, item=7) for seq in range(10, 14)))
     job.finish()
-    assert [is_final for *_, is_final in leaders()] == [True] * 13
+    assert leaders(job)[:2] == [(300_000, 6, 3, True), (600_000, 7, 4, True)]
+
+
+def test_a_long_delay_does_not_hold_the_dashboard_back(spark, tmp_path):
+    job = LiveJob(spark, tmp_path, stream.item_dashboard, BEHAVIORS, top=1, delay="15 minutes")
+    job.feed(action(1, 10, item=5), action(2, 800, item=6))
+    assert leaders(job)[0] == (300_000, 5, 1, False)
+
+
+def output_of_two_checkpoints(spark, folder, job, feed, *deliveries):
+    for number, rows in enumerate(deliveries):
+        inbox = Inbox(folder / f"inbox{number}", feed)
+        inbox.deliver(*rows)
+        run = StreamRun(str(folder / f"checkpoint{number}"), Until.END_OF_INPUT, throttled=False)
+        job(spark, run, inbox.path, str(folder))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "event", "name"),
+    [(stream.login_bursts, LOGINS, fail, "alerts"), (stream.sessions, BEHAVIORS, action, "sessions")],
+)
+def test_a_new_checkpoint_adds_to_an_output(spark, tmp_path, job, feed, event, name):
+    deliveries = ([event(1, 0, user=user), event(2, 1, user=user)] for user in (1, 2))
+    output = output_of_two_checkpoints(spark, tmp_path, job, feed, *deliveries)
+    assert rows_of(spark.read.parquet(f"{output}/{name}"), "user_id") == [(1,), (2,)]
+
+
+def test_a_new_checkpoint_adds_to_the_url_counts(spark, tmp_path):
+    deliveries = [request(1, 0, "/")], [request(2, 0, "/")]
+    output = output_of_two_checkpoints(spark, tmp_path, stream.serve_url_counts, REQUESTS, *deliveries)
+    assert rows_of(url_count_table(spark, output).read(), "request_count") == [(2,)]
+
+
+def test_a_new_checkpoint_adds_to_the_order_status(spark, tmp_path):
+    deliveries = [(1, 1, "create", 0)], [(2, 1, "pay", 5)]
+    output = output_of_two_checkpoints(spark, tmp_path, stream.serve_order_status, ORDERS, *deliveries)
+    assert rows_of(OrderStatusStore(spark, output).read()) == [(1, 2, "pay", 5, "success")]
+
+
+def test_a_replay_has_the_loads_and_partitions_that_were_asked_for(spark, small_data):
+    session, partitions = spark.newSession(), []
+    session.conf.set(SHUFFLE_PARTITIONS, 999)
+
+    def job(rows, _, run):
+        def note(batch, _):
+            partitions.append(batch.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+        return run.start(session, noted=rows.writeStream.foreachBatch(note))
+
+    replay(job, History.as_arrived(LOGINS, session, small_data), loads=5)
+    assert partitions == ["999"] * 5
