@@ -2,7 +2,8 @@
 
 Normal browsing is learned from the clients themselves, as the median and the spread of a few
 traits. Quantiles over clients, each counted once, are not moved by the few that send most requests.
-Being active all day is not a trait, because an office behind one address is that too.
+Being busy or active all day is not a trait, because an office behind one address is that too. A
+burst is therefore measured against the client's own mean rate.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from clicktide.functions.text import url_path
 from clicktide.functions.time import MINUTE
 from clicktide.plans.urls import url_leaderboards, with_url
 from clicktide.sources.feeds import EVENT_MS, REQUESTS
-from clicktide.sources.folders import materialize
+from clicktide.sources.folders import materialize, temporary_folder
 
 # Higher is more suspicious for every trait. Its spread is never taken to be below the given value,
 # so that a trait in which nearly all clients agree does not turn a trifle into an anomaly.
@@ -35,14 +36,13 @@ _DOUBT = 10
 _SIGMAS_TO_P90 = 1.2816
 
 
-def client_traits(requests: DataFrame) -> DataFrame:
+def _client_traits(requests: DataFrame, scratch: str) -> DataFrame:
     """Per ``ip``: its ``request_count`` and the traits that anomalies are scored on."""
     pages = with_url(requests).where(F.isnotnull("ip")).withColumn("path", url_path(F.col("url")))
     is_odd = ~F.col("method").isin(*_USUAL_METHODS)
-    visits = materialize(
-        pages.groupBy("ip", "path").agg(F.count("*").alias("n"), F.count_if(is_odd).alias("odd"))
-    )
-    audiences = materialize(visits.groupBy("path").agg(F.count("*").alias("clients")))
+    uses = F.count("*").alias("n"), F.count_if(is_odd).alias("odd")
+    visits = materialize(pages.groupBy("ip", "path").agg(*uses), scratch)
+    audiences = materialize(visits.groupBy("path").agg(F.count("*").alias("clients")), scratch)
     (widest_audience,) = audiences.select(F.max("clients")).first()
     is_obscure = F.col("clients") - 1 <= F.lit(widest_audience) * _OBSCURE_PATH_SHARE
 
@@ -59,12 +59,11 @@ def client_traits(requests: DataFrame) -> DataFrame:
             share(F.sum("odd")).alias("odd_methods"),
         )
     )
-    timing = (
-        pages.groupBy("ip", EVENT_MS.floor(MINUTE))
-        .count()
-        .groupBy("ip")
-        .agg(F.log(F.max("count")).alias("burstiness"))
-    )
+    minute = EVENT_MS.floor(MINUTE).alias("minute")
+    by_minute = materialize(pages.groupBy("ip", minute).agg(F.count("event_ms").alias("n")), scratch)
+    (minutes,) = by_minute.select(F.count_distinct("minute")).first()
+    burstiness = F.log1p(F.max("n")) - F.log1p(F.sum("n") / max(minutes, 1))
+    timing = by_minute.groupBy("ip").agg(burstiness.alias("burstiness"))
     return choices.join(timing, "ip")
 
 
@@ -74,7 +73,12 @@ def score_clients(requests: DataFrame) -> DataFrame:
     ``score`` is the distance above the normal client, in robust standard deviations, and ``reason``
     is the trait that adds most to it.
     """
-    traits = materialize(client_traits(requests))
+    with temporary_folder(requests.sparkSession, "traits") as scratch:
+        traits = materialize(_client_traits(requests, scratch), scratch)
+        return materialize(_scores(traits))
+
+
+def _scores(traits: DataFrame) -> DataFrame:
     normal = traits.select(*(F.percentile_approx(t, [0.5, 0.9]).alias(t) for t in _LEAST_SPREAD))
     quantiles = normal.first()
 
@@ -104,5 +108,5 @@ def client_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_urls_of_usual_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL leaderboards without the requests of clients that are scored as unusual."""
     requests = REQUESTS.load(spark, data_dir)
-    unusual = materialize(score_clients(requests).where("is_unusual").select("ip"))
+    unusual = score_clients(requests).where("is_unusual").select("ip")
     return url_leaderboards(requests.join(unusual, "ip", "left_anti"))

@@ -11,7 +11,7 @@ from clicktide.operators.graphs import connected_components
 from clicktide.operators.sequences import Timeline, label_runs, match_sequence
 from clicktide.operators.throttle import throttle
 from clicktide.sources.feeds import EVENT_TIME, LOGINS, REQUESTS
-from clicktide.sources.folders import materialize, scratch_folder
+from clicktide.sources.folders import materialize, scratch_folder, temporary_folder
 from clicktide.sources.sinks import Sink, subfolder
 
 LOGIN_LIMIT = "2 seconds"
@@ -149,19 +149,20 @@ def attack_rings(logins: DataFrame) -> DataFrame:
     as all pairs per address would, with one edge per link.
     """
     failures = logins.where(failed() & F.isnotnull("user_id") & ~F.col("ip").isin(*_NOT_AN_ADDRESS))
-    links = materialize(failures.select("user_id", "ip").distinct())
-    anchors = materialize(links.groupBy("ip").agg(F.min("user_id").alias("node")))
-    edges = links.join(anchors, "ip").select("user_id", "node").toDF("source", "target")
-    members = connected_components(edges)
-    rings = materialize(
-        members.join(anchors.groupBy("node").count(), "node", "left")
-        .groupBy("component")
-        .agg(
-            F.min("node").alias("ring_id"),
-            F.count("*").alias("ring_users"),
-            F.sum("count").alias("ring_ips"),
+    with temporary_folder(logins.sparkSession, "rings") as scratch:
+        links = materialize(failures.select("user_id", "ip").distinct(), scratch)
+        anchors = materialize(links.groupBy("ip").agg(F.min("user_id").alias("node")), scratch)
+        edges = links.join(anchors, "ip").select("user_id", "node").toDF("source", "target")
+        members = connected_components(edges)
+        rings = materialize(
+            members.join(anchors.groupBy("node").count(), "node", "left")
+            .groupBy("component")
+            .agg(
+                F.min("node").alias("ring_id"),
+                F.count("*").alias("ring_users"),
+                F.sum("count").alias("ring_ips"),
+            )
         )
-    )
     return members.join(rings, "component").drop("component").withColumnRenamed("node", "user_id")
 
 

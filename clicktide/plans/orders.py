@@ -94,23 +94,48 @@ def timeout_rates(judged: DataFrame, window: SlidingWindow = _RATE_WINDOW) -> Da
     )
 
 
+def settled_windows(
+    rates: DataFrame,
+    events: DataFrame,
+    window: SlidingWindow = _RATE_WINDOW,
+    within: Duration = PAYMENT_LIMIT,
+) -> DataFrame:
+    """The rates of the windows that the events cover in full, deadlines included.
+
+    An order that is still open where the data ends would otherwise look like a timeout.
+    """
+    start, end = events.select(F.min(EVENT_TIME.millis), F.max(EVENT_TIME.millis)).first()
+    limit = WINDOW_END_TIME.ticks(within)
+    return rates.where(F.col(WINDOW_END).between(F.lit(start) + window.size_ms, F.lit(end) - limit))
+
+
 def outages(
     rates: DataFrame,
     window: SlidingWindow = _RATE_WINDOW,
-    min_rate: float = 0.4,
+    alarm_rate: float = 0.4,
+    calm_rate: float = 0.3,
     min_creates: int = 20,
 ) -> DataFrame:
-    """Fold each unbroken series of windows with a high timeout rate into one incident."""
-    is_high = (F.col("timeout_rate") >= min_rate) & (F.col("created_count") >= min_creates)
+    """Fold windows with a high timeout rate into incidents.
+
+    An incident opens with a window of ``min_creates`` or more at the ``alarm_rate``. It lasts until
+    the rate falls below the lower ``calm_rate``, so that a wavering rate does not split it.
+    """
+    rate, end = F.col("timeout_rate"), F.col(WINDOW_END)
+    alarms = (rate >= alarm_rate) & (F.col("created_count") >= min_creates)
     adjacent = duration(window.slide) + MILLISECOND
+    first, last = F.min(F.when(alarms, end)), F.max(end)
     return (
-        label_runs(rates, Timeline((), WINDOW_END_TIME), is_high, adjacent)
-        .groupBy(F.col("run")[WINDOW_END].alias("first_end_ms"))
+        label_runs(rates, Timeline((), WINDOW_END_TIME), rate >= calm_rate, adjacent)
+        .groupBy("run")
         .agg(
-            F.max(WINDOW_END).alias("last_end_ms"),
-            F.count("*").alias("window_count"),
-            F.max("timeout_rate").alias("peak_timeout_rate"),
+            first.alias("first_end_ms"),
+            last.alias("last_end_ms"),
+            ((last - first) / window.slide_ms + 1).cast("bigint").alias("window_count"),
+            F.max(F.when(alarms, rate)).alias("peak_timeout_rate"),
         )
+        .where(F.isnotnull("first_end_ms"))
+        .drop("run")
     )
 
 
@@ -238,8 +263,9 @@ def order_timeout_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which at least 40% of an hour's orders timed out."""
-    return outages(materialize(order_timeout_rate(spark, data_dir)))
+    """The periods from when 40% of an hour's orders time out until fewer than 30% do."""
+    rates = settled_windows(order_timeout_rate(spark, data_dir), ORDERS.load(spark, data_dir))
+    return outages(materialize(rates))
 
 
 def unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:

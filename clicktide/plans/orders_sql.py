@@ -59,15 +59,20 @@ GROUP BY order_id, created
 """
 
 PAYMENT_OUTAGES = f"""
-WITH high AS (
-    SELECT *, window_end_ms - 300000 * row_number() OVER (ORDER BY window_end_ms) AS incident
+WITH raised AS (
+    SELECT *, timeout_rate >= 0.4 AND created_count >= 20 AS alarms,
+           window_end_ms - 300000 * row_number() OVER (ORDER BY window_end_ms) AS incident
     FROM ({ORDER_TIMEOUT_RATE})
-    WHERE timeout_rate >= 0.4 AND created_count >= 20
+    WHERE timeout_rate >= 0.3
+      AND window_end_ms >= (SELECT 1000 * (min(event_time) + 3600) FROM order_events)
+      AND window_end_ms <= (SELECT 1000 * (max(event_time) - 900) FROM order_events)
 )
-SELECT min(window_end_ms) AS first_end_ms, max(window_end_ms) AS last_end_ms,
-       count(*) AS window_count, max(timeout_rate) AS peak_timeout_rate
-FROM high
+SELECT min(window_end_ms) FILTER (alarms) AS first_end_ms, max(window_end_ms) AS last_end_ms,
+       (last_end_ms - first_end_ms) // 300000 + 1 AS window_count,
+       max(timeout_rate) FILTER (alarms) AS peak_timeout_rate
+FROM raised
 GROUP BY incident
+HAVING bool_or(alarms)
 """
 
 UNMATCHED_PAYMENTS = f"""

@@ -28,7 +28,7 @@ No3:  商品ID=30  浏览量=1
 
 """
 
-# This log and these logins are made up for the test. The last two log lines are invalid on purpose.
+# This log is made up for the test. Its last two lines are invalid on purpose.
 ACCESS_LOG = """\
 10.0.0.1 - - 17/05/2015:10:05:03 +0000 GET /a
 10.0.0.2 - bob 17/5/2015:10:05:04 +0800 POST /a
@@ -36,6 +36,8 @@ ACCESS_LOG = """\
 10.0.0.4 - - 32/05/2015:10:05:05 +0000 GET /b
 truncated line
 """
+
+# The sample logins and orders of FIXTURES.md.
 LOGIN_CSV = """\
 1,1,192.168.0.1,fail,1558430842
 2,1,192.168.0.2,fail,1558430843

@@ -143,7 +143,8 @@ def test_a_user_gets_fewer_items_only_if_no_more_exist(spark):
     assert all(offered[user].isdisjoint(items) for user, items in seen.items())
 
 
-def test_a_crawler_and_a_probe_are_kept_off_the_board_but_not_an_office(spark, tmp_path):
+@pytest.mark.parametrize("rate", [1, 10, 100])
+def test_a_crawler_and_a_probe_are_kept_off_the_board_but_not_an_office(spark, tmp_path, rate):
     shoppers = [
         (f"shopper{n}", n * 7000 + step * 20_000, "GET", f"/page{step * n % 9}")
         for n in range(150)
@@ -151,7 +152,7 @@ def test_a_crawler_and_a_probe_are_kept_off_the_board_but_not_an_office(spark, t
     ]
     crawler = [("crawler", step * 9000, "GET", f"/item{step}") for step in range(300)]
     probe = [("probe", step * 100, "OPTIONS", "/admin") for step in range(40)]
-    office = [("office", step * 15_000, "GET", f"/page{step % 9}") for step in range(900)]
+    office = [("office", n * 15_000 // rate, "GET", f"/page{n % 9}") for n in range(900 * rate)]
     clients = shoppers + office + crawler + probe
     rows = [(seq, ip, "-", *rest) for seq, (ip, *rest) in enumerate(clients)]
     write_feed(tmp_path, REQUESTS, rows)

@@ -14,9 +14,9 @@ from clicktide.plans.logins import (
     failure_runs,
     guessed_passwords,
 )
-from clicktide.plans.orders import judge_creates, outcomes_of
+from clicktide.plans.orders import judge_creates, outcomes_of, payment_outages
 from clicktide.sources.feeds import EVENT_TIME, LOGINS, ORDERS
-from tests.support import LiveJob, rows_of
+from tests.support import LiveJob, rows_of, write_feed
 
 # Events as type@second; then the positions that the burst and the pair detector report.
 LOGIN_CASES = [
@@ -151,3 +151,15 @@ def test_recent_events_include_the_same_second_but_not_the_limit(spark):
     counted = count_recent(asked, events, "key", EVENT_TIME, "n", "10 seconds")
     assert rows_of(counted, "event_time", "recent_count") == [(9, 0), (10, 3), (19, 3), (20, 0)]
     assert counted.where(F.col("event_time") == 19).first().last_time == 10
+
+
+def test_a_wavering_outage_is_one_incident_and_the_edges_of_the_data_are_none(spark, tmp_path):
+    def is_unpaid(minute):
+        wavering = 240 <= minute < 600 and minute % (3 if 360 <= minute < 480 else 2) == 0
+        return wavering or minute < 15 or minute >= 885
+
+    events = [(minute, "create", minute * 60) for minute in range(900)]
+    events += [(minute, "pay", minute * 60 + 1) for minute in range(900) if not is_unpaid(minute)]
+    write_feed(tmp_path, ORDERS, [(seq, *event) for seq, event in enumerate(events)])
+    (outage,) = payment_outages(spark, str(tmp_path)).collect()
+    assert (outage.first_end_ms / 60_000, outage.last_end_ms / 60_000) == (290, 620)

@@ -4,10 +4,19 @@ from types import SimpleNamespace
 
 import pytest
 
+from clicktide.models.anomalies import client_anomaly_scores
+from clicktide.models.takeover import account_takeover_scores
+from clicktide.operators.sequences import match_sequence
 from clicktide.plans import items, logins, quality
 from clicktide.session import with_settings
 from clicktide.sources.feeds import LOGINS, Feed, SchemaMismatchError
-from clicktide.sources.folders import exists, read_note, scratch_folder, temporary_folder
+from clicktide.sources.folders import (
+    exists,
+    list_names,
+    read_note,
+    scratch_folder,
+    temporary_folder,
+)
 from clicktide.sources.lines import ACCESS_LOG, BEHAVIOR_CSV, rejected_lines, valid_records
 from tests.awkward_data import ACCESS_ODDITIES, BEHAVIOR_ODDITIES, write_awkward_data
 from tests.support import write_feed
@@ -82,6 +91,24 @@ def test_a_detector_shuffles_even_keys_once(spark, capsys):
     assert plan.count("hashpartitioning") == 1
 
 
+def test_with_a_hot_key_a_long_pattern_scans_no_more_than_a_short_one(spark, awkward_data, capsys):
+    events, timeline = LOGINS.load(spark, awkward_data), logins.LOGINS_BY_USER
+    assert timeline.arrange(events).is_hot is not None
+    patterns = [match_sequence(events, timeline, [logins.failed()] * n, "1 hour") for n in (2, 6)]
+    for rows in (*patterns, logins.failure_runs(events)):
+        assert plan_of(rows, capsys).count("ReadSchema") == 2
+
+
+@pytest.mark.parametrize(
+    "query", [logins.login_attack_rings, client_anomaly_scores, account_takeover_scores]
+)
+def test_only_the_tables_that_a_result_reads_are_left_behind(spark, small_data, query):
+    root = scratch_folder(spark, "test").rpartition("/")[0]
+    before = set(list_names(spark, root))
+    files = " ".join(query(spark, small_data).inputFiles())
+    assert all(name in files for name in set(list_names(spark, root)) - before if "table" in name)
+
+
 def test_a_line_is_split_once_however_it_is_filtered(spark, small_data, capsys):
     records = valid_records(BEHAVIOR_CSV.parse(BEHAVIOR_CSV.raw.load(spark, small_data)))
     plan = plan_of(items.page_views(records), capsys)
