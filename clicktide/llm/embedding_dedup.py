@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.batches import MEBIBYTE, Batches, bounded
 from clicktide.llm.corpus import unique_rows
-from clicktide.llm.links import BLOCK_ROWS, Pairs, classes_of, compare_in_tiles, pairs_within
+from clicktide.llm.links import (
+    BLOCK_ROWS,
+    Pairs,
+    classes_of,
+    compare_in_tiles,
+    in_blocks,
+    pairs_within,
+)
 from clicktide.llm.scratch import workspace
 from clicktide.sources.folders import materialize
 
@@ -71,7 +78,8 @@ def near_duplicate_vectors(
 
         def compare(first: int) -> DataFrame:
             some = members.where(F.col("table").between(first, first + tables_per_pass - 1))
-            return compare_in_tiles(some.fillna({"blocks": 1}), _BUCKET, find_links)
+            some = in_blocks(some, F.coalesce("blocks", F.lit(1)))
+            return compare_in_tiles(some, _BUCKET, find_links)
 
         reports = [materialize(compare(first), folder) for first in tables[::tables_per_pass]]
         membership = rows.join(signed, ["label", "embedding"], "left")

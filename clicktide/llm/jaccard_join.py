@@ -7,8 +7,8 @@ After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join"
    Buckets that are still large are split again, and independent runs raise the recall.
 3. A small bucket is compared by brute force on the samples. A large one whose sets are mostly alike
    would not shrink, so all its sets become candidates at once.
-4. Candidates are verified on their whole texts. Connected candidates are verified together, so a
-   text is shuffled for that once, however many runs found it.
+4. Candidates are verified on their whole texts (``jaccard_links``). Connected candidates are
+   verified together, so a link is counted once, however many runs found it.
 """
 
 from __future__ import annotations
@@ -23,27 +23,28 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
-from clicktide.llm.batches import MEBIBYTE, Batches, bounded, flat_bytes, offsets_of
+from clicktide.llm.batches import MEBIBYTE, Batches, bounded, flat_bytes
 from clicktide.llm.corpus import texts_of
+from clicktide.llm.jaccard_links import verify_groups
 from clicktide.llm.links import (
     BLOCK_ROWS,
     Pairs,
     classes_of,
     compare_in_tiles,
+    in_blocks,
     linked_groups,
     pairs_within,
+    shared_buckets,
 )
 from clicktide.llm.scratch import join_to_texts, workspace
-from clicktide.llm.words import Words, mix
+from clicktide.llm.words import mix, text_shingles
 from clicktide.sources.folders import materialize
 
 _SAMPLES = 128
 _MAX_DEPTH = 8
 _PROBED_PAIRS = 5
-_BLOCK_BYTES = 2 * MEBIBYTE
-_MATRIX_COLUMNS = 8192
 
 
 @dataclass(frozen=True)
@@ -105,9 +106,10 @@ def jaccard_join(
         sets = materialize(_distinct_sets(embedded), folder)
         paths = Paths.for_recall(threshold, recall)
         candidates = linked_groups(_follow_paths(sets, paths, block_rows, folder), folder)
-        members = join_to_texts(texts, _with_blocks(candidates, sets, block_rows, folder), "id")
-        find_links = partial(_similar_texts, shingle_words=shingle_words, threshold=threshold)
-        reports = materialize(compare_in_tiles(members, ["component"], find_links), folder)
+        groups = candidates.toDF("id", "group").join(sets.select("id", "copies"), "id")
+        members = join_to_texts(texts, groups, "id")
+        reports = verify_groups(members, shingle_words, threshold, block_rows, folder)
+        reports = materialize(reports, folder)
         membership = embedded.join(sets, "digest", "left").select("member", "id", "copies")
         classes = materialize(classes_of(membership, reports, folder))
     kept = (F.col("member") == F.col("class_id")).alias("kept")
@@ -134,9 +136,9 @@ def _follow_paths(sets: DataFrame, paths: Paths, block_rows: int, folder: str) -
     small, ties = [], []
     for depth in range(1, _MAX_DEPTH + 1):
         children = _split(crowded, paths)
-        sizes = materialize(children.groupBy("bucket").count().where(F.col("count") > 1), folder)
+        sizes = materialize(shared_buckets(children, merge_up_to=block_rows), folder)
         shared = materialize(children.join(sizes, "bucket").join(samples, "id"), folder)
-        is_small = F.col("count") <= block_rows
+        is_small = F.col("size") <= block_rows
         small.append(shared.where(is_small))
         if sizes.where(~is_small).isEmpty():
             break
@@ -146,7 +148,7 @@ def _follow_paths(sets: DataFrame, paths: Paths, block_rows: int, folder: str) -
         final = materialize(final.where("final"), folder)
         ties.append(crowded.join(final, "bucket").select("id", "anchor"))
         crowded = crowded.join(final, "bucket", "anti")
-    members = reduce(DataFrame.union, small).withColumns({"copies": F.lit(1), "blocks": F.lit(1)})
+    members = in_blocks(reduce(DataFrame.union, small).withColumn("copies", F.lit(1)), F.lit(1))
     find_links = partial(_similar_samples, min_agreement=paths.min_agreement)
     compared = compare_in_tiles(members, ["bucket"], find_links).select("id", "anchor")
     return reduce(DataFrame.union, ties, compared)
@@ -177,28 +179,11 @@ def _mostly_alike(min_agreement: int) -> Column:
     return 2 * sum(map(is_alike, range(_PROBED_PAIRS))) > _PROBED_PAIRS
 
 
-def _with_blocks(candidates: DataFrame, sets: DataFrame, block_rows: int, folder: str) -> DataFrame:
-    members = candidates.join(sets.select("id", "copies", "n_bytes"), "id")
-    by_bytes = F.least(F.sum("n_bytes") / _BLOCK_BYTES, F.count("*") / 2)
-    blocks = F.ceil(F.greatest(F.count("*") / block_rows, by_bytes)).alias("blocks")
-    sizes = materialize(members.groupBy("component").agg(blocks), folder)
-    return members.join(sizes, "component").drop("n_bytes")
-
-
-def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of(texts)
-    shingles, bounds = words.shingles(shingle_words)
-    data, offsets = flat_bytes(texts)
-    for row in np.flatnonzero(words.counts == 0):
-        shingles[bounds[row]] = xxh3_64_intdigest(data[offsets[row] : offsets[row + 1]])
-    return shingles, bounds
-
-
 def _embed(batches: Batches, shingle_words: int, seed: int) -> Batches:
     """Sample the shingle that comes first in each of many random orders, and keep 16 bits of it."""
     orders = np.random.default_rng(seed).integers(1 << 32, size=_SAMPLES, dtype=np.uint32) | 1
     for batch in bounded(batches, MEBIBYTE // 2):
-        shingles, bounds = _shingles(batch["text"], shingle_words)
+        shingles, bounds = text_shingles(batch["text"], shingle_words)
         tokens = shingles.astype(np.uint32)
         firsts = [np.minimum.reduceat(tokens * order, bounds[:-1]) for order in orders]
         samples = mix(np.stack(firsts, axis=1).astype(np.uint64)).astype(np.uint16)
@@ -221,36 +206,3 @@ def _similar_samples(
     for left, right in pairs_within(bounds):
         alike = (samples[left] == samples[right]).sum(axis=1, dtype=np.uint8) >= min_agreement
         yield left[alike], right[alike]
-
-
-def _similar_texts(
-    batch: pa.RecordBatch, bounds: np.ndarray, shingle_words: int, threshold: float
-) -> Iterator[Pairs]:
-    shingles, offsets = _shingles(batch["text"], shingle_words)
-    sets = [_distinct(shingles[start:stop]) for start, stop in pairwise(offsets)]
-    for start, stop in pairwise(bounds):
-        sizes = np.array([len(tokens) for tokens in sets[start:stop]])
-        common = _intersections(np.concatenate(sets[start:stop]), sizes)
-        similarity = common / (sizes[:, None] + sizes - common)
-        left, right = np.nonzero(np.triu(similarity >= threshold, 1))
-        yield left + start, right + start
-
-
-def _distinct(tokens: np.ndarray) -> np.ndarray:
-    tokens = np.sort(tokens)
-    return tokens[np.append(True, tokens[1:] != tokens[:-1])]
-
-
-def _intersections(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many tokens each two of several sets share, as a product of their incidence matrix."""
-    order = np.argsort(tokens)
-    repeats = np.append(False, np.diff(tokens[order]) == 0)
-    is_shared = repeats | np.append(repeats[1:], False)
-    rows = np.searchsorted(offsets_of(sizes), order[is_shared], side="right") - 1
-    part, columns = np.divmod(np.cumsum(~repeats[is_shared]) - 1, _MATRIX_COLUMNS)
-    common = np.zeros((len(sizes), len(sizes)))
-    for start, stop in pairwise(offsets_of(np.bincount(part))):
-        incidence = np.zeros((len(sizes), columns[stop - 1] + 1), np.float32)
-        incidence[rows[start:stop], columns[start:stop]] = 1
-        common += incidence @ incidence.T
-    return common

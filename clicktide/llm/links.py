@@ -11,7 +11,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm.batches import MEBIBYTE, Batches, whole_groups
@@ -26,13 +26,36 @@ Pairs = tuple[np.ndarray, np.ndarray]
 FindLinks = Callable[[pa.RecordBatch, np.ndarray], Iterable[Pairs]]
 
 
+def shared_buckets(members: DataFrame, merge_up_to: int | None = None) -> DataFrame:
+    """``bucket, size`` of the buckets that hold two or more rows ``id, bucket``.
+
+    Close rows meet again and again, mostly with nobody else. Of the buckets with the very same ids
+    only the least is returned, unless they are larger than ``merge_up_to``.
+    """
+    size = F.col("size")
+    ids = F.struct(F.min("id"), F.bit_xor(F.xxhash64("id"))).alias("ids")
+    return (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("size"), ids)
+        .where(size > 1)
+        .groupBy("size", "ids", F.when(size > F.lit(merge_up_to), F.col("bucket")))
+        .agg(F.min("bucket").alias("bucket"))
+        .select("bucket", "size")
+    )
+
+
+def in_blocks(members: DataFrame, blocks: Column) -> DataFrame:
+    """Deal each group's rows into so many blocks, each of which is to meet all."""
+    return members.withColumns({"block": F.pmod(F.xxhash64("id"), blocks), "partners": blocks})
+
+
 def compare_in_tiles(members: DataFrame, group: Sequence[str], find_links: FindLinks) -> DataFrame:
-    """Reports ``id, links, anchor`` on the links inside groups of rows ``id, copies, blocks``.
+    """Reports ``id, links, anchor`` on the links inside groups of rows ``id, copies``.
 
-    A group is dealt into ``blocks`` parts and each pair of parts is one tile, so a huge group
-    keeps the whole cluster busy and no task holds much of it. ``find_links`` gets whole tiles and
-    their offsets, and returns the positions of linked rows. A link counts once for each of the
-    other row's ``copies``.
+    A row lies in a ``block`` of its group and meets the first ``partners`` blocks. Each such pair of
+    blocks is one tile, so a huge group keeps the whole cluster busy and no task holds much of it.
+    ``find_links`` gets whole tiles and their offsets, and returns the positions of linked rows. A
+    link counts once for each of the other row's ``copies``.
     """
     block, other = F.col("block"), F.col("other")
     low, high = F.least(block, other), F.greatest(block, other)
@@ -46,8 +69,8 @@ def compare_in_tiles(members: DataFrame, group: Sequence[str], find_links: FindL
                 yield _report(batch, *map(np.concatenate, zip(*found, strict=True)))
 
     return (
-        members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.where(F.col("partners") > 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
         .repartitionById(tasks, F.pmod(F.hash(*group) + F.col("tile"), F.lit(tasks)).cast("int"))
         .sortWithinPartitions(*tile)

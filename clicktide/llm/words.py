@@ -86,17 +86,21 @@ class Words:
         """The words from ``first`` up to ``stop``, joined by single spaces."""
         return b" ".join(self.folded[self.starts[first] : self.stops[stop - 1]].split())
 
-    def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all runs of ``size`` words inside a text, and each text's offset in them.
-
-        A text with fewer words has one shingle, of all its words.
-        """
-        counts = self.counts
-        firsts = self.bounds[:-1] + size * np.arange(len(counts))
-        padded = np.zeros(len(self.hashes) + size * len(counts), np.uint64)
-        padded[ranges(firsts, counts)] = self.hashes
-        n_shingles = np.maximum(counts - size + 1, 1)
-        return ngram_hashes(padded, size)[ranges(firsts, n_shingles)], offsets_of(n_shingles)
+
+def text_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all runs of ``size`` words inside a text, and each text's offset in them.
+
+    A text with fewer words has one shingle: of all its words or, if it has none, of its bytes.
+    """
+    words = Words.of(texts)
+    counts = words.counts
+    firsts = words.bounds[:-1] + size * np.arange(len(counts))
+    padded = np.zeros(len(words.hashes) + size * len(counts), np.uint64)
+    padded[ranges(firsts, counts)] = words.hashes
+    wordless = map(xxh3_64_intdigest, byte_strings(texts.filter(counts == 0)))
+    padded[firsts[counts == 0]] = np.fromiter(wordless, np.uint64)
+    n_shingles = np.maximum(counts - size + 1, 1)
+    return ngram_hashes(padded, size)[ranges(firsts, n_shingles)], offsets_of(n_shingles)
 
 
 def _hash_words(folded: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
