@@ -10,12 +10,14 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# RocksDB keeps stream state off the heap and spills it, so the state can outgrow memory.
+# RocksDB keeps stream state off the heap and spills it, so the state can outgrow memory. Keeping
+# count of its rows for the progress reports would cost a lookup for every write.
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _ONE_AT_A_TIME = threading.RLock()

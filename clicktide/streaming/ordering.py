@@ -23,7 +23,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clicktide.functions.time import Duration, EventTime
 from clicktide.operators.sequences import Timeline
-from clicktide.sources.folders import cached, list_names, make_folder
+from clicktide.sources.folders import list_names, make_folder, materialize, temporary_folder
 from clicktide.streaming.carryover import Carryover
 from clicktide.streaming.runs import TIMESTAMP, StreamRun, due_after
 
@@ -85,12 +85,14 @@ def judge_in_time_order(
     same output when a batch is replayed, and carry over the same names each time.
     """
 
-    def judge_batch(released: DataFrame, batch_id: int) -> None:
-        with cached(released):
+    def judge_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_folder(batch.sparkSession, "stretch") as scratch:
+            # A plan that uses a cached batch twice misses the cache and updates the state again.
+            released = materialize(batch, scratch)
             (through,) = released.select(F.max("_time")).first()
             if through is None:
                 return
-            carryover = Carryover.into(released.sparkSession, run, batch_id)
+            carryover = Carryover.into(batch.sparkSession, run, batch_id)
             judge(Stretch(released.where(F.isnotnull("_event")), through, carryover))
         carryover.commit(through=through)
 

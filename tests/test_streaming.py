@@ -11,7 +11,7 @@ from clicktide.jobs import stream
 from clicktide.session import SHUFFLE_PARTITIONS
 from clicktide.sources.feeds import BEHAVIORS, LOGINS, ORDERS, REQUESTS
 from clicktide.sources.sinks import Sink
-from clicktide.streaming import ordering
+from clicktide.streaming import windows
 from clicktide.streaming.dashboard import REVISION_SCHEMA, current_boards, revision_sink
 from clicktide.streaming.replay import History, replay
 from clicktide.streaming.runs import IDLE_BATCHES, InputEndedError, StreamRun, Until, running
@@ -108,11 +108,20 @@ def test_a_crash_before_or_after_the_output_loses_and_repeats_nothing(spark, tmp
 
 
 def test_a_batch_whose_cached_rows_are_lost_is_recomputed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ordering, "cached", nullcontext)
-    job = LiveJob(spark, tmp_path, stream.consecutive_fails, LOGINS)
-    job.feed(fail(0, 0), fail(1, 1), fail(2, 2))
-    job.feed(fail(3, 3), fail(4, 9))
-    assert job.delivered("alerts", "seq bigint") == [(1,), (2,), (3,)]
+    monkeypatch.setattr(windows, "cached", nullcontext)
+    job = LiveJob(spark, tmp_path, stream.url_counts, REQUESTS)
+    job.feed(request(1, 0, "/"), request(2, 6000, "/"))
+    job.feed(request(3, 7000, "/"), request(4, 11_000, "/"))
+    counts = job.delivered("counts", "window_end_ms bigint, request_count bigint")
+    assert counts == [(5000, 1), (10_000, 3)]
+
+
+def test_a_batch_updates_its_state_once_even_with_a_hot_key(spark, tmp_path):
+    job = LiveJob(spark, tmp_path, stream.consecutive_fails, LOGINS, {IDLE_BATCHES: "false"})
+    job.feed(*(fail(seq, seq) for seq in range(1000)))
+    queries = job.feed(fail(1000, 1000))
+    assert queries["alerts"].lastProgress.stateOperators[0].numRowsUpdated == 1
+    assert job.delivered("alerts", "seq bigint") == [(seq,) for seq in range(1, 999)]
 
 
 def test_an_ended_input_stays_ended(spark, tmp_path):
@@ -241,7 +250,7 @@ def test_a_long_delay_does_not_hold_the_dashboard_back(spark, tmp_path):
     assert leaders(job)[0] == (300_000, 5, 1, False)
 
 
-def output_of_two_checkpoints(spark, folder, job, feed, *deliveries):
+def after_new_checkpoint(spark, folder, job, feed, *deliveries):
     for number, rows in enumerate(deliveries):
         inbox = Inbox(folder / f"inbox{number}", feed)
         inbox.deliver(*rows)
@@ -252,23 +261,26 @@ def output_of_two_checkpoints(spark, folder, job, feed, *deliveries):
 
 @pytest.mark.parametrize(
     ("job", "feed", "event", "name"),
-    [(stream.login_bursts, LOGINS, fail, "alerts"), (stream.sessions, BEHAVIORS, action, "sessions")],
+    [
+        (stream.login_bursts, LOGINS, fail, "alerts"),
+        (stream.sessions, BEHAVIORS, action, "sessions"),
+    ],
 )
 def test_a_new_checkpoint_adds_to_an_output(spark, tmp_path, job, feed, event, name):
     deliveries = ([event(1, 0, user=user), event(2, 1, user=user)] for user in (1, 2))
-    output = output_of_two_checkpoints(spark, tmp_path, job, feed, *deliveries)
+    output = after_new_checkpoint(spark, tmp_path, job, feed, *deliveries)
     assert rows_of(spark.read.parquet(f"{output}/{name}"), "user_id") == [(1,), (2,)]
 
 
 def test_a_new_checkpoint_adds_to_the_url_counts(spark, tmp_path):
     deliveries = [request(1, 0, "/")], [request(2, 0, "/")]
-    output = output_of_two_checkpoints(spark, tmp_path, stream.serve_url_counts, REQUESTS, *deliveries)
+    output = after_new_checkpoint(spark, tmp_path, stream.serve_url_counts, REQUESTS, *deliveries)
     assert rows_of(url_count_table(spark, output).read(), "request_count") == [(2,)]
 
 
 def test_a_new_checkpoint_adds_to_the_order_status(spark, tmp_path):
     deliveries = [(1, 1, "create", 0)], [(2, 1, "pay", 5)]
-    output = output_of_two_checkpoints(spark, tmp_path, stream.serve_order_status, ORDERS, *deliveries)
+    output = after_new_checkpoint(spark, tmp_path, stream.serve_order_status, ORDERS, *deliveries)
     assert rows_of(OrderStatusStore(spark, output).read()) == [(1, 2, "pay", 5, "success")]
 
 
