@@ -21,8 +21,8 @@ def connected_components(edges: DataFrame, folder: str | None = None) -> DataFra
     """``node, component`` for each integer node with an edge ``source, target`` to another.
 
     A component is named after one of its nodes. Each pass merges every node into its neighbour with
-    the least priority, until no edge is left. Every other pass draws the priorities at random, which
-    shrinks even a long chain by a constant factor (Bögeholz, Brand and Todor, "In-database
+    the least priority, until no edge is left. Every other pass draws the priorities at random,
+    which shrinks even a long chain by a constant factor (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020). The others take the node itself, which folds a star around
     its least node at once. The result is a table in ``folder``, or else in shared scratch space.
     """
@@ -54,8 +54,15 @@ def _choose_representatives(edges: DataFrame, number: int) -> DataFrame:
 
 
 def _merge_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The edges between representatives.
+
+    Halfway, the edges of a hub are copies of one row. They are folded there, since they compress so
+    well that adaptive execution would not see their skew.
+    """
     return (
         edges.join(merge.toDF("source", "a"), "source")
+        .select("a", "target")
+        .distinct()
         .join(merge.toDF("target", "b"), "target")
         .where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target"))
