@@ -19,7 +19,7 @@ from clicktide.operators.reports import (
 from clicktide.operators.windows import WINDOW_END, SlidingWindow
 from clicktide.plans.items import ITEM_WINDOW, TOP_ITEMS, does
 from clicktide.plans.urls import TOP_URLS, URL_WINDOW
-from clicktide.sources.folders import scratch_folder
+from clicktide.sources.folders import materialize, scratch_folder, temporary_folder
 from clicktide.sources.lines import (
     ACCESS_LOG,
     BEHAVIOR_CSV,
@@ -40,6 +40,16 @@ class Leaderboard:
     top: int
     window: SlidingWindow
 
+    def keys_and_times(self, records: DataFrame, *more: Column | str) -> DataFrame:
+        """The time of every record, and the key of those that are counted."""
+        key = F.when(self.is_counted(), F.col(self.layout.key)).alias(self.layout.key)
+        return records.select(key, self.line_format.time.name, *more)
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """The ``keys_and_times`` of lines, with the ``line`` and ``reason`` of invalid ones."""
+        invalid_line = F.when(F.isnotnull("reason"), F.col("line")).alias("line")
+        return self.keys_and_times(self.line_format.parse(lines), invalid_line, "reason")
+
 
 HOT_ITEMS = Leaderboard(BEHAVIOR_CSV, lambda: does("pv"), ITEM_LAYOUT, TOP_ITEMS, ITEM_WINDOW)
 HOT_URLS = Leaderboard(ACCESS_LOG, lambda: F.lit(True), URL_LAYOUT, TOP_URLS, URL_WINDOW)
@@ -60,19 +70,16 @@ def publish_reports(
 ) -> None:
     """Print or store one report per window of the lines. A rerun replaces the earlier output.
 
-    Invalid lines go to the ``rejected_sink`` under ``rejected``, or else under ``output``.
+    Invalid lines go to the ``rejected_sink`` under ``rejected``, or else under ``output``. Each
+    line is read and parsed once.
     """
-    parsed = board.line_format.parse(lines)
-    rejected_sink(rejected or output).replace(rejected_lines(parsed))
-    ranked = sliding_top_n(
-        valid_records(parsed).where(board.is_counted()),
-        board.layout.key,
-        board.line_format.time,
-        board.window,
-        board.top,
-        board.layout.count,
-    )
-    report_sink(output).replace(render_reports(ranked, board.layout))
+    key, count, time = board.layout.key, board.layout.count, board.line_format.time
+    with temporary_folder(lines.sparkSession, "parsed") as scratch:
+        parsed = materialize(board.parse(lines), scratch)
+        rejected_sink(rejected or output).replace(rejected_lines(parsed))
+        counted = valid_records(parsed).where(F.isnotnull(key))
+        ranked = sliding_top_n(counted, key, time, board.window, board.top, count)
+        report_sink(output).replace(render_reports(ranked, board.layout))
 
 
 def _report_archived(spark: SparkSession, data_dir: str, board: Leaderboard) -> DataFrame:

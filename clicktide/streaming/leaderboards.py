@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicktide.functions.time import Duration
 from clicktide.operators.ranking import top_n
@@ -32,8 +31,8 @@ def follow_leaderboards(
 ) -> Queries:
     """Print or store, as rows, the leaderboard of each window of a stream of typed records."""
     rank = _rank_closed_windows(board, delay, run, leaderboard_sink(output).add)
-    writer = _keys_and_times(board, records, run).writeStream.foreachBatch(rank)
-    return run.start(records.sparkSession, leaderboards=writer)
+    rows = run.with_end_row(board.keys_and_times(records), board.line_format.time)
+    return run.start(records.sparkSession, leaderboards=rows.writeStream.foreachBatch(rank))
 
 
 def follow_reports(
@@ -58,16 +57,8 @@ def follow_reports(
             rejected_sink(rejected or output).add(rejected_lines(batch), batch_id)
             _rank_closed_windows(board, delay, run, publish)(valid_records(batch), batch_id)
 
-    invalid_line = F.when(F.isnotnull("reason"), F.col("line"))
-    parsed = board.line_format.parse(lines).withColumn("line", invalid_line)
-    writer = _keys_and_times(board, parsed, run, "line", "reason").writeStream
-    return run.start(lines.sparkSession, reports=writer.foreachBatch(sort_out))
-
-
-def _keys_and_times(board: Leaderboard, records: DataFrame, run: StreamRun, *more: str) -> DataFrame:
-    key, time = board.layout.key, board.line_format.time
-    counted_key = F.when(board.is_counted(), F.col(key)).alias(key)
-    return run.with_end_row(records.select(counted_key, time.name, *more), time)
+    rows = run.with_end_row(board.parse(lines), board.line_format.time)
+    return run.start(lines.sparkSession, reports=rows.writeStream.foreachBatch(sort_out))
 
 
 def _rank_closed_windows(
