@@ -106,6 +106,11 @@ class _File(NamedTuple):
     length: int
     modified_ms: int
 
+    @property
+    def version(self) -> tuple[int, int]:
+        """What a rename leaves unchanged."""
+        return self.length, self.modified_ms
+
 
 class _Listing:
     """The files at a path, of which those that earlier loads have noted are ticked off in order."""
@@ -114,20 +119,26 @@ class _Listing:
         self.spark = spark
         self.new = _files_at(spark, path)
         self.paths = {file.path for file in self.new}
-        self.by_version = {file[1:]: file for file in sorted(self.new)}
         self.overwritten: set[str] = set()
+        self.by_version: dict[tuple[int, int], list[_File]] = {}
+        for file in sorted(self.new):
+            self.by_version.setdefault(file.version, []).append(file)
 
     def recognise(self, noted: _File) -> _File:
         """Tick off a noted file, and return it under the name that it has now."""
-        now = noted if noted in self.new else self.by_version.get(noted[1:])
-        has_left = noted.path in self.paths or (now and not exists(self.spark, noted.path))
-        if now in self.new and has_left:
+        now = noted if noted in self.new else self._renamed(noted)
+        if now is not None:
             self.new.remove(now)
             self.overwritten.discard(noted.path)
-            return now
-        if noted.path in self.paths:
+        elif noted.path in self.paths:
             self.overwritten.add(noted.path)
-        return noted
+        return now or noted
+
+    def _renamed(self, noted: _File) -> _File | None:
+        alike = [file for file in self.by_version.get(noted.version, []) if file in self.new]
+        if alike and (noted.path in self.paths or not exists(self.spark, noted.path)):
+            return alike[0]
+        return None
 
 
 def _files_at(spark: SparkSession, path: str | list[str]) -> set[_File]:
