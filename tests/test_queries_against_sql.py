@@ -25,10 +25,12 @@ from clicktide.plans import (
     quality_sql,
     reports,
     reports_sql,
+    shoppers,
+    shoppers_sql,
     urls,
     urls_sql,
 )
-from clicktide.sources.feeds import EVENT_MS, EVENT_TIME
+from clicktide.sources.feeds import BEHAVIORS, EVENT_MS, EVENT_TIME
 from clicktide.streaming import behaviors as live_behaviors
 from clicktide.streaming import ingest as live_ingest
 from clicktide.streaming import leaderboards as live_leaderboards
@@ -84,6 +86,8 @@ STATEMENTS = {
     quality.feed_disorder_profile: quality_sql.FEED_DISORDER_PROFILE,
     reports.hot_items_report: reports_sql.HOT_ITEMS_REPORT,
     reports.hot_urls_report: reports_sql.HOT_URLS_REPORT,
+    shoppers.items_bought_together: shoppers_sql.ITEMS_BOUGHT_TOGETHER,
+    shoppers.user_retention_cohorts: shoppers_sql.USER_RETENTION_COHORTS,
     urls.url_window_counts: urls_sql.URL_WINDOW_COUNTS,
     urls.hot_urls: urls_sql.HOT_URLS,
     urls.hot_paths_by_clients: urls_sql.HOT_PATHS_BY_CLIENTS,
@@ -140,6 +144,11 @@ def test_on_empty_feeds(spark, empty_data, query):
     assert_matches_sql(query(spark, empty_data), STATEMENTS[query], empty_data)
 
 
+def test_baskets_that_are_paired_in_parts(spark, medium_data):
+    partners = shoppers.bought_together(BEHAVIORS.load(spark, medium_data), part_items=2)
+    assert assert_matches_sql(partners, shoppers_sql.ITEMS_BOUGHT_TOGETHER, medium_data) > 0
+
+
 def replay_with_disorder(job, *histories, loads=None):
     """Cut a history into four loads and, if the job allows a delay, mix rows up within it."""
     if "delay" in inspect.signature(job).parameters:
