@@ -60,7 +60,8 @@ def _client_traits(requests: DataFrame, scratch: str) -> DataFrame:
         )
     )
     minute = EVENT_MS.floor(MINUTE).alias("minute")
-    by_minute = materialize(pages.groupBy("ip", minute).agg(F.count("event_ms").alias("n")), scratch)
+    by_minute = pages.groupBy("ip", minute).agg(F.count("event_ms").alias("n"))
+    by_minute = materialize(by_minute, scratch)
     (minutes,) = by_minute.select(F.count_distinct("minute")).first()
     burstiness = F.log1p(F.max("n")) - F.log1p(F.sum("n") / max(minutes, 1))
     timing = by_minute.groupBy("ip").agg(burstiness.alias("burstiness"))

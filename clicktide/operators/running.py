@@ -158,7 +158,8 @@ class KeyedOrder:
         earlier = F.flatten(F.collect_list("_tail").over(self._key_window.rowsBetween(-count, -1)))
         rows = rows.withColumn("_number", F.row_number().over(inside))
         rows = self._stitch(rows, tails, F.slice(F.sort_array(earlier, asc=False), 1, count))
-        filled = (F.coalesce(F.get(name, n - 1), F.get("_beyond", n - rows["_number"])) for n in steps)
+        number = F.col("_number")
+        filled = (F.coalesce(F.get(name, n - 1), F.get("_beyond", n - number)) for n in steps)
         return rows.withColumn(name, F.array(*filled)).drop(_PIECE, "_number", "_beyond")
 
     def with_segment(
@@ -205,7 +206,7 @@ class KeyedOrder:
         return Window.partitionBy(*self.keys).orderBy(_PIECE)
 
     def _stitch(self, rows: DataFrame, per_piece: DataFrame, beyond: Column) -> DataFrame:
-        """Give the rows of each piece of a hot key a value from that piece's row, as ``_beyond``."""
+        """Give the rows of a hot key a value from the row of their piece, as ``_beyond``."""
         piece = F.struct(*self.keys, _PIECE)
         # One row per piece of a hot key, so _MAX_PIECES bounds the size of this broadcast.
         values = F.broadcast(per_piece.select(piece.alias("_of"), beyond.alias("_beyond")))

@@ -32,7 +32,7 @@ class Sink:
             replace_table(rows, self.folder, *self._splits)
 
     def add(self, rows: DataFrame, batch_id: int | str) -> None:
-        """Deliver one batch into subfolders of its ``batch_name``. A replay overwrites only those."""
+        """Deliver one batch into ``batch=<name>`` subfolders. A replay overwrites only those."""
         if self.folder is None:
             self._print(rows)
         else:

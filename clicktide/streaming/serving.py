@@ -62,8 +62,8 @@ class OrderStatusStore:
 
     An order's id says nothing about its age, so finding its stored row would mean searching all of
     history in every batch. An order is therefore stored as one summary per ``period`` in which it
-    has events, which for most orders is one. A batch reads and rewrites only the periods next to its
-    own events, and ``read`` folds an order's summaries into its current row.
+    has events, which for most orders is one. A batch reads and rewrites only the periods next to
+    its own events, and ``read`` folds an order's summaries into its current row.
     """
 
     spark: SparkSession

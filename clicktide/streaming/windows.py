@@ -1,8 +1,8 @@
 """Sliding window counts and leaderboards on streams.
 
-A streaming aggregation over sliding windows keeps and updates one row per key and window, twelve for
-the default windows. Here each batch is counted per key and pane, as tables are, and only the panes of
-open windows are carried on. They are spread over a window once, when it is wanted.
+A streaming aggregation over sliding windows keeps and updates one row per key and window, twelve
+for the default windows. Here each batch is counted per key and pane, as tables are, and only the
+panes of open windows are carried on. They are spread over a window once, when it is wanted.
 """
 
 from __future__ import annotations
@@ -60,15 +60,16 @@ class WindowCounter:
         placed = self.window.place(rows, self.time).groupBy(self.key, FIRST_END, LAST_END)
         with cached(placed.agg(F.count("*").alias(self.count), newest)) as fresh:
             clock = F.max("newest") - count_ticks(self.delay, MILLISECOND)
-            first_open = F.greatest(self.window.first_end(clock), F.lit(was_first))
-            lateness = self._lateness(open_from)
-            first_open, late, _, missed = fresh.select(first_open, *lateness).first()
+            now_first = F.greatest(self.window.first_end(clock), F.lit(was_first))
+            measures = self._lateness(open_from)
+            first_open, late, _, missed = fresh.select(now_first, *measures).first()
             if late:
                 _log.warning("batch %d: %d late rows missed %d windows", batch_id, late, missed)
             counted = fresh.where(F.isnotnull(self.key)).drop("newest")
             panes = carryover.with_carried("panes", counted).withColumn(FIRST_END, open_from)
             panes = panes.where(F.col(FIRST_END) <= F.col(LAST_END))
-            yield WindowStep(self, panes, first_open, first_open != was_first, fresh.select(lateness))
+            closes_windows = first_open != was_first
+            yield WindowStep(self, panes, first_open, closes_windows, fresh.select(measures))
             still_open = panes.where(F.col(LAST_END) >= F.lit(first_open))
             carryover.carry("panes", _merge_panes(still_open, self.key, self.count))
         carryover.commit(first_open=first_open)
