@@ -44,6 +44,7 @@ _POSITION_BITS = 32
 _NO_MERGE = 1 << 62
 _GONE = -1
 _LONGEST_IN_STEP = 64
+_SYMBOLS_PER_AGENDA = 1 << 18
 
 
 class PieceModel:
@@ -94,7 +95,13 @@ class PieceModel:
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.ListArray:
         """The piece ids of each text. Its key decides which merges are skipped."""
         symbols, bounds = self._symbols(texts)
-        _Agenda(self, symbols, bounds, keys, dropout).work_off()
+        start = 0
+        while start < len(symbols):
+            stop = self._next_word(symbols, start + _SYMBOLS_PER_AGENDA)
+            salts = keys + np.maximum(start - bounds[:-1], 0).view(np.uint64) * GOLDEN
+            inside = np.clip(bounds, start, stop) - start
+            _Agenda(self, symbols[start:stop], inside, salts, dropout).work_off()
+            start = stop
         left = np.flatnonzero(symbols != _GONE)
         return pa.ListArray.from_arrays(np.searchsorted(left, bounds), symbols[left].astype("i4"))
 
@@ -106,6 +113,15 @@ class PieceModel:
         is_null = ids.is_null().to_numpy(zero_copy_only=False)
         return pa.array([text.removeprefix(b" ") for text in texts], pa.binary(), mask=is_null)
 
+    def _next_word(self, symbols: np.ndarray, place: int) -> int:
+        """The first position after ``place`` that no piece spans, or the end."""
+        for start in range(place, len(symbols), _LONGEST_IN_STEP):
+            part = symbols[start : start + _LONGEST_IN_STEP + 1]
+            gaps = np.flatnonzero(self.pairs.get_indexer(part[:-1] * self.size + part[1:]) < 0)
+            if len(gaps):
+                return start + int(gaps[0]) + 1
+        return len(symbols)
+
     def _symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The id of each known character and of each byte of the others, after a leading space."""
         spaced = [text and b" " + text for text in byte_strings(texts)]
