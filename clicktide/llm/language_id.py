@@ -7,18 +7,15 @@ belongs to the language whose dictionary compresses it best (Benedetto, Caglioti
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterator, Mapping
 
-import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.llm.batches import MEBIBYTE, Batches, bounded, byte_strings
-from clicktide.llm.corpus import texts_of
+from clicktide.llm.batches import MEBIBYTE
+from clicktide.llm.corpus import unique_rows
 
 UNDETERMINED = "und"
 
@@ -41,7 +38,8 @@ def fit_languages(
     luck = (F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53).alias("luck")
     usable = labelled.where(F.isnotnull("lang") & _has_letter(F.col("text")))
     usable = usable.select(F.col("lang").cast("string"), F.col("text").cast("binary"), luck)
-    sizes = dict(usable.groupBy("lang").agg(F.approx_count_distinct("luck")).take(max_languages + 1))
+    distinct_texts = usable.groupBy("lang").agg(F.approx_count_distinct("luck"))
+    sizes = dict(distinct_texts.take(max_languages + 1))
     if len(sizes) > max_languages:
         raise ValueError(f"there are more than {max_languages} languages")
     if not sizes:
@@ -69,26 +67,37 @@ def identify_languages(
     min_margin: float = 0.02,
     level: int = 5,
 ) -> DataFrame:
-    """``doc_id, lang_pred, score, rejected`` for each document, from its whole text alone.
+    """The documents with ``lang_pred``, ``score`` and ``rejected``, in place of columns so named.
 
-    ``score`` is the margin: the share of the runner-up's compressed size that the winner saves, or
-    1 if only one language is known. A document is rejected if that is below ``min_margin``, but
-    still names its best language. Ties go to the language that sorts first.
+    They follow from the whole text alone. ``score`` is the margin: the share of the runner-up's
+    compressed size that the winner saves, or 1 if only one language is known. A document is
+    rejected if that is below ``min_margin``, but still names its best language. Ties go to the
+    language that sorts first.
 
     A text that is null or has no letter, and any text when no language is known, is ``und`` with
     score 0 and rejected. Ids follow ``unique_rows``, and no rows give no rows.
     """
     if sum(map(len, dictionaries.values())) > _MAX_MODEL_BYTES:
         raise ValueError(f"the dictionaries exceed {_MAX_MODEL_BYTES} bytes")
-    shared = documents.sparkSession.sparkContext.broadcast(dict(sorted(dictionaries.items())))
-    text = F.when(_has_letter(F.col("text")), F.col("text"))
-    classify = partial(_classify, dictionaries=shared, level=level)
-    return (
-        texts_of(documents)
-        .withColumn("text", text)
-        .mapInArrow(classify, "doc_id bigint, lang_pred string, score double")
-        .withColumn("rejected", F.isnull("lang_pred") | (F.col("score") < min_margin))
-        .fillna({"lang_pred": UNDETERMINED})
+    shared = documents.sparkSession.sparkContext.broadcast(dict(dictionaries))
+
+    @F.arrow_udf("lang string, margin double")
+    def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compressors = {lang: _compressor(text, level) for lang, text in shared.value.items()}
+        for texts in batches:
+            verdicts = [_verdict(_lower(text.as_py() or b""), compressors) for text in texts]
+            yield pa.array(verdicts, pa.struct({"lang": pa.string(), "margin": pa.float64()}))
+
+    text = F.when(_has_letter(F.col("text")), F.col("text").cast("binary"))
+    # Marked so that a filter on the result is not pushed below it, which would run it twice.
+    judged = unique_rows(documents).withColumn("score", classify.asNondeterministic()(text))
+    lang, margin = F.col("score.lang"), F.col("score.margin")
+    return judged.withColumns(
+        {
+            "lang_pred": F.coalesce(lang, F.lit(UNDETERMINED)),
+            "score": margin,
+            "rejected": lang.isNull() | (margin < min_margin),
+        }
     )
 
 
@@ -100,15 +109,6 @@ def _lower(text: bytes) -> bytes:
     return text.decode(errors="ignore").lower().encode()
 
 
-def _classify(batches: Batches, dictionaries: Broadcast, level: int) -> Batches:
-    compressors = {lang: _compressor(text, level) for lang, text in dictionaries.value.items()}
-    for batch in bounded(batches, 4 * MEBIBYTE):
-        verdicts = [_verdict(_lower(text), compressors) for text in byte_strings(batch["text"])]
-        langs, scores = zip(*verdicts, strict=True)
-        columns = [batch["doc_id"], pa.array(langs, pa.string()), np.array(scores, float)]
-        yield pa.record_batch(columns, ["doc_id", "lang_pred", "score"])
-
-
 def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     # The same search settings for all languages, whatever the sizes of their dictionaries.

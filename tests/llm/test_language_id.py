@@ -18,6 +18,11 @@ def prose(rng, lang, n_words):
     return " ".join(rng.choices(VOCABULARIES[lang], k=n_words))
 
 
+def verdicts_on(spark, texts, dictionaries):
+    judged = identify_languages(documents(spark, texts), dictionaries)
+    return rows_of(judged, "doc_id", "lang_pred", "score", "rejected")
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng = random.Random(1)
@@ -40,7 +45,7 @@ def test_whole_texts_decide_and_mixtures_are_rejected(spark, labelled):
     texts = [prose(rng, "bb", 8), prose(rng, "cc", 40).upper()]
     texts += [f"{prose(rng, 'aa', 2000)} {prose(rng, 'cc', 50_000)}"]
     texts += [f"{prose(rng, 'bb', 2000)} {prose(rng, 'cc', 2000)}", None, "", "12 + 3 = 15"]
-    found = rows_of(identify_languages(documents(spark, texts), fit_languages(labelled, 60)))
+    found = verdicts_on(spark, texts, fit_languages(labelled, 60))
     verdicts = [(lang, rejected) for _, lang, _, rejected in found]
     assert verdicts[:3] == [("bb", False), ("cc", False), ("cc", False)]
     assert verdicts[3] in [("bb", True), ("cc", True)]
@@ -56,7 +61,7 @@ def test_whole_texts_decide_and_mixtures_are_rejected(spark, labelled):
     ],
 )
 def test_ties_and_too_few_languages(spark, dictionaries, verdict):
-    assert rows_of(identify_languages(documents(spark, ["t"]), dictionaries)) == [(0, *verdict)]
+    assert verdicts_on(spark, ["t"], dictionaries) == [(0, *verdict)]
 
 
 def test_held_out_accuracy_does_not_rest_on_held_out_labels(spark, medium_data, tmp_path):
@@ -66,6 +71,6 @@ def test_held_out_accuracy_does_not_rest_on_held_out_labels(spark, medium_data,
     accuracy = F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))
     assert judged.where("held_out").select(accuracy).first()[0] > 0.96
     assert found.where(~F.col("score").between(0, 1)).isEmpty()
-    mislabelled = judged.withColumn("lang", F.when(F.col("held_out"), "xx").otherwise(F.col("lang")))
-    mislabelled.write.parquet(DOCUMENTS.path_in(str(tmp_path)))
+    wrong_label = F.when(F.col("held_out"), "xx").otherwise(F.col("lang"))
+    judged.withColumn("lang", wrong_label).write.parquet(DOCUMENTS.path_in(str(tmp_path)))
     assert rows_of(document_languages(spark, str(tmp_path))) == rows_of(found)
