@@ -1,9 +1,9 @@
 """From raw documents to training tokens, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns of the documents table and drop any others. In every stage, a row without a
-``doc_id`` is left out, rows that share one are one document, texts of any length are processed
-whole, and no rows give no rows.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
+the last return the columns of the documents table and drop any others. In every stage, a row
+without a ``doc_id`` is left out, rows that share one are one document, texts of any length are
+processed whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -29,8 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     ``lang`` is filled in with the predicted language.
     """
     docs = _documents(docs)
-    languages = identify_languages(docs, fit_languages(docs)).where(~F.col("rejected"))
-    kept = join_to_texts(docs, languages.select("doc_id", "lang_pred"), "doc_id")
+    kept = identify_languages(docs, fit_languages(docs)).where(~F.col("rejected"))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENTS.columns)
 
 
