@@ -66,7 +66,7 @@ def slice_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def offsets_of(counts: Sequence[int] | np.ndarray) -> np.ndarray:
-    """Where each of several stretches starts when they are put in a row, and where the last ends."""
+    """Where each of several stretches in a row starts, and where the last ends."""
     return np.append(0, np.cumsum(counts, dtype=np.int64))
 
 

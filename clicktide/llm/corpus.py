@@ -15,7 +15,13 @@ from clicktide.sources.feeds import Feed
 
 DOCUMENTS = Feed(
     "documents",
-    {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    {
+        "doc_id": "bigint",
+        "text": "string",
+        "lang": "string",
+        "source": "string",
+        "n_chars": "bigint",
+    },
 )
 EMBEDDINGS = Feed("embeddings", {"vec_id": "bigint", "embedding": "array<float>", "label": "int"})
 BENCHMARK = Feed("benchmark", {"item_id": "bigint", "text": "string"})

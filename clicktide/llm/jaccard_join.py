@@ -89,8 +89,8 @@ def jaccard_join(
 
     Two documents are linked if their sets of word shingles have a Jaccard similarity of at least
     ``threshold``, ties included. No link is false, and a pair right at the threshold is found with
-    probability ``recall`` or more. A class holds all that links connect and is named after its least
-    id; that document is kept. No task compares more than about twice ``block_rows`` texts.
+    probability ``recall`` or more. A class holds all that links connect and is named after its
+    least id; that document is kept. No task compares more than about twice ``block_rows`` texts.
 
     A text of fewer words than a shingle is one shingle, a text without words links only with equal
     texts, and a null text with nothing. Long texts are compared whole. Ids follow ``unique_rows``,
@@ -130,7 +130,7 @@ def _distinct_sets(embedded: DataFrame) -> DataFrame:
 
 
 def _follow_paths(sets: DataFrame, paths: Paths, block_rows: int, folder: str) -> DataFrame:
-    """Rows ``id, anchor`` that connect all candidates. The runs advance together, level by level."""
+    """Rows ``id, anchor`` that connect all candidates. All runs share each level's jobs."""
     samples = sets.select("id", "samples")
     crowded = samples.withColumn("bucket", F.explode(F.sequence(F.lit(1), F.lit(paths.runs))))
     small, ties = [], []

@@ -79,8 +79,8 @@ def _with_core(members: DataFrame, shingle_words: int, threshold: float, folder:
     def mark(batches: Batches) -> Batches:
         for batch in bounded(batches, MEBIBYTE):
             sets, centres = _shingle_sets(batch["text"], shingle_words), batch["centre"].to_pylist()
-            bounds = np.array(list(map(_least_similarity, sets, centres)))
-            yield batch.drop_columns("centre").append_column("in_core", pa.array(bounds > threshold))
+            in_core = [least > threshold for least in map(_least_similarity, sets, centres)]
+            yield batch.drop_columns("centre").append_column("in_core", pa.array(in_core))
 
     voters = (F.min_by("text", F.xxhash64("id", F.lit(draw))) for draw in range(_CENTRE_VOTERS))
     centres = members.groupBy("group").agg(F.array(*voters).alias("voters"))

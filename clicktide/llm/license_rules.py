@@ -47,7 +47,7 @@ def _rules(priority: int, table: str) -> tuple[Rule, ...]:
     return tuple(Rule(label, priority, pattern) for label, pattern in lines)
 
 
-# The most common statements. They come first, and reports count them even where they are suppressed.
+# The most common statements. They come first, and reports count them even if they are suppressed.
 BASE_RULES = _rules(
     FULL_NAME,
     """

@@ -1,9 +1,9 @@
 """Finding license statements in documents with ordered signature rules.
 
-Every rule names one keyword. A single pass over a text's words finds the keywords, and only the rules
-of a keyword are tried, on the few words around it. Most text thus meets no rule at all, and the cost
-stays linear in a text of any length. Everything is built from Spark's own functions and runs in the
-scan, without a shuffle.
+Every rule names one keyword. A single pass over a text's words finds the keywords, and only the
+rules of a keyword are tried, on the few words around it. Most text thus meets no rule at all, and
+the cost stays linear in a text of any length. Everything is built from Spark's own functions and
+runs in the scan, without a shuffle.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     A detection has the position of its ``rule``, that rule's ``label`` and ``priority``, the words
     from ``start`` up to ``stop``, and ``suppressed``. It is suppressed by an overlapping one of
     higher priority, and by one of equal priority that contains it; of two on the same words, the
-    earlier rule wins. ``labels`` are the sorted labels of the others, and ``score`` is their highest
-    priority as a share of 100, or 0.
+    earlier rule wins. ``labels`` are the sorted labels of the others, and ``score`` is their
+    highest priority as a share of 100, or 0.
 
     A null text has no words. Ids follow ``unique_rows``, and no rows give no rows.
     """

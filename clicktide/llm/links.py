@@ -52,10 +52,10 @@ def in_blocks(members: DataFrame, blocks: Column) -> DataFrame:
 def compare_in_tiles(members: DataFrame, group: Sequence[str], find_links: FindLinks) -> DataFrame:
     """Reports ``id, links, anchor`` on the links inside groups of rows ``id, copies``.
 
-    A row lies in a ``block`` of its group and meets the first ``partners`` blocks. Each such pair of
-    blocks is one tile, so a huge group keeps the whole cluster busy and no task holds much of it.
-    ``find_links`` gets whole tiles and their offsets, and returns the positions of linked rows. A
-    link counts once for each of the other row's ``copies``.
+    A row lies in a ``block`` of its group and meets the first ``partners`` blocks. Each such pair
+    of blocks is one tile, so a huge group keeps the whole cluster busy and no task holds much of
+    it. ``find_links`` gets whole tiles and their offsets, and returns the positions of linked rows.
+    A link counts once for each of the other row's ``copies``.
     """
     block, other = F.col("block"), F.col("other")
     low, high = F.least(block, other), F.greatest(block, other)

@@ -7,7 +7,7 @@ vocabulary of the corpus, and the background's counts are scaled to the size of
 Nothing is pruned, so the models are about as large as the corpus and no machine ever holds them.
 Documents are dealt into blocks and n-grams into as many shards. Each block sends its n-gram counts
 to their shards, each shard sums them and answers with the totals, and each block scores its
-documents from the answers. A frequent n-gram is sent once per block, so no shard is hot.
+documents from the answers. However frequent an n-gram is, a block sends it once.
 """
 
 from __future__ import annotations
@@ -46,9 +46,10 @@ def cross_entropy_difference(
     """``doc_id, n_tokens, target_loss, background_loss, score`` for each document.
 
     The target model learns from the documents whose ``doc_id`` is in ``target``, and the background
-    model from all. Tokens are the words and an end mark, losses are in bits per token, and ``score``
-    is the target's loss minus the background's: the lower, the more like the target. A document's
-    own counts are left out when it is scored, so none is favoured for having been learned.
+    model from all. Tokens are the words and an end mark, losses are in bits per token, and
+    ``score`` is the target's loss minus the background's: the lower, the more like the target. A
+    document's own counts are left out when it is scored, so none is favoured for having been
+    learned.
 
     Words have add-one smoothing, and each higher order takes the one below as a Dirichlet prior
     worth ``prior_weight`` tokens. A task holds about ``block_bytes`` of text.
@@ -110,7 +111,7 @@ class _Block:
         return cls(doc_ids, is_target, lengths, tokens, owner, previous)
 
     def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each size, the tokens at which an n-gram ends and its hash; only words have even ones."""
+        """For each size, where an n-gram ends and its hash. Only words have even hashes."""
         hashes, starts = self.tokens, offsets_of(self.lengths)[:-1]
         yield np.arange(len(hashes)), hashes & ~np.uint64(1)
         for size in range(2, order + 1):
@@ -192,7 +193,8 @@ def _answers(questions: pa.Table) -> pa.Table:
     sums = [np.bincount(index, counts) for counts in _unpack(questions["counts"]).T]
     counts = np.stack(sums, axis=1).astype(np.int64)
     bounds = offsets_of(pc.list_value_length(questions["ngrams"]).to_numpy())
-    answers = questions.select(["block", "shard"]).append_column("counts", _pack(counts[index], bounds))
+    packed = _pack(counts[index], bounds)
+    answers = questions.select(["block", "shard"]).append_column("counts", packed)
     words = counts[ngrams & 1 == 0]
     summary = pa.table({"totals": [[len(words), *words.sum(axis=0).tolist()]]})
     return pa.concat_tables([answers, summary], promote_options="default")

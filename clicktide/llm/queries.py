@@ -32,7 +32,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and links at a Jaccard similarity of 0.8 or more on five-word shingles."""
+    """Each document's class and links at a Jaccard similarity of 0.8 on five-word shingles."""
     return jaccard_join(DOCUMENTS.load(spark, data_dir))
 
 

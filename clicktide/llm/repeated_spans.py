@@ -116,22 +116,24 @@ def _runs_with_company(texts: DataFrame, length: int, folder: str) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list("bucket").alias("buckets"))
     )
-    return join_to_texts(texts, wanted, "doc_id").mapInArrow(partial(_cut_runs, length=length), _RUNS)
+    cut_runs = partial(_cut_runs, length=length)
+    return join_to_texts(texts, wanted, "doc_id").mapInArrow(cut_runs, _RUNS)
 
 
 class _Runs:
     """The runs that a task passes on. Equal runs settle each other, and only one travels on."""
 
     def __init__(self) -> None:
-        self.open: dict[bytes, list] = {}
+        self.firsts: dict[bytes, tuple[int, int, int, int]] = {}
+        self.copied: set[bytes] = set()
         self.settled: dict[int, list[list[int]]] = {}
 
     def add(self, doc_id: int, start: int, bucket: int, anchor: int, content: bytes) -> None:
-        run = [doc_id, start, start + len(content), False, bucket, anchor, content]
-        first = self.open.setdefault(content, run)
-        if first is not run:
-            first[3] = True
-            self.settle(*run[:3])
+        if content in self.firsts:
+            self.copied.add(content)
+            self.settle(doc_id, start, start + len(content))
+        else:
+            self.firsts[content] = doc_id, start, bucket, anchor
 
     def settle(self, doc_id: int, start: int, stop: int) -> None:
         spans = self.settled.setdefault(doc_id, [])
@@ -141,7 +143,10 @@ class _Runs:
             spans.append([start, stop])
 
     def to_batch(self) -> pa.RecordBatch:
-        rows = [tuple(run) for run in self.open.values()]
+        rows = [
+            (doc_id, start, start + len(content), content in self.copied, bucket, anchor, content)
+            for content, (doc_id, start, bucket, anchor) in self.firsts.items()
+        ]
         for doc_id, spans in self.settled.items():
             rows += [(doc_id, *span, True, None, None, None) for span in _merged(spans)]
         return pa.RecordBatch.from_struct_array(pa.array(rows, _RUN_TYPE))
@@ -174,26 +179,30 @@ def _cut_runs(batches: Batches, length: int) -> Batches:
 
 
 def _divide_runs(batches: Batches, length: int) -> Batches:
+    """Move runs to the buckets of their next digit. The pivot itself is settled by the others."""
     for batch in batches:
         passed = _Runs()
         for run in batch.to_pylist():
             doc_id, offset, anchor, pivot = run["doc_id"], run["start"], run["anchor"], run["pivot"]
             if (doc_id, offset) == (pivot["doc_id"], pivot["start"]):
                 continue
-            pivot_offset = pivot["start"] + pivot["anchor"] - anchor
-            parts = split_at_pivot(run["content"], anchor, pivot["content"], pivot["anchor"], length)
+            content, pivot_offset = run["content"], pivot["start"] + pivot["anchor"] - anchor
+            parts = split_at_pivot(content, anchor, pivot["content"], pivot["anchor"], length)
             for start, stop, digit in parts:
                 if digit is None:
                     passed.settle(doc_id, offset + start, offset + stop)
                     passed.settle(pivot["doc_id"], pivot_offset + start, pivot_offset + stop)
                 else:
                     bucket = xxh3_64_intdigest(b"%d%b" % (run["bucket"], digit)) >> 1
-                    content = run["content"][start:stop]
-                    passed.add(doc_id, offset + start, bucket, anchor - start, content)
+                    passed.add(doc_id, offset + start, bucket, anchor - start, content[start:stop])
         yield passed.to_batch()
 
 
 def _finish_buckets(batches: Batches, length: int) -> Batches:
+    """The repeated spans of whole buckets: first equal runs, then the windows that stay tied.
+
+    A bucket is sorted only if it has different runs, one of which is not yet known to be repeated.
+    """
     for batch, bounds in whole_groups(batches, ["bucket"], MEBIBYTE):
         contents = batch["content"].dictionary_encode()
         variant = contents.indices.to_numpy()

@@ -36,7 +36,10 @@ from clicktide.llm.batches import (
 from clicktide.llm.corpus import texts_of
 from clicktide.llm.words import GOLDEN, leading_bytes, mix
 
+_ENCODED = "doc_id bigint, n_pieces bigint, ids array<int>, lossless boolean"
 _SPACE_MARK = "▁"
+
+# A model that normalises text, lacks byte fallback or is not BPE encodes this differently.
 _PROBE = "  Ｔhe  ﬁrst\tlanguages' 1066 naïve\ninternationalisations 𐍈 "
 
 # An agenda entry is a candidate's rank above its position, so the least is the best and leftmost.
@@ -237,7 +240,7 @@ def encode_pieces(
         raise ValueError("dropout must lie between 0 and 1")
     keyed = texts_of(documents).withColumn("key", F.xxhash64(F.lit(seed).cast("bigint"), "doc_id"))
     encode = partial(_encode, model=PieceModel(model_path), dropout=dropout)
-    return keyed.mapInArrow(encode, "doc_id bigint, n_pieces bigint, ids array<int>, lossless boolean")
+    return keyed.mapInArrow(encode, _ENCODED)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Cutting a corpus into shards of bounded size, by extendible hashing.
 
 After Fagin et al., "Extendible hashing" (1979). A bucket holds the documents whose id hashes begin
-with its prefix. Only a bucket over the byte limit splits, on one more bit, so a growing corpus leaves
-all other shards as they are. A shard's number is its prefix behind a leading 1: shard 1 is the whole
-corpus, and shard ``n`` splits into ``2n`` and ``2n + 1``.
+with its prefix. Only a bucket over the byte limit splits, on one more bit, so a growing corpus
+leaves all other shards as they are. A shard's number is its prefix behind a leading 1: shard 1 is
+the whole corpus, and shard ``n`` splits into ``2n`` and ``2n + 1``.
 
 Everything here is built from Spark's own functions, and the directory is a table.
 """
@@ -34,8 +34,8 @@ def write_shards(documents: DataFrame, folder: str, max_bytes: int) -> tuple[Dat
 
     The new table ``<folder>/documents`` has the input's columns and ``shard``, which replaces a
     column of that name. ``<folder>/directory`` has ``shard, depth, n_documents, n_bytes`` for every
-    shard that is not empty. A shard holds ``max_bytes`` at most, exactly that included, unless it is
-    a single larger document, which is never cut.
+    shard that is not empty. A shard holds ``max_bytes`` at most, exactly that included, unless it
+    is a single larger document, which is never cut.
 
     Shards depend on ids and sizes alone, so copies and large sources spread evenly. A null text is
     empty. Ids follow ``unique_rows``, and no rows give empty tables.

@@ -2,9 +2,9 @@
 
 Only the first ``length`` bytes of a suffix count; they are its window. The first digit of a window
 is its anchor: the short string inside it with the least hash, and where that stands (a minimizer;
-Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Like any digit it depends on the window alone, so
-equal windows always share a bucket. Unlike a leading byte, it is the same string for long runs of
-neighbouring windows, which therefore travel between tasks as one piece of text.
+Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Like any digit it depends on the window alone,
+so equal windows always share a bucket. Unlike a leading byte, it is the same string for long runs
+of neighbouring windows, which therefore travel between tasks as one piece of text.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ def anchored_runs(text: bytes, length: int) -> Iterator[np.ndarray]:
         part = memoryview(text)[offset : offset + _WINDOWS_PER_STEP + length - 1]
         hashes = _string_hashes(part, width)
         anchors = _leftmost_least(hashes, length - width + 1)
-        bounds = np.concatenate(([0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, [len(anchors)]))
+        changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
+        bounds = np.concatenate(([0], changes, [len(anchors)]))
         anchors = anchors[bounds[:-1]]
         starts, stops = bounds[:-1] + offset, bounds[1:] + (offset + length - 1)
         yield np.array([starts, stops, anchors + offset, hashes[anchors].view(np.int64)]).T
@@ -109,7 +110,7 @@ def _string_hashes(data: memoryview, width: int) -> np.ndarray:
 
 
 def _leftmost_least(hashes: np.ndarray, span: int) -> np.ndarray:
-    """For every ``span`` consecutive hashes, the position of the first with the least upper half."""
+    """For every ``span`` consecutive hashes, where the first with the least upper half is."""
     positions = np.uint64(0xFFFFFFFF)
     least, covered = hashes & ~positions | np.arange(len(hashes), dtype=np.uint64), 1
     while covered < span:

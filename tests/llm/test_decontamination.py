@@ -40,12 +40,14 @@ def test_windows_short_items_and_odd_rows(spark, monkeypatch, filter_is_full):
     rng = random.Random(1)
     long_item, thirteen, five = invent(rng, 50), invent(rng, 13), invent(rng, 5)
     items = [(9, long_item), (10, f"{long_item[:150]} {five}"), (2, thirteen), (3, five), (3, five)]
-    items += [(4, "Zebra"), (5, "la " * 20), (6, None), (7, "?!"), (None, "x"), (8, "q" * 40 + " É")]
+    items += [(4, "Zebra"), (5, "la " * 20), (6, None), (7, "?!"), (None, "x")]
+    items += [(8, "q" * 40 + " É")]
     texts = [f"{invent(rng, 20)} {edited(rng, long_item, n % 5)}." for n in range(40)]
     texts += [f"{thirteen} {invent(rng, n)}" for n in (0, 247, 248)]
     texts += [thirteen.rsplit(" ", 1)[0], thirteen.rsplit(" ", 1)[1], five.replace(" ", " --\n")]
     texts += [" ".join(reversed(thirteen.split())), "ZEBRA zebras zebra", "la " * 12, "la " * 500]
-    texts += [f"{invent(rng, 30_000)} {long_item}", "q" * 40 + " é", "q" * 41 + " É", "Q" * 40 + " É"]
+    texts += [f"{invent(rng, 30_000)} {long_item}"]
+    texts += ["q" * 40 + " é", "q" * 41 + " É", "Q" * 40 + " É"]
     texts += ODD_TEXTS
     found = contamination(spark, texts, items)
     assert found == list(by_brute_force(texts, items))

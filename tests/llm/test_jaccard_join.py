@@ -17,12 +17,16 @@ def expected_classes(texts, size=5, threshold=0.8):
         words = words_of(text) or [text]
         return {tuple(words[n : n + size]) for n in range(max(len(words) - size + 1, 1))}
 
+    def are_linked(one, other):
+        return one and other and len(one & other) / len(one | other) >= threshold
+
     sets = [None if text is None else shingles(text) for text in texts]
-    return classes_by_brute_force(sets, lambda a, b: a and b and len(a & b) / len(a | b) >= threshold)
+    return classes_by_brute_force(sets, are_linked)
 
 
 def found_classes(spark, texts, **options):
-    return rows_of(jaccard_join(documents(spark, texts), **options), "doc_id", "n_links", "class_id")
+    classes = jaccard_join(documents(spark, texts), **options)
+    return rows_of(classes, "doc_id", "n_links", "class_id")
 
 
 def test_hot_groups_boilerplate_chains_and_odd_texts(spark, monkeypatch):
@@ -68,7 +72,8 @@ def test_pairs_right_at_the_threshold_are_found_and_those_below_are_not(spark):
 
 def test_other_shingles_and_thresholds(spark):
     rng = random.Random(3)
-    texts = [edited(rng, text, rng.randint(0, 9)) for text in [invent(rng, 40), invent(rng, 60)] * 25]
+    originals = [invent(rng, 40), invent(rng, 60)]
+    texts = [edited(rng, text, rng.randint(0, 9)) for text in originals * 25]
     found = found_classes(spark, texts, shingle_words=2, threshold=0.5)
     assert found == expected_classes(texts, 2, 0.5)
 

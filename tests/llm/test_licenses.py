@@ -57,15 +57,15 @@ def test_the_keyword_gate_loses_no_match_of_any_rule(spark):
 
 
 def test_of_two_rules_on_the_same_words_the_earlier_wins(spark):
-    rules = [Rule("first", 50, "@red fox"), Rule("second", 50, "red @fox"), Rule("x", 50, "@fox den")]
-    assert scan_licenses(documents(spark, ["red fox den"]), rules).first().labels == ["first", "x"]
+    rules = [Rule("first", 50, "@red fox"), Rule("later", 50, "red @fox"), Rule("x", 50, "@fox a")]
+    assert scan_licenses(documents(spark, ["red fox a"]), rules).first().labels == ["first", "x"]
     with pytest.raises(ValueError, match="one keyword"):
         scan_licenses(documents(spark, []), [Rule("none", 1, "red fox")])
 
 
 def test_the_report_counts_every_place_of_the_common_statements(spark, tmp_path):
     rng = random.Random(1)
-    parts = ["Under the MIT-License", "cc", "CC_BY\nNC", "sa", "apache license version 2.0", "0é", "é"]
+    parts = ["Under the MIT-License", "cc", "CC_BY\nNC", "sa", "apache license version 2.0", "é"]
     texts = [rng.choice([" ", ""]).join(rng.choices(parts, k=8)) for _ in range(60)]
     texts += [f"{invent(rng, 50_000)} cc by nc", "cc by nc " * 3000, "under the mİt license"]
     texts += ODD_TEXTS

@@ -71,7 +71,8 @@ def test_unlabelled_documents_of_the_target_kind_score_lowest(spark):
 
     texts = [walk(1 if n % 3 == 0 else rng.choice([3, 7])) for n in range(90)]
     scored = cross_entropy_difference(documents(spark, texts), ids(spark, range(0, 45, 3)))
-    assert [score < 0 for _, score in rows_of(scored, "doc_id", "score")] == [True, False, False] * 30
+    is_alike = [score < 0 for _, score in rows_of(scored, "doc_id", "score")]
+    assert is_alike == [True, False, False] * 30
 
 
 def test_without_a_target_all_scores_are_zero(spark):

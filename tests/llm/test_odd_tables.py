@@ -44,7 +44,7 @@ OPERATORS = {
     "shards": lambda corpus, folder: write_shards(corpus, folder, 100)[0],
     "repeats": lambda corpus, _: remove_repeats(corpus, 12),
     "contamination": contamination_of,
-    "languages": lambda corpus, _: identify_languages(corpus, {"a": b"under the mit", "b": b"x" * 9}),
+    "languages": lambda corpus, _: identify_languages(corpus, {"a": b"under the mit", "b": b"x"}),
 }
 
 
@@ -53,7 +53,7 @@ def test_an_untidy_table_gives_the_result_of_the_tidy_one(spark, tmp_path, name)
     def apply(corpus):
         return OPERATORS[name](corpus, str(tmp_path / uuid4().hex))
 
-    texts = ["under the MIT license", "under the MIT license", "a text that occurs once", *ODD_TEXTS]
+    texts = ["under the MIT license"] * 2 + ["a text that occurs once", *ODD_TEXTS]
     tidy = documents(spark, texts).coalesce(2)
     extra = [(None, texts[2]), (None, None), (2, texts[2]), (2, "a lesser text"), (2, None)]
     untidy = tidy.union(spark.createDataFrame(extra, tidy.schema).coalesce(1))

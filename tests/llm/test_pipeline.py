@@ -29,7 +29,8 @@ CLEAN = [document(n, prose(200, lang), lang) for n, lang in enumerate(["aa", "bb
 CLEAN += [document(30, prose(30_000)), document(31, prose(99, "bb"), None)]
 UNREADABLE = [document(40, None), document(41, ""), document(42, "12 + 3")]
 COPIES = [document(50, CLEAN[0][1]), document(51, edited(RNG, CLEAN[2][1], 1))]
-REPEATS = [document(60, f"{HEAD}.{PASSAGE}"), document(61, f"{PASSAGE}!{TAIL}"), document(62, PASSAGE)]
+REPEATS = [document(60, f"{HEAD}.{PASSAGE}"), document(61, f"{PASSAGE}!{TAIL}")]
+REPEATS += [document(62, PASSAGE)]
 LEAKED = [document(70, f"{prose(100)} {ITEM}")]
 CORPUS = CLEAN + UNREADABLE + COPIES + REPEATS + LEAKED
 UNTIDY = [*CORPUS, CLEAN[4], document(None, CLEAN[6][1])]

@@ -55,7 +55,8 @@ def test_any_text_matches_the_library_and_decodes_with_any_dropout(texts, dropou
 @pytest.mark.parametrize("symbols_per_agenda", [20, 10_000])
 def test_each_candidate_is_skipped_by_its_own_hash(monkeypatch, dropout, symbols_per_agenda):
     monkeypatch.setattr(sentence_pieces, "_SYMBOLS_PER_AGENDA", symbols_per_agenda)
-    texts = ["the international   nationalisation " * 4, "nationalisation" * 9 + " " * 70 + "-" * 99]
+    texts = ["the international   nationalisation " * 4]
+    texts += ["nationalisation" * 9 + " " * 70 + "-" * 99]
     ids = MODEL.encode(pa.array(texts), np.array([7, 8], np.uint64), dropout).to_pylist()
     assert ids == [by_plain_agenda(text, key, dropout) for key, text in enumerate(texts, 7)]
 

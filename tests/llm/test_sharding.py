@@ -17,8 +17,8 @@ def by_splitting(rows, limit, shard=1):
     if len(rows) <= 1 or sum(len((text or "").encode()) + 8 for _, text, _ in rows) <= limit:
         return [(doc_id, text, shard) for doc_id, text, _ in rows]
     bit = 64 - shard.bit_length()
-    halves = ([row for row in rows if row[2] >> bit & 1 == side] for side in (0, 1))
-    return [row for n, half in enumerate(halves) for row in by_splitting(half, limit, 2 * shard + n)]
+    low, high = ([row for row in rows if row[2] >> bit & 1 == side] for side in (0, 1))
+    return by_splitting(low, limit, 2 * shard) + by_splitting(high, limit, 2 * shard + 1)
 
 
 def test_only_oversized_buckets_split_however_deep(spark, tmp_path):

@@ -59,7 +59,8 @@ def test_round_trip_order_and_layout(spark, tmp_path, encoding, stored_as):
     lookup = plan_of(files.tokens().where("doc_id = 7").select("n_tokens"))
     assert "EqualTo(doc_id,7)" in lookup and "ids" not in lookup.partition("ReadSchema")[2]
     stream = [token for ids in expected for token in ids]
-    assert [token for *_, ids in rows_of(files.stretch(500, 1500)) for token in ids] == stream[500:1500]
+    stretch = rows_of(files.stretch(500, 1500))
+    assert [token for *_, ids in stretch for token in ids] == stream[500:1500]
     assert files.stretch(len(stream), len(stream) + 9).isEmpty()
 
 
