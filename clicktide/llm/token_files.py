@@ -35,17 +35,12 @@ _TOKENS = "doc_id bigint, n_tokens bigint, ids array<int>"
 _INDEX = "doc_id bigint, start bigint, n_tokens bigint"
 
 _REMEMBERED_BYTES = 32 * MEBIBYTE
-_CHUNKS_PER_CALL = 4096
+_CHUNKS_PER_CALL = 512
 
-
-def _byte_class(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_LETTER = _byte_class(string.ascii_letters.encode())
-_PUNCTUATION = _byte_class(string.punctuation.encode())
-# The first bytes of all white space and control characters in UTF-8.
-_MAYBE_SPACE = _byte_class(bytes(range(33)) + b"\xc2\xe1\xe2\xe3")
+_LETTERS = string.ascii_letters.encode()
+_PUNCTUATION = string.punctuation.encode()
+# The first bytes of all white space characters in UTF-8 are among these.
+_MAYBE_SPACE = bytes(range(33)) + b"\xc2\xe1\xe2\xe3"
 
 
 @dataclass(frozen=True)
@@ -58,7 +53,7 @@ class Layout:
     page_rows: int = 128
 
     def writer_options(self) -> dict[str, str]:
-        """The settings of Spark's Parquet writer. Its second format version brings delta encoding."""
+        """The settings of Spark's Parquet writer. Format version 2 brings delta encoding."""
         if self.encoding not in ("dictionary", "delta"):
             raise ValueError("encoding must be 'dictionary' or 'delta'")
         return {
@@ -109,14 +104,15 @@ class TokenFiles:
         return self.spark.read.schema(_INDEX).parquet(f"{self.folder}/index")
 
     def stretch(self, start: int, stop: int) -> DataFrame:
-        """``doc_id, start, ids``: the parts of the documents at these offsets of the token stream."""
+        """``doc_id, start, ids``: the parts of documents at these offsets of the token stream."""
         first = F.greatest("start", F.lit(start))
         size = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)) - first
         wanted = self.index().where((F.col("start") < stop) & (size > 0))
         low, high = wanted.select(F.min("doc_id"), F.max("doc_id")).first()
         tokens = self.tokens().where(F.col("doc_id").between(low, high)).drop("n_tokens")
         ids = F.slice("ids", (first - F.col("start") + 1).cast("int"), size.cast("int"))
-        return tokens.join(wanted, "doc_id").select("doc_id", first.alias("start"), ids.alias("ids"))
+        documents = tokens.join(wanted, "doc_id")
+        return documents.select("doc_id", first.alias("start"), ids.alias("ids"))
 
     def checksums(self) -> DataFrame:
         """``doc_id, start, n_tokens, ids_crc32`` from the stored ids, as unsigned little-endian."""
@@ -141,23 +137,32 @@ class _Encoder:
             and not splitter["add_prefix_space"]
         )
         self.added_tokens = [token["content"] for token in parts["added_tokens"]]
-        self._forget()
+        self.chunks, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts."""
         data, offsets = flat_bytes(texts)
         cuts = self._cuts(texts, data, offsets)
-        if self.chunks.nbytes + self.ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        known = len(self.chunks)
-        coded = pa.concat_arrays([self.chunks, slice_bytes(data, cuts)]).dictionary_encode()
-        self.chunks = coded.dictionary
-        starts = range(known, len(self.chunks), _CHUNKS_PER_CALL)
-        fresh = (self._ids_of(self.chunks.slice(start, _CHUNKS_PER_CALL)) for start in starts)
-        self.ids = pa.concat_arrays([self.ids, *fresh])
-        ids = self.ids.take(coded.indices[known:])
+        coded = slice_bytes(data, cuts).dictionary_encode()
+        ids = self._look_up(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
+    def _look_up(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of distinct chunks. Those that are not remembered are encoded and added."""
+        if self.chunks.nbytes + self.ids.nbytes > _REMEMBERED_BYTES:
+            # Frequent words turn up early, so the older half is the one worth keeping.
+            half = len(self.chunks) // 2
+            self.chunks, self.ids = self.chunks[:half], self.ids[:half]
+        found = pc.index_in(self.chunks, chunks)
+        rows = np.full(len(chunks), -1)
+        rows[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid())
+        fresh = chunks.filter(rows < 0)
+        rows[rows < 0] = len(self.chunks) + np.arange(len(fresh))
+        parts = (fresh.slice(n, _CHUNKS_PER_CALL) for n in range(0, len(fresh), _CHUNKS_PER_CALL))
+        self.ids = pa.concat_arrays([self.ids, *map(self._ids_of, parts)])
+        self.chunks = pa.concat_arrays([self.chunks, fresh])
+        return self.ids.take(rows)
+
     def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Offsets at which the byte-level split pattern ends a word, whatever else the text holds.
 
@@ -165,9 +170,9 @@ class _Encoder:
         """
         is_cut = np.zeros(len(data) + 1, bool)
         if self.splits_words and len(data):
-            is_solid = np.append(~_MAYBE_SPACE.take(data), False)
-            is_cut[:-1] = ((data == ord(" ")) | (data == ord("\n"))) & is_solid[1:]
-            is_cut[1:-1] |= _LETTER.take(data[:-1]) & _PUNCTUATION.take(data[1:])
+            raw = data.tobytes()
+            is_cut[:-2] = _is_among(raw, b" \n")[:-1] & ~_is_among(raw, _MAYBE_SPACE)[1:]
+            is_cut[1:-1] |= _is_among(raw, _LETTERS)[:-1] & _is_among(raw, _PUNCTUATION)[1:]
             for token in self.added_tokens:
                 for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
                     is_cut[offsets[row] : offsets[row + 1]] = False
@@ -177,18 +182,19 @@ class _Encoder:
     def _ids_of(self, chunks: pa.Array) -> pa.ListArray:
         texts = [chunk.decode(errors="replace") for chunk in chunks.to_pylist()]
         encoded = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoded.word_ids, np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(offsets, pa.array(encoded.ids, pa.int32()))
+        offsets = np.searchsorted(np.fromiter(encoded.word_ids, int), np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(offsets, np.fromiter(encoded.ids, np.int32))
 
-    def _forget(self) -> None:
-        self.chunks, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+def _is_among(data: bytes, members: bytes) -> np.ndarray:
+    return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)
 
 
 def _encode(batches: Batches, shared: Broadcast, end_id: int) -> Batches:
     # A worker keeps its copy of a broadcast between tasks, and with it the words it has encoded.
     if "encoder" not in shared.value:
         shared.value["encoder"] = _Encoder(shared.value["definition"])
-    for batch in bounded(batches, 8 * MEBIBYTE):
+    for batch in bounded(batches, 4 * MEBIBYTE):
         ids, offsets = shared.value["encoder"].encode(batch["text"])
         lengths = np.diff(offsets).astype(np.int64) + 1
         ids = pa.ListArray.from_arrays(offsets_of(lengths), np.insert(ids, offsets[1:], end_id))
