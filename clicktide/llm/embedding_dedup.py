@@ -27,19 +27,20 @@ from clicktide.llm.links import (
     compare_in_tiles,
     in_blocks,
     pairs_within,
+    shared_buckets,
 )
 from clicktide.llm.scratch import workspace
 from clicktide.sources.folders import materialize
 
 _BUCKET = ["label", "width", "table", "signature"]
-_LEAST_BITS = 16
+_SPARE_BITS = 4
 
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.98,
     recall: float = 0.9999,
-    tables_per_pass: int = 4,
+    copies_per_pass: int = 4,
     block_rows: int = BLOCK_ROWS,
     seed: int = 0,
 ) -> DataFrame:
@@ -49,9 +50,11 @@ def near_duplicate_vectors(
     least ``threshold``. A pair right at the threshold is found with probability ``recall``, and a
     closer one more surely. A component is named after its least id, and that vector is kept.
 
-    A table has about one bucket per vector, and the number of tables follows from the recall. Only
-    ``tables_per_pass`` copies of the vectors are in a shuffle at once. Equal vectors are hashed as
-    one, and a bucket of more than ``block_rows`` others is compared in tiles by many tasks.
+    A table has sixteen buckets or more per vector, so few meet by chance at any size, and the
+    number of tables follows from the recall. Where vectors have company in many tables, the tables
+    are worked off in passes that shuffle ``copies_per_pass`` copies of them. Equal vectors are
+    hashed as one, and a bucket of more than ``block_rows`` others is compared in tiles by many
+    tasks.
 
     A vector that is null, empty or zero, has a null or non-finite component or has no label links
     with nothing. Ids follow ``unique_rows``, and no rows give no rows.
@@ -66,25 +69,24 @@ def near_duplicate_vectors(
             .groupBy("label", "embedding")
             .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
         )
-        bits = max(_LEAST_BITS, rows.count().bit_length())
-        tables = range(tables_for_recall(threshold, recall, bits))
-        sign = partial(_add_signatures, tables=len(tables), bits=bits, seed=seed)
+        n_rows = max(rows.count(), 1)
+        bits = n_rows.bit_length() + _SPARE_BITS
+        tables = tables_for_recall(threshold, recall, bits)
+        sign = partial(_add_signatures, tables=tables, bits=bits, seed=seed)
         schema = f"{distinct.schema.toDDL()}, signatures array<bigint>"
         signed = materialize(distinct.mapInArrow(sign, schema), folder)
-        blocks = F.ceil(F.count("*") / block_rows).alias("blocks")
-        crowded = _in_buckets(signed).groupBy(*_BUCKET).agg(blocks).where(F.col("blocks") > 1)
-        members = _in_buckets(signed).join(materialize(crowded, folder), _BUCKET, "left")
+        members = in_blocks(_with_company(signed, folder), F.ceil(F.col("size") / block_rows))
+        passes = members.count() // (copies_per_pass * n_rows) + 1
         find_links = partial(_close_pairs, threshold=threshold)
 
-        def compare(first: int) -> DataFrame:
-            some = members.where(F.col("table").between(first, first + tables_per_pass - 1))
-            some = in_blocks(some, F.coalesce("blocks", F.lit(1)))
-            return compare_in_tiles(some, _BUCKET, find_links)
+        def compare(number: int) -> DataFrame:
+            some = members.where(F.col("table") % passes == number)
+            return materialize(compare_in_tiles(some, _BUCKET, find_links), folder)
 
-        reports = [materialize(compare(first), folder) for first in tables[::tables_per_pass]]
+        reports = reduce(DataFrame.union, map(compare, range(passes)))
         membership = rows.join(signed, ["label", "embedding"], "left")
         membership = membership.select(F.col("vec_id").alias("member"), "id", "copies")
-        result = materialize(classes_of(membership, reduce(DataFrame.union, reports), folder))
+        result = materialize(classes_of(membership, reports, folder))
     result = result.toDF("vec_id", "n_links", "component_id")
     return result.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
@@ -100,9 +102,24 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _in_buckets(signed: DataFrame) -> DataFrame:
-    width = F.size("embedding").alias("width")
-    return signed.select("*", width, F.posexplode("signatures").alias("table", "signature"))
+def _with_company(signed: DataFrame, folder: str) -> DataFrame:
+    """A row per vector and ``table`` in which it may meet another, with its bucket's ``size``.
+
+    This is worked out on ids, so a vector that is alone in its buckets is never copied.
+    """
+    signed = signed.withColumn("width", F.size("embedding"))
+    hashed = signed.select("id", "label", "width", F.posexplode("signatures").alias(*_BUCKET[2:]))
+    # The table is in the top bits, so that the least of several buckets is the earliest.
+    bucket = F.col("table") * (1 << 52) + F.shiftrightunsigned(F.xxhash64(*_BUCKET), 12)
+    places = hashed.select("id", bucket.alias("bucket"))
+    meeting = F.struct(F.shiftright("bucket", 52).cast("int").alias("table"), "size")
+    meetings = (
+        places.join(materialize(shared_buckets(places), folder), "bucket")
+        .groupBy("id")
+        .agg(F.collect_list(meeting).alias("meetings"))
+    )
+    members = materialize(signed.join(meetings, "id"), folder).select("*", F.inline("meetings"))
+    return members.withColumn("signature", F.get("signatures", "table")).drop("meetings")
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

@@ -27,7 +27,8 @@ def test_a_crowd_copies_a_chain_and_borderline_pairs(spark):
         items += [(x * math.cos(n * angle) + y * math.sin(n * angle), 0) for n in range(steps)]
     items = [items[n] for n in rng.permutation(len(items))]
     rows = [(n, vector.tolist(), label) for n, (vector, label) in enumerate(items)]
-    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), block_rows=16)
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    found = near_duplicate_vectors(vectors, copies_per_pass=2, block_rows=16)
     expected = classes_by_brute_force(items, are_close)
     assert rows_of(found) == [(*row, row[0] == row[2]) for row in expected]
 
@@ -41,8 +42,8 @@ def test_odd_vectors_and_ids(spark):
     vectors = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "0 AS id", "'x' AS n_links")
     alone = [(n, 0, n, True) for n in range(15)]
     linked = [(20, 2, 20, True), (21, 2, 20, False), (22, 2, 20, False)]
-    assert rows_of(near_duplicate_vectors(vectors, tables_per_pass=99)) == alone + linked
-    assert near_duplicate_vectors(vectors.limit(0), tables_per_pass=99).isEmpty()
+    assert rows_of(near_duplicate_vectors(vectors)) == alone + linked
+    assert near_duplicate_vectors(vectors.limit(0)).isEmpty()
 
 
 @pytest.mark.parametrize("bits", [16, 34])
