@@ -173,6 +173,8 @@ class _Encoder:
             raw = data.tobytes()
             is_cut[:-2] = _is_among(raw, b" \n")[:-1] & ~_is_among(raw, _MAYBE_SPACE)[1:]
             is_cut[1:-1] |= _is_among(raw, _LETTERS)[:-1] & _is_among(raw, _PUNCTUATION)[1:]
+            # What follows the last byte of a text belongs to the next text and proves nothing.
+            is_cut[offsets - 1] = False
             for token in self.added_tokens:
                 for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
                     is_cut[offsets[row] : offsets[row + 1]] = False

@@ -8,7 +8,7 @@ from itertools import accumulate
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -32,6 +32,7 @@ def ids_of(text, tokenizer=TOKENIZER):
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.text() | st.lists(st.sampled_from(TRICKY)).map("".join), max_size=4))
+@example(["\n\n", "0"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     ids, offsets = ENCODER.encode(pa.array(texts, pa.string()))
     assert pa.ListArray.from_arrays(offsets, ids).to_pylist() == list(map(ids_of, texts))
