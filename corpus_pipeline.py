@@ -8,6 +8,9 @@ processed whole, and no rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from clicktide.llm.queries import PIECE_MODEL
 from clicktide.llm.repeated_spans import remove_repeats
 from clicktide.llm.scratch import join_to_texts, workspace
 from clicktide.llm.sentence_pieces import encode_pieces
-from clicktide.sources.folders import materialize
+from clicktide.sources.folders import materialize, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,14 +77,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the documents of a data folder through all stages, each written and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take the documents of a data folder through all stages, each written and read again.
+
+    The result is a new table at ``output``, or else in shared scratch space.
+    """
+    output = output or f"{scratch_folder(spark, 'output')}/tokens"
     docs = DOCUMENTS.load(spark, sf_dir)
     *cleaning, (_, last_stage) = STAGES
     with workspace(spark, "pipeline") as folder:
         for _, stage in cleaning:
             docs = materialize(stage(spark, docs, sf_dir), folder)
-        return materialize(last_stage(spark, docs, sf_dir))
+        tokens = last_stage(spark, docs, sf_dir)
+        tokens.write.parquet(output)
+    return spark.read.schema(tokens.schema).parquet(output)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, options.data_dir, options.output)
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -90,3 +109,7 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return join_to_texts(docs, dropped.select("doc_id"), "doc_id", "anti")
+
+
+if __name__ == "__main__":
+    main()
