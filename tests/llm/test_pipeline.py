@@ -83,6 +83,8 @@ def test_no_documents_pass_through_all_stages(spark, data_dir):
         assert docs.isEmpty()
 
 
-def test_the_tokens_decode_to_the_cleaned_corpus(spark, data_dir):
-    decoded = decode_pieces(corpus_pipeline.run(spark, data_dir), tokenizer_file(PIECE_MODEL))
+def test_the_tokens_decode_to_the_cleaned_corpus(spark, data_dir, tmp_path):
+    corpus_pipeline.main([data_dir, str(tmp_path / "tokens")])
+    tokens = spark.read.parquet(str(tmp_path / "tokens"))
+    decoded = decode_pieces(tokens, tokenizer_file(PIECE_MODEL))
     assert rows_of(decoded) == [row[:2] for row in CLEAN + TRIMMED]
