@@ -24,8 +24,9 @@ from clicktide.llm.links import (
     BLOCK_ROWS,
     Pairs,
     classes_of,
-    compare_in_tiles,
-    in_blocks,
+    compare_large_groups,
+    compare_small_groups,
+    link_cores,
     pairs_within,
     shared_buckets,
 )
@@ -53,8 +54,8 @@ def near_duplicate_vectors(
     A table has sixteen buckets or more per vector, so few meet by chance at any size, and the
     number of tables follows from the recall. Where vectors have company in many tables, the tables
     are worked off in passes that shuffle ``copies_per_pass`` copies of them. Equal vectors are
-    hashed as one, and a bucket of more than ``block_rows`` others is compared in tiles by many
-    tasks.
+    hashed as one. A bucket of more than ``block_rows`` others is compared in tiles by many tasks,
+    except for a tight core, whose links are only counted.
 
     A vector that is null, empty or zero, has a null or non-finite component or has no label links
     with nothing. Ids follow ``unique_rows``, and no rows give no rows.
@@ -75,13 +76,12 @@ def near_duplicate_vectors(
         sign = partial(_add_signatures, tables=tables, bits=bits, seed=seed)
         schema = f"{distinct.schema.toDDL()}, signatures array<bigint>"
         signed = materialize(distinct.mapInArrow(sign, schema), folder)
-        members = in_blocks(_with_company(signed, folder), F.ceil(F.col("size") / block_rows))
+        members = _with_company(signed, folder)
         passes = members.count() // (copies_per_pass * n_rows) + 1
-        find_links = partial(_close_pairs, threshold=threshold)
 
         def compare(number: int) -> DataFrame:
             some = members.where(F.col("table") % passes == number)
-            return materialize(compare_in_tiles(some, _BUCKET, find_links), folder)
+            return materialize(_compare(some, threshold, block_rows, folder), folder)
 
         reports = reduce(DataFrame.union, map(compare, range(passes)))
         membership = rows.join(signed, ["label", "embedding"], "left")
@@ -122,6 +122,46 @@ def _with_company(signed: DataFrame, folder: str) -> DataFrame:
     return members.withColumn("signature", F.get("signatures", "table")).drop("meetings")
 
 
+def _compare(members: DataFrame, threshold: float, block_rows: int, folder: str) -> DataFrame:
+    """Reports on the links that are first met in these buckets."""
+    find_links = partial(_close_pairs, threshold=threshold)
+    is_small = F.col("size") <= block_rows
+    reports = compare_small_groups(members.where(is_small), _BUCKET, find_links)
+    if members.where(~is_small).isEmpty():
+        return reports
+    marked = _with_core(members.where(~is_small), threshold, folder)
+    marked = marked.withColumn("n_bytes", 8 * F.col("width"))
+    counted = link_cores(marked.where(F.col("in_core") & (F.col("table") == 0)), _BUCKET, folder)
+    compared = compare_large_groups(marked, _BUCKET, find_links, block_rows, folder)
+    return reports.union(counted).union(compared)
+
+
+def _with_core(members: DataFrame, threshold: float, folder: str) -> DataFrame:
+    """Mark as ``in_core`` vectors that need not be compared with each other.
+
+    In the first table they are those within half the threshold's angle of a pivot, which are all
+    linked. In the others they are those that were with the pivot in the first, and so have met.
+    """
+    half_angle = math.cos(math.acos(threshold) / 2)
+
+    @F.arrow_udf("boolean")
+    def is_near(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
+        return pa.array(_cosines(_matrix(vectors), _matrix(pivots)) > half_angle)
+
+    first = F.col("signatures")[0]
+    pivot = F.min_by(F.struct("embedding", first.alias("first")), F.xxhash64("table", "id"))
+    pivots = materialize(members.groupBy(*_BUCKET).agg(pivot.alias("pivot")), folder)
+    in_core = F.when(F.col("table") == 0, is_near("embedding", "pivot.embedding")).otherwise(
+        first == F.col("pivot.first")
+    )
+    marked = members.join(pivots, _BUCKET).withColumn("in_core", in_core)
+    return materialize(marked.drop("pivot"), folder)
+
+
+def _cosines(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.vecdot(ones, others) / np.sqrt(np.vecdot(ones, ones) * np.vecdot(others, others))
+
+
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     """Rows of doubles, padded with zeros and scaled by a power of two so that none overflows."""
     widths = pc.list_value_length(vectors).to_numpy()
@@ -144,11 +184,10 @@ def _add_signatures(batches: Batches, tables: int, bits: int, seed: int) -> Batc
 
 def _close_pairs(batch: pa.RecordBatch, bounds: np.ndarray, threshold: float) -> Iterator[Pairs]:
     vectors = _matrix(batch["embedding"])
-    norms = np.linalg.norm(vectors, axis=1)
     signatures = batch["signatures"].flatten().to_numpy().reshape(batch.num_rows, -1)
     table = batch["table"].to_numpy()
     for left, right in pairs_within(bounds):
         first_meeting = (signatures[left] == signatures[right]).argmax(axis=1) == table[left]
         left, right = left[first_meeting], right[first_meeting]
-        cosine = np.einsum("ij,ij->i", vectors[left], vectors[right]) / (norms[left] * norms[right])
-        yield left[cosine >= threshold], right[cosine >= threshold]
+        is_close = _cosines(vectors[left], vectors[right]) >= threshold
+        yield left[is_close], right[is_close]

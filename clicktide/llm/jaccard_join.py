@@ -32,8 +32,7 @@ from clicktide.llm.links import (
     BLOCK_ROWS,
     Pairs,
     classes_of,
-    compare_in_tiles,
-    in_blocks,
+    compare_small_groups,
     linked_groups,
     pairs_within,
     shared_buckets,
@@ -148,9 +147,9 @@ def _follow_paths(sets: DataFrame, paths: Paths, block_rows: int, folder: str) -
         final = materialize(final.where("final"), folder)
         ties.append(crowded.join(final, "bucket").select("id", "anchor"))
         crowded = crowded.join(final, "bucket", "anti")
-    members = in_blocks(reduce(DataFrame.union, small).withColumn("copies", F.lit(1)), F.lit(1))
+    members = reduce(DataFrame.union, small).withColumn("copies", F.lit(1))
     find_links = partial(_similar_samples, min_agreement=paths.min_agreement)
-    compared = compare_in_tiles(members, ["bucket"], find_links).select("id", "anchor")
+    compared = compare_small_groups(members, ["bucket"], find_links).select("id", "anchor")
     return reduce(DataFrame.union, ties, compared)
 
 

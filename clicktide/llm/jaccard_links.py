@@ -15,15 +15,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm.batches import MEBIBYTE, Batches, bounded, offsets_of
-from clicktide.llm.links import Pairs, compare_in_tiles, in_blocks
+from clicktide.llm.links import (
+    Pairs,
+    compare_large_groups,
+    compare_small_groups,
+    count_blocks,
+    link_cores,
+)
 from clicktide.llm.words import text_shingles
 from clicktide.sources.folders import materialize
 
-_BLOCK_BYTES = 2 * MEBIBYTE
 _CENTRE_VOTERS = 7
 _MATRIX_COLUMNS = 8192
 
@@ -33,39 +38,16 @@ def verify_groups(
 ) -> DataFrame:
     """Reports ``id, links, anchor`` on all links among rows ``id, text, copies`` of a ``group``."""
     members = materialize(members.withColumn("n_bytes", F.octet_length("text")), folder)
-    sizes = members.groupBy("group").agg(_blocks(F.lit(True), block_rows).alias("blocks"))
+    sizes = members.groupBy("group").agg(count_blocks(F.lit(True), block_rows).alias("blocks"))
     large = materialize(sizes.where(F.col("blocks") > 1), folder)
     find_links = partial(_similar_texts, shingle_words=shingle_words, threshold=threshold)
-    small = in_blocks(members.join(large, "group", "anti"), F.lit(1))
-    reports = compare_in_tiles(small, ["group"], find_links)
+    reports = compare_small_groups(members.join(large, "group", "anti"), ["group"], find_links)
     if large.isEmpty():
         return reports
-
     marked = _with_core(members.join(large, "group", "semi"), shingle_words, threshold, folder)
-    in_core, rest_blocks, core_blocks = map(F.col, ("in_core", "rest_blocks", "core_blocks"))
-    totals = marked.groupBy("group").agg(
-        _blocks(~in_core, block_rows).alias("rest_blocks"),
-        _blocks(in_core, block_rows).alias("core_blocks"),
-        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
-        F.min(F.when(in_core, F.col("id"))).alias("anchor"),
-    )
-    marked = marked.join(materialize(totals, folder), "group")
-    core = marked.where(in_core).select("id", F.col("core_copies") - F.col("copies"), "anchor")
-    # The blocks of the core come last and meet only the others.
-    dealt = in_blocks(marked, F.when(in_core, core_blocks).otherwise(rest_blocks)).withColumns(
-        {
-            "block": F.col("block") + F.when(in_core, rest_blocks).otherwise(0),
-            "partners": rest_blocks + F.when(in_core, 0).otherwise(core_blocks),
-        }
-    )
-    return reports.union(core).union(compare_in_tiles(dealt, ["group"], find_links))
-
-
-def _blocks(among: Column, block_rows: int) -> Column:
-    """An aggregate: how many blocks some rows of a group fill, by their number or their bytes."""
-    rows = F.count_if(among)
-    by_bytes = F.least(F.sum(F.when(among, F.col("n_bytes"))) / _BLOCK_BYTES, rows / 2)
-    return F.ceil(F.greatest(rows / block_rows, by_bytes))
+    counted = link_cores(marked.where("in_core"), ["group"], folder)
+    compared = compare_large_groups(marked, ["group"], find_links, block_rows, folder)
+    return reports.union(counted).union(compared)
 
 
 def _with_core(members: DataFrame, shingle_words: int, threshold: float, folder: str) -> DataFrame:

@@ -19,8 +19,9 @@ from clicktide.operators.graphs import connected_components
 from clicktide.session import shuffle_partitions
 from clicktide.sources.folders import materialize
 
-# The rows that a task compares with each other, or with as many others.
+# A task compares a block with itself or with one other block.
 BLOCK_ROWS = 256
+_BLOCK_BYTES = 2 * MEBIBYTE
 
 Pairs = tuple[np.ndarray, np.ndarray]
 FindLinks = Callable[[pa.RecordBatch, np.ndarray], Iterable[Pairs]]
@@ -44,38 +45,55 @@ def shared_buckets(members: DataFrame, merge_up_to: int | None = None) -> DataFr
     )
 
 
-def in_blocks(members: DataFrame, blocks: Column) -> DataFrame:
-    """Deal each group's rows into so many blocks, each of which is to meet all."""
-    return members.withColumns({"block": F.pmod(F.xxhash64("id"), blocks), "partners": blocks})
+def compare_small_groups(
+    members: DataFrame, group: Sequence[str], find_links: FindLinks
+) -> DataFrame:
+    """Reports ``id, links, anchor`` on the links inside small groups of rows ``id, copies``.
+
+    ``find_links`` gets whole groups and their offsets, and returns the positions of linked rows. A
+    link counts once for each of the other row's ``copies``.
+    """
+    one_block = members.withColumns({"block": F.lit(0), "partners": F.lit(1)})
+    return _compare_in_tiles(one_block, group, find_links)
 
 
-def compare_in_tiles(members: DataFrame, group: Sequence[str], find_links: FindLinks) -> DataFrame:
-    """Reports ``id, links, anchor`` on the links inside groups of rows ``id, copies``.
+def compare_large_groups(
+    members: DataFrame, group: Sequence[str], find_links: FindLinks, block_rows: int, folder: str
+) -> DataFrame:
+    """The same for groups of any size, leaving out the pairs of rows that are both ``in_core``.
 
-    A row lies in a ``block`` of its group and meets the first ``partners`` blocks. Each such pair
-    of blocks is one tile, so a huge group keeps the whole cluster busy and no task holds much of
-    it. ``find_links`` gets whole tiles and their offsets, and returns the positions of linked rows.
-    A link counts once for each of the other row's ``copies``.
+    A group is dealt into blocks and each pair of blocks is one tile, so a huge group keeps the
+    whole cluster busy and no task holds much of it. The blocks of the core come last and meet only
+    the others, so a group that is all core costs nothing.
     """
-    block, other = F.col("block"), F.col("other")
-    low, high = F.least(block, other), F.greatest(block, other)
-    tasks = shuffle_partitions(members.sparkSession)
-    tile = [*group, "tile"]
+    in_core, rest, core = map(F.col, ("in_core", "rest_blocks", "core_blocks"))
+    blocks = members.groupBy(*group).agg(
+        count_blocks(in_core, block_rows).alias("core_blocks"),
+        count_blocks(~in_core, block_rows).alias("rest_blocks"),
+    )
+    luck = F.xxhash64("id")
+    dealt = members.join(materialize(blocks, folder), list(group)).withColumns(
+        {
+            "block": F.when(in_core, rest + F.pmod(luck, core)).otherwise(F.pmod(luck, rest)),
+            "partners": F.when(in_core, rest).otherwise(rest + core),
+        }
+    )
+    return _compare_in_tiles(dealt.where(F.col("partners") > 0), group, find_links)
 
-    def report(batches: Batches) -> Batches:
-        for batch, bounds in whole_groups(batches, tile, MEBIBYTE):
-            found = list(find_links(batch, bounds))
-            if found:
-                yield _report(batch, *map(np.concatenate, zip(*found, strict=True)))
 
-    return (
-        members.where(F.col("partners") > 0)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
-        .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
-        .repartitionById(tasks, F.pmod(F.hash(*group) + F.col("tile"), F.lit(tasks)).cast("int"))
-        .sortWithinPartitions(*tile)
-        .mapInArrow(report, "id bigint, links bigint, anchor bigint")
-    )
+def link_cores(core: DataFrame, group: Sequence[str], folder: str) -> DataFrame:
+    """Reports on groups of rows that are known to be linked all with all."""
+    about = F.sum("copies").alias("all_copies"), F.min("id").alias("anchor")
+    totals = materialize(core.groupBy(*group).agg(*about), folder)
+    links = (F.col("all_copies") - F.col("copies")).alias("links")
+    return core.join(totals, list(group)).select("id", links, "anchor")
+
+
+def count_blocks(among: Column, block_rows: int) -> Column:
+    """An aggregate: how many blocks some rows of a group fill, by their number or ``n_bytes``."""
+    rows = F.count_if(among)
+    by_bytes = F.least(F.sum(F.when(among, F.col("n_bytes"))) / _BLOCK_BYTES, rows / 2)
+    return F.ceil(F.greatest(rows / block_rows, by_bytes))
 
 
 def pairs_within(bounds: np.ndarray) -> Iterator[Pairs]:
@@ -114,6 +132,28 @@ def classes_of(membership: DataFrame, reports: DataFrame, folder: str) -> DataFr
     )
 
 
+def _compare_in_tiles(members: DataFrame, group: Sequence[str], find_links: FindLinks) -> DataFrame:
+    """Each row lies in a ``block`` of its group and meets the first ``partners`` blocks."""
+    block, other = F.col("block"), F.col("other")
+    low, high = F.least(block, other), F.greatest(block, other)
+    tasks = shuffle_partitions(members.sparkSession)
+    tile = [*group, "tile"]
+
+    def report(batches: Batches) -> Batches:
+        for batch, bounds in whole_groups(batches, tile, MEBIBYTE):
+            found = list(find_links(batch, bounds))
+            if found:
+                yield _report(batch, *map(np.concatenate, zip(*found, strict=True)))
+
+    return (
+        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
+        .repartitionById(tasks, F.pmod(F.hash(*group) + F.col("tile"), F.lit(tasks)).cast("int"))
+        .sortWithinPartitions(*tile)
+        .mapInArrow(report, "id bigint, links bigint, anchor bigint")
+    )
+
+
 def _report(batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     block, other, copies = (batch[name].to_numpy() for name in ("block", "other", "copies"))
     # Two rows of one block meet in all of its tiles, and count only in the one with itself.

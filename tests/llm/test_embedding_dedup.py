@@ -33,6 +33,14 @@ def test_a_crowd_copies_a_chain_and_borderline_pairs(spark):
     assert rows_of(found) == [(*row, row[0] == row[2]) for row in expected]
 
 
+def test_a_crowd_that_differs_by_rounding_is_counted_and_not_compared(spark, compared_rows):
+    rng = np.random.default_rng(2)
+    crowd = rng.normal(size=32) + rng.normal(size=(3000, 32)) * 1e-6
+    vectors = spark.createDataFrame([(n, v, 1) for n, v in enumerate(crowd.tolist())], SCHEMA)
+    assert rows_of(near_duplicate_vectors(vectors)) == [(n, 2999, 0, n == 0) for n in range(3000)]
+    assert compared_rows and not any(compared_rows)
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

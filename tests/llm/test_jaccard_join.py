@@ -5,9 +5,7 @@ import random
 import pytest
 
 from clicktide.llm import jaccard_join as module
-from clicktide.llm import jaccard_links
 from clicktide.llm.jaccard_join import Paths, jaccard_join
-from clicktide.llm.links import compare_in_tiles
 from tests.llm.support import ODD_TEXTS, classes_by_brute_force, documents, edited, invent, words_of
 from tests.support import rows_of
 
@@ -46,17 +44,13 @@ def test_hot_groups_boilerplate_chains_and_odd_texts(spark, monkeypatch):
     assert len(splits) > 1
 
 
-def test_a_crowd_of_filled_in_templates_is_counted_and_not_compared(spark, monkeypatch):
-    def watched(members, *arguments):
-        compared.append(members.where("partners > 0").count())
-        return compare_in_tiles(members, *arguments)
-
-    rng, compared = random.Random(4), []
+def test_a_crowd_of_filled_in_templates_is_counted_and_not_compared(spark, compared_rows):
+    rng = random.Random(4)
     head, tail = invent(rng, 80), invent(rng, 80)
-    monkeypatch.setattr(jaccard_links, "compare_in_tiles", watched)
     texts = [f"{head} {n % 2900} {tail}" for n in range(3000)]
     assert found_classes(spark, texts) == [(n, 2999, 0) for n in range(3000)]
-    assert compared == [0, 0]
+    _, *compared_texts = compared_rows
+    assert compared_texts == [0, 0]
 
 
 def test_pairs_right_at_the_threshold_are_found_and_those_below_are_not(spark):
