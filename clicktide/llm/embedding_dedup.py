@@ -24,8 +24,9 @@ from clicktide.llm.links import (
     BLOCK_ROWS,
     Pairs,
     classes_of,
-    compare_large_groups,
-    compare_small_groups,
+    compare_in_tiles,
+    in_blocks,
+    in_one_block,
     link_cores,
     pairs_within,
     shared_buckets,
@@ -66,7 +67,7 @@ def near_duplicate_vectors(
     rows = unique_rows(embeddings.select(*columns), "vec_id", "embedding")
     with workspace(rows.sparkSession, "vectors") as folder:
         distinct = (
-            rows.where(F.isnotnull("label") & _has_direction(F.col("embedding")))
+            rows.where(_is_usable())
             .groupBy("label", "embedding")
             .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
         )
@@ -84,8 +85,8 @@ def near_duplicate_vectors(
             return materialize(_compare(some, threshold, block_rows, folder), folder)
 
         reports = reduce(DataFrame.union, map(compare, range(passes)))
-        membership = rows.join(signed, ["label", "embedding"], "left")
-        membership = membership.select(F.col("vec_id").alias("member"), "id", "copies")
+        everyone = rows.select(F.col("vec_id").alias("member"), _digest())
+        membership = everyone.join(signed.select("id", "copies", _digest()), "digest", "left")
         result = materialize(classes_of(membership, reports, folder))
     result = result.toDF("vec_id", "n_links", "component_id")
     return result.withColumn("kept", F.col("vec_id") == F.col("component_id"))
@@ -97,9 +98,15 @@ def tables_for_recall(threshold: float, recall: float, bits: int) -> int:
     return math.ceil(math.log1p(-recall) / math.log1p(-same_bucket))
 
 
-def _has_direction(vector: Column) -> Column:
-    is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    return is_finite & F.exists(vector, lambda value: value != 0)
+def _is_usable() -> Column:
+    is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    return F.isnotnull("label") & is_finite & F.exists("embedding", lambda value: value != 0)
+
+
+def _digest() -> Column:
+    """128 bits that stand for a usable vector and its label."""
+    halves = (F.xxhash64(F.lit(half), "label", "embedding") for half in range(2))
+    return F.when(_is_usable(), F.struct(*halves)).alias("digest")
 
 
 def _with_company(signed: DataFrame, folder: str) -> DataFrame:
@@ -125,15 +132,15 @@ def _with_company(signed: DataFrame, folder: str) -> DataFrame:
 def _compare(members: DataFrame, threshold: float, block_rows: int, folder: str) -> DataFrame:
     """Reports on the links that are first met in these buckets."""
     find_links = partial(_close_pairs, threshold=threshold)
+    members = members.withColumn("n_bytes", 8 * F.col("width"))
     is_small = F.col("size") <= block_rows
-    reports = compare_small_groups(members.where(is_small), _BUCKET, find_links)
-    if members.where(~is_small).isEmpty():
-        return reports
-    marked = _with_core(members.where(~is_small), threshold, folder)
-    marked = marked.withColumn("n_bytes", 8 * F.col("width"))
+    small, large = in_one_block(members.where(is_small)), members.where(~is_small)
+    if large.isEmpty():
+        return compare_in_tiles(small, _BUCKET, find_links)
+    marked = _with_core(large, threshold, folder)
+    dealt = small.unionByName(in_blocks(marked, _BUCKET, block_rows, folder))
     counted = link_cores(marked.where(F.col("in_core") & (F.col("table") == 0)), _BUCKET, folder)
-    compared = compare_large_groups(marked, _BUCKET, find_links, block_rows, folder)
-    return reports.union(counted).union(compared)
+    return compare_in_tiles(dealt, _BUCKET, find_links).union(counted)
 
 
 def _with_core(members: DataFrame, threshold: float, folder: str) -> DataFrame:

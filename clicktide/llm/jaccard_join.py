@@ -32,7 +32,8 @@ from clicktide.llm.links import (
     BLOCK_ROWS,
     Pairs,
     classes_of,
-    compare_small_groups,
+    compare_in_tiles,
+    in_one_block,
     linked_groups,
     pairs_within,
     shared_buckets,
@@ -100,7 +101,7 @@ def jaccard_join(
     texts = texts_of(documents).withColumnRenamed("doc_id", "id")
     with workspace(texts.sparkSession, "jaccard") as folder:
         embed = partial(_embed, shingle_words=shingle_words, seed=seed)
-        schema = "member bigint, digest binary, n_bytes bigint, samples binary"
+        schema = "member bigint, digest binary, samples binary"
         embedded = materialize(texts.mapInArrow(embed, schema), folder)
         sets = materialize(_distinct_sets(embedded), folder)
         paths = Paths.for_recall(threshold, recall)
@@ -122,7 +123,6 @@ def _distinct_sets(embedded: DataFrame) -> DataFrame:
         .agg(
             F.min("member").alias("id"),
             F.count("*").alias("copies"),
-            F.max("n_bytes").alias("n_bytes"),
             F.first("samples").alias("samples"),
         )
     )
@@ -147,9 +147,9 @@ def _follow_paths(sets: DataFrame, paths: Paths, block_rows: int, folder: str) -
         final = materialize(final.where("final"), folder)
         ties.append(crowded.join(final, "bucket").select("id", "anchor"))
         crowded = crowded.join(final, "bucket", "anti")
-    members = reduce(DataFrame.union, small).withColumn("copies", F.lit(1))
+    members = in_one_block(reduce(DataFrame.union, small).withColumn("copies", F.lit(1)))
     find_links = partial(_similar_samples, min_agreement=paths.min_agreement)
-    compared = compare_small_groups(members, ["bucket"], find_links).select("id", "anchor")
+    compared = compare_in_tiles(members, ["bucket"], find_links).select("id", "anchor")
     return reduce(DataFrame.union, ties, compared)
 
 
@@ -192,7 +192,6 @@ def _embed(batches: Batches, shingle_words: int, seed: int) -> Batches:
             {
                 "member": batch["id"],
                 "digest": pa.array(digests, pa.binary(), mask=is_null),
-                "n_bytes": np.diff(flat_bytes(batch["text"])[1]),
                 "samples": [row.tobytes() for row in samples],
             }
         )

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from clicktide.llm.batches import MEBIBYTE, Batches, bounded, offsets_of
 from clicktide.llm.links import (
     Pairs,
-    compare_large_groups,
-    compare_small_groups,
+    compare_in_tiles,
     count_blocks,
+    in_blocks,
+    in_one_block,
     link_cores,
 )
 from clicktide.llm.words import text_shingles
@@ -41,13 +42,13 @@ def verify_groups(
     sizes = members.groupBy("group").agg(count_blocks(F.lit(True), block_rows).alias("blocks"))
     large = materialize(sizes.where(F.col("blocks") > 1), folder)
     find_links = partial(_similar_texts, shingle_words=shingle_words, threshold=threshold)
-    reports = compare_small_groups(members.join(large, "group", "anti"), ["group"], find_links)
+    small = in_one_block(members.join(large, "group", "anti"))
     if large.isEmpty():
-        return reports
+        return compare_in_tiles(small, ["group"], find_links)
     marked = _with_core(members.join(large, "group", "semi"), shingle_words, threshold, folder)
+    dealt = small.unionByName(in_blocks(marked, ["group"], block_rows, folder))
     counted = link_cores(marked.where("in_core"), ["group"], folder)
-    compared = compare_large_groups(marked, ["group"], find_links, block_rows, folder)
-    return reports.union(counted).union(compared)
+    return compare_in_tiles(dealt, ["group"], find_links).union(counted)
 
 
 def _with_core(members: DataFrame, shingle_words: int, threshold: float, folder: str) -> DataFrame:

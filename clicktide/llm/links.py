@@ -45,26 +45,43 @@ def shared_buckets(members: DataFrame, merge_up_to: int | None = None) -> DataFr
     )
 
 
-def compare_small_groups(
-    members: DataFrame, group: Sequence[str], find_links: FindLinks
-) -> DataFrame:
-    """Reports ``id, links, anchor`` on the links inside small groups of rows ``id, copies``.
+def compare_in_tiles(members: DataFrame, group: Sequence[str], find_links: FindLinks) -> DataFrame:
+    """Reports ``id, links, anchor`` on the links inside groups of rows ``id, copies``.
 
-    ``find_links`` gets whole groups and their offsets, and returns the positions of linked rows. A
-    link counts once for each of the other row's ``copies``.
+    A row lies in a ``block`` of its group and meets the first ``partners`` blocks. Each such pair
+    of blocks is one tile, so a huge group keeps the whole cluster busy and no task holds much of
+    it. ``find_links`` gets whole tiles and their offsets, and returns the positions of linked rows.
+    A link counts once for each of the other row's ``copies``.
     """
-    one_block = members.withColumns({"block": F.lit(0), "partners": F.lit(1)})
-    return _compare_in_tiles(one_block, group, find_links)
+    block, other = F.col("block"), F.col("other")
+    low, high = F.least(block, other), F.greatest(block, other)
+    tasks = shuffle_partitions(members.sparkSession)
+    tile = [*group, "tile"]
+
+    def report(batches: Batches) -> Batches:
+        for batch, bounds in whole_groups(batches, tile, MEBIBYTE):
+            found = list(find_links(batch, bounds))
+            if found:
+                yield _report(batch, *map(np.concatenate, zip(*found, strict=True)))
+
+    return (
+        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
+        .repartitionById(tasks, F.pmod(F.hash(*group) + F.col("tile"), F.lit(tasks)).cast("int"))
+        .sortWithinPartitions(*tile)
+        .mapInArrow(report, "id bigint, links bigint, anchor bigint")
+    )
+
+
+def in_one_block(members: DataFrame) -> DataFrame:
+    """Make each of some small groups a single tile."""
+    return members.withColumns({"block": F.lit(0), "partners": F.lit(1)})
 
 
-def compare_large_groups(
-    members: DataFrame, group: Sequence[str], find_links: FindLinks, block_rows: int, folder: str
-) -> DataFrame:
-    """The same for groups of any size, leaving out the pairs of rows that are both ``in_core``.
+def in_blocks(members: DataFrame, group: Sequence[str], block_rows: int, folder: str) -> DataFrame:
+    """Deal large groups into blocks, so that all rows meet unless both are ``in_core``.
 
-    A group is dealt into blocks and each pair of blocks is one tile, so a huge group keeps the
-    whole cluster busy and no task holds much of it. The blocks of the core come last and meet only
-    the others, so a group that is all core costs nothing.
+    The blocks of the core come last and meet only the others. A group that is all core has no tile.
     """
     in_core, rest, core = map(F.col, ("in_core", "rest_blocks", "core_blocks"))
     blocks = members.groupBy(*group).agg(
@@ -78,7 +95,7 @@ def compare_large_groups(
             "partners": F.when(in_core, rest).otherwise(rest + core),
         }
     )
-    return _compare_in_tiles(dealt.where(F.col("partners") > 0), group, find_links)
+    return dealt.where(F.col("partners") > 0).drop("in_core", "core_blocks", "rest_blocks")
 
 
 def link_cores(core: DataFrame, group: Sequence[str], folder: str) -> DataFrame:
@@ -132,28 +149,6 @@ def classes_of(membership: DataFrame, reports: DataFrame, folder: str) -> DataFr
     )
 
 
-def _compare_in_tiles(members: DataFrame, group: Sequence[str], find_links: FindLinks) -> DataFrame:
-    """Each row lies in a ``block`` of its group and meets the first ``partners`` blocks."""
-    block, other = F.col("block"), F.col("other")
-    low, high = F.least(block, other), F.greatest(block, other)
-    tasks = shuffle_partitions(members.sparkSession)
-    tile = [*group, "tile"]
-
-    def report(batches: Batches) -> Batches:
-        for batch, bounds in whole_groups(batches, tile, MEBIBYTE):
-            found = list(find_links(batch, bounds))
-            if found:
-                yield _report(batch, *map(np.concatenate, zip(*found, strict=True)))
-
-    return (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
-        .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
-        .repartitionById(tasks, F.pmod(F.hash(*group) + F.col("tile"), F.lit(tasks)).cast("int"))
-        .sortWithinPartitions(*tile)
-        .mapInArrow(report, "id bigint, links bigint, anchor bigint")
-    )
-
-
 def _report(batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     block, other, copies = (batch[name].to_numpy() for name in ("block", "other", "copies"))
     # Two rows of one block meet in all of its tiles, and count only in the one with itself.

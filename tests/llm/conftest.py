@@ -2,17 +2,19 @@
 
 import pytest
 
-from clicktide.llm import links
+from clicktide.llm import embedding_dedup, jaccard_links
+from clicktide.llm.links import compare_in_tiles
 
 
 @pytest.fixture
 def compared_rows(monkeypatch):
-    """A list that gets the number of rows of every comparison of pairs."""
-    counts, compare = [], links._compare_in_tiles
+    """A list that gets the number of rows of every exact comparison."""
+    counts = []
 
     def counting(members, *arguments):
         counts.append(members.count())
-        return compare(members, *arguments)
+        return compare_in_tiles(members, *arguments)
 
-    monkeypatch.setattr(links, "_compare_in_tiles", counting)
+    for module in (embedding_dedup, jaccard_links):
+        monkeypatch.setattr(module, "compare_in_tiles", counting)
     return counts

@@ -49,8 +49,7 @@ def test_a_crowd_of_filled_in_templates_is_counted_and_not_compared(spark, compa
     head, tail = invent(rng, 80), invent(rng, 80)
     texts = [f"{head} {n % 2900} {tail}" for n in range(3000)]
     assert found_classes(spark, texts) == [(n, 2999, 0) for n in range(3000)]
-    _, *compared_texts = compared_rows
-    assert compared_texts == [0, 0]
+    assert compared_rows == [0]
 
 
 def test_pairs_right_at_the_threshold_are_found_and_those_below_are_not(spark):
