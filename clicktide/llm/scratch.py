@@ -15,6 +15,13 @@ from clicktide.sources.folders import temporary_folder
 _LEAN_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+}
+
+# Spark's defaults suit rows of a few numbers. Thousands of texts at once take far too much memory.
+SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "parquet.read.allocation.size": str(256 << 10),
     "parquet.block.size": str(32 << 20),
 }
 
@@ -22,7 +29,8 @@ _LEAN_DISK = {
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A folder in shared scratch space for tables that are not needed after the block."""
-    with with_settings(spark, _LEAN_DISK), temporary_folder(spark, purpose) as folder:
+    settings = _LEAN_DISK | SMALL_BATCHES
+    with with_settings(spark, settings), temporary_folder(spark, purpose) as folder:
         yield folder
 
 

@@ -29,7 +29,9 @@ from tokenizers import Tokenizer
 
 from clicktide.llm.batches import MEBIBYTE, Batches, bounded, flat_bytes, offsets_of, slice_bytes
 from clicktide.llm.corpus import texts_of
+from clicktide.llm.scratch import SMALL_BATCHES
 from clicktide.operators.running import KeyedOrder, sum_before
+from clicktide.session import with_settings
 
 _TOKENS = "doc_id bigint, n_tokens bigint, ids array<int>"
 _INDEX = "doc_id bigint, start bigint, n_tokens bigint"
@@ -88,7 +90,8 @@ class TokenFiles:
         shared = self.spark.sparkContext.broadcast({"definition": definition})
         ordered = texts_of(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
         encoded = ordered.mapInArrow(partial(_encode, shared=shared, end_id=end_id), _TOKENS)
-        encoded.write.options(**layout.writer_options()).parquet(f"{self.folder}/tokens")
+        with with_settings(self.spark, SMALL_BATCHES):
+            encoded.write.options(**layout.writer_options()).parquet(f"{self.folder}/tokens")
         shared.destroy()
 
         lengths = KeyedOrder.of(self.tokens().select("doc_id", "n_tokens"), [], ["doc_id"])
