@@ -32,6 +32,7 @@ from clicktide.llm.corpus import texts_of
 from clicktide.llm.scratch import SMALL_BATCHES
 from clicktide.operators.running import KeyedOrder, sum_before
 from clicktide.session import with_settings
+from clicktide.sources.folders import materialize
 
 _TOKENS = "doc_id bigint, n_tokens bigint, ids array<int>"
 _INDEX = "doc_id bigint, start bigint, n_tokens bigint"
@@ -121,7 +122,8 @@ class TokenFiles:
         """``doc_id, start, n_tokens, ids_crc32`` from the stored ids, as unsigned little-endian."""
         schema = "doc_id bigint, n_tokens bigint, ids_crc32 bigint"
         sums = self.tokens().select("doc_id", "ids").mapInArrow(_checksums, schema)
-        return self.index().drop("n_tokens").join(sums, "doc_id")
+        with with_settings(self.spark, SMALL_BATCHES):
+            return materialize(self.index().drop("n_tokens").join(sums, "doc_id"))
 
 
 class _Encoder:
