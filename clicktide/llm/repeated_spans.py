@@ -1,20 +1,20 @@
 """Removing every passage that occurs twice in a corpus, by a depth-limited suffix sort.
 
 The aim is that of Lee et al., "Deduplicating training data makes language models better" (2022). No
-full suffix array is needed for it: suffixes are ordered only through ``length`` bytes, most
-significant digit first, and the groups that are still equal then are the repeated windows.
+full suffix array is needed for it: suffixes are ordered only through ``length`` bytes or words,
+most significant digit first, and the groups that are still equal then are the repeated windows.
 
 1. Counting the first digit (see ``suffix_sort``) shuffles only fingerprints. Text that is alone in
    its bucket, which is most text, is unique and goes no further.
 2. Buckets too large for a task are divided on further digits, one shuffle per pass.
 3. Tasks finish the passes of the other buckets in memory.
 
-Hashes only route text. Whatever is removed has been compared byte for byte.
+Fingerprints only route text. Whatever is removed has been compared byte for byte or, if the length
+is counted in words, word for word on 64-bit hashes (see ``passage_units``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import partial, reduce
 
 import numpy as np
@@ -33,6 +33,7 @@ from clicktide.llm.batches import (
     whole_groups,
 )
 from clicktide.llm.corpus import unique_rows
+from clicktide.llm.passage_units import BYTES, Unit, merged
 from clicktide.llm.scratch import join_to_texts, workspace
 from clicktide.llm.suffix_sort import SHORTEST_WINDOW, anchored_runs, split_at_pivot, tied_suffixes
 from clicktide.sources.folders import materialize
@@ -57,7 +58,11 @@ _RUN_TYPE = pa.struct(
 
 
 def remove_repeats(
-    documents: DataFrame, length: int = 400, whole_characters: bool = False, bucket_runs: int = 1024
+    documents: DataFrame,
+    length: int = 400,
+    whole_characters: bool = False,
+    bucket_runs: int = 1024,
+    unit: Unit = BYTES,
 ) -> DataFrame:
     """The documents with ``kept``, ``n_removed`` and ``spans``, which replace columns so named.
 
@@ -67,25 +72,34 @@ def remove_repeats(
     ``whole_characters``, a character that is partly covered goes too, so ``kept`` is valid text.
     No task sorts a bucket of more than ``bucket_runs`` runs of windows.
 
+    With the ``unit`` ``WORDS``, ``length`` counts words, and passages match whatever their ASCII
+    case, punctuation and spacing. A span runs from the start of a word to the end of one, so a text
+    without words stays as it is.
+
     A null text is empty, and a text of any length is searched whole. Ids follow ``unique_rows``,
     so a repeated row is no repeated passage. No rows give no rows.
     """
-    if length < SHORTEST_WINDOW:
-        raise ValueError(f"length must be at least {SHORTEST_WINDOW}")
+    if length * unit.width < SHORTEST_WINDOW:
+        raise ValueError(f"length must be at least {SHORTEST_WINDOW // unit.width}")
     documents = unique_rows(documents).drop("kept", "n_removed", "spans")
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     with workspace(documents.sparkSession, "repeats") as folder:
-        spans = _repeated_spans(texts, length, bucket_runs, folder).distinct()
+        spans = _repeated_spans(texts, unit, length * unit.width, bucket_runs, folder).distinct()
         listed = F.collect_list(F.array("start", "stop")).alias("spans")
         found = materialize(spans.groupBy("doc_id").agg(listed))
-    cut = _cut(F.col("text"), F.col("spans"), whole_characters)
+    cut = _cut(F.col("text"), F.col("spans"), unit, whole_characters)
     trimmed = join_to_texts(documents, found, "doc_id", "left").withColumn("spans", cut)
     return trimmed.withColumns({field.name: F.col("spans")[field.name] for field in _CUT_TYPE})
 
 
-def _repeated_spans(texts: DataFrame, length: int, bucket_runs: int, folder: str) -> DataFrame:
-    """Overlapping rows ``doc_id, start, stop`` that cover exactly the repeated windows."""
-    runs = materialize(_runs_with_company(texts, length, folder), folder)
+def _repeated_spans(
+    texts: DataFrame, unit: Unit, length: int, bucket_runs: int, folder: str
+) -> DataFrame:
+    """Overlapping rows ``doc_id, start, stop`` that cover exactly the repeated windows.
+
+    From here on, lengths and offsets are in bytes of the unit's spelling.
+    """
+    runs = materialize(_runs_with_company(texts, unit, length, folder), folder)
     spans, small = [], []
     while True:
         spans.append(runs.where("is_repeated").select("doc_id", "start", "stop"))
@@ -105,9 +119,9 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_runs: int, folder: str
     return reduce(DataFrame.union, spans, finished)
 
 
-def _runs_with_company(texts: DataFrame, length: int, folder: str) -> DataFrame:
+def _runs_with_company(texts: DataFrame, unit: Unit, length: int, folder: str) -> DataFrame:
     """The runs of windows that share their first digit with another run."""
-    count_anchors = partial(_count_anchors, length=length)
+    count_anchors = partial(_count_anchors, unit=unit, length=length)
     anchors = texts.mapInArrow(count_anchors, "doc_id bigint, bucket bigint, runs bigint")
     anchors = materialize(anchors, folder)
     shared = anchors.groupBy("bucket").agg(F.sum("runs").alias("runs")).where(F.col("runs") > 1)
@@ -116,7 +130,7 @@ def _runs_with_company(texts: DataFrame, length: int, folder: str) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list("bucket").alias("buckets"))
     )
-    cut_runs = partial(_cut_runs, length=length)
+    cut_runs = partial(_cut_runs, unit=unit, length=length)
     return join_to_texts(texts, wanted, "doc_id").mapInArrow(cut_runs, _RUNS)
 
 
@@ -148,15 +162,15 @@ class _Runs:
             for content, (doc_id, start, bucket, anchor) in self.firsts.items()
         ]
         for doc_id, spans in self.settled.items():
-            rows += [(doc_id, *span, True, None, None, None) for span in _merged(spans)]
+            rows += [(doc_id, *span, True, None, None, None) for span in merged(spans)]
         return pa.RecordBatch.from_struct_array(pa.array(rows, _RUN_TYPE))
 
 
-def _count_anchors(batches: Batches, length: int) -> Batches:
+def _count_anchors(batches: Batches, unit: Unit, length: int) -> Batches:
     for batch in bounded(batches, 4 * MEBIBYTE):
         counted = [
             (doc_id, *np.unique(runs[:, 3], return_counts=True))
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), byte_strings(batch["text"]))
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), unit.spell(batch["text"]))
             for runs in anchored_runs(text, length)
         ]
         if counted:
@@ -166,11 +180,11 @@ def _count_anchors(batches: Batches, length: int) -> Batches:
             yield pa.record_batch(columns, ["doc_id", "bucket", "runs"])
 
 
-def _cut_runs(batches: Batches, length: int) -> Batches:
+def _cut_runs(batches: Batches, unit: Unit, length: int) -> Batches:
     for batch in bounded(batches, 4 * MEBIBYTE):
         passed = _Runs()
         doc_ids, wanted = batch["doc_id"].to_pylist(), map(set, batch["buckets"].to_pylist())
-        for doc_id, text, buckets in zip(doc_ids, byte_strings(batch["text"]), wanted, strict=True):
+        for doc_id, text, buckets in zip(doc_ids, unit.spell(batch["text"]), wanted, strict=True):
             for runs in anchored_runs(text, length):
                 for start, stop, anchor, bucket in runs.tolist():
                     if bucket in buckets:
@@ -227,15 +241,14 @@ def _finish_buckets(batches: Batches, length: int) -> Batches:
         yield pa.record_batch(columns, ["doc_id", "start", "stop"]).filter(is_open[owner])
 
 
-def _cut(text: Column, spans: Column, whole_characters: bool) -> Column:
+def _cut(text: Column, spans: Column, unit: Unit, whole_characters: bool) -> Column:
     @F.arrow_udf(_CUT)
     def cut_spans(texts: pa.Array, found: pa.Array) -> pa.Array:
         rows = []
         for data, removed in zip(byte_strings(texts), found.to_pylist(), strict=True):
-            removed = removed or []
+            removed = unit.locate(data, removed) if removed else []
             if whole_characters:
-                removed = [_widened(data, *span) for span in removed]
-            removed = _merged(removed)
+                removed = merged(_widened(data, *span) for span in removed)
             edges = [0, *(edge for span in removed for edge in span), len(data)]
             kept = b"".join(data[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
             rows.append((kept, len(data) - len(kept), removed))
@@ -251,13 +264,3 @@ def _widened(data: bytes, start: int, stop: int) -> list[int]:
     while stop < len(data) and data[stop] & 0xC0 == 0x80:
         stop += 1
     return [start, stop]
-
-
-def _merged(spans: Iterable[list[int]]) -> list[tuple[int, int]]:
-    merged: list[tuple[int, int]] = []
-    for start, stop in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(merged[-1][1], stop))
-        else:
-            merged.append((start, stop))
-    return merged

@@ -71,8 +71,7 @@ class Words:
         """Split texts into words. A null text has none."""
         raw = byte_strings(texts)
         folded = b" ".join([b"", *raw, b" " * 8]).translate(_FOLD)
-        in_word = np.frombuffer(folded, np.uint8) != ord(" ")
-        edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+        edges = _edges(folded)
         starts, stops = edges[0::2] + 1, edges[1::2] + 1
         bounds = np.searchsorted(starts, offsets_of([len(text) + 1 for text in raw]))
         return cls(folded, starts, stops, _hash_words(folded, starts, stops), bounds)
@@ -87,6 +86,12 @@ class Words:
         return b" ".join(self.folded[self.starts[first] : self.stops[stop - 1]].split())
 
 
+def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The byte offsets at which the words of one text start, and those at which they stop."""
+    edges = _edges(b" %b " % text.translate(_FOLD))
+    return edges[0::2], edges[1::2]
+
+
 def text_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all runs of ``size`` words inside a text, and each text's offset in them.
 
@@ -103,6 +108,11 @@ def text_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return ngram_hashes(padded, size)[ranges(firsts, n_shingles)], offsets_of(n_shingles)
 
 
+def _edges(folded: bytes) -> np.ndarray:
+    in_word = np.frombuffer(folded, np.uint8) != ord(" ")
+    return np.flatnonzero(in_word[1:] != in_word[:-1])
+
+
 def _hash_words(folded: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     lengths = stops - starts
     hashes = mix(leading_bytes(folded, starts, lengths))

@@ -9,6 +9,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
+WORD = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ODD_TEXTS = [None, "", " \n\t ", "!!!", "!!!", "12 34", "x", "\x00 ▁   İK 😀 é 　 日本語"]
 
 
@@ -29,7 +30,7 @@ def edited(rng: random.Random, text: str, n_edits: int) -> str:
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+    return re.findall(WORD, (text or "").encode().lower())
 
 
 def classes_by_brute_force(items: Sequence, are_linked: Callable) -> list[tuple[int, int, int]]:

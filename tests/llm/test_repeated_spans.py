@@ -1,6 +1,7 @@
 """Removing repeated passages, against counting every window."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,9 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clicktide.llm.passage_units import WORDS
 from clicktide.llm.repeated_spans import remove_repeats
 from clicktide.llm.suffix_sort import anchored_runs, split_at_pivot, tied_suffixes
-from tests.llm.support import ODD_TEXTS, documents, edited, invent
+from tests.llm.support import ODD_TEXTS, WORD, documents, edited, invent, words_of
 from tests.support import rows_of
 
 TWO_LETTERS = st.text("a\x00", min_size=12, max_size=60).map(str.encode)
@@ -30,6 +32,31 @@ def by_brute_force(texts, length):
         yield doc_id, kept, removed.sum(), list(zip(edges[::2], edges[1::2], strict=True))
 
 
+def words_by_brute_force(texts, length):
+    def windows(text):
+        words = words_of(text)
+        return [tuple(words[n : n + length]) for n in range(len(words) - length + 1)]
+
+    uses = Counter(window for text in texts for window in windows(text))
+    for doc_id, text in enumerate(texts):
+        data = (text or "").encode()
+        places = [word.span() for word in re.finditer(WORD, data.lower())]
+        repeated, removed = np.zeros(len(places), bool), np.zeros(len(data), bool)
+        for n, window in enumerate(windows(text)):
+            repeated[n : n + length] |= uses[window] > 1
+        edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2)
+        spans = [(places[first][0], places[stop - 1][1]) for first, stop in edges]
+        for start, stop in spans:
+            removed[start:stop] = True
+        yield doc_id, np.frombuffer(data, np.uint8)[~removed].tobytes(), removed.sum(), spans
+
+
+def assert_exact_in_words(spark, texts, length, **options):
+    found = remove_repeats(documents(spark, texts), length, unit=WORDS, **options)
+    expected = list(words_by_brute_force(texts, length))
+    assert rows_of(found, "doc_id", "kept", "n_removed", "spans") == expected
+
+
 def assert_exact(spark, texts, length, **options):
     found = remove_repeats(documents(spark, texts), length, **options)
     expected = list(by_brute_force(texts, length))
@@ -56,6 +83,26 @@ def test_chance_repeats_in_a_tiny_alphabet(spark, length, bucket_runs):
     assert_exact(spark, texts, length, bucket_runs=bucket_runs)
 
 
+def test_passages_counted_in_words(spark):
+    rng = random.Random(2)
+    passage, page, long_text = invent(rng, 50), invent(rng, 400), invent(rng, 15_000)
+    too_short, restyled, one, other = (invent(rng, n, "abcdef") for n in (49, 50, 50, 50))
+    texts = [f"{invent(rng, 9)}. {passage}! {invent(rng, 9)}" for _ in range(300)]
+    texts += [f"a{n} {too_short} z{n}" for n in range(300)]
+    texts += [edited(rng, page, rng.randint(0, 6)) for _ in range(30)]
+    texts += [f"({restyled})", restyled.upper().replace(" ", ",\n"), one, other, f"{one}; {other}"]
+    texts += [f"{long_text} {long_text[27_000:29_000]}", "a " * 9000, "b " * 50, "c " * 51]
+    assert_exact_in_words(spark, texts + ODD_TEXTS, 50, bucket_runs=64)
+
+
+@pytest.mark.parametrize("length, n_distinct", [(1, 2000), (7, 3)])
+def test_chance_repeats_in_a_small_vocabulary(spark, length, n_distinct):
+    rng = random.Random(length)
+    vocabulary = invent(rng, n_distinct).split()
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randint(0, 60))) for _ in range(60)]
+    assert_exact_in_words(spark, texts + ODD_TEXTS, length)
+
+
 def test_whole_characters_leave_valid_text(spark):
     texts = documents(spark, ["1é-repeated-é1", "2ũ-repeated-è2"])
     assert rows_of(remove_repeats(texts, 10), "kept") == [(b"1\xc3\xa91",), (b"2\xc5\xa82",)]
