@@ -18,12 +18,16 @@ from clicktide.llm.corpus import BENCHMARK, DOCUMENTS, tokenizer_file, unique_ro
 from clicktide.llm.decontamination import find_contamination
 from clicktide.llm.jaccard_join import jaccard_join
 from clicktide.llm.language_id import fit_languages, identify_languages
+from clicktide.llm.passage_units import WORDS
 from clicktide.llm.queries import PIECE_MODEL
 from clicktide.llm.repeated_spans import remove_repeats
 from clicktide.llm.scratch import join_to_texts, workspace
 from clicktide.llm.sentence_pieces import encode_pieces
+from clicktide.llm.words import WORD_PATTERN
 from clicktide.sources.folders import materialize, scratch_folder
 
+PASSAGE_WORDS = 50
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not clearly in one of the languages that the labels teach.
@@ -43,17 +47,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages that occur twice, and drop documents of which nothing is left.
+    """Cut out all passages of 50 words or more that occur twice; drop texts left with no word.
 
     A cut text gets its new ``n_chars``. Other documents, null texts included, stay as they are.
     """
-    trimmed = remove_repeats(docs.select(*DOCUMENTS.columns), whole_characters=True)
+    trimmed = remove_repeats(docs.select(*DOCUMENTS.columns), PASSAGE_WORDS, unit=WORDS)
     was_cut, rest = F.col("n_removed") > 0, F.col("kept").cast("string")
     changes = {
         "text": F.when(was_cut, rest).otherwise(F.col("text")),
         "n_chars": F.when(was_cut, F.length(rest)).otherwise(F.col("n_chars")),
     }
-    return trimmed.where(~was_cut | (rest != "")).withColumns(changes).select(*DOCUMENTS.columns)
+    kept = trimmed.where(~was_cut | rest.rlike(WORD_PATTERN))
+    return kept.withColumns(changes).select(*DOCUMENTS.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
