@@ -70,6 +70,14 @@ def test_repeated_passages_are_cut_and_lengths_follow(spark, data_dir):
     assert rows_of(trimmed) == CLEAN + UNREADABLE + TRIMMED + LEAKED
 
 
+def test_fifty_repeated_words_are_cut_however_short_they_are(spark, data_dir):
+    fifty, fewer = " ".join(f"a{n}" for n in range(50)), " ".join(f"b{n}" for n in range(49))
+    texts = [f"one {fifty} two", f"three {fifty} four", f"({fifty})", f"x {fewer}", f"y {fewer}"]
+    rows = [document(n, text) for n, text in enumerate(texts)]
+    trimmed = apply_stage(spark, data_dir, "repeated_passages", rows)
+    assert rows_of(trimmed) == [document(0, "one  two"), document(1, "three  four"), *rows[3:]]
+
+
 def test_every_document_that_reaches_the_last_stage_is_encoded(spark, data_dir):
     encoded = apply_stage(spark, data_dir, "sentence_pieces", UNTIDY)
     assert rows_of(encoded, "doc_id", "lossless") == [(row[0], True) for row in CORPUS]
