@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import Duration
-from clicktide.operators.running import KeyedOrder, min_after
+from clicktide.operators.running import KeyedOrder, Running, min_after, next_value
 from clicktide.operators.sequences import Timeline
 
 
@@ -24,23 +24,26 @@ def assign_deadlines(
     copy of the matching event is sorted in at that earlier place and looks ahead. Unlike a range
     frame, this costs the same however many events the limit spans.
     """
-    time = timeline.time.column
-    limit = timeline.time.ticks(within)
+    assigned = _look_ahead(events, timeline, condition, within)
+    return assigned.where(~F.col("_sets_deadline")).select(*events.columns, "deadline")
 
-    def role(place: Column, sets_deadline: bool) -> Column:
-        return F.struct(place.alias("_place"), F.lit(sets_deadline).alias("_sets_deadline"))
 
-    sets_deadline = F.col("_sets_deadline")
-    placed = (
-        timeline.placeable(events)
-        .select("*", F.inline(F.array(role(time, True), role(time - limit, False))))
-        .where(sets_deadline | condition)
-    )
-    ordered = KeyedOrder.of(
-        placed, timeline.keys, ["_place", "_sets_deadline", *timeline.tie_break]
+def deadlines_and_pairs(
+    events: DataFrame, timeline: Timeline, condition: Column, within: Duration
+) -> DataFrame:
+    """What both bursts and adjacent pairs are counted from, with one ordering of the events.
+
+    An event that meets the condition gives two rows with its keys. One has its ``deadline``. In the
+    other, ``opens_pair`` is true if the very next event meets it too, less than ``within`` later.
+    """
+    time, sets_deadline = timeline.time.column, F.col("_sets_deadline")
+    follower = next_value(F.when(condition, time), among=sets_deadline)
+    rows = _look_ahead(events, timeline, condition, within, _next_match=follower)
+    opens_pair = sets_deadline & (F.col("_next_match") - time < timeline.time.ticks(within))
+    deadline = F.when(~sets_deadline, F.col("deadline"))
+    return rows.where(condition).select(
+        *timeline.keys, deadline.alias("deadline"), opens_pair.alias("opens_pair")
     )
-    assigned = ordered.with_running(deadline=min_after(F.when(sets_deadline, time + limit)))
-    return assigned.rows.where(~sets_deadline).select(*events.columns, "deadline")
 
 
 def detect_bursts(
@@ -67,3 +70,26 @@ def detect_bursts(
         .where(F.col(count) >= min_count)
         .select("_first.*", *deadline, count)
     )
+
+
+def _look_ahead(
+    events: DataFrame, timeline: Timeline, condition: Column, within: Duration, **more: Running
+) -> DataFrame:
+    """All events and the earlier copies of the matching ones, which get their ``deadline``."""
+    time = timeline.time.column
+    limit = timeline.time.ticks(within)
+
+    def role(place: Column, sets_deadline: bool) -> Column:
+        return F.struct(place.alias("_place"), F.lit(sets_deadline).alias("_sets_deadline"))
+
+    sets_deadline = F.col("_sets_deadline")
+    placed = (
+        timeline.placeable(events)
+        .select("*", F.inline(F.array(role(time, True), role(time - limit, False))))
+        .where(sets_deadline | condition)
+    )
+    ordered = KeyedOrder.of(
+        placed, timeline.keys, ["_place", "_sets_deadline", *timeline.tie_break]
+    )
+    deadline = min_after(F.when(sets_deadline, time + limit))
+    return ordered.with_running(deadline=deadline, **more).rows

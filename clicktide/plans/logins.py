@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import Duration
-from clicktide.operators.bursts import assign_deadlines, detect_bursts
+from clicktide.operators.bursts import assign_deadlines, deadlines_and_pairs, detect_bursts
 from clicktide.operators.graphs import connected_components
 from clicktide.operators.sequences import Timeline, label_runs, match_sequence
 from clicktide.operators.throttle import throttle
@@ -103,20 +103,21 @@ def spraying_bursts(
 
 def compare_detectors(logins: DataFrame, within: Duration = LOGIN_LIMIT) -> DataFrame:
     """The alerts of the burst and the pair detector per user, and which of them caught the user."""
-    bursts = failure_bursts(logins, within).select("user_id", F.lit(True).alias("is_burst"))
-    pairs = consecutive_failures(logins, within).select("user_id", F.lit(False).alias("is_burst"))
     caught_by = (
         F.when(F.col("pair_alerts") == 0, "burst")
         .when(F.col("burst_alerts") == 0, "pair")
         .otherwise("both")
     )
     return (
-        bursts.unionByName(pairs)
+        deadlines_and_pairs(logins, LOGINS_BY_USER, failed(), within)
+        .groupBy("user_id", "deadline")
+        .agg(F.count("deadline").alias("failures"), F.count_if("opens_pair").alias("pairs"))
         .groupBy("user_id")
         .agg(
-            F.count_if("is_burst").alias("burst_alerts"),
-            F.count_if(~F.col("is_burst")).alias("pair_alerts"),
+            F.count_if(F.col("failures") >= MIN_FAILURES).alias("burst_alerts"),
+            F.sum("pairs").alias("pair_alerts"),
         )
+        .where(F.col("burst_alerts") + F.col("pair_alerts") > 0)
         .withColumn("caught_by", caught_by)
     )
 

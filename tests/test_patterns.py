@@ -9,6 +9,7 @@ from clicktide.operators.lookback import count_recent
 from clicktide.operators.throttle import throttle
 from clicktide.plans.logins import (
     LOGINS_BY_USER,
+    compare_detectors,
     consecutive_failures,
     failure_bursts,
     failure_runs,
@@ -163,3 +164,11 @@ def test_a_wavering_outage_is_one_incident_and_the_edges_of_the_data_are_none(sp
     write_feed(tmp_path, ORDERS, [(seq, *event) for seq, event in enumerate(events)])
     (outage,) = payment_outages(spark, str(tmp_path)).collect()
     assert (outage.first_end_ms / 60_000, outage.last_end_ms / 60_000) == (290, 620)
+
+
+def test_the_detectors_are_compared_in_one_ordering(spark):
+    compared = compare_detectors(LOGINS.from_rows(spark, LOGIN_ROWS))
+    counts = [(key, len(bursts), len(pairs)) for key, (_, bursts, pairs) in enumerate(LOGIN_CASES)]
+    alerted = [row for row in counts if any(row[1:])]
+    assert rows_of(compared, "user_id", "burst_alerts", "pair_alerts") == alerted
+    assert compared._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
