@@ -8,6 +8,9 @@ Nothing is pruned, so the models are about as large as the corpus and no machine
 Documents are dealt into blocks and n-grams into as many shards. Each block sends its n-gram counts
 to their shards, each shard sums them and answers with the totals, and each block scores its
 documents from the answers. However frequent an n-gram is, a block sends it once.
+
+Among very many blocks, the shard of a frequent word would still hear from too many. So the sums are
+taken in levels: a team of blocks pools its counts in shards of its own, and then asks as one block.
 """
 
 from __future__ import annotations
@@ -29,7 +32,8 @@ from clicktide.llm.words import GOLDEN, Words, mix
 from clicktide.sources.folders import materialize
 
 _QUESTIONS = "block bigint, shard bigint, ngrams array<bigint>, counts binary"
-_ANSWERS = "block bigint, shard bigint, counts binary, totals array<bigint>"
+_REPLIES = "block bigint, shard bigint, counts binary"
+_ANSWERS = f"{_REPLIES}, totals array<bigint>"
 _LOSSES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 _BOUNDARY = GOLDEN
@@ -42,6 +46,7 @@ def cross_entropy_difference(
     order: int = 2,
     prior_weight: float = 500.0,
     block_bytes: int = 4 * MEBIBYTE,
+    fan_in: int = 8192,
 ) -> DataFrame:
     """``doc_id, n_tokens, target_loss, background_loss, score`` for each document.
 
@@ -52,15 +57,19 @@ def cross_entropy_difference(
     learned.
 
     Words have add-one smoothing, and each higher order takes the one below as a Dirichlet prior
-    worth ``prior_weight`` tokens. A task holds about ``block_bytes`` of text.
+    worth ``prior_weight`` tokens. A task holds about ``block_bytes`` of text, or the counts that
+    ``fan_in`` others at most have sent it. Neither changes a score.
 
     A null or empty text is just the end mark, and long texts are scored whole. Null, repeated and
     unknown target ids are ignored; with no target, all scores are 0. Document ids follow
     ``unique_rows``, and no rows give no rows.
     """
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2")
     texts = texts_of(documents)
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_DOCUMENT
     n_blocks = math.ceil((texts.select(F.sum(size)).first()[0] or 1) / block_bytes)
+    team_size = _team_size(n_blocks, fan_in)
     marks = target.select(F.col("doc_id").cast("bigint"), F.lit(None), F.lit(True))
     blocks = (
         texts.withColumn("is_mark", F.lit(False))
@@ -70,11 +79,11 @@ def cross_entropy_difference(
     )
 
     def ask(rows: pa.Table) -> pa.Table:
-        return _questions(_Block.of(rows), rows["block"][0].as_py(), order, n_blocks)
+        return _questions(*_Block.of(rows).counts(order), rows["block"][0].as_py(), team_size)
 
-    with workspace(texts.sparkSession, "language-models"):
+    with workspace(texts.sparkSession, "language-models") as folder:
         questions = blocks.applyInArrow(ask, _QUESTIONS)
-        answers = materialize(questions.groupBy("shard").applyInArrow(_answers, _ANSWERS))
+        answers = materialize(_sum_in_levels(questions, team_size, team_size, n_blocks, folder))
     totals = answers.select(*(F.sum(F.col("totals")[n]) for n in range(3))).first()
     models = _Models(order, prior_weight, *totals)
 
@@ -86,6 +95,38 @@ def cross_entropy_difference(
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def _team_size(n_blocks: int, fan_in: int) -> int:
+    """The smallest team that needs no more levels than one of ``fan_in`` would."""
+    levels = 1
+    while fan_in**levels < n_blocks:
+        levels += 1
+    return next(size for size in range(1, fan_in + 1) if size**levels >= n_blocks)
+
+
+def _sum_in_levels(
+    questions: DataFrame, n_shards: int, team_size: int, n_blocks: int, folder: str
+) -> DataFrame:
+    """Answer questions to ``n_shards`` shards. A team has a shard for each block behind it."""
+    if n_shards >= n_blocks:
+        return questions.groupBy("shard").applyInArrow(_answers, _ANSWERS)
+    in_teams = materialize(questions, folder).withColumn("team", F.expr(f"block div {team_size}"))
+    teams, finer = in_teams.groupBy("team", "shard"), n_shards * team_size
+
+    def pool(asked: pa.Table) -> pa.Table:
+        ngrams, index = _asked(asked)
+        return _questions(ngrams, _sums(asked, index), asked["team"][0].as_py(), finer)
+
+    pooled = teams.applyInArrow(pool, _QUESTIONS)
+    answers = materialize(_sum_in_levels(pooled, finer, team_size, n_blocks, folder), folder)
+    for_teams = (
+        answers.where(F.isnotnull("block"))
+        .select("block", "shard", "counts", F.expr(f"shard div {team_size}").alias("asker"))
+        .groupBy("block", "asker")
+    )
+    relayed = teams.cogroup(for_teams).applyInArrow(_relayed, _REPLIES)
+    return relayed.unionByName(answers.where(F.isnull("block")), allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class _Block:
     """The tokens of some documents in a row, each with its document and the token before it."""
@@ -119,6 +160,13 @@ class _Block:
             ends = ranges(starts + size - 2, np.maximum(self.lengths - size + 2, 0))
             yield ends, hashes[ends] | 1
 
+    def counts(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams in order of hash, and the target and overall count of each."""
+        ends, hashes = map(np.concatenate, zip(*self.ngrams(order), strict=True))
+        ngrams, index = _distinct(hashes)
+        in_target = np.bincount(index[self.is_target[self.owner[ends]]], minlength=len(ngrams))
+        return ngrams, np.stack([in_target, np.bincount(index)], axis=1)
+
 
 @dataclass(frozen=True)
 class _Models:
@@ -169,17 +217,13 @@ class _Models:
         return np.bincount(block.owner, -np.log2(chance), len(block.lengths)) / block.lengths
 
 
-def _questions(block: _Block, number: int, order: int, n_shards: int) -> pa.Table:
+def _questions(ngrams: np.ndarray, counts: np.ndarray, block: int, n_shards: int) -> pa.Table:
     """One row per shard with the block's n-grams in it. A shard is a range of hashes."""
-    ends, hashes = map(np.concatenate, zip(*block.ngrams(order), strict=True))
-    ngrams, index = _distinct(hashes)
-    in_target = np.bincount(index[block.is_target[block.owner[ends]]], minlength=len(ngrams))
-    counts = np.stack([in_target, np.bincount(index)], axis=1)
     shard = ((ngrams >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
     bounds = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(shard))
     return pa.table(
         {
-            "block": np.full(len(bounds) - 1, number),
+            "block": np.full(len(bounds) - 1, block),
             "shard": shard[bounds[:-1]],
             "ngrams": pa.ListArray.from_arrays(bounds, ngrams.view(np.int64)),
             "counts": _pack(counts, bounds),
@@ -189,17 +233,34 @@ def _questions(block: _Block, number: int, order: int, n_shards: int) -> pa.Tabl
 
 def _answers(questions: pa.Table) -> pa.Table:
     """The corpus counts for each question, and a row without a block that sums up the shard."""
-    ngrams, index = _distinct(pc.list_flatten(questions["ngrams"]).to_numpy())
-    sums = [np.bincount(index, counts) for counts in _unpack(questions["counts"]).T]
-    counts = np.stack(sums, axis=1).astype(np.int64)
-    bounds = offsets_of(pc.list_value_length(questions["ngrams"]).to_numpy())
-    packed = _pack(counts[index], bounds)
-    answers = questions.select(["block", "shard"]).append_column("counts", packed)
+    ngrams, index = _asked(questions)
+    counts = _sums(questions, index)
     words = counts[ngrams & 1 == 0]
     summary = pa.table({"totals": [[len(words), *words.sum(axis=0).tolist()]]})
+    answers = _replies(questions, counts[index])
     return pa.concat_tables([answers, summary], promote_options="default")
 
 
+def _relayed(questions: pa.Table, answered: pa.Table) -> pa.Table:
+    """What the next level has answered a team, for each of its members."""
+    _, index = _asked(questions)
+    return _replies(questions, _unpack(answered.sort_by("shard")["counts"])[index])
+
+
+def _asked(questions: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return _distinct(pc.list_flatten(questions["ngrams"]).to_numpy().view(np.uint64))
+
+
+def _sums(questions: pa.Table, index: np.ndarray) -> np.ndarray:
+    sums = [np.bincount(index, counts) for counts in _unpack(questions["counts"]).T]
+    return np.stack(sums, axis=1).astype(np.int64)
+
+
+def _replies(questions: pa.Table, counts: np.ndarray) -> pa.Table:
+    bounds = offsets_of(pc.list_value_length(questions["ngrams"]).to_numpy())
+    return questions.select(["block", "shard"]).append_column("counts", _pack(counts, bounds))
+
+
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(values, return_inverse=True)
 

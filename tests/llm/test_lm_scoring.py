@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clicktide.llm import lm_scoring
 from clicktide.llm.lm_scoring import cross_entropy_difference
@@ -46,14 +47,17 @@ def ids(spark, values):
     return spark.createDataFrame([(value,) for value in values], "doc_id bigint")
 
 
-@pytest.mark.parametrize("order, block_bytes", [(1, 10**7), (2, 4000), (4, 20_000)])
-def test_losses_equal_those_of_plain_models(spark, order, block_bytes):
+@pytest.mark.parametrize(
+    "order, block_bytes, fan_in",
+    [(1, 10**7, 100), (2, 4000, 100), (4, 20_000, 100), (2, 4000, 5), (3, 3000, 3)],
+)
+def test_losses_equal_those_of_plain_models(spark, order, block_bytes, fan_in):
     rng = random.Random(order)
     texts = [invent(rng, rng.randint(1, 60), "ab") for _ in range(40)]
     texts += [texts[0]] * 20 + [invent(rng, 8000, "ab"), *ODD_TEXTS]
     target, everyone = range(0, len(texts), 3), range(len(texts))
     given = ids(spark, [*target, 0, None, *range(1000, 1100)])
-    scored = cross_entropy_difference(documents(spark, texts), given, order, 5, block_bytes)
+    scored = cross_entropy_difference(documents(spark, texts), given, order, 5, block_bytes, fan_in)
     _, n_tokens, in_target, in_background, scores = np.array(rows_of(scored)).T
     assert n_tokens.tolist() == [len(words_of(text)) + 1 for text in texts]
     assert in_target == pytest.approx(list(losses_by_counting(texts, target, order, target)))
@@ -80,6 +84,26 @@ def test_without_a_target_all_scores_are_zero(spark):
     assert rows_of(scored, "score") == [(0,), (0,)]
 
 
+def test_the_shard_of_a_word_in_every_block_hears_from_few(spark, monkeypatch):
+    heard, sum_in_levels = [], lm_scoring._sum_in_levels
+
+    def listening(questions, n_shards, team_size, *rest):
+        senders = questions.groupBy(F.floor(F.col("block") / team_size), "shard").count()
+        heard.append(senders.select(F.max("count")).first()[0])
+        return sum_in_levels(questions, n_shards, team_size, *rest)
+
+    monkeypatch.setattr(lm_scoring, "_sum_in_levels", listening)
+    corpus = documents(spark, ["word"] * 540)
+    scored = cross_entropy_difference(corpus, ids(spark, [0]), block_bytes=400, fan_in=3)
+    assert heard == [3, 3, 3]
+    assert scored.count() == 540
+
+
+@pytest.mark.parametrize("n_blocks, size", [(1, 1), (8192, 8192), (8193, 91), (25_000_000, 5000)])
+def test_teams_are_as_small_as_their_levels_allow(n_blocks, size):
+    assert lm_scoring._team_size(n_blocks, 8192) == size
+
+
 def test_counts_of_any_size_survive_packing():
     counts = np.array([[0, 1], [127, 128], [16_383, 16_384], [2**35, 2**62]])
     packed = lm_scoring._pack(counts, np.array([0, 1, 1, 4]))
