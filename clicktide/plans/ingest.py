@@ -11,12 +11,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.sources.folders import exists, literal_path, read_note, scratch_folder, write_note
+from clicktide.sources.folders import (
+    exists,
+    literal_path,
+    materialize,
+    read_note,
+    scratch_folder,
+    temporary_folder,
+    write_note,
+)
 from clicktide.sources.lines import (
     ACCESS_LOG,
     BEHAVIOR_CSV,
     REJECTED_SCHEMA,
     LineFormat,
+    line_if_invalid,
     rejected_lines,
     valid_records,
 )
@@ -41,11 +50,16 @@ class Landing:
     folder: str
 
     def add(self, lines: DataFrame, batch_id: int) -> None:
-        """Store one batch of lines, in place of an earlier attempt at the same batch."""
-        parsed = self.line_format.parse(lines)
-        self._rejected.add(rejected_lines(parsed), batch_id)
-        dated = valid_records(parsed).withColumn("event_date", self.line_format.time.date)
-        self._records.add(dated, batch_id)
+        """Store one batch of lines, in place of an earlier attempt at the same batch.
+
+        Each line is read and parsed once, so the two tables add up to what was read.
+        """
+        with temporary_folder(lines.sparkSession, "parsed") as scratch:
+            parsed = self.line_format.parse(lines).withColumn("line", line_if_invalid())
+            parsed = materialize(parsed, scratch)
+            self._rejected.add(rejected_lines(parsed), batch_id)
+            dated = valid_records(parsed).withColumn("event_date", self.line_format.time.date)
+            self._records.add(dated, batch_id)
 
     def records(self, spark: SparkSession) -> DataFrame:
         """The typed table."""

@@ -24,6 +24,7 @@ from clicktide.sources.lines import (
     ACCESS_LOG,
     BEHAVIOR_CSV,
     LineFormat,
+    line_if_invalid,
     rejected_lines,
     valid_records,
 )
@@ -47,8 +48,7 @@ class Leaderboard:
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """The ``keys_and_times`` of lines, with the ``line`` and ``reason`` of invalid ones."""
-        invalid_line = F.when(F.isnotnull("reason"), F.col("line")).alias("line")
-        return self.keys_and_times(self.line_format.parse(lines), invalid_line, "reason")
+        return self.keys_and_times(self.line_format.parse(lines), line_if_invalid(), "reason")
 
 
 HOT_ITEMS = Leaderboard(BEHAVIOR_CSV, lambda: does("pv"), ITEM_LAYOUT, TOP_ITEMS, ITEM_WINDOW)

@@ -84,6 +84,11 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return _computed_once(parsed.select("line", "reason")).where(F.isnotnull("reason"))
 
 
+def line_if_invalid() -> Column:
+    """The raw ``line`` of a parsed row, or null where the typed columns stand for it."""
+    return F.when(F.isnotnull("reason"), F.col("line")).alias("line")
+
+
 def parse_behaviors(lines: DataFrame) -> DataFrame:
     """Parse ``user,item,category,behavior,epoch seconds``, ignoring any further fields.
 

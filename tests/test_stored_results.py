@@ -242,3 +242,19 @@ def test_a_strict_load_stores_nothing_until_the_file_is_repaired(spark, inbox, l
     (inbox / "a.csv").write_text("1,2,3,pv,0\n1,4,3,pv,0\n")
     load_files(spark, str(inbox), landing, strict=True)
     assert landing.records(spark).count() == 2
+
+
+def test_a_batch_of_lines_is_read_once(spark, landing):
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for some in batches:
+            lines_read.add(some.num_rows)
+            yield some
+
+    # The second line is made up to be invalid.
+    lines = spark.createDataFrame([("1,2,3,pv,4",), ("cut",)], "line string")
+    landing.add(lines.mapInArrow(counting, lines.schema), 0)
+    assert lines_read.value == 2
+    assert rows_of(landing.records(spark)) == [(1, 2, 3, "pv", 4, date(1970, 1, 1))]
+    assert rows_of(landing.rejected(spark)) == [("cut", "fields")]
