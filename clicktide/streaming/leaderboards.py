@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.functions.time import Duration
-from clicktide.operators.ranking import top_n
 from clicktide.operators.reports import REPORT_SCHEMA, render_reports
 from clicktide.operators.windows import WINDOW_END, SlidingWindow
 from clicktide.plans.lateness import LOG_DELAY, NO_DELAY
@@ -71,7 +70,7 @@ def _rank_closed_windows(
     def rank(batch: DataFrame, batch_id: int) -> None:
         with counter.advance(batch, batch_id) as step:
             if step.closes_windows:
-                deliver(top_n(step.closed_counts(), [WINDOW_END], key, count, board.top), batch_id)
+                deliver(step.closed_leaderboards(board.top), batch_id)
 
     return rank
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.ranges import even_cuts, with_range_number
 from clicktide.functions.time import EventTime
-from clicktide.session import shuffle_partitions
+from clicktide.session import UNSORTED_WRITES, shuffle_partitions, with_settings
 from clicktide.sources.feeds import EVENT_TIME, Feed
 from clicktide.sources.folders import exists, make_folder, move, scratch_folder, temporary_folder
 from clicktide.sources.lines import write_lines
@@ -103,7 +103,8 @@ class _Inbox:
             write_lines(rows, f"{self.folder}/staged", "load")
         else:
             writer = rows.write.option("maxRecordsPerFile", file_rows).partitionBy("load")
-            writer.save(f"{self.folder}/staged", self.history.file_format)
+            with with_settings(self.spark, UNSORTED_WRITES):
+                writer.save(f"{self.folder}/staged", self.history.file_format)
 
     def deliver(self, load: int) -> None:
         staged = f"{self.folder}/staged/load={load}"

@@ -108,14 +108,23 @@ class WindowStep:
 
     def closed_counts(self) -> DataFrame:
         """The count per key of each window that this batch closes."""
-        last_closed = F.lit(self.first_open) - self.counter.window.slide_ms
-        closing = self.panes.where(F.col(FIRST_END) <= last_closed)
-        return self._spread(closing.withColumn(LAST_END, F.least(LAST_END, last_closed)))
+        return self._spread(self._closing_panes())
+
+    def closed_leaderboards(self, top: int) -> DataFrame:
+        """The ``top`` keys of each window that this batch closes. The long tail is never sorted."""
+        counter = self.counter
+        panes = self._closing_panes()
+        return top_n_of_panes(panes, counter.key, counter.window, top, counter.count)
 
     def counts_so_far(self) -> DataFrame:
         """The count per key of each window that this batch closes or leaves open."""
         return self._spread(self.panes)
 
+    def _closing_panes(self) -> DataFrame:
+        last_closed = F.lit(self.first_open) - self.counter.window.slide_ms
+        closing = self.panes.where(F.col(FIRST_END) <= last_closed)
+        return closing.withColumn(LAST_END, F.least(LAST_END, last_closed))
+
     def _spread(self, panes: DataFrame) -> DataFrame:
         return sum_over_windows(panes, [self.counter.key], self.counter.window, self.counter.count)
 
