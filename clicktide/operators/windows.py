@@ -3,7 +3,7 @@
 Spark's ``window`` function copies each row into every window that holds it before anything is
 aggregated. These operators count first. Rows of one key that lie in the same range of windows form
 a *pane*; only panes are shuffled, and they are spread over their windows afterwards, inside a task.
-A hot key therefore costs no more than one row per pane.
+A hot key therefore costs no more than one row per pane. A task holds its panes, never its windows.
 """
 
 from __future__ import annotations
@@ -95,19 +95,37 @@ def count_distinct_panes(
 def sum_over_windows(
     panes: DataFrame, keys: Sequence[str], window: SlidingWindow, *counts: str
 ) -> DataFrame:
-    """Add panes up to one row per window and key."""
-    return sum_gathered(panes.repartition(*keys) if keys else panes, keys, window, *counts)
+    """Add panes up to one row per window and key. Counts are whole numbers; null counts as 0."""
+    if keys:
+        return sum_gathered(panes.repartition(*keys), keys, window, *counts)
+    by_window = panes.withColumn(WINDOW_END, F.explode(window.ends())).groupBy(WINDOW_END)
+    return by_window.agg(*(F.sum(F.zeroifnull(count)).alias(count) for count in counts))
 
 
 def sum_gathered(
     panes: DataFrame, keys: Sequence[str], window: SlidingWindow, *counts: str
 ) -> DataFrame:
-    """``sum_over_windows`` for panes that are partitioned by key, which then needs no shuffle."""
-    return (
-        panes.withColumn(WINDOW_END, F.explode(window.ends()))
-        .groupBy(WINDOW_END, *keys)
-        .agg(*(F.sum(count).alias(count) for count in counts))
+    """``sum_over_windows`` for panes that are partitioned by key, which then needs no shuffle.
+
+    A key's sums change only where a pane enters or leaves. Running totals over these two edges per
+    pane hold for all windows up to the next edge, whose rows are emitted without being kept.
+    """
+
+    def edge(end: Column, sign: int) -> Column:
+        changes = ((F.zeroifnull(count) * sign).alias(count) for count in counts)
+        return F.struct(end.alias("_edge"), F.lit(sign).alias("_panes"), *changes)
+
+    both_edges = F.array(edge(F.col(FIRST_END), 1), edge(F.col(LAST_END) + window.slide_ms, -1))
+    in_order = Window.partitionBy(*keys).orderBy("_edge")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = panes.select(*keys, F.inline(both_edges)).select(
+        *keys,
+        F.col("_edge").alias(FIRST_END),
+        (F.lead("_edge").over(in_order) - window.slide_ms).alias(LAST_END),
+        *(F.sum(name).over(so_far).alias(name) for name in ("_panes", *counts)),
     )
+    occupied = totals.where((F.col("_panes") > 0) & (F.col(FIRST_END) <= F.col(LAST_END)))
+    return occupied.select(F.explode(window.ends()).alias(WINDOW_END), *keys, *counts)
 
 
 def window_counts(

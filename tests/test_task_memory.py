@@ -1,13 +1,15 @@
 """What one task holds in memory stays small, and the results stay exact."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from clicktide.operators import ranking, windows
-from clicktide.plans import items_sql
-from clicktide.sources.feeds import BEHAVIORS
+from clicktide.plans import items_sql, urls, urls_sql
+from clicktide.sources.feeds import BEHAVIORS, REQUESTS
 from clicktide.streaming import leaderboards
-from tests.support import assert_matches_sql, write_feed
+from tests.support import assert_matches_sql, rows_of, write_feed
 
 LEADERS, TAIL, SLIDES = 5, 20, 120
 
@@ -45,3 +47,32 @@ def spread_tail(monkeypatch):
 def test_live_item_boards_skip_the_tail(spark, views, spread_tail):
     assert_matches_sql(leaderboards.stream_hot_items(spark, views), items_sql.HOT_ITEMS, views)
     assert 0 < sum(spread_tail) < TAIL * SLIDES / 4
+
+
+@pytest.fixture
+def requests(tmp_path):
+    rows = [(seq, None, "-", at * 1000, "GET", f"/{key}") for seq, key, at in traffic(5)]
+    write_feed(tmp_path, REQUESTS, rows)
+    return str(tmp_path)
+
+
+def holds_windows(counts, capsys):
+    """Whether any step of the plan aggregates or sorts rows by their window."""
+    counts.explain()
+    return bool(re.search(r"(Aggregate\(keys=|Sort )\[[^]]*window_end_ms", capsys.readouterr().out))
+
+
+def test_url_counts_are_emitted_without_being_held(spark, requests, capsys):
+    counts = urls.url_window_counts(spark, requests)
+    assert not holds_windows(counts, capsys)
+    assert_matches_sql(counts, urls_sql.URL_WINDOW_COUNTS, requests)
+
+
+def test_panes_may_touch_repeat_be_cut_short_or_leave_gaps(spark):
+    panes = [("a", 10, 30, 1), ("a", 20, 20, 2), ("a", 20, 20, 2), ("a", 40, 40, 0)]
+    panes += [("a", 70, 80, 3), (None, 10, 20, 7)]
+    frame = spark.createDataFrame(panes, ["key", windows.FIRST_END, windows.LAST_END, "n"])
+    window = windows.SlidingWindow("30 milliseconds", "10 milliseconds")
+    expected = [(10, None, 7), (10, "a", 1), (20, None, 7), (20, "a", 5), (30, "a", 1)]
+    expected += [(40, "a", 0), (70, "a", 3), (80, "a", 3)]
+    assert rows_of(windows.sum_over_windows(frame, ["key"], window, "n")) == expected
