@@ -16,6 +16,7 @@ from clicktide.models.holdout import start_of_latest_day
 from clicktide.operators.ranking import top_n
 from clicktide.operators.running import KeyedOrder, max_before, min_after, sum_before
 from clicktide.plans.items import page_views
+from clicktide.session import cores
 from clicktide.sources.feeds import BEHAVIORS, EVENT_TIME
 from clicktide.sources.folders import materialize, temporary_folder
 
@@ -23,6 +24,7 @@ _POPULARITY_HALF_LIFE = "3 days"
 _TASTES_PER_GROUP = 5
 _TASTE_STRENGTH = 2.0
 _FEW_ITEMS = 10
+_CANDIDATES_PER_TASK = 500_000
 
 # Category ids have 32 bits, so this shelf number belongs to none of them.
 _ALL_ITEMS = 1 << 32
@@ -39,10 +41,15 @@ def recommend(history: DataFrame, now: int, top: int = 10) -> DataFrame:
         places = seen.join(shelves, "item_id").select("user_id", "shelf", "place")
         seen_places = materialize(places, scratch)
         interests = materialize(_interests(seen_places, scratch), scratch)
+        in_the_way = materialize(_places_in_the_way(seen_places, top, scratch), scratch)
+        candidates = materialize(_first_unseen_places(interests, in_the_way, top), scratch)
+        wanted = materialize(candidates.select("shelf", "place").distinct(), scratch)
+        offers = materialize(shelves.join(wanted, ["shelf", "place"], "semi"), scratch)
+        # Candidates compress so well that partitions sized by their bytes would hold far too many.
+        tasks = max(cores(history.sparkSession), candidates.count() // _CANDIDATES_PER_TASK + 1)
         scores = (
-            _first_unseen_places(interests, seen_places, top)
-            .join(shelves, ["shelf", "place"])
-            .repartition("user_id")
+            candidates.join(offers, ["shelf", "place"])
+            .repartition(tasks, "user_id")
             .groupBy("user_id", "item_id")
             .agg(F.max(F.col("taste") * F.col("popularity")).alias("score"))
         )
@@ -106,6 +113,18 @@ def _in_thousandths(weight: Column) -> Column:
     return F.ceil(weight * 1000)
 
 
+def _places_in_the_way(seen_places: DataFrame, top: int, scratch: str) -> DataFrame:
+    """The seen places that may lie before one of the user's ``top`` first unseen ones on a shelf.
+
+    Those behind the first ``2 * top`` matter only to a user who has seen over half of that front.
+    """
+    visit = ["user_id", "shelf"]
+    in_front = F.col("place") <= 2 * top
+    front = seen_places.where(in_front)
+    exhausted = materialize(front.groupBy(*visit).count().where(F.col("count") > top), scratch)
+    return front.unionByName(seen_places.where(~in_front).join(exhausted, visit, "semi"))
+
+
 def _first_unseen_places(interests: DataFrame, seen_places: DataFrame, top: int) -> DataFrame:
     """For each interest, the ``top`` lowest places on the shelf that the user has not seen.
 

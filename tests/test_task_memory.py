@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from clicktide.models import recommendations
 from clicktide.operators import ranking, windows
 from clicktide.plans import items_sql, urls, urls_sql
 from clicktide.sources.feeds import BEHAVIORS, REQUESTS
@@ -76,3 +77,24 @@ def test_panes_may_touch_repeat_be_cut_short_or_leave_gaps(spark):
     expected = [(10, None, 7), (10, "a", 1), (20, None, 7), (20, "a", 5), (30, "a", 1)]
     expected += [(40, "a", 0), (70, "a", 3), (80, "a", 3)]
     assert rows_of(windows.sum_over_windows(frame, ["key"], window, "n")) == expected
+
+
+def test_recommendations_sort_few_views_and_rank_in_bounded_tasks(spark, monkeypatch):
+    def watched_search(interests, seen_places, top):
+        sorted_places.append(seen_places.count())
+        return search(interests, seen_places, top)
+
+    def watched_top_n(scores, group, *arguments):
+        if group == ["user_id"]:
+            task_rows.extend(rows_of(scores.groupBy(F.spark_partition_id()).count(), "count"))
+        return ranking.top_n(scores, group, *arguments)
+
+    search, sorted_places, task_rows = recommendations._first_unseen_places, [], []
+    monkeypatch.setattr(recommendations, "_first_unseen_places", watched_search)
+    monkeypatch.setattr(recommendations, "top_n", watched_top_n)
+    monkeypatch.setattr(recommendations, "_CANDIDATES_PER_TASK", 40, raising=False)
+    history = BEHAVIORS.from_rows(spark, [(0, n // 20, n, 1, "pv", 0) for n in range(4000)])
+    offered = rows_of(recommendations.recommend(history, now=0))
+    assert offered == [(u, n + 1, n if u else n + 20) for u in range(200) for n in range(10)]
+    assert sorted_places == [40]
+    assert max(task_rows) < (200,)
