@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktide.models import recommendations
 from clicktide.operators import ranking, windows
-from clicktide.plans import items_sql, urls, urls_sql
+from clicktide.plans import items, items_sql, urls, urls_sql
 from clicktide.sources.feeds import BEHAVIORS, REQUESTS
 from clicktide.streaming import leaderboards
 from tests.support import assert_matches_sql, rows_of, write_feed
@@ -98,3 +98,9 @@ def test_recommendations_sort_few_views_and_rank_in_bounded_tasks(spark, monkeyp
     assert offered == [(u, n + 1, n if u else n + 20) for u in range(200) for n in range(10)]
     assert sorted_places == [40]
     assert max(task_rows) < (200,)
+
+
+def test_item_counts_are_emitted_without_being_held(spark, views, capsys):
+    counts = items.item_window_counts(spark, views)
+    assert not holds_windows(counts, capsys)
+    assert_matches_sql(counts, items_sql.ITEM_WINDOW_COUNTS, views)
