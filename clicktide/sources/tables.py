@@ -15,6 +15,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.session import UNSORTED_WRITES, with_settings
 from clicktide.sources.folders import exists, list_names, read_note, write_note
 from clicktide.sources.sinks import Sink, read_output, replace_partitions, replace_table
 
@@ -61,7 +62,8 @@ class StoredTable:
             return
         revision = revise()
         in_few_files = revision.rows.hint("rebalance", self.partition_by)
-        replace_table(in_few_files, f"{self.folder}/staged", self.partition_by)
+        with with_settings(in_few_files.sparkSession, UNSORTED_WRITES):
+            replace_table(in_few_files, f"{self.folder}/staged", self.partition_by)
         note = {"load": load, "partitions": sorted(revision.partitions)}
         write_note(self.spark, f"{self.folder}/staged.json", note)
         self._publish_staged()
@@ -71,7 +73,8 @@ class StoredTable:
         if note is None or exists(self.spark, self._receipt(note["load"])):
             return
         staged = read_output(self.spark, f"{self.folder}/staged", self.schema)
-        replace_partitions(staged, f"{self.folder}/data", self.partition_by)
+        with with_settings(self.spark, UNSORTED_WRITES):
+            replace_partitions(staged, f"{self.folder}/data", self.partition_by)
         revised = set(note["partitions"]).intersection(self.partitions())
         for emptied in revised.difference(self._partitions_in("staged")):
             no_rows = staged.drop(self.partition_by).limit(0)

@@ -1,6 +1,7 @@
 """What one task holds in memory stays small, and the results stay exact."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from clicktide.models import recommendations
 from clicktide.operators import ranking, windows
 from clicktide.plans import items, items_sql, urls, urls_sql
+from clicktide.sources import tables
 from clicktide.sources.feeds import BEHAVIORS, REQUESTS
 from clicktide.streaming import leaderboards
 from tests.support import assert_matches_sql, rows_of, write_feed
@@ -104,3 +106,19 @@ def test_item_counts_are_emitted_without_being_held(spark, views, capsys):
     counts = items.item_window_counts(spark, views)
     assert not holds_windows(counts, capsys)
     assert_matches_sql(counts, items_sql.ITEM_WINDOW_COUNTS, views)
+
+
+def test_a_stored_table_keeps_files_open_instead_of_sorting(spark, tmp_path, monkeypatch):
+    def watched(write, rows, *arguments):
+        open_files.append(int(rows.sparkSession.conf.get(setting)))
+        write(rows, *arguments)
+
+    setting, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
+    for step in ("replace_table", "replace_partitions"):
+        monkeypatch.setattr(tables, step, partial(watched, getattr(tables, step)))
+    table = tables.StoredTable(spark, str(tmp_path), "id bigint, part bigint", "part")
+    rows = spark.range(400).withColumn("part", F.col("id") % 40)
+    table.update("load", lambda: tables.Revision(list(map(str, range(40))), rows))
+    assert rows_of(table.read()) == rows_of(rows)
+    assert len(open_files) == 2 and all(1 < count < 40 for count in open_files)
+    assert spark.conf.get(setting) == "0"
