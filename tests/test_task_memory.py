@@ -122,3 +122,8 @@ def test_a_stored_table_keeps_files_open_instead_of_sorting(spark, tmp_path, mon
     assert rows_of(table.read()) == rows_of(rows)
     assert len(open_files) == 2 and all(1 < count < 40 for count in open_files)
     assert spark.conf.get(setting) == "0"
+
+
+def test_live_url_boards_skip_the_tail(spark, requests, spread_tail):
+    assert_matches_sql(leaderboards.stream_hot_urls(spark, requests), urls_sql.HOT_URLS, requests)
+    assert 0 < sum(spread_tail) < TAIL * SLIDES / 4
