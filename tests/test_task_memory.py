@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from clicktide.models import recommendations
 from clicktide.operators import ranking, windows
-from clicktide.plans import items, items_sql, urls, urls_sql
+from clicktide.plans import items, items_sql, reports_sql, urls, urls_sql
 from clicktide.sources import tables
-from clicktide.sources.feeds import BEHAVIORS, REQUESTS
+from clicktide.sources.feeds import BEHAVIORS, REQUESTS, Feed
 from clicktide.streaming import leaderboards
 from tests.support import assert_matches_sql, rows_of, write_feed
 
@@ -127,3 +127,13 @@ def test_a_stored_table_keeps_files_open_instead_of_sorting(spark, tmp_path, mon
 def test_live_url_boards_skip_the_tail(spark, requests, spread_tail):
     assert_matches_sql(leaderboards.stream_hot_urls(spark, requests), urls_sql.HOT_URLS, requests)
     assert 0 < sum(spread_tail) < TAIL * SLIDES / 4
+
+
+def test_live_url_reports_skip_the_tail(spark, tmp_path, spread_tail):
+    # These log lines are made up for the test.
+    line = "10.0.0.1 - - 01/03/2025:00:{:02}:{:02} +0000 GET /{}"
+    lines = [(seq, line.format(*divmod(at, 60), key)) for seq, key, at in traffic(5)]
+    write_feed(tmp_path, Feed("access_lines", {"seq": "bigint", "line": "string"}), lines)
+    reports = leaderboards.stream_hot_urls_report(spark, str(tmp_path))
+    assert_matches_sql(reports, reports_sql.HOT_URLS_REPORT, str(tmp_path))
+    assert 0 < sum(spread_tail) < TAIL * SLIDES / 4
