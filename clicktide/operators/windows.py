@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import MILLISECOND, Duration, EventTime, count_ticks, floor_to
+from clicktide.session import cores
 
 WINDOW_END = "window_end_ms"
 WINDOW_END_TIME = EventTime(WINDOW_END, MILLISECOND)
@@ -23,6 +24,8 @@ WINDOW_END_TIME = EventTime(WINDOW_END, MILLISECOND)
 FIRST_END = "first_end_ms"
 LAST_END = "last_end_ms"
 
+_PANES_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class SlidingWindow:
@@ -92,12 +95,27 @@ def count_distinct_panes(
     return count_panes(new_visits.where(F.col(FIRST_END) <= F.col(LAST_END)), keys, count)
 
 
+def gather(panes: DataFrame, keys: Sequence[str], expected_panes: int | None = None) -> DataFrame:
+    """Partition panes by key. With ``expected_panes``, more panes get more tasks, not larger ones.
+
+    Adaptive execution never goes beyond the session's number of partitions for this.
+    """
+    if expected_panes is None:
+        return panes.repartition(*keys)
+    tasks = max(cores(panes.sparkSession), expected_panes // _PANES_PER_TASK + 1)
+    return panes.repartition(tasks, *keys)
+
+
 def sum_over_windows(
-    panes: DataFrame, keys: Sequence[str], window: SlidingWindow, *counts: str
+    panes: DataFrame,
+    keys: Sequence[str],
+    window: SlidingWindow,
+    *counts: str,
+    expected_panes: int | None = None,
 ) -> DataFrame:
     """Add panes up to one row per window and key. Counts are whole numbers; null counts as 0."""
     if keys:
-        return sum_gathered(panes.repartition(*keys), keys, window, *counts)
+        return sum_gathered(gather(panes, keys, expected_panes), keys, window, *counts)
     by_window = panes.withColumn(WINDOW_END, F.explode(window.ends())).groupBy(WINDOW_END)
     return by_window.agg(*(F.sum(F.zeroifnull(count)).alias(count) for count in counts))
 
@@ -131,9 +149,13 @@ def sum_gathered(
 def window_counts(
     rows: DataFrame, keys: Sequence[str], time: EventTime, window: SlidingWindow, count: str
 ) -> DataFrame:
-    """The number of rows per window and key, for the pairs that have any."""
+    """The number of rows per window and key, for the pairs that have any.
+
+    If windows overlap, the call itself counts the rows, to size the tasks that sort their panes.
+    """
     placed = window.place(rows, time)
     if window.overlap == 1:
         by_window = placed.groupBy(F.col(LAST_END).alias(WINDOW_END), *keys)
         return by_window.agg(F.count("*").alias(count))
-    return sum_over_windows(count_panes(placed, keys, count), keys, window, count)
+    panes = count_panes(placed, keys, count)
+    return sum_over_windows(panes, keys, window, count, expected_panes=placed.count())

@@ -137,3 +137,25 @@ def test_live_url_reports_skip_the_tail(spark, tmp_path, spread_tail):
     reports = leaderboards.stream_hot_urls_report(spark, str(tmp_path))
     assert_matches_sql(reports, reports_sql.HOT_URLS_REPORT, str(tmp_path))
     assert 0 < sum(spread_tail) < TAIL * SLIDES / 4
+
+
+@pytest.fixture
+def panes_by_task(monkeypatch):
+    """How many panes each task of each sum over windows has been given, with room for 50."""
+    original, sizes = windows.sum_gathered, []
+
+    def watched(panes, *arguments):
+        tasks = panes.groupBy(F.spark_partition_id()).count()
+        sizes.extend(task["count"] for task in tasks.collect())
+        return original(panes, *arguments)
+
+    monkeypatch.setattr(windows, "_PANES_PER_TASK", 50, raising=False)
+    for module in (windows, ranking):
+        monkeypatch.setattr(module, "sum_gathered", watched)
+    return sizes
+
+
+def test_item_counts_are_summed_in_bounded_tasks(spark, views, panes_by_task):
+    assert_matches_sql(items.item_window_counts(spark, views), items_sql.ITEM_WINDOW_COUNTS, views)
+    assert sum(panes_by_task) == (LEADERS + TAIL) * SLIDES
+    assert max(panes_by_task) < 2.5 * SLIDES
