@@ -20,6 +20,7 @@ from clicktide.operators.windows import (
     WINDOW_END,
     SlidingWindow,
     count_panes,
+    gather,
     sum_gathered,
 )
 from clicktide.session import cores
@@ -62,6 +63,7 @@ def top_n_of_panes(
     n: int,
     count: str,
     group: Sequence[str] = (),
+    expected_panes: int | None = None,
 ) -> DataFrame:
     """The ``n`` keys with the greatest sum of pane counts in every window."""
     keys, board = [*group, key], [WINDOW_END, *group]
@@ -70,7 +72,7 @@ def top_n_of_panes(
     spread = pane_leaders.repartition(cores(panes.sparkSession), *keys)
     at_least = sum_gathered(spread, keys, window, count)
     bars = last_places(at_least, board, key, count, n)
-    contenders = panes_in_contention(panes, bars, key, window, count, group)
+    contenders = panes_in_contention(panes, bars, key, window, count, group, expected_panes)
     return top_n(sum_gathered(contenders, keys, window, count), board, key, count, n)
 
 
@@ -98,6 +100,7 @@ def panes_in_contention(
     window: SlidingWindow,
     count: str,
     group: Sequence[str] = (),
+    expected_panes: int | None = None,
 ) -> DataFrame:
     """Drop the panes whose key is below the ``bar`` in all of the pane's windows.
 
@@ -121,8 +124,7 @@ def panes_in_contention(
 
     in_all_its_windows = sum_up_to(window.size_ms - 1) - sum_up_to(-window.size_ms)
     return (
-        panes.join(lowest_bars, [*group, LAST_END], "left")
-        .repartition(*keys)
+        gather(panes.join(lowest_bars, [*group, LAST_END], "left"), keys, expected_panes)
         .withColumn("_at_most", in_all_its_windows)
         .where(F.col("_at_most") >= F.coalesce("_bar", F.lit(0)))
         .select(*panes.columns)

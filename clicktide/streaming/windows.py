@@ -62,17 +62,19 @@ class WindowCounter:
             clock = F.max("newest") - count_ticks(self.delay, MILLISECOND)
             now_first = F.greatest(self.window.first_end(clock), F.lit(was_first))
             measures = self._lateness(open_from)
-            first_open, late, _, missed = fresh.select(now_first, *measures).first()
+            summary = fresh.select(now_first, F.count(self.key), *measures)
+            first_open, fresh_panes, late, _, missed = summary.first()
             if late:
                 _log.warning("batch %d: %d late rows missed %d windows", batch_id, late, missed)
             counted = fresh.where(F.isnotnull(self.key)).drop("newest")
             panes = carryover.with_carried("panes", counted).withColumn(FIRST_END, open_from)
             panes = panes.where(F.col(FIRST_END) <= F.col(LAST_END))
             closes_windows = first_open != was_first
-            yield WindowStep(self, panes, first_open, closes_windows, fresh.select(measures))
+            size = fresh_panes + carryover.note.get("panes", 0)
+            yield WindowStep(self, panes, size, first_open, closes_windows, fresh.select(measures))
             still_open = panes.where(F.col(LAST_END) >= F.lit(first_open))
-            carryover.carry("panes", _merge_panes(still_open, self.key, self.count))
-        carryover.commit(first_open=first_open)
+            carried = carryover.carry("panes", _merge_panes(still_open, self.key, self.count))
+        carryover.commit(first_open=first_open, panes=carried.count())
 
     def _lateness(self, open_from: Column) -> list[Column]:
         def total(weight: Column) -> Column:
@@ -91,12 +93,14 @@ class WindowCounter:
 class WindowStep:
     """The windows after one batch.
 
-    ``panes`` hold all that counts in the windows that were open before it. ``lateness`` is one row:
-    how many of its rows missed a window, how many missed all, and how many windows they missed.
+    ``panes`` hold all that counts in the windows that were open before it, in at most
+    ``expected_panes`` rows. ``lateness`` is one row: how many of the batch's rows missed a window,
+    how many missed all, and how many windows they missed.
     """
 
     counter: WindowCounter
     panes: DataFrame
+    expected_panes: int
     first_open: int | None
     closes_windows: bool
     lateness: DataFrame
@@ -112,9 +116,9 @@ class WindowStep:
 
     def closed_leaderboards(self, top: int) -> DataFrame:
         """The ``top`` keys of each window that this batch closes. The long tail is never sorted."""
-        counter = self.counter
+        key, window, count = self.counter.key, self.counter.window, self.counter.count
         panes = self._closing_panes()
-        return top_n_of_panes(panes, counter.key, counter.window, top, counter.count)
+        return top_n_of_panes(panes, key, window, top, count, expected_panes=self.expected_panes)
 
     def counts_so_far(self) -> DataFrame:
         """The count per key of each window that this batch closes or leaves open."""
@@ -126,7 +130,8 @@ class WindowStep:
         return closing.withColumn(LAST_END, F.least(LAST_END, last_closed))
 
     def _spread(self, panes: DataFrame) -> DataFrame:
-        return sum_over_windows(panes, [self.counter.key], self.counter.window, self.counter.count)
+        key, window, count = self.counter.key, self.counter.window, self.counter.count
+        return sum_over_windows(panes, [key], window, count, expected_panes=self.expected_panes)
 
 
 def stream_windows(window: SlidingWindow) -> Column:

@@ -159,3 +159,12 @@ def test_item_counts_are_summed_in_bounded_tasks(spark, views, panes_by_task):
     assert_matches_sql(items.item_window_counts(spark, views), items_sql.ITEM_WINDOW_COUNTS, views)
     assert sum(panes_by_task) == (LEADERS + TAIL) * SLIDES
     assert max(panes_by_task) < 2.5 * SLIDES
+
+
+def test_live_url_boards_rank_a_mass_of_ties_in_bounded_tasks(spark, tmp_path, panes_by_task):
+    rows = [(seq, None, "-", seq * 100, "GET", f"/{seq}") for seq in range(2400)]
+    write_feed(tmp_path, REQUESTS, rows)
+    boards = leaderboards.stream_hot_urls(spark, str(tmp_path))
+    assert_matches_sql(boards, urls_sql.HOT_URLS, str(tmp_path))
+    assert sum(panes_by_task) >= len(rows)
+    assert max(panes_by_task) < 140
