@@ -3,13 +3,16 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clicktide.llm.corpus import DOCUMENTS
 from clicktide.llm.passage_units import WORDS
+from clicktide.llm.queries import repeated_passages
 from clicktide.llm.repeated_spans import remove_repeats
 from clicktide.llm.suffix_sort import anchored_runs, split_at_pivot, tied_suffixes
 from tests.llm.support import ODD_TEXTS, WORD, documents, edited, invent, words_of
@@ -103,6 +106,27 @@ def test_chance_repeats_in_a_small_vocabulary(spark, length, n_distinct):
     assert_exact_in_words(spark, texts + ODD_TEXTS, length)
 
 
+def test_the_report_cuts_by_bytes_not_words_and_gives_the_length_before_the_cut(spark, tmp_path):
+    many_words, many_bytes = " ".join(f"w{n}" for n in range(60)), "é" * 200
+    texts = [f"<{many_words}>", f"[{many_words}]", f"<{many_bytes}>", f"[{many_bytes}]", "é", None]
+    rows = [(n, text, "en", "web", len(text or "")) for n, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, list(DOCUMENTS.columns))
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+
+    def digest(text):
+        return sha256(text.encode()).hexdigest()
+
+    report = repeated_passages(spark, str(tmp_path))
+    assert rows_of(report, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == [
+        (0, 231, 0, 0, digest(texts[0])),
+        (1, 231, 0, 0, digest(texts[1])),
+        (2, 402, 400, 1, digest("<>")),
+        (3, 402, 400, 1, digest("[]")),
+        (4, 2, 0, 0, digest("é")),
+        (5, 0, 0, 0, digest("")),
+    ]
+
+
 def test_whole_characters_leave_valid_text(spark):
     texts = documents(spark, ["1é-repeated-é1", "2ũ-repeated-è2"])
     assert rows_of(remove_repeats(texts, 10), "kept") == [(b"1\xc3\xa91",), (b"2\xc5\xa82",)]
