@@ -24,6 +24,7 @@ from clicktide.plans.logins import (
     two_failures,
 )
 from clicktide.sources.feeds import BEHAVIORS, EVENT_TIME, LOGINS
+from clicktide.sources.folders import cached
 from clicktide.sources.sinks import Sink, subfolder
 from clicktide.streaming.leaderboards import leaderboard_sink
 from clicktide.streaming.ordering import Stretch, judge_in_time_order
@@ -141,11 +142,13 @@ def watch_purchases_after_alerts(
         in_force = stretch.is_ahead(EVENT_TIME.column + EVENT_TIME.ticks(horizon))
         alerts = stretch.carryover.carry("alerts", known.where(in_force))
         purchases = stretch.events.where(is_purchase).select("user_id", "item_id", "event_time")
-        counted = count_recent(purchases, alerts, "user_id", EVENT_TIME, "alert_count", horizon)
-        flagged = counted.where(F.col("recent_count") > 0).toDF(
-            "user_id", "item_id", "buy_time", "alert_count", "last_alert_time"
-        )
-        _purchase_sink(output).add(flagged, stretch.batch_id)
+        # The running count makes up to four passes, and each would scan the stretch's logins too.
+        with cached(purchases):
+            counted = count_recent(purchases, alerts, "user_id", EVENT_TIME, "alert_count", horizon)
+            flagged = counted.where(F.col("recent_count") > 0).toDF(
+                "user_id", "item_id", "buy_time", "alert_count", "last_alert_time"
+            )
+            _purchase_sink(output).add(flagged, stretch.batch_id)
 
     buyer = F.when(does("buy") & F.isnotnull("item_id"), F.col("user_id"))
     streams = [logins.drop("ip"), behaviors.select(buyer.alias("user_id"), "item_id", "event_time")]

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -25,7 +25,7 @@ from clicktide.functions.time import Duration, EventTime
 from clicktide.operators.sequences import Timeline
 from clicktide.sources.folders import list_names, make_folder, materialize, temporary_folder
 from clicktide.streaming.carryover import Carryover
-from clicktide.streaming.runs import TIMESTAMP, StreamRun, due_after
+from clicktide.streaming.runs import TIMESTAMP, StreamRun, Until, due_after
 
 
 @dataclass(frozen=True)
@@ -86,14 +86,17 @@ def judge_in_time_order(
     """
 
     def judge_batch(batch: DataFrame, batch_id: int) -> None:
+        # Rows without an event only tell how far the stretch reaches, so they are not stored.
+        reach = Observation()
+        events = batch.observe(reach, F.max("_time").alias("through")).where(F.isnotnull("_event"))
         with temporary_folder(batch.sparkSession, "stretch") as scratch:
             # A plan that uses a cached batch twice misses the cache and updates the state again.
-            released = materialize(batch, scratch)
-            (through,) = released.select(F.max("_time")).first()
+            released = materialize(events.select("_event", "count"), scratch)
+            through = reach.get["through"]
             if through is None:
                 return
             carryover = Carryover.into(batch.sparkSession, run, batch_id)
-            judge(Stretch(released.where(F.isnotnull("_event")), through, carryover))
+            judge(Stretch(released, through, carryover))
         carryover.commit(through=through)
 
     if len(streams) == 1:
@@ -110,10 +113,12 @@ def _merge_streams(
 
     A restarted query knows only the least of those watermarks, so an input that was ahead would
     hold the others up until it delivers again. But its newest time still waits in the state store.
-    That time is read from there and fed in again, as a row without a key.
+    That time is read from there and fed in again, as a row without a key. A run that ends the input
+    at once is spared this scan, because the end row moves every input's watermark further.
     """
     spark, folder = streams[0].sparkSession, f"{run.checkpoint}/progress"
-    for query in list_names(spark, run.checkpoint):
+    ends_at_once = run.until is Until.END_OF_INPUT and not run.throttled
+    for query in [] if ends_at_once else list_names(spark, run.checkpoint):
         if any(map(str.isdigit, list_names(spark, f"{run.checkpoint}/{query}/commits"))):
             waiting = spark.read.load(f"{run.checkpoint}/{query}", "statestore").select("key.*")
             newest = waiting.groupBy("_input").agg(F.max("_time").alias(time.name))
