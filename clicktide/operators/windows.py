Drop two full shuffles from hot_paths_by_clients

Symptom: hot_paths_by_clients wrote 161 MB and read 183 MB of shuffle for 0.02 GB of requests.
Evidence: The visits were shuffled twice (37 and 44 MB) and their counts three times (22, 20 and 26 MB); the first shuffle of each only guards against skew.
Fix: Look for skew in one narrow scan and guard only where there is some: fold repeats beforehand for hot visitors alone, and count the paths in the per-slide partitions that the ranking needs unless a slide is hot; the number of tasks now follows the number of visits.
Effect: at 1 GB of input CPU 288 -> 290 s, shuffle 1.54 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.44 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 235 -> 185 MB; at 6 GB of input CPU 918 -> 833 s, shuffle 8.76 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 2.64 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 284 -> 269 s, shuffle 1.37 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.41 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 235 -> 210 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import MILLISECOND, Duration, EventTime, count_ticks, floor_to
-from clicktide.session import cores
+from clicktide.session import cores, shuffle_partitions
 
 WINDOW_END = "window_end_ms"
 WINDOW_END_TIME = EventTime(WINDOW_END, MILLISECOND)
@@ -26,6 +26,12 @@ LAST_END = "last_end_ms"
 
 _PANES_PER_TASK = 250_000
 
+# A group is hot if it has over a quarter of a partition's share of the visits.
+_HOT_GROUPS_PER_PARTITION = 4
+_MAX_HOT_GROUPS = 8_192
+_VISITS_PER_SAMPLE = 1_000
+_MIN_SAMPLES = 20
+
 
 @dataclass(frozen=True)
 class SlidingWindow:
@@ -81,18 +87,64 @@ def count_panes(placed: DataFrame, keys: Sequence[str], count: str) -> DataFrame
 
 
 def count_distinct_panes(
-    placed: DataFrame, keys: Sequence[str], member: str, window: SlidingWindow, count: str
+    placed: DataFrame,
+    keys: Sequence[str],
+    member: str,
+    window: SlidingWindow,
+    count: str,
+    scan_first: bool = False,
 ) -> DataFrame:
     """Panes whose sums over windows are the exact numbers of distinct non-null members.
 
     A member that comes back counts only in the windows that its previous visit does not reach.
     That makes distinct counts additive, with no set of members held anywhere.
+
+    Use ``scan_first`` for rows that are cheap to read again. The call itself then looks for skew,
+    which saves two shuffles that only guard against it. Only hot visitors have their repeats folded
+    beforehand and, unless a slide is hot, the panes come partitioned by slide, as a leaderboard
+    needs them. The scan only decides how the work is dealt out; the panes are the same either way.
     """
-    visits = placed.where(F.col(member).isNotNull()).select(*keys, member, FIRST_END, LAST_END)
-    in_order = Window.partitionBy(*keys, member).orderBy(LAST_END, FIRST_END)
+    visitor = [*keys, member]
+    visits = placed.where(F.col(member).isNotNull()).select(*visitor, FIRST_END, LAST_END)
+    if not scan_first:
+        return count_panes(_in_new_windows(visits.distinct(), visitor, window), keys, count)
+    visitor_hash = F.xxhash64(*visitor)
+    total, hot_visitors, has_hot_slide = _estimate_load(visits, visitor_hash)
+    if hot_visitors:
+        is_hot = visitor_hash.isin(hot_visitors)
+        visits = visits.where(~is_hot).union(visits.where(is_hot).distinct())
+    new_visits = _in_new_windows(gather(visits, visitor, total), visitor, window)
+    if not has_hot_slide:
+        # Both steps of the count now run after the shuffle, so a task holds each pane twice.
+        new_visits = gather(new_visits, [LAST_END], 2 * total)
+    return count_panes(new_visits, keys, count)
+
+
+def _in_new_windows(visits: DataFrame, visitor: Sequence[str], window: SlidingWindow) -> DataFrame:
+    """Cut visits to the windows that the one before does not reach. A repeat has none left."""
+    in_order = Window.partitionBy(*visitor).orderBy(LAST_END, FIRST_END)
     first_new_end = F.greatest(FIRST_END, F.lag(LAST_END).over(in_order) + window.slide_ms)
-    new_visits = visits.distinct().withColumn(FIRST_END, first_new_end)
-    return count_panes(new_visits.where(F.col(FIRST_END) <= F.col(LAST_END)), keys, count)
+    return visits.withColumn(FIRST_END, first_new_end).where(F.col(FIRST_END) <= F.col(LAST_END))
+
+
+def _estimate_load(visits: DataFrame, visitor: Column) -> tuple[int, list[int], bool]:
+    """About how many visits there are, which visitors are hot, and whether any slide is."""
+    wanted = _HOT_GROUPS_PER_PARTITION * shuffle_partitions(visits.sparkSession)
+    shares = min(wanted, _MAX_HOT_GROUPS)
+    largest = (
+        visits.sample(1 / _VISITS_PER_SAMPLE, seed=0)
+        .select(visitor.alias("visitor"), F.col(LAST_END).alias("slide"))
+        .groupingSets([[], ["visitor"], ["slide"]], "visitor", "slide")
+        .agg(F.count("*").alias("samples"))
+        .where(F.col("samples") >= _MIN_SAMPLES)
+        .orderBy(F.desc("samples"))
+        # The total, and as many visitors and slides as can be hot.
+        .take(1 + 2 * shares)
+    )
+    total = largest[0].samples if largest else 0
+    hot = [group for group in largest if group.samples * shares > total]
+    hot_visitors = [group.visitor for group in hot if group.visitor is not None]
+    return total * _VISITS_PER_SAMPLE, hot_visitors, any(group.slide is not None for group in hot)
 
 
 def gather(panes: DataFrame, keys: Sequence[str], expected_panes: int | None = None) -> DataFrame:

@@ -54,7 +54,7 @@ def path_leaderboards(
 ) -> DataFrame:
     """Rank paths by distinct client addresses, which reloads and crawlers cannot inflate."""
     placed = window.place(with_url(requests).withColumn("path", url_path(F.col("url"))), EVENT_MS)
-    panes = count_distinct_panes(placed, ["path"], "ip", window, "client_count")
+    panes = count_distinct_panes(placed, ["path"], "ip", window, "client_count", scan_first=True)
     return top_n_of_panes(panes, "path", window, top, "client_count")
 
 

@@ -1,26 +1,29 @@
 """Jobs read and shuffle their rows no more often than they must, and the results stay exact."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicktide.jobs import stream
-from clicktide.sources.feeds import BEHAVIORS, LOGINS
+from clicktide.operators import windows
+from clicktide.plans import urls
+from clicktide.sources.feeds import BEHAVIORS, EVENT_MS, LOGINS, REQUESTS
 from clicktide.streaming.runs import StreamRun, Until
-from tests.support import Inbox, rows_of
+from tests.support import Inbox, rows_of, write_feed
 
 
 @contextmanager
 def moved_rows(spark):
-    """Yield a counter that afterwards holds the rows which the block has ``read``."""
+    """Yield a counter that afterwards holds the rows that the block ``read`` and ``shuffled``."""
     context = spark.sparkContext._jsc.sc()
     first, moved = context.dagScheduler().nextStageId(), Counter()
     yield moved
     context.listenerBus().waitUntilEmpty()
     for number in range(first, context.dagScheduler().nextStageId()):
         stage = context.statusStore().lastStageAttempt(number)
-        moved.update(read=stage.inputRecords())
+        moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
 
 
 class PurchaseWatch:
@@ -68,3 +71,87 @@ def test_a_run_that_ends_the_input_at_once_does_not_scan_the_state(spark, tmp_pa
     job.run(Until.END_OF_INPUT, throttled)
     assert job.flagged() == [(1, 7, 11, 1, 11)]
     assert any(tmp_path.glob("checkpoint/progress/*/*.parquet")) == throttled
+
+
+VISITS = 120_000
+
+
+def requests(spark, **of_a_third):
+    """Made-up requests for five leading paths and a long tail. A third can share given values."""
+    number = F.col("id")
+    page = F.when(number % 4 == 0, number % 5).otherwise(number + 5)
+    rows = spark.range(VISITS, numPartitions=4).select(
+        "id",
+        number.cast("string").alias("ip"),
+        (number * 20).alias("event_ms"),
+        F.format_string("/%d?from=%d", page, number).alias("url"),
+    )
+    for name, value in of_a_third.items():
+        rows = rows.withColumn(name, F.when(number % 3 == 0, value).otherwise(F.col(name)))
+    return rows
+
+
+def test_path_boards_shuffle_the_visits_once_and_their_counts_twice(spark):
+    with moved_rows(spark) as moved:
+        boards = rows_of(urls.path_leaderboards(requests(spark)), "rank", "path")
+    assert {path for _, path in boards} == {f"/{page}" for page in range(5)}
+    assert VISITS < moved["shuffled"] < 3.2 * VISITS
+
+
+HOT_GROUPS = {
+    "path": {"url": "/"},
+    "slide": {"event_ms": 0},
+    "visitor": {"url": "/", "ip": "-"},
+    "record": {"url": "/", "ip": "-", "event_ms": 0},
+}
+
+
+@pytest.mark.parametrize("hot", HOT_GROUPS)
+def test_no_task_of_a_distinct_count_gets_a_whole_hot_group(spark, monkeypatch, hot):
+    def watched(rows, *arguments):
+        gathered = gather(rows, *arguments)
+        task_rows.extend(rows_of(gathered.groupBy(F.spark_partition_id()).count(), "count"))
+        return gathered
+
+    placed = urls.URL_WINDOW.place(requests(spark, **HOT_GROUPS[hot]), EVENT_MS)
+    arguments = placed, ["url"], "ip", urls.URL_WINDOW, "n"
+    expected = windows.count_distinct_panes(*arguments)
+    gather, task_rows = windows.gather, []
+    monkeypatch.setattr(windows, "_PANES_PER_TASK", VISITS // 10)
+    monkeypatch.setattr(windows, "gather", watched)
+    assert rows_of(windows.count_distinct_panes(*arguments, scan_first=True)) == rows_of(expected)
+    assert max(task_rows) < (VISITS / 8.5,)
+
+
+# These requests are made up for the test.
+ODD_REQUESTS = [
+    (0, ip, None, millis, None, url)
+    for ip in (None, "", "-", "10.0.0.1")
+    for millis in (None, -1, 0, 4_999, 5_000, 60_000, 125_000)
+    for url in (None, "", "?", "/a", "/a?b", "/A")
+]
+
+
+def path_boards_by_loop(rows):
+    visits = {
+        ((millis // 5_000 + step) * 5_000, url.partition("?")[0], ip)
+        for _, ip, _, millis, _, url in rows
+        if None not in (ip, millis, url)
+        for step in range(1, 13)
+    }
+    boards = defaultdict(list)
+    for (end, path), clients in Counter(visit[:2] for visit in visits).items():
+        boards[end].append((-clients, path))
+    return sorted(
+        (end, rank, path, -score)
+        for end, board in boards.items()
+        for rank, (score, path) in enumerate(sorted(board)[:5], start=1)
+    )
+
+
+@pytest.mark.parametrize("rows", [[], ODD_REQUESTS * 2], ids=["empty", "odd"])
+@pytest.mark.parametrize("visits_per_sample", [1, 1_000], ids=["with hot groups", "without"])
+def test_path_boards_of_odd_requests(spark, tmp_path, monkeypatch, rows, visits_per_sample):
+    monkeypatch.setattr(windows, "_VISITS_PER_SAMPLE", visits_per_sample, raising=False)
+    write_feed(tmp_path, REQUESTS, rows)
+    assert rows_of(urls.hot_paths_by_clients(spark, str(tmp_path))) == path_boards_by_loop(rows)

@@ -70,8 +70,10 @@ def test_counts(events, frame, window):
 
 
 @each_window
-def test_distinct_counts(events, frame, window):
-    panes = count_distinct_panes(window.place(frame, EVENT_TIME), ["key"], "user", window, "n")
+@pytest.mark.parametrize("scan_first", [False, True])
+def test_distinct_counts(events, frame, window, scan_first):
+    placed = window.place(frame, EVENT_TIME)
+    panes = count_distinct_panes(placed, ["key"], "user", window, "n", scan_first)
     counts = rows_of(sum_over_windows(panes, ["key"], window, "n"))
     visits = {visit for visit in windowed(events, window) if visit[2] is not None}
     assert {(end, key): n for end, key, n in counts} == Counter(visit[:2] for visit in visits)
